@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,12 +29,22 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_rows(found: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_rows(
+    found: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """The same rows, each as often, in any order; floats may differ by rounding."""
     found = sorted(rows_of(found) if isinstance(found, DataFrame) else found, key=_order)
     expected = sorted(expected, key=_order)
     for have, want in zip(found, expected):
-        assert len(have) == len(want) and all(map(_agree, have, want)), f"{have} != {want}"
+        values = zip(have, want, strict=True)
+        assert all(_agree(*both, tolerance) for both in values), f"{have} != {want}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
@@ -48,7 +60,7 @@ def _order(row: tuple) -> tuple[str, str]:
     return repr(exact), repr([round(value, 6) for value in row if isinstance(value, float)])
 
 
-def _agree(have: object, want: object) -> bool:
+def _agree(have: object, want: object, tolerance: float) -> bool:
     if isinstance(have, float) and isinstance(want, float):
-        return math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(have, want, rel_tol=tolerance, abs_tol=1e-12)
     return have == want

@@ -65,8 +65,13 @@ def utc_instant(cell: Column) -> Column:
         .when(has_form(cell, to_minute), F.concat(cell, F.lit(":00Z")))
         .when(has_form(cell, ISO_DATE), F.concat(cell, F.lit("T00:00:00Z")))
     )
-    since_epoch = F.unix_micros(in_full.try_cast("timestamp_ltz"))
-    return F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+    return utc_wall_clock(in_full.try_cast("timestamp_ltz"))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a timestamp without a zone."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def utc_date(cell: Column) -> Column:

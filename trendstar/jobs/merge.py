@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendstar.functions.measures import row_count
 from trendstar.plans import increments, listings
 from trendstar.plans.cleaning import clean
 from trendstar.plans.star import build_fact, dimension_names, summarize
@@ -21,7 +20,6 @@ from trendstar.schemas import (
     CLEANED_PARTITION,
     DATE_DIM,
     DIMENSIONS,
-    LISTING_KEY,
     VIDEO_FACT,
     StarTable,
     struct_of,
@@ -59,23 +57,23 @@ def store_deduped(cleaned: DataFrame, table: StoredTable) -> None:
     table.create().overwrite(listings.dedupe(cleaned))
 
 
-def merge_deliveries(records: DataFrame, categories: DataFrame, table: StoredTable) -> None:
-    """Merge records that have a `delivered_at` into the cleaned table, one row per listing.
+def merge_deliveries(
+    records: DataFrame, categories: DataFrame, table: StoredTable, *, is_deduped: bool = False
+) -> None:
+    """Merge delivered records into the cleaned table, leaving one row per listing.
 
-    A row whose publish month was corrected leaves its old partition.
+    A row whose publish month was corrected leaves its old partition. Repeats are looked for in
+    the whole table, unless it `is_deduped` already, as it is after a merge; then only the
+    delivered regions and days are searched.
     """
     table.create().finish_rewrite()
     delivered = materialize(clean(records, categories, keep=["delivered_at"]))
-    rivals = F.sum("copies").over(Window.partitionBy(*LISTING_KEY))
-    contested = (
-        table.read()
-        .unionByName(delivered, allowMissingColumns=True)
-        .groupBy(*LISTING_KEY, "year", "month")
-        .agg(row_count("copies"), F.count("delivered_at").alias("new_copies"))
-        .withColumn("rivals", rivals)
-        .where("new_copies > 0 OR rivals > 1")
-    )
-    partitions = table.partitions_of(contested)
+    stored = table.read()
+    if is_deduped:
+        day = F.col("trending_date")
+        regions, first, last = delivered.agg(F.collect_set("region"), F.min(day), F.max(day)).first()
+        stored = stored.where(F.col("region").isin(regions) & day.between(first, last))
+    partitions = table.partitions_of(listings.contested_partitions(stored, delivered))
     table.rewrite(listings.latest_listings(table.read(partitions), delivered), partitions)
 
 

@@ -24,8 +24,10 @@ def channel_segments(cleaned: DataFrame, segments: int = 5, seed: int = 1) -> Da
         .agg(*log_totals)
         .selectExpr("channel_title", *(f"{count} - views AS {name}" for name, count in LEVELS.items()))
     )
-    if channels.isEmpty():
+    # Spark's k-means fails if it is asked for more centres than there are different points.
+    centres = channels.select(*LEVELS).distinct().limit(segments).count()
+    if centres < 2:
         return channels.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(LEVELS), outputCol="features").transform(channels)
-    means = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
+    means = KMeans(k=centres, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
     return means.fit(points).transform(points).drop("features")

@@ -3,50 +3,63 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstar.functions.cells import int32, int64
 from trendstar.functions.measures import peaks, row_count, totals
 from trendstar.functions.text import words_in
+from trendstar.operators.joins import lookup_join
+from trendstar.settings import SHUFFLE_TASKS
 from trendstar.storage import materialize
 
-# Topics are made of the commonest words, leaving out those that too many videos have.
+# The size of the model is that of the vocabulary times the number of topics.
 VOCABULARY_SIZE = 2**13
-MAX_WORD_SHARE = 0.1
+MIN_WORD_VIDEOS = 5
 WORDS_PER_TOPIC = 8
 WHOLE_LINK = r"(?i)https?://\S*"
 # An update of the topics draws this many videos, or as many more as add up to all of them.
 VIDEOS_PER_UPDATE = 4000
-UPDATES = 25
+UPDATES = 12
 
 
 def topic_mixes(records: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
     """Each video's `share` of each topic, with the topic's leading words; its shares add up to 1.
 
     The video's category id and peak views come along, to weigh the topics by. A video without a
-    known word has equal shares.
+    word of the vocabulary has equal shares.
     """
-    documents, videos = _documents(records)
+    texts = materialize(
+        records.where("video_id <> ''")
+        .groupBy("video_id", F.concat_ws(" ", "title", "description").alias("text"))
+        .agg(
+            F.min(int32(F.col("category_id"))).alias("category_id"),
+            F.greatest(F.max(int64(F.col("views"))), F.lit(0)).alias("views"),
+        )
+    )
+    word = F.explode(F.array_distinct(words_in(F.regexp_replace("text", WHOLE_LINK, " "))))
+    words = materialize(texts.select("video_id", "category_id", word.alias("word")).distinct())
+    vocabulary = _telling_words(words)
+    documents = _documents(texts, words, vocabulary)
+
     even = F.array_repeat(F.lit(1 / topics), topics)
-    if documents.where("size(words) > 0").isEmpty():
+    terms = sorted(row.word for row in vocabulary.collect())
+    if not terms:
         return _by_topic(documents.withColumn("mix", even), [""] * topics)
-
-    counter = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
-    counted = counter.transform(documents)
+    counted = CountVectorizerModel.from_vocabulary(terms, "words", "features").transform(documents)
+    examples = counted.where("size(words) > 0")
     model = LDA(
         k=topics,
         seed=seed,
         maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(VIDEOS_PER_UPDATE / videos, 1 / UPDATES)),
-        learningOffset=1.0,
+        subsamplingRate=min(1.0, max(VIDEOS_PER_UPDATE / examples.count(), 1 / UPDATES)),
+        learningOffset=0.1,
         optimizeDocConcentration=False,
-    ).fit(counted)
-    vocabulary = counter.vocabulary
+    ).fit(examples)
     leading = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in leading]
+    names = [" ".join(terms[index] for index in topic.termIndices) for topic in leading]
     mix = F.when(F.size("words") > 0, vector_to_array("topicDistribution")).otherwise(even)
     return _by_topic(model.transform(counted).withColumn("mix", mix), names)
 
@@ -65,36 +78,52 @@ def topic_interest(mixes: DataFrame) -> DataFrame:
     )
 
 
-def _documents(records: DataFrame) -> tuple[DataFrame, int]:
-    """Each video's distinct `words` within the vocabulary, and the number of videos."""
-    texts = materialize(
-        records.where("video_id <> ''")
-        .groupBy("video_id", F.concat_ws(" ", "title", "description").alias("text"))
-        .agg(
-            F.min(int32(F.col("category_id"))).alias("category_id"),
-            F.greatest(F.max(int64(F.col("views"))), F.lit(0)).alias("views"),
-        )
-    )
-    videos = texts.groupBy("video_id").agg(F.min("category_id").alias("category_id"), *peaks("views"))
-    video_count = videos.count()
-    word = F.explode(words_in(F.regexp_replace("text", WHOLE_LINK, " "))).alias("word")
-    words = texts.select("video_id", word).distinct()
-    vocabulary = (
-        words.groupBy("word")
-        .agg(row_count("videos"))
-        .where(F.col("videos").between(2, MAX_WORD_SHARE * video_count))
+def _telling_words(words: DataFrame) -> DataFrame:
+    """The commonest words that are not mere filler, which would make the languages the topics.
+
+    In any language, filler is spread over the categories just as all words are. A word's `lean`
+    is the part of its uses that stray from that spread. It has to reach half of what it would be
+    if every word kept to one category.
+    """
+    # Videos without a category count as one more category.
+    category = F.concat_ws("", "category_id").alias("category")
+    uses = materialize(words.groupBy("word", category).agg(row_count("uses")))
+    in_all = uses.agg(*totals("uses")).scalar()
+    usual = uses.groupBy("category").agg((F.sum("uses") / in_all).alias("usual"))
+    full_lean = usual.agg(F.expr("1 - sum(usual * usual)")).scalar()
+    return materialize(
+        lookup_join(uses, usual, ["category"])
+        .withColumn("videos", F.sum("uses").over(Window.partitionBy("word")))
+        .where(F.col("videos") >= MIN_WORD_VIDEOS)
+        .groupBy("word", "videos")
+        .agg(F.expr("sum(greatest(uses / videos - usual, 0)) AS lean"))
+        .where(F.col("lean") >= full_lean / 2)
         .orderBy(F.desc("videos"), "word")
         .limit(VOCABULARY_SIZE)
+        .select("word")
+    )
+
+
+def _documents(texts: DataFrame, words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each video with its distinct `words` within the vocabulary."""
+    known = lookup_join(words, vocabulary, ["word"], "left_semi")
+    documents = (
+        texts.drop("text")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("video_id")
+        .agg(
+            F.min("category_id").alias("category_id"),
+            *peaks("views"),
+            F.sort_array(F.collect_set("word")).alias("words"),
+        )
     )
-    known = words.join(F.broadcast(vocabulary), "word", "left_semi")
-    listed = known.groupBy("video_id").agg(F.sort_array(F.collect_list("word")).alias("words"))
-    documents = videos.join(listed, "video_id", "left").withColumn("words", F.expr("nvl(words, array())"))
     # Fitting is heavy for so few bytes, so the rows are spread over all cores, in a fixed order.
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = documents.repartition(tasks, "video_id").sortWithinPartitions("video_id")
-    return materialize(spread), video_count
+    spread = documents.repartition(SHUFFLE_TASKS.of(texts.sparkSession), "video_id")
+    return materialize(spread.sortWithinPartitions("video_id"))
 
 
 def _by_topic(mixed: DataFrame, names: list[str]) -> DataFrame:
-    shares = mixed.selectExpr("video_id", "category_id", "views", "posexplode(mix) AS (topic, share)")
+    # Without `outer`, Spark would infer each mix a second time to see that it is not empty.
+    by_topic = F.posexplode_outer("mix").alias("topic", "share")
+    shares = mixed.select("video_id", "category_id", "views", by_topic)
     return shares.withColumn("topic_words", F.lit(names)[F.col("topic")])

@@ -8,53 +8,54 @@ Every step is linear in the (basket, item) rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstar.functions.measures import row_count, totals
+from trendstar.operators.bipartite import BipartiteGraph
 from trendstar.operators.joins import lookup_join, lookup_joiner
 from trendstar.storage import materialize
 
-SIDES = ("item", "basket")
-
 
-def item_communities(members: DataFrame, resolution: float = 2.0, merges: int = 3) -> DataFrame:
+def item_communities(members: DataFrame, resolution: float, merges: int = 2) -> DataFrame:
     """Each item's `label`, a number that its community shares, and its `degree` in baskets.
 
     `members` has distinct, stored (basket, item) rows. A higher `resolution` or fewer `merges`
     give smaller communities. The result does not depend on row order or partitioning.
     """
-    search = _Search(members, resolution)
-    items = search.singletons()
-    for remaining in range(merges, -1, -1):
+    graph = BipartiteGraph.of(members)
+    search = _Search(graph, resolution)
+    ties = search.ties("item", search.seeded_baskets())
+    for _ in range(merges):
+        items = search.merged(materialize(search.best_labels(ties, "item")), ties)
         baskets = search.best_labels(search.ties("basket", items), "basket")
         ties = search.ties("item", baskets)
-        items = materialize(search.best_labels(ties, "item"))
-        if remaining:
-            items = search.merged(items, ties)
-    return items
+    return graph.with_item_names(search.best_labels(ties, "item"))
 
 
 class _Search:
-    """The steps of the search, over one stored copy of the graph."""
+    """The steps of the search over one graph."""
 
-    def __init__(self, members: DataFrame, resolution: float):
-        self._degrees = {
-            side: materialize(members.groupBy(side).agg(row_count(f"{side}_degree"))) for side in SIDES
-        }
-        edges = members
-        for side, degrees in self._degrees.items():
-            edges = lookup_join(edges, degrees, [side], keys_from=members)
-        edges = materialize(edges)
+    def __init__(self, graph: BipartiteGraph, resolution: float):
+        self._nodes = graph.nodes
         self._across = {
-            side: lookup_joiner(edges, self._degrees[other], [other])
-            for side, other in zip(SIDES, reversed(SIDES))
+            side: lookup_joiner(graph.edges, graph.nodes[other], [other])
+            for side, other in (("item", "basket"), ("basket", "item"))
         }
         # Between two ends of degree 1, this much of an edge is expected by chance.
-        self._chance = resolution / max(edges.count(), 1)
+        self._chance = resolution / max(graph.edges.count(), 1)
+
+    def seeded_baskets(self) -> DataFrame:
+        """Each basket starts under the label of its item of most middling degree.
 
-    def singletons(self) -> DataFrame:
-        return self._degrees["item"].select("item", F.xxhash64("item").alias("label"))
+        Rare items would start countless tiny communities, and the commonest say little.
+        """
+        middling = math.sqrt(max(self._nodes["basket"].count(), 1))
+        labels = self._nodes["item"].select("item", F.xxhash64("name").alias("label"))
+        nearness = -F.abs(F.log(F.col("item_degree") / middling))
+        return self._across["basket"](labels).groupBy("basket").agg(_best("label", nearness))
 
     def ties(self, side: str, other_side: DataFrame) -> DataFrame:
         """For each node of one side, its number of `edges` to each label on the other."""
@@ -67,7 +68,7 @@ class _Search:
         masses = ties.groupBy("label").agg(F.sum("edges").alias("mass"))
         gain = F.col("edges") - self._chance * F.col("degree") * F.col("mass")
         weighed = lookup_join(ties, masses, ["label"])
-        return weighed.groupBy(side, "degree").agg(_best("label", gain).alias("label"))
+        return weighed.groupBy(side, "degree").agg(_best("label", gain))
 
     def merged(self, items: DataFrame, ties: DataFrame) -> DataFrame:
         """Each community joins the larger one with which it gains most, if it gains with any."""
@@ -87,11 +88,12 @@ class _Search:
             between.where(gain > 0)
             .where("array(items_a + baskets_a, a) < array(items_b + baskets_b, b)")
             .groupBy(F.col("a").alias("label"))
-            .agg(_best("b", gain).alias("larger"))
+            .agg(_best("b", gain))
         )
         moved = lookup_join(items, moves, ["label"], "left")
-        return moved.select("item", F.coalesce("larger", "label").alias("label"))
+        return moved.select("item", F.coalesce("b", "label").alias("label"))
 
 
-def _best(label: str, gain: Column) -> Column:
-    return F.max(F.struct(gain, label))[label]
+def _best(label: str, merit: Column) -> Column:
+    """The label of the row with most merit, the greater label on a tie."""
+    return F.max(F.struct(merit, label))[label].alias(label)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +16,14 @@ from trendstar.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every node of the links (`a`, `b`) a `component`, named after one of its nodes.
 
-    In each pass every node merges into the neighbour, or itself, that hashes lowest. That
-    shrinks the graph by a constant factor whatever its shape, so a chain of n nodes takes about
-    log n passes, each cheaper than the last. A node linked only to itself is left out.
+    In each pass every node merges into the node within its reach that hashes lowest. That
+    shrinks the graph by a constant factor whatever its shape, so a chain of n nodes takes at most
+    about log n passes, each cheaper than the last. A node linked only to itself is left out.
     """
     links = _stored_without_loops(links)
     merges = []
     while not links.isEmpty():
-        merge = materialize(_lowest_neighbour(links, seed=len(merges)))
+        merge = materialize(_lowest_in_reach(links, seed=len(merges)))
         merges.append(merge)
         links = _stored_without_loops(_follow(_follow(links, "a", merge, links), "b", merge, links))
     if not merges:
@@ -27,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = merges.pop()
     for earlier in reversed(merges):
         components = materialize(_follow(earlier, "component", components, earlier))
-    return components
+    return components.select("node", "component")
 
 
 def _stored_without_loops(links: DataFrame) -> DataFrame:
@@ -35,12 +39,32 @@ def _stored_without_loops(links: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+def _lowest_in_reach(links: DataFrame, seed: int) -> DataFrame:
+    """A node reaches its neighbours, and whatever the links of the same Arrow batch lead on to."""
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # In this order, the node of a component that hashes lowest gets its lowest number.
+            ranked = batch.sort_by("rank")
+            ends = pa.concat_arrays([ranked["a"], ranked["b"]]).dictionary_encode()
+            a, b = np.split(ends.indices.to_numpy(), 2)
+            root = np.arange(len(ends.dictionary))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"a": ends.dictionary.take(root), "b": ends.dictionary})
+
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
+    lower, higher = F.least(*ends), F.greatest(*ends)
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower_end"))
-        .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("component"))
+        links.withColumns({"a": lower["node"], "b": higher["node"], "rank": lower["rank"]})
+        .mapInArrow(as_stars, links.schema)
+        .groupBy(F.col("b").alias("node"))
+        .agg(F.min(ends[0])["node"].alias("component"))
     )
 
 

@@ -1,7 +1,7 @@
 """The graph in which two items are linked by the baskets that hold both.
 
-A basket of n items stands for n * (n - 1) links, so the graph is never built: these operators
-work on the distinct, stored (basket, item) rows themselves.
+A basket of n items stands for n * (n - 1) links, so that graph is never stored: these operators
+work on the edges between baskets and items.
 """
 
 from __future__ import annotations
@@ -9,72 +9,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstar.functions.measures import row_count
+from trendstar.functions.measures import row_count, totals
+from trendstar.operators.bipartite import BipartiteGraph
 from trendstar.operators.joins import lookup_join, lookup_joiner, spread_join
 from trendstar.storage import materialize
 
 ITERATIONS_PER_CHECKPOINT = 3
 
 
-class CooccurrenceGraph:
-    """The items that have at least one link, and the baskets that link them."""
+def centrality(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Each linked item's number of `neighbours` and its PageRank `score`.
 
-    def __init__(self, members: DataFrame):
-        sizes = members.groupBy("basket").agg(row_count("size")).where("size > 1")
-        self._baskets = materialize(sizes)
-        self._members = materialize(lookup_join(members, self._baskets, ["basket"]))
-        self._items = materialize(
-            self._members.groupBy("item").agg(
-                row_count("baskets"),
-                F.expr("sum(size - 1) AS strength"),
-                F.max(F.struct("size", "basket")).alias("largest"),
-            )
+    `members` has distinct, stored (basket, item) rows. A link weighs as much as it has baskets.
+    """
+    graph = BipartiteGraph.of(members)
+    linking = graph.edges.where("basket_degree > 1")
+    items = materialize(
+        linking.groupBy("item").agg(
+            row_count("baskets"),
+            F.expr("sum(basket_degree - 1) AS strength"),
+            F.max_by("basket", "basket_degree").alias("home"),
+            F.max("basket_degree").alias("home_size"),
         )
+    )
+    edges = linking.select("basket", "item")
+    scores = _page_rank(edges, items, iterations, damping)
+    return graph.with_item_names(_neighbour_counts(edges, items).join(scores, "item"))
 
-    def neighbour_counts(self) -> DataFrame:
-        """Each item's number of distinct `neighbours`.
 
-        Those in an item's largest basket are counted from its size, without being listed. So an
-        item with one basket costs nothing, and neither does one giant basket.
-        """
-        members = self._members.select("basket", "item")
-        homes = self._items.selectExpr("item", "largest.basket AS home")
-        away = lookup_join(members, homes, ["item"]).where("basket <> home")
-        met_away = (
-            spread_join(away, members.toDF("basket", "other"), ["basket"], spread_by="item")
-            .select("item", "home", "other")
-            .distinct()
-        )
-        only_away = met_away.join(members.toDF("home", "other"), ["home", "other"], "left_anti")
-        return (
-            self._items.selectExpr("item", "largest.size - 1 AS neighbours")
-            .union(only_away.selectExpr("item", "1L"))
-            .groupBy("item")
-            .agg(F.sum("neighbours").alias("neighbours"))
-        )
+def _neighbour_counts(edges: DataFrame, items: DataFrame) -> DataFrame:
+    """An item's neighbours at `home`, its largest basket, are counted without being listed.
+
+    So an item with one basket costs nothing, and neither does one giant basket.
+    """
+    away = lookup_join(edges, items.select("item", "home"), ["item"]).where("basket <> home")
+    met_away = (
+        spread_join(away, edges.toDF("basket", "other"), ["basket"], spread_by="item")
+        .select("item", "home", "other")
+        .distinct()
+    )
+    only_away = met_away.join(edges.toDF("home", "other"), ["home", "other"], "left_anti")
+    return (
+        items.selectExpr("item", "home_size - 1 AS neighbours")
+        .union(only_away.selectExpr("item", "1L AS neighbours"))
+        .groupBy("item")
+        .agg(*totals("neighbours"))
+    )
+
 
-    def page_rank(self, iterations: int, damping: float = 0.85) -> DataFrame:
-        """Each item's PageRank `score`, with links weighted by their number of baskets.
+def _page_rank(edges: DataFrame, items: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """An item pays the part of its score that one link is worth into each of its baskets.
 
-        An item pays an equal part of its score for each link into each of its baskets. It then
-        draws from each basket all that was paid in, less its own payment.
-        """
-        nodes = max(self._items.count(), 1)
-        members = self._members.select("basket", "item")
-        paying = lookup_join(members, self._items.select("item", "strength"), ["item"])
-        # A private basket for each item takes its own payments back out of what it draws.
-        shared = paying.selectExpr("basket", "false AS is_own", "item", "strength", "1L AS draws")
-        own = self._items.selectExpr("item", "true", "item", "strength", "-baskets")
-        flows = materialize(shared.union(own))
-        with_scores = lookup_joiner(flows, self._items, ["item"])
-        with_pots = lookup_joiner(flows, flows, ["basket", "is_own"])
+    It then draws from each basket all that was paid in. To take its own payments back out, it
+    also pays into a private basket, from which it draws a negative number of times.
+    """
+    nodes = max(items.count(), 1)
+    paying = lookup_join(edges, items.select("item", "strength"), ["item"])
+    private = items.selectExpr("-1 - item AS basket", "item", "strength", "-baskets AS draws")
+    flows = materialize(paying.withColumn("draws", F.lit(1)).unionByName(private))
+    with_scores = lookup_joiner(flows, items, ["item"])
+    with_pots = lookup_joiner(flows, flows, ["basket"])
 
-        scores = self._items.select("item", F.lit(1 / nodes).alias("score"))
-        for iteration in range(1, iterations + 1):
-            paid = with_scores(scores).groupBy("basket", "is_own")
-            drawn = with_pots(paid.agg(F.expr("sum(score / strength) AS pot"))).groupBy("item")
-            score = (1 - damping) / nodes + damping * F.expr("sum(pot * draws)")
-            scores = drawn.agg(score.alias("score"))
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
-        return scores
+    scores = items.select("item", F.lit(1 / nodes).alias("score"))
+    next_score = (1 - damping) / nodes + damping * F.expr("sum(pot * draws)")
+    for iteration in range(1, iterations + 1):
+        pots = with_scores(scores).groupBy("basket").agg(F.expr("sum(score / strength) AS pot"))
+        scores = with_pots(pots).groupBy("item").agg(next_score.alias("score"))
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return scores

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendstar.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_TASKS
 from trendstar.storage import files_fit_in
 
-# Session settings, with their defaults.
-BROADCAST_BYTES = ("spark.trendstar.broadcastBytes", str(16 * 1024 * 1024))
-ROWS_PER_KEY = ("spark.trendstar.rowsPerKey", "250000")
-
-# Only the hottest keys are split; any other key then has under 0.01% of the rows.
+# Only the largest keys are split; any other key then has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
-# A key that just counts as hot is expected this often in the sample that finds hot keys.
-SAMPLED_ROWS_PER_HOT_KEY = 100
+# A key that just counts as large is expected this often in the sample that finds large keys.
+SAMPLED_ROWS_PER_KEY = 100
 
 Joiner = Callable[[DataFrame], DataFrame]
 
@@ -49,15 +47,18 @@ def lookup_joiner(
     keys_from: DataFrame | None = None,
 ) -> Joiner:
     """Choose once how `lookup_join` would join, for many tables no larger than `sized_like`."""
-    settings = rows.sparkSession.conf
-    if files_fit_in(sized_like, int(settings.get(*BROADCAST_BYTES))):
+    spark = rows.sparkSession
+    if files_fit_in(sized_like, BROADCAST_BYTES.of(spark)):
         return lambda table: rows.join(F.broadcast(table), list(on), how)
     if rows.isStreaming:
         return lambda table: rows.join(table, list(on), how)
-    keys = rows if keys_from is None else keys_from
-    hot_keys = _hot_keys(keys, on, int(settings.get(*ROWS_PER_KEY)))
+    min_rows = HOT_KEY_ROWS.of(spark)
+    all_rows, large_keys = _large_keys(rows if keys_from is None else keys_from, on, min_rows)
+    # A key is cut into pieces of at most half a task's fair share.
+    piece = max(min_rows, all_rows / SHUFFLE_TASKS.of(spark) / 2)
+    salts = {key: math.ceil(size / piece) for key, size in large_keys.items() if size > piece}
     # The input partition separates even identical rows, and is the same when a task is retried.
-    return _salted_joiner(rows, on, how, hot_keys, F.spark_partition_id())
+    return _salted_joiner(rows, on, how, salts, F.spark_partition_id())
 
 
 def spread_join(
@@ -68,11 +69,10 @@ def spread_join(
     Such a key is small in bytes, so Spark's own skew handling does not notice it. `spread_by` is
     a column of `rows` that differs within a key.
     """
-    hot_keys = _hot_keys(rows, on, rows_per_key)
-    if not hot_keys:
-        return rows.join(partners, list(on))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _salted_joiner(rows, on, "inner", hot_keys, F.xxhash64(spread_by), tasks)(partners)
+    tasks = SHUFFLE_TASKS.of(rows.sparkSession)
+    _, large_keys = _large_keys(rows, on, rows_per_key)
+    salts = {key: min(tasks, math.ceil(size / rows_per_key)) for key, size in large_keys.items()}
+    return _salted_joiner(rows, on, "inner", salts, F.xxhash64(spread_by), tasks)(partners)
 
 
 def _key_hash(on: Sequence[str]) -> Column:
@@ -80,34 +80,38 @@ def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in on))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_key: int) -> list[tuple[int, int]]:
-    """The hash of each key with more than about `rows_per_key` rows, and the salts it needs."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / rows_per_key)
-    per_salt = fraction * rows_per_key
-    hottest = (
+def _large_keys(
+    rows: DataFrame, on: Sequence[str], min_rows: int
+) -> tuple[float, dict[int, float]]:
+    """Estimate the number of all rows, and that of each key hash with more than `min_rows`."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_KEY / min_rows)
+    largest = (
         rows.select(*on)
         .sample(fraction, seed=0)
-        .groupBy(_key_hash(on))
+        .select(_key_hash(on).alias("key"))
+        .rollup("key")
         .count()
-        .where(F.col("count") > per_salt)
+        .where(F.col("count") > fraction * min_rows)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    return [(key_hash, math.ceil(sampled / per_salt)) for key_hash, sampled in hottest]
+    sizes = {key: sampled / fraction for key, sampled in largest}
+    return sizes.pop(None, 0), sizes
 
 
 def _salted_joiner(
     rows: DataFrame,
     on: Sequence[str],
     how: str,
-    hot_keys: list[tuple[int, int]],
+    salts_by_key: Mapping[int, int],
     salt: Column,
     tasks: int | None = None,
 ) -> Joiner:
     """Give each row of a hot key one of its salts, and each partner of that key all of them."""
-    if not hot_keys:
+    if not salts_by_key:
         return lambda table: rows.join(table, list(on), how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key bigint, _salts bigint"))
+    hot_keys = pa.table({"_key": list(salts_by_key), "_salts": list(salts_by_key.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:

@@ -1,10 +1,15 @@
-"""An exact Jaccard similarity join by prefix and position filters (Xiao et al., WWW 2008)."""
+"""An exact Jaccard similarity join by prefix and position filters.
+
+The filters are those of Xiao et al. (WWW 2008), with the longer prefix of Wang, Li and Feng
+(SIGMOD 2012), in which similar sets share two items rather than one.
+"""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstar.functions.measures import row_count
@@ -12,81 +17,111 @@ from trendstar.operators.joins import lookup_join, spread_join
 from trendstar.storage import materialize
 
 
-def similar_baskets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+def similar_baskets(
+    members: DataFrame, threshold: Fraction, min_size: int = 1, max_listed: int = 256
+) -> DataFrame:
     """The baskets `basket_a` < `basket_b` whose `similarity` reaches the threshold, with `shared`.
 
-    `members` has distinct, stored (basket, item) rows. Baskets with the same content are
-    compared as one. Two contents are only compared if they meet in the rarest few items of each,
-    as similar ones must; so a common item brings no baskets together.
+    `members` has distinct, stored (basket, item) rows. Baskets of up to `max_listed` items are
+    compared as lists. A larger one is never gathered into one row, but matched item by item.
     """
-    baskets = materialize(_with_contents(_without_giant(members, threshold), min_size))
-    contents = materialize(baskets.groupBy("content", "items").agg(row_count("copies")))
-    candidates = materialize(_candidates(contents, threshold))
+    sizes = members.groupBy("basket").agg(row_count("size"))
+    largest = materialize(sizes.where(F.col("size") > math.floor(threshold * max_listed)))
+    unlisted = largest.where(F.col("size") > max_listed)
+    listed = lookup_join(members, unlisted, ["basket"], "left_anti")
+    similar = _match_lists(listed, threshold, min_size)
+    if not unlisted.isEmpty():
+        sized = lookup_join(members, largest.where(F.col("size") >= min_size), ["basket"])
+        similar = similar.unionByName(_match_items(materialize(sized), threshold, max_listed))
+    return similar.selectExpr(
+        "least(basket_a, basket_b) AS basket_a",
+        "greatest(basket_a, basket_b) AS basket_b",
+        "int(shared) AS shared",
+        "shared / (size_a + size_b - shared) AS similarity",
+    )
+
 
-    compared = candidates
+def _match_lists(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Baskets with the same content are compared as one, and only with their `_candidates`."""
+    baskets = materialize(_with_contents(members, min_size))
+    contents = materialize(baskets.groupBy("content", "size", "items").agg(row_count("copies")))
+    compared = candidates = materialize(_candidates(contents, threshold))
     for side in "ab":
-        items = _renamed(contents.select("content", "items"), side)
+        items = _renamed(contents.drop("copies"), side)
         compared = lookup_join(compared, items, [f"content_{side}"], keys_from=candidates)
     matches = (
         compared.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
-        .withColumn("either", F.expr("bigint(size(items_a)) + size(items_b) - shared"))
-        .where(f"bigint(shared) * {threshold.denominator} >= either * {threshold.numerator}")
-        .selectExpr("content_a", "content_b", "shared", "shared / either AS similarity")
+        .where(_is_enough("shared", threshold))
+        .drop("items_a", "items_b")
     )
 
-    owners = baskets.select("content", "basket")
-    half_named = materialize(matches.join(_renamed(owners, "a"), "content_a"))
+    owners_a, owners_b = (_renamed(baskets.select("content", "basket"), side) for side in "ab")
+    half_named = lookup_join(owners_a, materialize(matches), ["content_a"])
     return (
-        spread_join(half_named, _renamed(owners, "b"), ["content_b"], spread_by="basket_a")
+        spread_join(half_named, owners_b, ["content_b"], spread_by="basket_a")
         .where("content_a <> content_b OR basket_a < basket_b")
-        .selectExpr(
-            "least(basket_a, basket_b) AS basket_a",
-            "greatest(basket_a, basket_b) AS basket_b",
-            "shared",
-            "similarity",
-        )
+        .drop("content_a", "content_b")
     )
 
 
-def _without_giant(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Leave out the largest basket if no other is large enough to be similar to it."""
-    largest = members.groupBy("basket").agg(row_count("size")).orderBy(F.desc("size")).take(2)
-    if len(largest) == 2 and largest[1].size < threshold * largest[0].size:
-        return members.where(F.col("basket") != largest[0].basket)
-    return members
+def _match_items(sized: DataFrame, threshold: Fraction, max_listed: int) -> DataFrame:
+    """Count the items that each basket too large to list shares with those of nearly its size."""
+    larger = _renamed(sized.where(F.col("size") > max_listed), "a", but="item")
+    return (
+        spread_join(larger, _renamed(sized, "b", but="item"), ["item"], spread_by="basket_a")
+        .where("size_a > size_b OR (size_a = size_b AND basket_a < basket_b)")
+        .where(_is_enough("size_b", threshold))
+        .groupBy("basket_a", "basket_b", "size_a", "size_b")
+        .agg(row_count("shared"))
+        .where(_is_enough("shared", threshold))
+    )
 
 
 def _with_contents(members: DataFrame, min_size: int) -> DataFrame:
-    """Each basket's `items`, rarest first, and their digest as its `content`."""
+    """Each basket's `size`, its `items` with the rarest first, and their digest as `content`."""
     frequency = materialize(members.groupBy("item").agg(row_count("frequency")))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
     return (
         lookup_join(members, frequency, ["item"])
         .groupBy("basket")
-        .agg(rarest_first.alias("items"))
-        .where(f"size(items) >= {min_size}")
+        .agg(row_count("size"), rarest_first.alias("items"))
+        .where(F.col("size") >= min_size)
         .withColumn("content", F.unhex(F.sha2(F.to_json("items"), 224)))
     )
 
 
 def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """The contents that may be similar; a content with itself only if it has copies."""
+    """The contents that may be similar; a content with itself only if it has copies.
+
+    Similar contents share two of the rarest few items of each. They meet on such a signature, so
+    no single item, however common, brings contents together.
+    """
     top, bottom = threshold.numerator, threshold.denominator
-    prefix_length = f"int(size - (size * {top} + {bottom - 1}) div {bottom} + 1)"
-    prefixes = contents.withColumn("size", F.size("items").cast("bigint")).selectExpr(
-        "content", "copies", "size", f"posexplode(slice(items, 1, {prefix_length})) AS (rank, item)"
+    may_differ = f"size - (size * {top} + {bottom - 1}) div {bottom}"
+    # Where one shared item is enough, `second` runs off the list and the first item stands alone.
+    signatures = (
+        contents.withColumn("second", F.expr(f"explode(sequence(1, int({may_differ}) + 1))"))
+        .withColumn("first_item", F.expr("explode(slice(items, 1, second))"))
+        .withColumn("signature", F.expr("xxhash64(first_item, get(items, second))"))
+        .select("content", "copies", "size", "second", "signature")
     )
-    left, right = (_renamed(prefixes, side, but="item") for side in "ab")
-    # If this is the first item they share, they can share no more than the items left.
-    most_shared = "least(size_a - rank_a, size_b - rank_b)"
+    left, right = (_renamed(signatures, side, but="signature") for side in "ab")
+    # If these are the first two items they share, they can share no more than the items left.
+    most_shared = "1 + least(size_a - second_a, size_b - second_b)"
     return (
-        spread_join(left, right, ["item"], spread_by="content_a")
+        spread_join(left, right, ["signature"], spread_by="content_a")
         .where("content_a < content_b OR (content_a = content_b AND copies_a > 1)")
-        .where(f"{most_shared} * {top + bottom} >= (size_a + size_b) * {top}")
+        .where(_is_enough(most_shared, threshold))
         .select("content_a", "content_b")
         .distinct()
     )
 
 
+def _is_enough(shared: str, threshold: Fraction) -> Column:
+    """Whether so many shared items make sets of `size_a` and `size_b` similar, in integers."""
+    top, bottom = threshold.numerator, threshold.denominator
+    return F.expr(f"bigint({shared}) * {top + bottom} >= (size_a + size_b) * {top}")
+
+
 def _renamed(rows: DataFrame, side: str, but: str | None = None) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != but})

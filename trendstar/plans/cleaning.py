@@ -38,7 +38,9 @@ def clean(records: DataFrame, categories: DataFrame, keep: Sequence[str] = ()) -
     row for each titled item with its category id in its region's document. Repeats stay. The
     columns in `keep` are passed through.
     """
-    typed = records.withColumns({name: cell_value(name) for name in CELL_READERS})
+    # Made by a generator, or Spark would parse every cell once to filter and again to output it.
+    values = F.struct(*(cell_value(name).alias(name) for name in CELL_READERS))
+    typed = records.select("region", *keep, F.inline(F.array(values)))
     whole = typed.dropna(subset=list(CELL_READERS))
     titled = categories.where("category_title IS NOT NULL")
     return (

@@ -40,6 +40,18 @@ def latest_listings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def contested_partitions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The region, year and month of each row whose listing is delivered or stored repeatedly."""
+    months = F.collect_set(F.struct("year", "month"))
+    return (
+        stored.unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*LISTING_KEY)
+        .agg(row_count("copies"), F.count("delivered_at").alias("new"), months.alias("months"))
+        .where("new > 0 OR copies > 1")
+        .select("region", F.inline("months"))
+    )
+
+
 def title_history(cleaned: DataFrame) -> DataFrame:
     """Each video's titles as numbered versions, valid from one day up to but excluding another.
 

@@ -52,7 +52,6 @@ SNAPSHOT_COLUMNS = (
     *COUNTS,
     "description",
 )
-SNAPSHOT_FILE = struct_of(**dict.fromkeys(SNAPSHOT_COLUMNS, TEXT))
 
 RAW_RECORDS = struct_of(
     **dict.fromkeys(SNAPSHOT_COLUMNS, TEXT),

@@ -72,6 +72,12 @@ class StoredTable:
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
+    def attach(self) -> StoredTable:
+        """As `create`, for jobs that only read: a wrong location must not pass for an empty table."""
+        if not Location(self.spark, self.location).exists():
+            raise MissingInputError(f"there is no table {self.name} at {self.location}")
+        return self.create()
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of some or all partitions. The files of the others are not opened."""
         rows = self._current_rows()

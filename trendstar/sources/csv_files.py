@@ -1,29 +1,79 @@
-"""Reading CSV whose quoted fields hold commas, doubled quotes and line breaks.
-
-Such a file cannot be split, so it is read by one task; a folder is read file by file in parallel.
-"""
+"""Reading CSV whose quoted fields hold commas, doubled quotes and line breaks, as text cells."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from trendstar.functions.cells import text
+from trendstar.schemas import TEXT, struct_of
+from trendstar.settings import WHOLE_CSV_BYTES
+from trendstar.sources.large_csv import record_texts
+from trendstar.storage import literal_path
 
 # Every file ending .csv, at any depth.
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 # Left to guess the line end, Spark rewrites the line breaks inside quotes and runs records
-# together in a file that mixes LF and CRLF. So records end at LF, and `fields` takes the CR off.
-CSV_DIALECT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "lineSep": "\n"}
-
-
-def fields(names: Sequence[str]) -> list[Column]:
-    """A record's fields, the last one without the CR that a CRLF record end leaves on it."""
-    columns = []
-    for index, name in enumerate(names):
-        later = ", ".join([*names[index + 1 :], "NULL"])
-        ends_record = rf"endswith({name}, '\r') AND coalesce({later}) IS NULL"
-        shortened = f"left({name}, length({name}) - 1)"
-        columns.append(F.expr(f"if({ends_record}, {shortened}, {name}) AS {name}"))
-    return columns
+# together in a file that mixes LF and CRLF. So records end at LF, and a CR is taken off after.
+QUOTING = {"quote": '"', "escape": '"'}
+CSV_DIALECT = {**QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n"}
+
+ORIGIN = ("_metadata.file_path AS file", "_metadata.file_modification_time AS modified")
+
+
+def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The plain lines of the CSV files under the folders."""
+    return spark.read.options(**CSV_FILES).text(list(map(literal_path, folders)), lineSep="\n")
+
+
+def read_records(
+    spark: SparkSession, folders: Sequence[str], names: Sequence[str], options: Mapping[str, str]
+) -> DataFrame:
+    """The records of the CSV files under the folders, with their `file` and its `modified` time.
+
+    Fields are named by position. A file is read by one task, unless it is a large one.
+    """
+    is_large = F.col("_metadata.file_size") > WHOLE_CSV_BYTES.of(spark)
+    reader = spark.read.schema(_as_text(names)).options(**CSV_FILES, **CSV_DIALECT, **options)
+    records = reader.csv(list(map(literal_path, folders))).where(~is_large).selectExpr(*ORIGIN, "*")
+
+    large = read_lines(spark, folders).where(is_large)
+    if not large.isEmpty():
+        skips_blanks = options.get("ignoreLeadingWhiteSpace") == "true"
+        cells = F.from_csv("record", _as_text(names).toDDL(), {**QUOTING, **options})
+        texts = record_texts(large, blanks_before_quotes=skips_blanks)
+        records = records.union(texts.select("file", "modified", F.inline(F.array(cells))))
+    return _without_line_ends(records, names)
+
+
+def stream_records(
+    spark: SparkSession, folder: str, names: Sequence[str], options: Mapping[str, str]
+) -> DataFrame:
+    """`read_records` as a stream of the files that are there now, and those that arrive later."""
+    reader = spark.readStream.schema(_as_text(names)).options(**CSV_FILES, **CSV_DIALECT, **options)
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    records = reader.option("maxFileAge", "36500d").csv(literal_path(folder))
+    return _without_line_ends(records.selectExpr(*ORIGIN, "*"), names)
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return struct_of(**dict.fromkeys(names, TEXT))
+
+
+def _without_line_ends(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Take off the CR that a CRLF leaves on a record's last field, or in place of a blank line."""
+
+    def is_last(index: int) -> Column:
+        return F.coalesce(*names[index + 1 :], F.lit(None)).isNull()
+
+    def without_cr(index: int, name: str) -> Column:
+        shortened = text(F.left(name, F.length(name) - 1))
+        return F.when(F.col(name).endswith("\r") & is_last(index), shortened).otherwise(F.col(name))
+
+    is_blank_line = F.col(names[0]).eqNullSafe("\r") & is_last(0)
+    cells = {name: without_cr(index, name) for index, name in enumerate(names)}
+    return records.where(~is_blank_line).withColumns(cells)

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstar.errors import MissingInputError
-from trendstar.schemas import CATEGORY_DOCUMENT, SNAPSHOT_COLUMNS, SNAPSHOT_FILE
+from trendstar.functions.cells import utc_wall_clock
+from trendstar.schemas import CATEGORY_DOCUMENT, RAW_RECORDS, SNAPSHOT_COLUMNS
 from trendstar.sources.categories import JSON_DIALECT, category_items
-from trendstar.sources.csv_files import CSV_DIALECT, CSV_FILES, fields
+from trendstar.sources.csv_files import read_records, stream_records
 from trendstar.storage import Location, literal_path
 
-SNAPSHOT_OPTIONS = {**CSV_FILES, **CSV_DIALECT, "ignoreLeadingWhiteSpace": "true"}
+SNAPSHOT_OPTIONS = {"ignoreLeadingWhiteSpace": "true"}
 CATEGORY_FILE_SUFFIX = "_category_id.json"
 CATEGORY_OPTIONS = {
     **JSON_DIALECT,
@@ -41,24 +42,27 @@ class Landing:
         return sorted(set(self._region_by_folder().values()))
 
     def records(self, regions: Collection[str] | None = None) -> DataFrame:
-        """The CSV records of some or all regions as text cells, with `source_file` and `region`."""
-        reader = self.spark.read.schema(SNAPSHOT_FILE).options(**SNAPSHOT_OPTIONS)
-        return self._with_origin(reader.csv(self._folders(regions)))
+        """The CSV records of some or all regions as text cells.
+
+        Each has its `region`, its `source_file` below the root, and as `delivered_at` the time
+        at which that file was last written.
+        """
+        folders = self._folders(regions)
+        return self._as_raw(read_records(self.spark, folders, SNAPSHOT_COLUMNS, SNAPSHOT_OPTIONS))
 
     def arriving_records(self, files_per_batch: int | None = None) -> DataFrame:
         """`records` as a stream: the files that are there now, and those that arrive later."""
-        reader = self.spark.readStream.schema(SNAPSHOT_FILE).options(**SNAPSHOT_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark skips a file that was written a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        return self._with_origin(reader.csv(literal_path(self.root)))
+        pace = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+        (root,) = self._folders(None)
+        options = {**SNAPSHOT_OPTIONS, **pace}
+        return self._as_raw(stream_records(self.spark, root, SNAPSHOT_COLUMNS, options))
 
     def categories(self, regions: Collection[str] | None = None) -> DataFrame:
         """The items of some or all regions' category documents."""
         reader = self.spark.read.schema(CATEGORY_DOCUMENT).options(**CATEGORY_OPTIONS)
-        documents = reader.json(self._folders(regions)).select(self._source_file(), "items")
-        return category_items(documents.select(_region_of_file(), "items"))
+        documents = reader.json(list(map(literal_path, self._folders(regions))))
+        located = documents.selectExpr("_metadata.file_path AS file", "items")
+        return category_items(self._with_origin(located))
 
     def _region_by_folder(self) -> dict[str, str]:
         root = Location(self.spark, self.root)
@@ -69,20 +73,23 @@ class Landing:
     def _folders(self, regions: Collection[str] | None) -> list[str]:
         found = self._region_by_folder()
         if regions is None:
-            return [literal_path(self.root)]
+            return [self.root]
         if absent := sorted(set(regions) - set(found.values())):
             raise MissingInputError(f"{self.root} has no folder for {', '.join(absent)}")
-        return [literal_path(f"{self.root}/{name}") for name in found if found[name] in regions]
+        return [f"{self.root}/{name}" for name, region in found.items() if region in regions]
 
-    def _with_origin(self, records: DataFrame) -> DataFrame:
-        located = records.select(self._source_file(), *fields(SNAPSHOT_COLUMNS))
-        return located.select("source_file", _region_of_file(), *SNAPSHOT_COLUMNS)
+    def _as_raw(self, records: DataFrame) -> DataFrame:
+        timed = records.withColumn("delivered_at", utc_wall_clock(F.col("modified")))
+        return self._with_origin(timed).select(*RAW_RECORDS.fieldNames())
 
-    def _source_file(self) -> Column:
-        """The path of a row's file below the root."""
-        depth = Location(self.spark, self.root).depth
-        below_root = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(.*)"
-        return _unescaped(F.regexp_extract("_metadata.file_path", below_root, 1)).alias("source_file")
+    def _with_origin(self, rows: DataFrame) -> DataFrame:
+        """Add the `source_file` and `region` that a row's full `file` address spells."""
+        root_parts = len(Location(self.spark, self.root).path.rstrip("/").split("/"))
+        below_root = F.substr("file", F.length(F.substring_index("file", "/", root_parts)) + 2)
+        folder = F.substring_index("source_file", "/", 1)
+        partition_value = _unescaped(F.substring_index(folder, "=", -1))
+        region = F.when(folder.startswith(PARTITION_PREFIX), partition_value).otherwise(folder)
+        return rows.withColumn("source_file", _unescaped(below_root)).withColumn("region", region)
 
 
 def _region_of_folder(name: str) -> str:
@@ -90,13 +97,7 @@ def _region_of_folder(name: str) -> str:
     return unquote(name.removeprefix(PARTITION_PREFIX)) if is_partition else name
 
 
-def _region_of_file() -> Column:
-    folder = F.substring_index("source_file", "/", 1)
-    partition_value = _unescaped(F.substring_index(folder, "=", -1))
-    region = F.when(folder.startswith(PARTITION_PREFIX), partition_value).otherwise(folder)
-    return region.alias("region")
-
-
 def _unescaped(path: Column) -> Column:
     """Undo percent-escapes. In a path, unlike in a query string, a plus sign stands for itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendstar.sandbox import Sandbox
+from trendstar.schemas import SNAPSHOT_COLUMNS
 
 
 def read_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the regions' multi-line CSV files as text, with its file and region."""
     landing = Sandbox(spark, data_dir).landing_of_files()
-    return landing.records().withColumnRenamed("source_file", "path")
+    return landing.records().selectExpr("source_file AS path", "region", *SNAPSHOT_COLUMNS)
 
 
 def read_category_json(spark: SparkSession, data_dir: str) -> DataFrame:

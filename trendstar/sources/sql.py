@@ -17,7 +17,9 @@ CASE WHEN regexp_full_match(trending_date, '\d\d\.\d\d\.\d\d')
 PUBLISH_INSTANT = r"""
 CASE WHEN regexp_full_match(
          publish_time, '\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?')
-     THEN try_cast(publish_time AS timestamp) END
+     THEN if(regexp_matches(publish_time, 'T.*[+-]'),
+             make_timestamp(epoch_us(try_cast(publish_time AS timestamptz))),
+             try_cast(publish_time AS timestamp)) END
 """
 
 CATEGORY_ITEMS = f"""

@@ -30,11 +30,6 @@ class Location:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
-    @property
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._path.depth()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendstar.functions.measures import row_count
 from trendstar.operators.communities import item_communities
-from trendstar.operators.cooccurrence import CooccurrenceGraph
+from trendstar.operators.cooccurrence import centrality
 from trendstar.operators.itemsets import frequent_sets
 from trendstar.operators.joins import lookup_join
 from trendstar.operators.similarity import similar_baskets
@@ -57,18 +57,16 @@ def related_videos(
 
 def tag_centrality(records: DataFrame, iterations: int = 15) -> DataFrame:
     """Each linked tag's number of neighbours, and its PageRank with videos as the links' weights."""
-    graph = CooccurrenceGraph(tag_baskets(records))
-    central = graph.neighbour_counts().join(graph.page_rank(iterations), "item")
-    return central.withColumnRenamed("item", "tag")
+    return centrality(tag_baskets(records), iterations).withColumnRenamed("item", "tag")
 
 
-def tag_communities(records: DataFrame, resolution: float = 2.0) -> DataFrame:
+def tag_communities(records: DataFrame, resolution: float = 3.0) -> DataFrame:
     """Each tag with its number of videos, its community, and that community's number of tags.
 
     A community goes by its most used tag. At a `resolution` of 1 communities are about as broad
     as categories; above that they are finer.
     """
-    tags = item_communities(tag_baskets(records), resolution)
+    tags = materialize(item_communities(tag_baskets(records), resolution))
     most_used = F.min(F.struct(F.negative("degree"), "item"))["item"]
     names = tags.groupBy("label").agg(most_used.alias("community"), row_count("community_tags"))
     return lookup_join(tags, names, ["label"]).selectExpr(

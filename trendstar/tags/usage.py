@@ -59,16 +59,12 @@ def frequent_tags(records: DataFrame, min_share: float = 0.004) -> DataFrame:
     high counters. The figures that result are exact.
     """
     needed = min_share * records.count()
-    carried = (
-        records.groupBy("tags")
-        .agg(row_count("records"))
-        .select(F.explode(tags_in(F.col("tags"))).alias("tag"), "records")
-        .withColumn("counter", F.pmod(F.xxhash64("tag"), HASH_COUNTERS))
-    )
-    high = carried.groupBy("counter").agg(*totals("records")).where(F.col("records") >= needed)
+    carried = records.select(F.explode(tags_in(F.col("tags"))).alias("tag"))
+    counted = carried.withColumn("counter", F.pmod(F.xxhash64("tag"), HASH_COUNTERS))
+    high = counted.groupBy("counter").count().where(F.col("count") >= needed)
     return (
-        carried.join(F.broadcast(high), "counter", "left_semi")
+        counted.join(F.broadcast(high), "counter", "left_semi")
         .groupBy("tag")
-        .agg(F.sum("records").alias("estimated_rows"))
+        .agg(row_count("estimated_rows"))
         .where(F.col("estimated_rows") >= needed)
     )
