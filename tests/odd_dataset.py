@@ -28,13 +28,13 @@ ODD_TEXTS = (
     "\ttab",
     "#hash",
     "café",
-    "café",
+    "cafe\u0301",
     "Café",
     "long " * 60 + "end",
-    "～ wide",
+    "\uff5e wide",
     "\U0001f600 emoji",
 )
-CHANNELS = ("Hot", "Hot", "Hot", "Hot", "hot", "Hot ", " lead", "", "None", "\U0001f600", "～")
+CHANNELS = ("Hot", "Hot", "Hot", "Hot", "hot", "Hot ", " lead", "", "None", "\U0001f600", "\uff5e")
 REGIONS = ("US", "US", "US", "GB", "DE", "JP")
 COUNT_VALUES = (-1, 0, 5, 5, 700, 1000, 100_000, 2_000_000, 2**31, 2**40)
 FAULTY_CELLS = (None, "", " ", "unknown", "1,204", "1.5e6", "9" * 21, "24.31.04", " 07 ", "\t5")

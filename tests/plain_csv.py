@@ -24,7 +24,9 @@ def parse_csv(text: str, *, skip_blanks: bool = False) -> list[list[str | None]]
             fields, field = [*fields, field], None
             if character == "\n":
                 records, fields = [*records, fields], []
-        elif character + following != "\r\n" and (field or not skip_blanks or character not in " \t"):
+        elif skip_blanks and not field and character in " \t":
+            continue
+        elif character + following != "\r\n":
             field = (field or "") + character
     return [record for record in records if record != [None]]
 

@@ -6,6 +6,7 @@ from tests.builders import CATEGORIES, as_tuples, data_files, day, frame, listin
 from tests.compare import assert_rows, plan_of
 from trendstar.jobs.clean import quarantine, store_cleaned
 from trendstar.plans.cleaning import CELL_READERS, cell_value, clean
+from trendstar.plans.repair import repaired_rows
 from trendstar.schemas import CLEANED, RAW_RECORDS
 from trendstar.sources import dataset
 
@@ -63,6 +64,19 @@ def test_the_quarantine_holds_whole_records_with_their_first_fault(spark, tmp_pa
     assert_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
+def test_a_dropped_record_is_repaired_only_from_its_own_video_and_day(spark):
+    records = [
+        record(region="GB", views="300", likes="30", title="Donor"),
+        record(region="GB", views="200", likes="99"),
+        record(likes="12K", title=None),
+        record(likes="12K", trending_date="24.06.01"),
+        record(likes="12K", video_id="w"),
+        record(likes="12K", category_id=None),
+    ]
+    repaired = repaired_rows(frame(spark, records, RAW_RECORDS), frame(spark, ITEMS, CATEGORIES))
+    assert_rows(repaired, [(*listing(likes=30, title="Donor").values(), "likes,title")])
+
+
 def test_a_rerun_replaces_only_the_partitions_that_get_rows(spark, new_table, caplog):
     kept = [listing(region="GB"), listing(publish_time=day(-5))]
     table = new_table().create()

@@ -23,7 +23,9 @@ def table(new_table) -> list[str]:
     return ["--table", cleaned.name, "--location", cleaned.location]
 
 
-def test_separately_started_stages_share_only_stored_data(spark, landing, table, warehouse, tmp_path):
+def test_separately_started_stages_share_only_stored_data(
+    spark, landing, table, warehouse, tmp_path
+):
     # The credentials are made up for the test.
     (tmp_path / "jdbc").write_text("# the warehouse\nuser=APP\npassword=made=up\n")
     database = ["--jdbc-url", warehouse.url, "--jdbc-properties", str(tmp_path / "jdbc")]
@@ -46,7 +48,9 @@ def test_following_exporting_and_quarantining(spark, landing, table, tmp_path):
     assert main(["export", *table, "--folder", exported]) == 0
     assert main(["quarantine", *landing, "--folder", rejected]) == 0
     assert_rows(read_own_export(spark, exported, CLEANED).select("views"), [(100,), (7,)])
-    assert_rows(spark.read.parquet(rejected).select("source_file", "bad_value"), [("US/a.csv", "oops")])
+    assert_rows(
+        spark.read.parquet(rejected).select("source_file", "bad_value"), [("US/a.csv", "oops")]
+    )
 
 
 def test_a_query_is_run_by_name(spark, small_dataset, tmp_path):

@@ -32,13 +32,16 @@ def _many_rows(spark):
 
 
 def _assert_quantiles_hold(quantiles, cleaned) -> None:
-    by_region = dict(iter(cleaned.select("region", *COUNTS).toArrow().to_pandas().groupby("region")))
+    by_region = dict(
+        iter(cleaned.select("region", *COUNTS).toArrow().to_pandas().groupby("region"))
+    )
     found = rows_of(quantiles)
     assert len(found) == len(by_region) * len(COUNTS) * 5
     for region, metric, percent, row_count, estimate in found:
         values = by_region[region][metric].to_numpy()
         assert row_count == len(values) and estimate in values
-        assert np.mean(values < estimate) - 0.002 <= percent / 100 <= np.mean(values <= estimate) + 0.002
+        assert np.mean(values < estimate) <= percent / 100 + 0.002
+        assert np.mean(values <= estimate) >= percent / 100 - 0.002
 
 
 def test_small_numbers_of_odd_names_are_counted_exactly(spark, odd_dataset):

@@ -17,7 +17,7 @@ from trendstar.jobs.queries import clean_region
 from trendstar.plans.sql import CLEANED_RECORDS
 from trendstar.schemas import SNAPSHOT_COLUMNS
 from trendstar.session import session_settings
-from trendstar.settings import WHOLE_CSV_BYTES
+from trendstar.settings import WHOLE_CSV_BYTES, WHOLE_CSV_SHARES
 from trendstar.sources.landing import Landing
 from trendstar.sources.queries import read_snapshot_csv
 
@@ -46,7 +46,11 @@ FIELDS = (
 )
 
 # Files count as large, and their blocks are shorter than some of their fields.
-IN_BLOCKS = {WHOLE_CSV_BYTES.name: "500", "spark.sql.files.maxPartitionBytes": "257"}
+IN_BLOCKS = {
+    WHOLE_CSV_BYTES.name: "500",
+    WHOLE_CSV_SHARES.name: "0",
+    "spark.sql.files.maxPartitionBytes": "257",
+}
 
 
 def _hostile_file(chance: random.Random, records: int) -> str:
@@ -79,11 +83,15 @@ def test_hostile_files_read_as_by_brute_force(spark, tmp_path, settings):
         assert_rows(_records(landing), snapshot_records(files))
 
 
-def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, as_if_large):
-    files = {"US/all.csv": _hostile_file(random.Random(2), 60)}
-    with session_settings(spark, IN_BLOCKS):
+@pytest.mark.parametrize(("copies", "is_shared"), [(1, True), (3, False)])
+def test_a_file_is_shared_only_if_it_would_hold_up_the_rest(
+    spark, tmp_path, as_if_large, copies, is_shared
+):
+    files = {f"US/{copy}.csv": _hostile_file(random.Random(2), 60) for copy in range(copies)}
+    with session_settings(spark, {**IN_BLOCKS, WHOLE_CSV_SHARES.name: "2"}):
         records = _records(Landing(spark, write_files(tmp_path, files)))
-        assert records.select(F.spark_partition_id()).distinct().count() > 1
+        tasks = records.select("source_file", F.spark_partition_id()).distinct().count()
+        assert (tasks > copies) == is_shared
         assert_rows(records, snapshot_records(files))
 
 
@@ -121,7 +129,8 @@ def test_regions_are_whichever_folders_are_there(spark, tmp_path):
 def test_a_broken_document_or_item_spoils_no_other(spark, tmp_path):
     documents = {
         "US": category_document(("01", "Music"), ("1", "Music"), ("x", "Odd"), (7, "Bare"), ("2", None)),
-        "GB": '{"items": [null, {"id": "3", "snippet": 5}, {"id": "4", "snippet": {"title": " a "}}]}',
+        "GB": '{"items": [null, {"id": "3", "snippet": 5}, '
+        '{"id": "4", "snippet": {"title": " a "}}]}',
         "AU": '{"items": null}',
         "BR": '{"items": []}',
         "CA": "{}",

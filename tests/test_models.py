@@ -33,7 +33,8 @@ class TestHeldOutAccuracy:
     def test_long_runs_get_higher_odds_than_short_ones(self, spark, medium_dataset):
         found = _table(queries.predict_long_run(spark, medium_dataset))
         long, short = found.long_run.sum(), (~found.long_run).sum()
-        area_under_curve = (found.probability.rank()[found.long_run].mean() - (long + 1) / 2) / short
+        mean_rank = found.probability.rank()[found.long_run].mean()
+        area_under_curve = (mean_rank - (long + 1) / 2) / short
         assert found.probability.between(0, 1).all() and area_under_curve >= 0.75
 
     def test_predicted_peaks_are_nearer_than_the_first_days_views(self, spark, medium_dataset):
@@ -65,7 +66,8 @@ class TestHeldOutAccuracy:
 
     def test_suggested_regions_hit_more_often_than_the_largest_ones(self, spark, medium_dataset):
         _, debuts = duck(
-            medium_dataset, "SELECT video_id, region, min(trending_date) FROM cleaned_videos GROUP BY ALL"
+            medium_dataset,
+            "SELECT video_id, region, min(trending_date) FROM cleaned_videos GROUP BY ALL",
         )
         journeys, sizes = defaultdict(dict), defaultdict(int)
         for video, region, debut in debuts:

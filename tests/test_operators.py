@@ -70,7 +70,7 @@ def test_the_matches_of_one_large_key_are_shared_between_tasks(spark, as_if_larg
 
 @pytest.mark.parametrize("tasks", [1, 7, 40])
 def test_serial_numbers_do_not_depend_on_partitioning(spark, as_if_large, tasks):
-    names = [("hot", f"{n}") for n in range(150)] + [(name, "") for name in ("", "Z", "～", "\U0001f600")]
+    names = [("hot", f"{n}") for n in range(150)] + [(name, "") for name in ("", "Z", "\uff5e", "\U0001f600")]
     rows = frame(spark, random.Random(tasks).sample(names, len(names)), "a string, b string")
     with session_settings(spark, {SHUFFLE_TASKS.name: str(tasks)}):
         numbered = with_serial(rows, ["a", "b"], "key", start=2**40)
@@ -144,7 +144,8 @@ def test_similar_baskets_equal_brute_force(spark, threshold, min_size, max_liste
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(baskets.items(), 2)
-        if min(len(one), len(other)) >= min_size and len(one & other) >= threshold * len(one | other)
+        if min(len(one), len(other)) >= min_size
+        and len(one & other) >= threshold * len(one | other)
     ]
     assert_rows(similar_baskets(_members(spark, baskets), threshold, min_size, max_listed), expected)
 

@@ -22,6 +22,7 @@ from trendstar.tags import sql as tags_sql
 
 STATEMENTS = {
     sources.read_category_json: sources_sql.CATEGORY_ITEMS,
+    plans.repair_rejected_rows: plans_sql.REPAIRED_ROWS,
     plans.dim_video: plans_sql.VIDEO_DIMENSION,
     plans.dim_channel: plans_sql.CHANNEL_DIMENSION,
     plans.dim_category: plans_sql.CATEGORY_DIMENSION,

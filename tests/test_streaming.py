@@ -115,6 +115,16 @@ def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, new_table, tmp
         ingest.append_cleaned(landing.arriving_records(), landing.categories(), table, run)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, run):
+    inbox, folder = Inbox(spark, tmp_path / "inbox", RAW_RECORDS), str(tmp_path / "first")
+    inbox.deliver([record()] * 30_000)
+    stream = ingest.append_first_deliveries(inbox.stream(), folder, run)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert spark.read.parquet(folder).count() == 1
+
+
 def test_a_redelivery_is_recognised_after_a_restart(spark, tmp_path, run):
     inbox, folder = Inbox(spark, tmp_path / "inbox", RAW_RECORDS), str(tmp_path / "first")
     first = [record(), record(), record(likes=None)]

@@ -8,12 +8,22 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.builders import CATEGORIES, as_tuples, data_files, day, frame, listing, record
+from tests.builders import (
+    CATEGORIES,
+    as_tuples,
+    data_files,
+    day,
+    frame,
+    listing,
+    record,
+    write_dataset,
+)
 from tests.compare import assert_rows
 from tests.faults import crash_in
 from trendstar import storage
 from trendstar.errors import MissingInputError, SchemaMismatchError, SettingError
 from trendstar.jobs import merge
+from trendstar.jobs.queries import merge_backfill
 from trendstar.schemas import (
     CATEGORY_DIM,
     CHANNEL_DIM,
@@ -152,3 +162,37 @@ def test_a_stopped_merge_into_the_star_ends_like_an_unbroken_one(spark, new_tabl
         assert_rows(told, [(*fact, outcome) for fact, outcome in zip(merged[VIDEO_FACT], outcomes)])
         for table in STAR_TABLES:
             assert_rows(tables[table].read(), merged[table])
+
+
+def test_a_backfill_is_merged_by_name_and_not_by_its_own_keys(spark, tmp_path, caplog):
+    exported = {
+        VIDEO_DIM: "1,old,None\n2,v,Title",
+        CHANNEL_DIM: "1,Channel",
+        CATEGORY_DIM: "7,Music",
+        REGION_DIM: "3,US",
+        DATE_DIM: "20240101,2024-01-01,2024,1,1",
+        # One fact comes twice, and the video key of another is in no dimension row.
+        VIDEO_FACT: "\n".join(
+            f"{video},7,1,20240101,3,70,7,0,0,2024-01-01,2024-01-02" for video in (1, 2, 2, 4)
+        ),
+    }
+    dataset = write_dataset(
+        tmp_path,
+        export_files=[
+            (f"{table.folder}/a.csv", f"{','.join(table.columns)}\n{records}")
+            for table, records in exported.items()
+        ],
+        dw_video_dim=[(4, "v", "Title")],
+        dw_channel_dim=[(2, "Channel")],
+        dw_category_dim=[(1, "Music")],
+        dw_region_dim=[(1, "US")],
+        dw_video_fact=[(4, 1, 2, "20240101", 1, 50, 99, 1, 2, day(2), day(3))],
+    )
+    assert_rows(
+        merge_backfill(spark, dataset),
+        [
+            (4, 1, 2, "20240101", 1, 70, 99, 1, 2, day(1), day(3), "updated"),
+            (5, 1, 2, "20240101", 1, 70, 7, 0, 0, day(1), day(2), "inserted"),
+        ],
+    )
+    assert "1 facts lack a name" in caplog.text

@@ -43,7 +43,9 @@ def _star(spark, changes=None):
 
 def test_a_load_replaces_the_rows_keeps_the_rules_and_ends_with_the_fact(spark, warehouse):
     publish.load_star(_star(spark, {REGION_DIM: [(7, "GB")]}), warehouse)
-    watch = patch.object(Warehouse, "replace_rows", autospec=True, side_effect=Warehouse.replace_rows)
+    watch = patch.object(
+        Warehouse, "replace_rows", autospec=True, side_effect=Warehouse.replace_rows
+    )
     with watch as replace_rows:
         publish.load_star(_star(spark), warehouse)
 
@@ -67,6 +69,13 @@ def test_faulty_rows_stop_a_load_unless_they_are_allowed(spark, warehouse, caplo
         assert_rows(warehouse.read(table), rows)
 
 
+def test_a_failed_load_leaves_no_old_facts_under_new_keys(spark, warehouse):
+    publish.load_star(_star(spark), warehouse)
+    with crash_in(Warehouse, "replace_rows", after=True):
+        publish.load_star(_star(spark, {REGION_DIM: [(1, "GB"), (2, "US")]}), warehouse)
+    assert warehouse.read(VIDEO_FACT).isEmpty()
+
+
 def test_a_table_of_another_shape_stops_the_load(spark, warehouse):
     star = {**_star(spark), REGION_DIM: frame(spark, [(1, "US")], "region_key int, region string")}
     with pytest.raises(SchemaMismatchError, match="region_key:bigint"):
@@ -74,7 +83,8 @@ def test_a_table_of_another_shape_stops_the_load(spark, warehouse):
 
 
 def test_rows_that_a_retried_task_wrote_twice_are_noticed(spark, warehouse):
-    rows, write, loads = frame(spark, STAR[CHANNEL_DIM], CHANNEL_DIM.schema), DataFrameWriter.jdbc, []
+    rows = frame(spark, STAR[CHANNEL_DIM], CHANNEL_DIM.schema)
+    write, loads = DataFrameWriter.jdbc, []
 
     def twice_at_first(writer, url, table, mode, properties):
         write(writer, url, table, mode, properties)
@@ -115,5 +125,7 @@ def test_a_half_published_star_is_never_loaded(spark, warehouse, new_table, tmp_
 
 def test_credentials_are_not_shown(spark):
     # The address and the password are made up for the test.
-    warehouse = Warehouse(spark, "jdbc:postgresql://db.example/a?password=made-up", {"password": "made-up"})
+    warehouse = Warehouse(
+        spark, "jdbc:postgresql://db.example/a?password=made-up", {"password": "made-up"}
+    )
     assert "made-up" not in repr(warehouse)

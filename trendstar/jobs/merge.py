@@ -5,6 +5,7 @@ Each rewrites only the partitions that can change, and can be rerun after a stop
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,14 @@ from pyspark.sql.types import StructType
 
 from trendstar.plans import increments, listings
 from trendstar.plans.cleaning import clean
-from trendstar.plans.star import build_fact, dimension_names, summarize
+from trendstar.plans.star import (
+    FACT_NAMES,
+    Star,
+    build_fact,
+    dimension_names,
+    facts_with_names,
+    summarize,
+)
 from trendstar.schemas import (
     BIGINT,
     CLEANED,
@@ -28,6 +36,8 @@ from trendstar.session import side_by_side
 from trendstar.sinks.tables import StoredTable
 from trendstar.storage import materialize
 
+log = logging.getLogger(__name__)
+
 # A stored dimension is partitioned into blocks of keys, so new keys touch only the last blocks.
 KEYS_PER_BLOCK = 50_000_000
 
@@ -71,7 +81,8 @@ def merge_deliveries(
     stored = table.read()
     if is_deduped:
         day = F.col("trending_date")
-        regions, first, last = delivered.agg(F.collect_set("region"), F.min(day), F.max(day)).first()
+        extent = delivered.agg(F.collect_set("region"), F.min(day), F.max(day))
+        regions, first, last = extent.first()
         stored = stored.where(F.col("region").isin(regions) & day.between(first, last))
     partitions = table.partitions_of(listings.contested_partitions(stored, delivered))
     table.rewrite(listings.latest_listings(table.read(partitions), delivered), partitions)
@@ -94,10 +105,25 @@ def merge_into_star(cleaned: DataFrame, tables: Mapping[StarTable, StoredTable])
 
     Returns all facts with their `outcome`. Repeated stored facts become one.
     """
+    return _merge_summary(materialize(summarize(cleaned)), tables)
+
+
+def merge_stars(other: Star, tables: Mapping[StarTable, StoredTable]) -> DataFrame:
+    """As `merge_into_star`, for the facts of a star with keys of its own, such as a backfill.
+
+    The facts are matched by their names. Those that lack one are counted in a warning.
+    """
+    named = materialize(facts_with_names(other).withColumnRenamed("video_title", "title"))
+    summary = named.select(*FACT_NAMES, "title", *VIDEO_FACT.attributes).dropna()
+    if left_out := named.count() - summary.count():
+        log.warning("%d facts lack a name or a value, and cannot be merged", left_out)
+    return _merge_summary(summary, tables)
+
+
+def _merge_summary(summary: DataFrame, tables: Mapping[StarTable, StoredTable]) -> DataFrame:
     fact = tables[VIDEO_FACT].create()
     fact.finish_rewrite()
     stored = fact.read()
-    summary = materialize(summarize(cleaned))
 
     def keys_for_summary(dimension: StarTable) -> DataFrame:
         extended = extend_dimension(summary, dimension, tables[dimension], stored)

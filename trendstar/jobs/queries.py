@@ -118,11 +118,18 @@ def merge_video_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cleaned days into the warehouse's star, keeping its keys; tell each fact's outcome."""
+    """Merge the cleaned days into the warehouse's star, keeping its keys; tell the outcomes."""
     tables = Sandbox(spark, data_dir).star_tables(*STAR_TABLES)
     return merge.merge_into_star(cleaned_videos(spark, data_dir), tables)
 
 
+def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge an exported star, whose keys are its own, into the warehouse's star by name."""
+    sandbox = Sandbox(spark, data_dir)
+    backfill = publish.read_published_star(spark, sandbox.exported_star())
+    return merge.merge_stars(backfill, sandbox.star_tables(*STAR_TABLES))
+
+
 def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected deliveries into the cleaned table without losing an older day."""
     table = Sandbox(spark, data_dir).filled_cleaned_table()

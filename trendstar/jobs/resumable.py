@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from trendstar.jobs import publish
 from trendstar.jobs.clean import clean_deliveries
-from trendstar.plans.star import build_dimensions, build_fact, summarize
+from trendstar.plans.star import Star, build_dimensions, build_fact, summarize
 from trendstar.schemas import NUMBERED_DIMENSIONS, VIDEO_FACT
 from trendstar.sinks.tables import StoredTable
 from trendstar.sources.landing import Landing
@@ -48,7 +48,7 @@ class ResumableRun:
     regions_per_pass: int | None = None
 
     def run(self, stop_before: Callable[[Step], bool] = lambda step: False) -> bool:
-        """Do the steps that are left, until `stop_before` one; tell whether the star is complete."""
+        """Do the remaining steps, until `stop_before` one; tell whether the star is complete."""
         self.table.create()
         regions = self.landing.regions()
         return self._clean(regions, stop_before) and self._publish(regions, stop_before)
@@ -73,13 +73,15 @@ class ResumableRun:
         def summary() -> DataFrame:
             return materialize(summarize(self.table.read()))
 
-        def fact() -> DataFrame:
+        def dimensions() -> Star:
+            return build_dimensions(summary())
+
+        def fact() -> Star:
             # The keys come from the published dimensions, so they agree across a restart.
             published = publish.read_star_folders(spark, folder, NUMBERED_DIMENSIONS)
-            return build_fact(summary(), published)
+            return {VIDEO_FACT: build_fact(summary(), published)}
 
-        stages = {DIMENSIONS: lambda: build_dimensions(summary()), FACT: lambda: {VIDEO_FACT: fact()}}
-        for stage, build in stages.items():
+        for stage, build in ((DIMENSIONS, dimensions), (FACT, fact)):
             if self._record(stage, scope).exists():
                 continue
             if stop_before(Step(stage)):
@@ -91,4 +93,5 @@ class ResumableRun:
         return True
 
     def _record(self, stage: str, subject: str) -> Location:
-        return Location(self.table.spark, f"{self.journal_folder}/{stage}-{quote(subject, safe='')}")
+        name = f"{stage}-{quote(subject, safe='')}"
+        return Location(self.table.spark, f"{self.journal_folder}/{name}")

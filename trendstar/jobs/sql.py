@@ -37,7 +37,8 @@ def _extended(dimension: str, key: str, names: str) -> str:
 
 
 def _smallest_keys(dimension: str, key: str, names: str) -> str:
-    return f"SELECT {names}, min({key}) AS {key} FROM ({_extended(dimension, key, names)}) GROUP BY ALL"
+    extended = _extended(dimension, key, names)
+    return f"SELECT {names}, min({key}) AS {key} FROM ({extended}) GROUP BY ALL"
 
 
 CLEANED_ROWS = "SELECT * FROM cleaned_videos"
@@ -58,11 +59,16 @@ WITH known AS (
     FROM ({CATEGORY_ITEMS}) WHERE category_title IS NOT NULL
 ), judged AS (
     SELECT *, CASE
-        WHEN video_id IS NULL THEN 'video_id' WHEN title IS NULL THEN 'title'
-        WHEN channel_title IS NULL THEN 'channel_title' WHEN is_known IS NULL THEN 'category_id'
-        WHEN publish_time IS NULL THEN 'publish_time' WHEN trending_date IS NULL THEN 'trending_date'
-        WHEN views IS NULL THEN 'views' WHEN likes IS NULL THEN 'likes'
-        WHEN dislikes IS NULL THEN 'dislikes' WHEN comment_count IS NULL THEN 'comment_count'
+        WHEN video_id IS NULL THEN 'video_id'
+        WHEN title IS NULL THEN 'title'
+        WHEN channel_title IS NULL THEN 'channel_title'
+        WHEN is_known IS NULL THEN 'category_id'
+        WHEN publish_time IS NULL THEN 'publish_time'
+        WHEN trending_date IS NULL THEN 'trending_date'
+        WHEN views IS NULL THEN 'views'
+        WHEN likes IS NULL THEN 'likes'
+        WHEN dislikes IS NULL THEN 'dislikes'
+        WHEN comment_count IS NULL THEN 'comment_count'
     END AS bad_column
     FROM ({TYPED_RECORDS}) LEFT JOIN known USING (region, category_id)
 )

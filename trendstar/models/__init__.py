@@ -1,4 +1,4 @@
 """Predictions, forecasts and groupings that are learned from the trending lists.
 
-A model that takes a `cutoff` learns from before that day and answers for what starts on or after it.
+A model that takes a `cutoff` learns from before that day and answers for what starts from then on.
 """

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
@@ -14,27 +13,28 @@ from trendstar.functions.cells import int32, trending_day
 from trendstar.functions.text import tags_in, words_in
 from trendstar.storage import materialize
 
-# Terms are hashed into this many features, which bounds both a video's row and the classifier.
+# Terms are hashed into this many features, which bounds a video's row however much text it has.
 TERM_FEATURES = 2**17
+# The classifier has a weight per category and feature. With many categories it gets fewer features.
+MAX_WEIGHTS = 2**23
 
 
 def suggest_categories(records: DataFrame, cutoff: date) -> DataFrame:
     """A `predicted_id` for each video that is new or has no readable `category_id`.
 
-    A video's category is the smallest id on its first day. A naive Bayes classifier learns it
-    from the words and tags of the older videos.
+    A video's category is the smallest id on its first day. It is learned from the words and tags
+    of the older videos by complement naive Bayes, which does not favour the large categories.
     """
     videos = materialize(_labelled_terms(records))
     is_example = (F.col("first_date") < cutoff) & F.col("category_id").isNotNull()
     examples, others = videos.where(is_example), videos.where(~is_example)
     if examples.isEmpty():
         return others.selectExpr("video_id", "category_id", "int(NULL) AS predicted_id")
-    stages = [
-        StringIndexer(inputCol="category_id", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.05),
-    ]
-    labels, features, classifier = Pipeline(stages=stages).fit(examples).stages
+    labels = StringIndexer(inputCol="category_id", outputCol="label").fit(examples)
+    width = min(TERM_FEATURES, MAX_WEIGHTS // len(labels.labels))
+    features = HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
+    bayes = NaiveBayes(modelType="complement", smoothing=0.3)
+    classifier = bayes.fit(features.transform(labels.transform(examples)))
     predicted = F.lit(list(labels.labels)).cast("array<int>")[F.col("prediction").cast("int")]
     scored = classifier.transform(features.transform(others))
     return scored.select("video_id", "category_id", predicted.alias("predicted_id"))

@@ -43,7 +43,8 @@ def next_regions(cleaned: DataFrame, cutoff: date, places: int = 3) -> DataFrame
         .agg(F.round(F.sum("share"), 12).alias("score"))
     )
     best = top_rows(scores, ["origins"], [F.desc("score"), F.desc("count"), "region"], places)
-    return lookup_join(new_videos, materialize(best), ["origins"]).select("video_id", "place", "region")
+    suggestions = lookup_join(new_videos, materialize(best), ["origins"])
+    return suggestions.select("video_id", "place", "region")
 
 
 def _onward_shares(videos: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, PolynomialExpansion, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, PolynomialExpansion, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,9 @@ from trendstar.storage import materialize
 
 # No prediction goes beyond what a 64-bit counter can hold.
 MAX_VIEWS = float(2**63)
-# Regions and categories are hashed into this many features, however many of them there are.
+# Names are hashed into a fixed number of features, however many of them there are.
 NAME_FEATURES = 2**12
+REGION_FEATURES = 2**8
 
 
 def long_run_odds(cleaned: DataFrame, cutoff: date, long_days: int = 7) -> DataFrame:
@@ -53,10 +54,11 @@ def peak_views_outlook(cleaned: DataFrame, cutoff: date) -> DataFrame:
     """For each new video, the `predicted_views` at its peak, next to the true `peak_views`.
 
     A ridge regression of the growth in log views on a quadratic in the first day's views, age
-    and number of regions. It is solved in one pass over the videos.
+    and number of regions, and on which regions those are. It is solved in one pass.
     """
-    day = [*floored_peaks("views"), F.count_distinct("region").alias("regions")]
-    signals = {**_age_signals(), "log_views": F.log1p("views"), "log_regions": F.log("regions")}
+    day = [*floored_peaks("views"), F.collect_set("region").alias("regions")]
+    reach = {"log_views": F.log1p("views"), "log_regions": F.log(F.size("regions"))}
+    signals = {**_age_signals(), **reach}
     debuts = _debuts(cleaned, ["video_id"], day, F.max("views").alias("peak_views"))
     labelled = debuts.withColumns({**signals, "label": F.log1p("peak_views") - F.log1p("views")})
     past, coming = _split(labelled, cutoff)
@@ -67,7 +69,9 @@ def peak_views_outlook(cleaned: DataFrame, cutoff: date) -> DataFrame:
     else:
         stages = [
             VectorAssembler(inputCols=list(signals), outputCol="signals"),
-            PolynomialExpansion(degree=2, inputCol="signals", outputCol="features"),
+            PolynomialExpansion(degree=2, inputCol="signals", outputCol="quadratic"),
+            HashingTF(inputCol="regions", outputCol="origins", numFeatures=REGION_FEATURES),
+            VectorAssembler(inputCols=["quadratic", "origins"], outputCol="features"),
             LinearRegression(solver="normal", regParam=1e-4, predictionCol="growth"),
         ]
         scored = Pipeline(stages=stages).fit(past).transform(coming)

@@ -17,12 +17,13 @@ LEVELS = {"like_level": "likes", "dislike_level": "dislikes", "comment_level": "
 def channel_segments(cleaned: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each channel's log likes, dislikes and comments per view, and its k-means `segment`."""
     log_totals = (F.log1p(F.sum(F.col(count).cast("double"))).alias(count) for count in COUNTS)
+    levels = (f"{count} - views AS {name}" for name, count in LEVELS.items())
     channels = materialize(
         cleaned.groupBy("channel_title", "video_id")
         .agg(*floored_peaks(*COUNTS))
         .groupBy("channel_title")
         .agg(*log_totals)
-        .selectExpr("channel_title", *(f"{count} - views AS {name}" for name, count in LEVELS.items()))
+        .selectExpr("channel_title", *levels)
     )
     # Spark's k-means fails if it is asked for more centres than there are different points.
     centres = channels.select(*LEVELS).distinct().limit(segments).count()

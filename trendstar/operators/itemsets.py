@@ -14,7 +14,7 @@ MAX_SET_ASIDE = 63
 
 
 def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> list[DataFrame]:
-    """For each size from 1, the sorted `items` that `min_support` baskets hold, with their `support`.
+    """For each size from 1, the sorted `items` that `min_support` baskets hold, with `support`.
 
     `members` has distinct, stored (basket, item) rows. The result is exact. Three things keep
     the work near the size of that result:

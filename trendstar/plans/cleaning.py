@@ -38,9 +38,18 @@ def clean(records: DataFrame, categories: DataFrame, keep: Sequence[str] = ()) -
     row for each titled item with its category id in its region's document. Repeats stay. The
     columns in `keep` are passed through.
     """
+    return as_cleaned_rows(typed_records(records, keep), categories, keep)
+
+
+def typed_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each record's region and the `cell_value` of each needed cell."""
     # Made by a generator, or Spark would parse every cell once to filter and again to output it.
     values = F.struct(*(cell_value(name).alias(name) for name in CELL_READERS))
-    typed = records.select("region", *keep, F.inline(F.array(values)))
+    return records.select("region", *keep, F.inline(F.array(values)))
+
+
+def as_cleaned_rows(typed: DataFrame, categories: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The cleaned rows of those `typed_records` that have all their values."""
     whole = typed.dropna(subset=list(CELL_READERS))
     titled = categories.where("category_title IS NOT NULL")
     return (

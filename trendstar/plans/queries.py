@@ -1,10 +1,10 @@
-"""Queries that build parts of the star from a dataset's cleaned rows."""
+"""Queries that apply one plan to a dataset, without storing the result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendstar.plans import increments, listings, star
+from trendstar.plans import increments, listings, repair, star
 from trendstar.schemas import (
     CATEGORY_DIM,
     CHANNEL_DIM,
@@ -14,7 +14,12 @@ from trendstar.schemas import (
     VIDEO_DIM,
     VIDEO_FACT,
 )
-from trendstar.sources.dataset import cleaned_videos, warehouse_tables
+from trendstar.sources.dataset import categories, cleaned_videos, raw_records, warehouse_tables
+
+
+def repair_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that dropped records give when others of their video and day fill the gaps."""
+    return repair.repaired_rows(raw_records(spark, data_dir), categories(spark, data_dir))
 
 
 def dim_video(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cleaning and the star restated in DuckDB SQL, as directly as possible, to test the plans by."""
 
+from trendstar.schemas import COUNTS
 from trendstar.sources.sql import CATEGORY_ITEMS, PUBLISH_INSTANT, TRENDING_DAY, whole_number
 
 TYPED_RECORDS = f"""
@@ -33,6 +34,27 @@ WHERE category_title IS NOT NULL AND {CELLS_ARE_READABLE}
 
 CLEANED_RECORDS = f"SELECT * EXCLUDE (delivered_at) FROM ({CLEANED_DELIVERIES})"
 
+_WORLDWIDE = (*COUNTS, "title", "channel_title", "publish_time")
+_FILLED = ", ".join(f"coalesce(own.{name}, donor.{name}) AS {name}" for name in _WORLDWIDE)
+_FAULTS = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _WORLDWIDE)
+
+REPAIRED_ROWS = f"""
+WITH typed AS (SELECT *, concat_ws(',', {_FAULTS}) AS faults FROM ({TYPED_RECORDS})),
+donor AS (
+    FROM typed WHERE faults = ''
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY video_id, trending_date ORDER BY ({", ".join(_WORLDWIDE)}) DESC
+    )
+), filled AS (
+    SELECT video_id, trending_date, own.region, own.category_id, own.faults, {_FILLED}
+    FROM typed AS own JOIN donor USING (video_id, trending_date) WHERE own.faults <> ''
+)
+SELECT video_id, title, channel_title, category_title, publish_time, trending_date,
+       views, likes, dislikes, comment_count, region, year(publish_time)::int AS year,
+       month(publish_time)::int AS month, faults AS repaired_columns
+FROM filled JOIN ({CATEGORY_ITEMS}) USING (region, category_id) WHERE category_title IS NOT NULL
+"""
+
 
 def _videos(cleaned: str) -> str:
     return f"""

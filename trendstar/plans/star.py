@@ -118,7 +118,7 @@ def build_fact(summary: DataFrame, dimensions: Star, *, by_title: bool = False)
 
 
 def facts_with_names(star: Star) -> DataFrame:
-    """Every fact with the names behind its keys, which are null where a key has no dimension row."""
+    """Every fact with the names behind its keys; null where a key has no dimension row."""
     named = fact = star[VIDEO_FACT]
     for table in DIMENSIONS:
         named = lookup_join(named, star[table], [table.key], "left", keys_from=fact)

@@ -158,7 +158,9 @@ def _fault(name: str) -> Column:
 
     def report(problem: str) -> Column:
         return F.struct(
-            F.lit(name).alias("bad_column"), cell.alias("bad_value"), F.lit(problem).alias("problem")
+            F.lit(name).alias("bad_column"),
+            cell.alias("bad_value"),
+            F.lit(problem).alias("problem"),
         )
 
     fault = F.when(cells.text(cell).isNull(), report("missing"))

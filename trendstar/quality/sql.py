@@ -67,7 +67,8 @@ GROUP BY ALL
 CATEGORY_AUDIT = f"""
 WITH used AS (SELECT region, category_id, count(*) AS records FROM ({TYPED_RECORDS}) GROUP BY ALL),
 named AS (
-    SELECT category_id, count(DISTINCT category_title) AS titles FROM ({CATEGORY_ITEMS}) GROUP BY ALL
+    SELECT category_id, count(DISTINCT category_title) AS titles
+    FROM ({CATEGORY_ITEMS}) GROUP BY ALL
 )
 SELECT region, category_id, coalesce(items, 0) AS titled_items, coalesce(records, 0) AS raw_rows,
        CASE WHEN titled_items = 0 THEN 'missing' WHEN titled_items > 1 THEN 'repeated'

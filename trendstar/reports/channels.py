@@ -67,11 +67,11 @@ def rolling_activity(cleaned: DataFrame, days: int = 28) -> DataFrame:
         f"listings_{days}d": "sum(if(region IS NULL, 0, listings_change))",
     }
     so_far = Window.partitionBy("channel_title").orderBy("trending_date")
-    channel_day = ["channel_title", "trending_date"]
+    either = [["channel_title", seen, "trending_date"] for seen in ("video_id", "region")]
     return (
         cleaned.select("channel_title", *LISTING_KEY)
         .distinct()
-        .groupingSets([[*channel_day, "video_id"], [*channel_day, "region"]], *sighting, "trending_date")
+        .groupingSets(either, *sighting, "trending_date")
         .agg(row_count("listings"))
         .withColumn("next_sighting", next_sighting)
         .select("channel_title", "region", changes)

@@ -6,7 +6,7 @@ Videos that travelled alike are counted together before any regions are compared
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstar.functions.measures import row_count
@@ -38,7 +38,7 @@ def overlap(cleaned: DataFrame) -> DataFrame:
         .agg(F.collect_list("region").alias("regions"), F.lit(0).alias("videos"))
     )
 
-    def videos_of(side: str):
+    def videos_of(side: str) -> Column:
         return F.max("shared_videos").over(Window.partitionBy(side))
 
     return (
@@ -57,7 +57,8 @@ def overlap(cleaned: DataFrame) -> DataFrame:
 
 def lead_lag(cleaned: DataFrame) -> DataFrame:
     """How often a region lists a shared video before, with or after another, and its mean lead."""
-    from_start = "transform(stops, stop -> (stop.region, datediff(stop.debut, stops[0].debut) AS day))"
+    day = "datediff(stop.debut, stops[0].debut)"
+    from_start = f"transform(stops, stop -> (stop.region, {day} AS day))"
     return (
         journeys(cleaned)
         .where("size(stops) > 1")

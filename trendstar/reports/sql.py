@@ -28,7 +28,9 @@ _INTEREST = """
 count(*) AS videos, sum(views)::bigint AS views, sum(likes)::bigint AS likes,
 sum(dislikes)::bigint AS dislikes
 """
-_LISTINGS = f"(SELECT region, video_id, trending_date, {PEAK_COUNTS} FROM cleaned_videos GROUP BY ALL)"
+_LISTINGS = f"""
+(SELECT region, video_id, trending_date, {PEAK_COUNTS} FROM cleaned_videos GROUP BY ALL)
+"""
 _DEBUTS = "(SELECT video_id, region, min(trending_date) AS debut FROM cleaned_videos GROUP BY ALL)"
 _CATEGORY_VIDEOS = f"""
 (SELECT category_title, video_id, {_FLOORED_PEAKS} FROM cleaned_videos GROUP BY 1, 2)
@@ -101,7 +103,9 @@ GROUP BY ALL
 MOST_DISPUTED_VIDEOS = f"""
 SELECT category_title, (row_number() OVER by_share)::int AS place, video_id, likes, dislikes,
        dislikes / (likes + dislikes) AS dislike_share
-FROM (SELECT category_title, video_id, {_FLOORED_PEAKS} FROM {_facts("category_title")} GROUP BY 1, 2)
+FROM (
+    SELECT category_title, video_id, {_FLOORED_PEAKS} FROM {_facts("category_title")} GROUP BY 1, 2
+)
 WHERE likes + dislikes >= 1000
 WINDOW by_share AS (
     PARTITION BY category_title ORDER BY dislikes / (likes + dislikes) DESC, video_id
@@ -315,7 +319,9 @@ WITH readable AS (
 )
 SELECT region, isodow(instant)::int AS weekday, hour(instant)::int AS hour, count(*) AS videos,
        sum(seen)::bigint AS views, list(seen ORDER BY seen)[(count(*) + 1) // 2] AS median_views
-FROM (SELECT region, video_id, min(instant) AS instant, max(seen) AS seen FROM readable GROUP BY ALL)
+FROM (
+    SELECT region, video_id, min(instant) AS instant, max(seen) AS seen FROM readable GROUP BY ALL
+)
 GROUP BY 1, 2, 3
 """
 
@@ -349,7 +355,8 @@ SELECT regexp_replace(rtrim(lower(run), '.'), '^www\.', '') AS host,
        count(DISTINCT nullif(channel_title, '')) AS channels
 FROM (
     SELECT *,
-           unnest(regexp_extract_all(description, '[hH][tT][tT][pP][sS]?://([A-Za-z0-9.-]+)', 1)) AS run
+           unnest(regexp_extract_all(
+               description, '[hH][tT][tT][pP][sS]?://([A-Za-z0-9.-]+)', 1)) AS run
     FROM raw_snapshots WHERE video_id <> ''
 )
 WHERE host <> '' GROUP BY 1

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
@@ -20,12 +19,14 @@ from trendstar.schemas import SNAPSHOT_COLUMNS, StarTable
 from trendstar.session import side_by_side
 from trendstar.sinks.csv_files import RECORDS_PER_FILE, WRITE_DIALECT
 from trendstar.sinks.files import unpack_files
-from trendstar.sinks.tables import StoredTable, cleaned_table
+from trendstar.sinks.tables import StoredTable, TableKind, cleaned_table
 from trendstar.sinks.warehouse import Warehouse, in_process_warehouse
 from trendstar.sources import dataset
 from trendstar.sources.landing import CATEGORY_FILE_SUFFIX, Landing
 from trendstar.storage import Location, literal_path, scratch_folder
 
+# Keeps the sandboxes' tables apart from real ones. It can be dropped whenever none is in use.
+SANDBOX_DATABASE = "trendstar_sandbox"
 # The session setting that names a scratch database. Its star tables are replaced.
 SANDBOX_JDBC_URL = "spark.trendstar.sandbox.jdbcUrl"
 REPLAY_BATCHES = 3
@@ -43,9 +44,13 @@ class Sandbox:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, kind: Callable[[SparkSession, str, str], StoredTable]) -> StoredTable:
+    def table(self, name: str, kind: TableKind) -> StoredTable:
         """Where a table of the given kind goes. It is not created yet."""
-        return kind(self.spark, f"sandbox_{self._suffix}_{name}", self.folder(name))
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {SANDBOX_DATABASE} LOCATION :location",
+            args={"location": Location(self.spark, self.folder("database")).path},
+        )
+        return kind(self.spark, f"{SANDBOX_DATABASE}.{name}_{self._suffix}", self.folder(name))
 
     def new_cleaned_table(self) -> StoredTable:
         return self.table("cleaned_videos", cleaned_table)
@@ -81,7 +86,8 @@ class Sandbox:
     def landing_of_files(self, *regions: str) -> Landing:
         """`landing_of_categories` with the deliveries that the dataset holds as whole files."""
         landing = self.landing_of_categories(*regions)
-        unpack_files(dataset.archived_files(self.spark, self.data_dir, "snapshot_files"), landing.root)
+        files = dataset.archived_files(self.spark, self.data_dir, "snapshot_files")
+        unpack_files(files, landing.root)
         return landing
 
     def landing_of_records(self) -> Landing:
@@ -101,15 +107,14 @@ class Sandbox:
         return folder
 
     def replay(self, rows: DataFrame) -> DataFrame:
-        """The rows as a stream of files. They are dealt out in turn, so every batch has late rows."""
+        """The rows as a stream of files, dealt out in turn so that every batch has late rows."""
         folder = self.folder("arrivals")
         dealt = rows.withColumn("arrival", F.monotonically_increasing_id() % REPLAY_BATCHES)
         dealt.write.partitionBy("arrival").parquet(folder)
         options = {"path": literal_path(folder), "recursiveFileLookup": "true"}
         stored = self.spark.read.load(format="parquet", schema=rows.schema, **options)
-        return self.spark.readStream.load(
-            format="parquet", schema=rows.schema, maxFilesPerTrigger=files_per_batch(stored), **options
-        )
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch(stored))
+        return reader.load(format="parquet", schema=rows.schema, **options)
 
     def warehouse(self) -> AbstractContextManager[Warehouse]:
         """The scratch database that the session names, or else a new in-process one."""

@@ -22,6 +22,8 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.trendstar.broadcastBytes", 10 * 2**20)
 # A join key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = Setting("spark.trendstar.hotKeyRows", 10_000)
-# A multi-line CSV file larger than this is shared between tasks.
+# Sharing a multi-line CSV file between tasks takes many times the work of reading it whole. So it
+# is done only beyond this size, and beyond this many tasks' fair shares of all the files.
 WHOLE_CSV_BYTES = Setting("spark.trendstar.wholeCsvBytes", 2**30)
+WHOLE_CSV_SHARES = Setting("spark.trendstar.wholeCsvShares", 16)
 SHUFFLE_TASKS = Setting("spark.sql.shuffle.partitions", 200)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,8 @@ from trendstar.storage import Location, literal_path
 
 # A partition is named by its column values as a JSON object.
 Partition = str
+# Makes the description of a table from a session, a catalog name and a folder.
+TableKind = Callable[[SparkSession, str, str], "StoredTable"]
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
@@ -73,7 +75,7 @@ class StoredTable:
         return self
 
     def attach(self) -> StoredTable:
-        """As `create`, for jobs that only read: a wrong location must not pass for an empty table."""
+        """As `create`, for readers: a wrong location must not pass for an empty table."""
         if not Location(self.spark, self.location).exists():
             raise MissingInputError(f"there is no table {self.name} at {self.location}")
         return self.create()

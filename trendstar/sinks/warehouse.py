@@ -20,7 +20,7 @@ from trendstar.session import is_single_process
 log = logging.getLogger(__name__)
 
 # The type for text of any length, where it is not TEXT.
-LONG_TEXT_TYPES = {"jdbc:derby:": "CLOB", "jdbc:db2:": "CLOB", "jdbc:h2:": "CLOB"}
+LONG_TEXT_TYPES = {"jdbc:derby:": "CLOB", "jdbc:h2:": "CLOB"}
 # The only text key is a date written yyyyMMdd.
 TEXT_KEY_TYPE = "VARCHAR(8)"
 LOAD_ATTEMPTS = 3
@@ -56,6 +56,9 @@ class Warehouse:
                 return False
         return True
 
+    def empty(self, table: StarTable) -> None:
+        self.execute(f"TRUNCATE TABLE {table.name}")
+
     def replace_rows(
         self, table: StarTable, rows: DataFrame, row_count: int, *, keep_rules: bool = True
     ) -> None:

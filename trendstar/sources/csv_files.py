@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from trendstar.functions.cells import text
 from trendstar.schemas import TEXT, struct_of
-from trendstar.settings import WHOLE_CSV_BYTES
+from trendstar.settings import SHUFFLE_TASKS, WHOLE_CSV_BYTES, WHOLE_CSV_SHARES
 from trendstar.sources.large_csv import record_texts
 from trendstar.storage import literal_path
 
@@ -35,45 +35,63 @@ def read_records(
 ) -> DataFrame:
     """The records of the CSV files under the folders, with their `file` and its `modified` time.
 
-    Fields are named by position. A file is read by one task, unless it is a large one.
+    Fields are named by position. A file is read by one task, unless that would hold up the rest.
     """
-    is_large = F.col("_metadata.file_size") > WHOLE_CSV_BYTES.of(spark)
+    paths = list(map(literal_path, folders))
     reader = spark.read.schema(_as_text(names)).options(**CSV_FILES, **CSV_DIALECT, **options)
-    records = reader.csv(list(map(literal_path, folders))).where(~is_large).selectExpr(*ORIGIN, "*")
+    limit = _whole_file_limit(spark, paths)
+    if limit is None:
+        return _without_line_ends(reader.csv(paths).selectExpr(*ORIGIN, "*"), names)
 
-    large = read_lines(spark, folders).where(is_large)
-    if not large.isEmpty():
-        skips_blanks = options.get("ignoreLeadingWhiteSpace") == "true"
-        cells = F.from_csv("record", _as_text(names).toDDL(), {**QUOTING, **options})
-        texts = record_texts(large, blanks_before_quotes=skips_blanks)
-        records = records.union(texts.select("file", "modified", F.inline(F.array(cells))))
-    return _without_line_ends(records, names)
+    is_large = F.col("_metadata.file_size") > limit
+    whole = reader.csv(paths).where(~is_large).selectExpr(*ORIGIN, "*")
+    texts = record_texts(
+        read_lines(spark, folders).where(is_large),
+        blanks_before_quotes=options.get("ignoreLeadingWhiteSpace") == "true",
+    )
+    cells = F.from_csv("record", _as_text(names).toDDL(), {**QUOTING, **options})
+    shared = texts.select("file", "modified", F.inline(F.array(cells)))
+    return _without_line_ends(whole.unionByName(shared), names)
 
 
 def stream_records(
     spark: SparkSession, folder: str, names: Sequence[str], options: Mapping[str, str]
 ) -> DataFrame:
-    """`read_records` as a stream of the files that are there now, and those that arrive later."""
+    """`read_records` as a stream of the files that are there now, and those that arrive later.
+
+    Here every file is read by one task.
+    """
     reader = spark.readStream.schema(_as_text(names)).options(**CSV_FILES, **CSV_DIALECT, **options)
     # By default Spark skips a file that was written a week before the newest one it has seen.
     records = reader.option("maxFileAge", "36500d").csv(literal_path(folder))
     return _without_line_ends(records.selectExpr(*ORIGIN, "*"), names)
 
 
+def _whole_file_limit(spark: SparkSession, paths: list[str]) -> int | None:
+    """The size beyond which files are shared between tasks; None if no file is that large."""
+    files = spark.read.format("binaryFile").options(**CSV_FILES).load(paths)
+    size = F.col("_metadata.file_size")
+    if files.where(size > WHOLE_CSV_BYTES.of(spark)).isEmpty():
+        return None
+    total, largest = files.select(size).agg(F.sum("file_size"), F.max("file_size")).first()
+    fair_share = total // SHUFFLE_TASKS.of(spark)
+    limit = max(WHOLE_CSV_BYTES.of(spark), WHOLE_CSV_SHARES.of(spark) * fair_share)
+    return limit if largest > limit else None
+
+
 def _as_text(names: Sequence[str]) -> StructType:
     return struct_of(**dict.fromkeys(names, TEXT))
 
 
 def _without_line_ends(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Take off the CR that a CRLF leaves on a record's last field, or in place of a blank line."""
+    filled = (F.when(F.isnotnull(name), name) for name in reversed(names))
+    marked = records.withColumn("last_field", F.coalesce(*filled))
 
-    def is_last(index: int) -> Column:
-        return F.coalesce(*names[index + 1 :], F.lit(None)).isNull()
-
-    def without_cr(index: int, name: str) -> Column:
-        shortened = text(F.left(name, F.length(name) - 1))
-        return F.when(F.col(name).endswith("\r") & is_last(index), shortened).otherwise(F.col(name))
+    def without_cr(name: str) -> Column:
+        has_cr = (F.col("last_field") == name) & F.col(name).endswith("\r")
+        return F.when(has_cr, text(F.rtrim(name, F.lit("\r")))).otherwise(F.col(name))
 
-    is_blank_line = F.col(names[0]).eqNullSafe("\r") & is_last(0)
-    cells = {name: without_cr(index, name) for index, name in enumerate(names)}
-    return records.where(~is_blank_line).withColumns(cells)
+    is_blank_line = F.col(names[0]).eqNullSafe("\r") & (F.col("last_field") == names[0])
+    cells = {name: without_cr(name) for name in names}
+    return marked.where(~is_blank_line).withColumns(cells).drop("last_field")

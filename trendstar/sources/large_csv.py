@@ -47,14 +47,16 @@ def _flagged(text_lines: DataFrame, padding: str) -> DataFrame:
     quoted = rf'{padding}"(?:[^"]++|"")*+'
     whole_field = rf'(?:{quoted}"|(?!{padding}"))[^,]*+,'
     ends_in_quotes = f"(?:{whole_field})*+{quoted}"
+    line = F.col("value")
+    has_quote = line.contains('"')
     return text_lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         "value",
-        has_form(F.col("value"), ends_in_quotes).alias("opens"),
-        has_form(F.concat(F.lit('"'), "value"), ends_in_quotes).alias("stays_open"),
+        (has_quote & has_form(line, ends_in_quotes)).alias("opens"),
+        (~has_quote | has_form(F.concat(F.lit('"'), line), ends_in_quotes)).alias("stays_open"),
     )
 
 

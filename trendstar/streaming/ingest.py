@@ -10,7 +10,7 @@ from trendstar.plans.cleaning import clean
 from trendstar.schemas import COUNTS
 from trendstar.sinks.tables import StoredTable
 from trendstar.storage import Location
-from trendstar.streaming.runner import StreamRun
+from trendstar.streaming.runner import StreamRun, first_occurrences
 
 # Two rows are the same record if these cells are equal as raw text.
 RECORD_IDENTITY = (
@@ -39,6 +39,6 @@ def append_cleaned(
 
 def append_first_deliveries(records: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Append each record to a Parquet folder when it is first seen, and never again."""
-    first_seen = records.select(*RECORD_IDENTITY).dropDuplicates()
+    first_seen = first_occurrences(records.select(*RECORD_IDENTITY))
     writer = first_seen.writeStream.format("parquet").option("path", folder)
     return run.start(records.sparkSession, writer)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trendstar.sandbox import Sandbox, files_per_batch
-from trendstar.sinks.tables import StoredTable
+from trendstar.sinks.tables import StoredTable, TableKind
 from trendstar.sources.dataset import cleaned_videos, raw_records
 from trendstar.storage import literal_path
 from trendstar.streaming import ingest, summaries
@@ -71,9 +71,10 @@ def _replay_cleaned(
     spark: SparkSession,
     data_dir: str,
     track: Callable[[DataFrame, StoredTable, StreamRun], StreamingQuery],
-    kind: Callable[[SparkSession, str, str], StoredTable],
+    kind: TableKind,
 ) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
-    arriving, table = sandbox.replay(cleaned_videos(spark, data_dir)), sandbox.table("summary", kind)
+    arriving = sandbox.replay(cleaned_videos(spark, data_dir))
+    table = sandbox.table("summary", kind)
     track(arriving, table, StreamRun(sandbox.folder("checkpoint"))).awaitTermination()
     return table.read()

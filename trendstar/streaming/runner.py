@@ -1,10 +1,11 @@
-"""Starting streams, and merging their batches into a stored table exactly once."""
+"""Starting streams, dropping their repeats, and merging their batches into a table exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,6 +39,21 @@ class StreamRun:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes.
+
+    Spark's streaming deduplication shuffles every copy of a row to one task. So the copies within
+    each Arrow batch are dropped beforehand, which thins out even a flood of one row.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+
+
 def merge_batches(
     stream: DataFrame,
     table: StoredTable,

@@ -18,7 +18,7 @@ from trendstar.operators.ranking import top_rows
 from trendstar.plans.star import FACT_NAMES, as_one_day_facts, fact_measures
 from trendstar.schemas import BIGINT, CLEANED, DATE, INT, TEXT, VIDEO_FACT, struct_of
 from trendstar.sinks.tables import StoredTable
-from trendstar.streaming.runner import StreamRun, merge_batches
+from trendstar.streaming.runner import StreamRun, first_occurrences, merge_batches
 
 NAMED_FACTS = StructType(
     [CLEANED[name] for name in FACT_NAMES]
@@ -74,7 +74,7 @@ def track_category_windows(
     batch changed; as both figures only rise, the greater ones are the current ones.
     """
     chart = ["region", "category_title"]
-    new_listings = cleaned.select(*chart, "trending_date", "video_id").dropDuplicates()
+    new_listings = first_occurrences(cleaned.select(*chart, "trending_date", "video_id"))
     sliding = F.window(F.col("trending_date").cast("timestamp_ntz"), f"{days} days", "1 day")
     changed_windows = (
         cleaned.select(*chart, "trending_date", "views")
@@ -202,4 +202,5 @@ def track_daily_top_videos(
 def _monthly_table(
     spark: SparkSession, name: str, location: str, schema: StructType, day: str
 ) -> StoredTable:
-    return StoredTable(spark, name, location, schema, ("month",), {"month": f"trunc({day}, 'month')"})
+    derived = {"month": f"trunc({day}, 'month')"}
+    return StoredTable(spark, name, location, schema, tuple(derived), derived)

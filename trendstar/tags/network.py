@@ -56,7 +56,7 @@ def related_videos(
 
 
 def tag_centrality(records: DataFrame, iterations: int = 15) -> DataFrame:
-    """Each linked tag's number of neighbours, and its PageRank with videos as the links' weights."""
+    """Each linked tag's number of neighbours, and its PageRank with links weighted by videos."""
     return centrality(tag_baskets(records), iterations).withColumnRenamed("item", "tag")
 
 

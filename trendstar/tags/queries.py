@@ -34,7 +34,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_videos_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos that have mostly the same tags, for related-video lists and for spotting series."""
+    """The videos with mostly the same tags, for related-video lists and for spotting series."""
     return network.related_videos(raw_records(spark, data_dir))
 
 
