@@ -45,7 +45,9 @@ DESCRIPTIONS = (
     'https://... "quoted" http://three-3.example:80',
 )
 CATEGORY_DOCUMENTS = {
-    "US": category_document(("1", "Music"), ("02", "News"), ("2", "Talk"), ("x", "Bad"), ("9", "Idle")),
+    "US": category_document(
+        ("1", "Music"), ("02", "News"), ("2", "Talk"), ("x", "Bad"), ("9", "Idle")
+    ),
     "GB": category_document(("1", "Film"), ("2", "News"), ("2", "News"), ("3", None)),
     "DE": category_document((" 1 ", "Music"), ("3", "")),
     "JP": category_document(("1", "Music")),
@@ -139,7 +141,12 @@ def _warehouse(chance: random.Random, cleaned: list[dict]) -> dict[str, list[tup
         for _ in range(300)
     }
     facts = [
-        (*key, *chance.choices(COUNT_VALUES, k=4), day(chance.randint(-3, 4)), day(chance.randint(4, 40)))
+        (
+            *key,
+            *chance.choices(COUNT_VALUES, k=4),
+            day(chance.randint(-3, 4)),
+            day(chance.randint(4, 40)),
+        )
         for key in sorted(keys)
     ]
     return {

@@ -32,7 +32,9 @@ READINGS = {
         "24.30.04": date(2024, 4, 30),
         "24.01.02": date(2024, 2, 1),
         "99.31.12": date(2099, 12, 31),
-        **dict.fromkeys(("24.31.04", "24.04.30", "24.3.4", " 24.30.04", "24.30.04\n", "2024-05-03")),
+        **dict.fromkeys(
+            ("24.31.04", "24.04.30", "24.3.4", " 24.30.04", "24.30.04\n", "2024-05-03")
+        ),
     },
     cells.utc_instant: {
         "2024-04-28T23:13:01.000Z": datetime(2024, 4, 28, 23, 13, 1),
@@ -42,7 +44,9 @@ READINGS = {
         "2024-04-28": datetime(2024, 4, 28),
         "2024-05-01T01:00:00+05:30": datetime(2024, 4, 30, 19, 30),
         "2024-05-01T23:00:00-0200": datetime(2024, 5, 2, 1),
-        **dict.fromkeys(("2024-04-31T00:00:00Z", "2024-04-28T25:00:00Z", "2024", "now", "04/28/2024")),
+        **dict.fromkeys(
+            ("2024-04-31T00:00:00Z", "2024-04-28T25:00:00Z", "2024", "now", "04/28/2024")
+        ),
     },
     text.tags_in: {
         'A|"a"| "b c" ||""': ["a", "b c"],
@@ -51,7 +55,9 @@ READINGS = {
         "": [],
     },
     text.words_in: {"Café 4K, कि_x!": ["café", "4k", "कि", "x"], "\U0001f600 ²": []},
-    text.hosts_in: {"HTTPS://A.example/x\nhttp://b-2.example:80 ftp://c": ["A.example", "b-2.example"]},
+    text.hosts_in: {
+        "HTTPS://A.example/x\nhttp://b-2.example:80 ftp://c": ["A.example", "b-2.example"]
+    },
     text.plain_host: {"WWW.www.a.example..": "www.a.example", "www.": "www", "...": ""},
 }
 

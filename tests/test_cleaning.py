@@ -10,7 +10,13 @@ from trendstar.plans.repair import repaired_rows
 from trendstar.schemas import CLEANED, RAW_RECORDS
 from trendstar.sources import dataset
 
-ITEMS = [("US", 1, "Music"), ("GB", 1, "Film"), ("US", 2, "News"), ("US", 2, "Talk"), ("US", 3, None)]
+ITEMS = [
+    ("US", 1, "Music"),
+    ("GB", 1, "Film"),
+    ("US", 2, "News"),
+    ("US", 2, "Talk"),
+    ("US", 3, None),
+]
 
 REJECTED = [
     (record(video_id=""), "video_id", "missing"),

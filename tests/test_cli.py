@@ -59,6 +59,13 @@ def test_a_query_is_run_by_name(spark, small_dataset, tmp_path):
     assert spark.read.parquet(output).count() == 30
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert "top_videos" in purposes
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_missing_input_gives_a_message_and_a_failing_status(spark, table, tmp_path, caplog):
     assert main(["publish-csv", *table, "--star", str(tmp_path / "star")]) == 1
     assert "there is no table" in caplog.text

@@ -128,7 +128,9 @@ def test_regions_are_whichever_folders_are_there(spark, tmp_path):
 
 def test_a_broken_document_or_item_spoils_no_other(spark, tmp_path):
     documents = {
-        "US": category_document(("01", "Music"), ("1", "Music"), ("x", "Odd"), (7, "Bare"), ("2", None)),
+        "US": category_document(
+            ("01", "Music"), ("1", "Music"), ("x", "Odd"), (7, "Bare"), ("2", None)
+        ),
         "GB": '{"items": [null, {"id": "3", "snippet": 5}, '
         '{"id": "4", "snippet": {"title": " a "}}]}',
         "AU": '{"items": null}',

@@ -81,8 +81,9 @@ class TestHeldOutAccuracy:
                 naive_hits += sum(region in stops for region in largest)
 
         found = rows_of(queries.recommend_next_regions(spark, medium_dataset))
-        hits = [(video, journeys[video][region]) for video, _, region in found if region in journeys[video]]
-        assert all(debut > min(journeys[video].values()) for video, debut in hits)
+        hits = [(video, region) for video, _, region in found if region in journeys[video]]
+        for video, region in hits:
+            assert journeys[video][region] > min(journeys[video].values())
         assert len(hits) >= 1.25 * naive_hits
 
     def test_segments_are_tight_and_settled(self, spark, medium_dataset):
@@ -118,7 +119,9 @@ class TestOddRows:
         # A run is told per region, so there a further region would be a further question.
         region = "US" if outcome == "long_run" else "JP"
         later = [
-            listing(video_id="new", trending_date=day(n), views=10**n, region=region, category_title="")
+            listing(
+                video_id="new", trending_date=day(n), views=10**n, region=region, category_title=""
+            )
             for n in range(6, 14)
         ]
         expected = rows_of(answers(debut))
@@ -148,7 +151,13 @@ class TestOddRows:
         records = [
             record(video_id="a", category_id="10", tags="guitar", **old),
             record(video_id="a", category_id="3", tags="guitar", **new),
-            record(video_id="b", category_id="-20", title=None, description="word " * 9000 + "goal", **old),
+            record(
+                video_id="b",
+                category_id="-20",
+                title=None,
+                description="word " * 9000 + "goal",
+                **old,
+            ),
             record(video_id="b", category_id=None, **old),
             record(video_id="unlabelled", category_id="oops", tags='"Guitar"', **old),
             record(video_id="mislabelled", category_id="10", title="Goal!", tags=None, **new),

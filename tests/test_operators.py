@@ -70,7 +70,9 @@ def test_the_matches_of_one_large_key_are_shared_between_tasks(spark, as_if_larg
 
 @pytest.mark.parametrize("tasks", [1, 7, 40])
 def test_serial_numbers_do_not_depend_on_partitioning(spark, as_if_large, tasks):
-    names = [("hot", f"{n}") for n in range(150)] + [(name, "") for name in ("", "Z", "\uff5e", "\U0001f600")]
+    names = [("hot", f"{n}") for n in range(150)] + [
+        (name, "") for name in ("", "Z", "\uff5e", "\U0001f600")
+    ]
     rows = frame(spark, random.Random(tasks).sample(names, len(names)), "a string, b string")
     with session_settings(spark, {SHUFFLE_TASKS.name: str(tasks)}):
         numbered = with_serial(rows, ["a", "b"], "key", start=2**40)
@@ -80,7 +82,9 @@ def test_serial_numbers_do_not_depend_on_partitioning(spark, as_if_large, tasks)
 def test_positions_run_on_across_slices(spark, as_if_large):
     sizes = {"a": 1, "hot": 100, "z": 7}
     rows = [(group, value) for group, size in sizes.items() for value in range(size)]
-    placed = with_position(frame(spark, rows, "name string, value int"), ["name"], [F.desc("value")])
+    placed = with_position(
+        frame(spark, rows, "name string, value int"), ["name"], [F.desc("value")]
+    )
     assert_rows(placed, [(name, value, sizes[name] - value, sizes[name]) for name, value in rows])
 
 
@@ -114,7 +118,9 @@ def test_components_of_chains_stars_and_cycles(spark, links_per_batch):
     groups = defaultdict(list)
     for node, component in found:
         groups[component].append(node)
-    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, (chain, [*star, "hub"], cycle)))
+    assert sorted(map(sorted, groups.values())) == sorted(
+        map(sorted, (chain, [*star, "hub"], cycle))
+    )
     assert all(component in nodes for component, nodes in groups.items())
 
 
@@ -135,7 +141,12 @@ def test_frequent_sets_equal_brute_force(spark, min_support):
 
 @pytest.mark.parametrize(
     ("threshold", "min_size", "max_listed"),
-    [(Fraction(7, 10), 5, 256), (Fraction(7, 10), 5, 7), (Fraction(1, 3), 1, 9), (Fraction(1), 1, 4)],
+    [
+        (Fraction(7, 10), 5, 256),
+        (Fraction(7, 10), 5, 7),
+        (Fraction(1, 3), 1, 9),
+        (Fraction(1), 1, 4),
+    ],
 )
 def test_similar_baskets_equal_brute_force(spark, threshold, min_size, max_listed):
     chance = random.Random(5)
@@ -147,7 +158,9 @@ def test_similar_baskets_equal_brute_force(spark, threshold, min_size, max_liste
         if min(len(one), len(other)) >= min_size
         and len(one & other) >= threshold * len(one | other)
     ]
-    assert_rows(similar_baskets(_members(spark, baskets), threshold, min_size, max_listed), expected)
+    assert_rows(
+        similar_baskets(_members(spark, baskets), threshold, min_size, max_listed), expected
+    )
 
 
 def test_planted_communities_are_found_despite_a_ubiquitous_item(spark):

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tests.builders import (
     arrow_table,
     as_tuples,
+    data_files,
     day,
     frame,
     listing,
@@ -76,7 +77,9 @@ def run(tmp_path) -> StreamRun:
 
 
 @pytest.mark.parametrize("track", SUMMARIES, ids=lambda track: track.__name__)
-def test_a_late_batch_counts_once_however_often_it_is_replayed(spark, new_table, tmp_path, run, track):
+def test_a_late_batch_counts_once_however_often_it_is_replayed(
+    spark, new_table, tmp_path, run, track
+):
     kind, statement = SUMMARIES[track]
     table, inbox = new_table(kind), Inbox(spark, tmp_path / "inbox", CLEANED)
 
@@ -88,16 +91,30 @@ def test_a_late_batch_counts_once_however_often_it_is_replayed(spark, new_table,
     assert_matches_sql(table.read(), write_dataset(tmp_path, cleaned_videos=ON_TIME), statement)
 
     inbox.deliver(LATE)
-    with crash_in(StoredTable, "overwrite_partitions", after=True):
+    with crash_in(StoredTable, "_insert", after=True):
         catch_up()
     catch_up()
     everything = write_dataset(tmp_path, cleaned_videos=ON_TIME + LATE)
     assert_matches_sql(table.read(), everything, statement)
 
 
+def test_a_batch_rewrites_only_the_periods_that_it_touches(spark, new_table, tmp_path, run):
+    table = new_table(summaries.facts_table, period="day")
+    inbox, files = Inbox(spark, tmp_path / "inbox", CLEANED), []
+    for rows in ([listing(), listing(publish_time=day(2))], [listing(views=500)]):
+        inbox.deliver(rows)
+        summaries.track_facts(inbox.stream(), table, run).awaitTermination()
+        files.append(data_files(table.location))
+    assert [file.parent.name for file in files[0] & files[1]] == [f"day={day(2)}"]
+    assert_rows(table.read().select("publish_time", "views"), [(day(1), 500), (day(2), 100)])
+
+
 def test_a_restarted_cleaning_stream_takes_only_the_new_files(spark, new_table, tmp_path, run):
     table = new_table()
-    deliveries = {"a.csv": [record(), record(views="oops")], "b.csv": [record(), record(region="GB")]}
+    deliveries = {
+        "a.csv": [record(), record(views="oops")],
+        "b.csv": [record(), record(region="GB")],
+    }
     for name, records in deliveries.items():
         landing = Landing(spark, write_landing(tmp_path / "landing", records, name))
         stream = ingest.append_cleaned(landing.arriving_records(), landing.categories(), table, run)

@@ -100,7 +100,9 @@ class TestMergingDeliveries:
 
     def _merge(self, table: StoredTable, records=RECORDS, **options: bool) -> None:
         categories = frame(table.spark, [("US", 1, "Music")], CATEGORIES)
-        merge.merge_deliveries(frame(table.spark, records, RAW_RECORDS), categories, table, **options)
+        merge.merge_deliveries(
+            frame(table.spark, records, RAW_RECORDS), categories, table, **options
+        )
 
     @pytest.mark.parametrize("is_deduped", [False, True])
     def test_the_latest_delivery_wins_and_other_partitions_stay(self, table, is_deduped):
@@ -111,15 +113,25 @@ class TestMergingDeliveries:
         assert len(before & data_files(table.location)) == 1
         assert table.spark.read.parquet(table.location).count() == len(self.MERGED)
 
-    @pytest.mark.parametrize("step", ["rewrite", "overwrite_partitions", "_empty"])
+    @pytest.mark.parametrize("step", ["rewrite", "_insert", "_empty"])
     def test_a_stopped_merge_can_be_rerun(self, table, step):
         with crash_in(StoredTable, step):
             self._merge(table)
         self._merge(table)
         assert_rows(table.read(), self.MERGED)
 
+    def test_a_stopped_merge_is_neither_read_nor_replayed_over_newer_rows(self, spark, table):
+        with crash_in(StoredTable, "_insert"):
+            self._merge(table)
+        with pytest.raises(MissingInputError, match="has to be run again"):
+            table.attach()
+        newer = listing(video_id="newer")
+        table.overwrite_partitions(frame(spark, [newer], CLEANED))
+        self._merge(table, [])
+        assert_rows(table.attach().read(), as_tuples([self.UNTOUCHED, newer]))
+
     def test_a_partition_lost_while_it_was_being_replaced_is_restored(self, table):
-        with crash_in(StoredTable, "overwrite_partitions"):
+        with crash_in(StoredTable, "_insert"):
             self._merge(table)
         for file in Path(table.location).glob("region=US/year=2024/**/*.parquet"):
             file.unlink()
@@ -150,10 +162,12 @@ def test_a_stopped_merge_into_the_star_ends_like_an_unbroken_one(spark, new_tabl
             orphan,
         ],
     }
-    tables = {t: _filled(new_table(merge.stored_star_table, table=t), stored[t]) for t in STAR_TABLES}
+    tables = {
+        t: _filled(new_table(merge.stored_star_table, table=t), stored[t]) for t in STAR_TABLES
+    }
     cleaned = frame(spark, [listing(), listing(video_id="w", region="GB")], CLEANED)
 
-    with crash_in(StoredTable, "overwrite_partitions", call=3, after=True):
+    with crash_in(StoredTable, "_insert", call=3, after=True):
         merge.merge_into_star(cleaned, tables)
     assert_rows(tables[VIDEO_FACT].read(), stored[VIDEO_FACT])
 

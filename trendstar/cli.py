@@ -35,6 +35,10 @@ QUERY_PACKAGES = ("sources", "plans", "jobs", "quality", "reports", "tags", "str
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(arguments)
+    if args.command == "queries":
+        for name, query in dataset_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(start_session(f"trendstar {args.command}", dict(args.conf)), args)
@@ -216,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in (*options, "--conf"):
             command.add_argument(option, **OPTIONS[option])
     commands.choices["query"].add_argument(
-        "name", choices=sorted(dataset_queries()), metavar="NAME", help="one of: %(choices)s"
+        "name", choices=sorted(dataset_queries()), metavar="NAME", help="see the queries command"
     )
+    commands.add_parser("queries", help="List the queries, and what each one answers.")
     return parser

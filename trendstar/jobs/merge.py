@@ -14,14 +14,7 @@ from pyspark.sql.types import StructType
 
 from trendstar.plans import increments, listings
 from trendstar.plans.cleaning import clean
-from trendstar.plans.star import (
-    FACT_NAMES,
-    Star,
-    build_fact,
-    dimension_names,
-    facts_with_names,
-    summarize,
-)
+from trendstar.plans.star import FACT_NAMES, Star, build_fact, facts_with_names, summarize
 from trendstar.schemas import (
     BIGINT,
     CLEANED,
@@ -85,7 +78,7 @@ def merge_deliveries(
         regions, first, last = extent.first()
         stored = stored.where(F.col("region").isin(regions) & day.between(first, last))
     partitions = table.partitions_of(listings.contested_partitions(stored, delivered))
-    table.rewrite(listings.latest_listings(table.read(partitions), delivered), partitions)
+    table.rewrite(listings.latest_listings(table.read(partitions), delivered), may_empty=partitions)
 
 
 def extend_dimension(
@@ -93,22 +86,23 @@ def extend_dimension(
 ) -> DataFrame:
     """Add the unknown names of cleaned rows to a stored dimension; return it all, with `is_new`."""
     table.create().finish_rewrite()
-    added = increments.new_dimension_rows(rows, dimension, table.read(), fact)
-    partitions = table.partitions_of(added)
-    kept = table.read(partitions).withColumn("is_new", F.lit(False))
-    rewritten = table.rewrite(kept.union(added.withColumn("is_new", F.lit(True))), partitions)
-    return rewritten.union(table.read_except(partitions).withColumn("is_new", F.lit(False)))
+    return _add_new_rows(increments.keyed_names(rows, dimension, table.read(), fact), table)
 
 
-def merge_into_star(cleaned: DataFrame, tables: Mapping[StarTable, StoredTable]) -> DataFrame:
+def merge_into_star(
+    cleaned: DataFrame, tables: Mapping[StarTable, StoredTable], *, is_deduped: bool = False
+) -> DataFrame:
     """Merge cleaned rows into a stored star, keeping its keys: first the dimensions, then the fact.
 
-    Returns all facts with their `outcome`. Repeated stored facts become one.
+    Returns all facts with their `outcome`. Repeated stored facts become one. The search for them
+    is spared if the fact `is_deduped` already, as it is after a merge.
     """
-    return _merge_summary(materialize(summarize(cleaned)), tables)
+    return _merge_summary(materialize(summarize(cleaned)), tables, is_deduped)
 
 
-def merge_stars(other: Star, tables: Mapping[StarTable, StoredTable]) -> DataFrame:
+def merge_stars(
+    other: Star, tables: Mapping[StarTable, StoredTable], *, is_deduped: bool = False
+) -> DataFrame:
     """As `merge_into_star`, for the facts of a star with keys of its own, such as a backfill.
 
     The facts are matched by their names. Those that lack one are counted in a warning.
@@ -117,23 +111,37 @@ def merge_stars(other: Star, tables: Mapping[StarTable, StoredTable]) -> DataFra
     summary = named.select(*FACT_NAMES, "title", *VIDEO_FACT.attributes).dropna()
     if left_out := named.count() - summary.count():
         log.warning("%d facts lack a name or a value, and cannot be merged", left_out)
-    return _merge_summary(summary, tables)
+    return _merge_summary(summary, tables, is_deduped)
 
 
-def _merge_summary(summary: DataFrame, tables: Mapping[StarTable, StoredTable]) -> DataFrame:
-    fact = tables[VIDEO_FACT].create()
-    fact.finish_rewrite()
+def _merge_summary(
+    summary: DataFrame, tables: Mapping[StarTable, StoredTable], is_deduped: bool
+) -> DataFrame:
+    for table in tables.values():
+        table.create().finish_rewrite()
+    fact = tables[VIDEO_FACT]
     stored = fact.read()
 
-    def keys_for_summary(dimension: StarTable) -> DataFrame:
-        extended = extend_dimension(summary, dimension, tables[dimension], stored)
-        keys = increments.one_key_per_name(extended, dimension)
-        if dimension == DATE_DIM:
-            return keys
-        return materialize(keys.join(dimension_names(summary, dimension), dimension.attributes))
-
-    new = materialize(build_fact(summary, side_by_side(fact.spark, keys_for_summary, DIMENSIONS)))
-    repeated = stored.groupBy(*VIDEO_FACT.primary_key).count().where("count > 1")
-    partitions = fact.partitions_of(new.unionByName(repeated, allowMissingColumns=True))
-    rewritten = fact.rewrite(increments.merge_facts(fact.read(partitions), new), partitions)
+    def extend(dimension: StarTable) -> DataFrame:
+        keyed = increments.keyed_names(summary, dimension, tables[dimension].read(), stored)
+        _add_new_rows(keyed, tables[dimension])
+        return keyed
+
+    new = materialize(build_fact(summary, side_by_side(fact.spark, extend, DIMENSIONS)))
+    partitions = fact.partitions_of(new)
+    if not is_deduped:
+        copies = stored.groupBy(*VIDEO_FACT.primary_key).count()
+        partitions |= fact.partitions_of(copies.where("count > 1"))
+    rewritten = fact.rewrite(increments.merge_facts(fact.read(partitions), new))
     return rewritten.union(fact.read_except(partitions).withColumn("outcome", F.lit("unchanged")))
+
+
+def _add_new_rows(keyed: DataFrame, table: StoredTable) -> DataFrame:
+    """Store the rows that are marked `is_new`, and return the whole dimension so marked."""
+    added = keyed.where("is_new")
+    partitions = table.partitions_of(added)
+    untouched = table.read_except(partitions).withColumn("is_new", F.lit(False))
+    if not partitions:
+        return untouched
+    kept = table.read(partitions).withColumn("is_new", F.lit(False))
+    return table.rewrite(kept.unionByName(added)).union(untouched)

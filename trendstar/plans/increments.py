@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from trendstar.operators.joins import lookup_join
 from trendstar.plans.star import dimension_names, fact_measures, with_keys
 from trendstar.schemas import DATE_DIM, VIDEO_DIM, VIDEO_FACT, StarTable
+from trendstar.storage import materialize
 
 
-def new_dimension_rows(
+def keyed_names(
     rows: DataFrame, dimension: StarTable, stored: DataFrame, fact: DataFrame
 ) -> DataFrame:
-    """Dimension rows for the names in `rows` that the stored dimension lacks.
+    """A dimension row for each name in `rows`, which `is_new` if the stored dimension lacks it.
 
-    New keys follow the largest key in the dimension or the fact, so that a fact whose dimension
-    row is gone is never taken for a newcomer's.
+    A name that is stored with several keys takes the smallest. New keys follow the largest key
+    in the dimension or the fact, so that a fact whose dimension row is gone is never taken for a
+    newcomer's.
     """
-    names = dimension_names(rows, dimension)
+    names, key = dimension_names(rows, dimension), dimension.key
     if dimension == DATE_DIM:
-        return with_keys(names, dimension).join(stored, dimension.key, "left_anti")
-    keys_in_use = stored.select(dimension.key).union(fact.select(dimension.key))
-    last_key = keys_in_use.agg(F.max(dimension.key)).first()[0] or 0
-    known = stored.select(*dimension.attributes).distinct()
-    return with_keys(names.join(known, dimension.attributes, "left_anti"), dimension, last_key + 1)
+        known = stored.select(key, F.lit(False).alias("is_new"))
+        return with_keys(names, dimension).join(known, key, "left").fillna(True, ["is_new"])
 
-
-def one_key_per_name(stored: DataFrame, dimension: StarTable) -> DataFrame:
-    """The dimension with only the smallest key of a name that has several."""
-    return stored.groupBy(*dimension.attributes).agg(F.min(dimension.key).alias(dimension.key))
+    smallest_keys = stored.groupBy(*dimension.attributes).agg(F.min(key).alias(key))
+    matched = materialize(names.join(smallest_keys, dimension.attributes, "left"))
+    last_key = stored.select(key).union(fact.select(key)).agg(F.max(key)).first()[0] or 0
+    added = with_keys(matched.where(F.isnull(key)), dimension, last_key + 1)
+    known = matched.where(F.isnotnull(key)).withColumn("is_new", F.lit(False))
+    return added.withColumn("is_new", F.lit(True)).unionByName(known)
 
 
 def merge_facts(stored: DataFrame, new: DataFrame) -> DataFrame:

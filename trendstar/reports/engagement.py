@@ -12,7 +12,11 @@ from trendstar.operators.ranking import with_position
 from trendstar.schemas import COUNTS
 from trendstar.storage import materialize
 
-CORRELATIONS = {"likes_corr": "likes", "dislikes_corr": "dislikes", "comments_corr": "comment_count"}
+CORRELATIONS = {
+    "likes_corr": "likes",
+    "dislikes_corr": "dislikes",
+    "comments_corr": "comment_count",
+}
 
 
 def correlation(cleaned: DataFrame) -> DataFrame:

@@ -45,9 +45,13 @@ def distinct_reach(sketches: DataFrame) -> DataFrame:
     return monthly.cube("region", "trending_month").agg(*estimates)
 
 
-def count_quantiles(cleaned: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def count_quantiles(
+    cleaned: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Percentiles of each count in each region. Every estimate is a value that occurs there."""
-    sketches = (F.kll_sketch_agg_bigint(count, QUANTILE_SKETCH_SIZE).alias(count) for count in COUNTS)
+    sketches = (
+        F.kll_sketch_agg_bigint(count, QUANTILE_SKETCH_SIZE).alias(count) for count in COUNTS
+    )
     ranks = F.lit([percent / 100 for percent in percents])
     estimates = F.arrays_zip(
         F.lit(list(percents)).alias("percent"),

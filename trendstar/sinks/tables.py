@@ -75,9 +75,11 @@ class StoredTable:
         return self
 
     def attach(self) -> StoredTable:
-        """As `create`, for readers: a wrong location must not pass for an empty table."""
+        """As `create`, for readers: stop if the table is absent or in the middle of a merge."""
         if not Location(self.spark, self.location).exists():
             raise MissingInputError(f"there is no table {self.name} at {self.location}")
+        if self._is_half_rewritten():
+            raise MissingInputError(f"a merge into {self.name} is running, or has to be run again")
         return self.create()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -93,7 +95,7 @@ class StoredTable:
         return rows.select(*self.schema.fieldNames())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions in which these rows belong."""
+        """The partitions in which these rows belong. This collects one row per partition."""
         distinct = self._with_derived(rows).select(*self.partition_by).distinct()
         return {row[0] for row in distinct.select(self._partition).collect()}
 
@@ -103,16 +105,20 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
+        self.finish_rewrite()
         self._insert(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that gets a row. The files of all others stay untouched."""
+        self.finish_rewrite()
         self._insert(rows, "dynamic")
 
     def rewrite(
-        self, rows: DataFrame, partitions: Collection[Partition], label: str | None = None
+        self, rows: DataFrame, may_empty: Collection[Partition] = (), label: str | None = None
     ) -> DataFrame:
-        """Make `rows`, which may be computed from the table, the new content of `partitions`.
+        """As `overwrite_partitions`, for rows that are computed from the table itself.
+
+        Of the partitions in `may_empty`, those that get no row are emptied.
 
         The rows are first staged in a hidden folder of the table. If the job then stops while it
         replaces the partitions, `finish_rewrite` completes it from there; a merge must call that
@@ -121,25 +127,36 @@ class StoredTable:
         """
         self._marker("staged").write_text("")
         rows.write.mode("overwrite").parquet(self._staging)
-        note = {"id": uuid.uuid4().hex, "label": label, "partitions": sorted(partitions)}
+        note = {"id": uuid.uuid4().hex, "label": label, "may_empty": sorted(may_empty)}
         self._marker("staged").write_text(json.dumps(note))
         self.finish_rewrite()
         return self._staged_rows(rows.schema)
 
-    def finish_rewrite(self) -> str | None:
-        """Complete the last rewrite if it was cut short, and return its label."""
+    def finish_rewrite(self) -> None:
+        """Complete the last rewrite if it was cut short."""
+        if not self._is_half_rewritten():
+            return
+        note, rows = self._last_rewrite(), self._staged_rows(self.schema)
+        self._insert(rows, "dynamic")
+        if may_empty := set(note["may_empty"]):
+            for emptied in may_empty - self.partitions_of(rows):
+                self._empty(emptied)
+        self._marker("finished").write_text(note["id"])
+
+    def last_label(self) -> str | None:
+        """The label of the last rewrite that got as far as staging its rows."""
+        return self._last_rewrite().get("label")
+
+    def _last_rewrite(self) -> dict:
         try:
-            note = json.loads(self._marker("staged").read_text())
+            return json.loads(self._marker("staged").read_text())
         except json.JSONDecodeError:
             # Without a whole note, no partition has been touched.
-            return None
-        if self._marker("finished").read_text() != note["id"]:
-            rows = self._staged_rows(self.schema)
-            self.overwrite_partitions(rows)
-            for emptied in set(note["partitions"]) - self.partitions_of(rows):
-                self._empty(emptied)
-            self._marker("finished").write_text(note["id"])
-        return note["label"]
+            return {}
+
+    def _is_half_rewritten(self) -> bool:
+        note = self._last_rewrite()
+        return bool(note) and note["id"] != self._marker("finished").read_text()
 
     @property
     def _stored_schema(self) -> StructType:

@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 
 # The type for text of any length, where it is not TEXT.
 LONG_TEXT_TYPES = {"jdbc:derby:": "CLOB", "jdbc:h2:": "CLOB"}
-# The only text key is a date written yyyyMMdd.
-TEXT_KEY_TYPE = "VARCHAR(8)"
+# Not every database can index text of any length. The only text key is a date written yyyyMMdd.
+TEXT_KEY_TYPE = "VARCHAR(255)"
 LOAD_ATTEMPTS = 3
 
 

@@ -28,7 +28,10 @@ RECORD_IDENTITY = (
 def append_cleaned(
     records: DataFrame, categories: DataFrame, table: StoredTable, run: StreamRun
 ) -> StreamingQuery:
-    """Clean arriving records and append them to a cleaned table that only this stream writes."""
+    """Clean arriving records and append them to a cleaned table that only this stream writes.
+
+    The stream has to be restarted to see a new or changed category document.
+    """
     table.create()
     if Location(table.spark, table.location).subfolders() and not table.is_fed_by_stream():
         raise SettingError(f"{table.name} holds rows from batch jobs, which a stream would hide")

@@ -77,11 +77,13 @@ def merge_batches(
         # Written even for a replayed batch: computing it is what commits a stream's state.
         summarize(batch).write.mode("overwrite").parquet(updates_folder)
         label = f"batch {batch_id} of {run.checkpoint}"
-        if table.finish_rewrite() == label:
+        table.finish_rewrite()
+        if table.last_label() == label:
             return
         updates = spark.read.schema(table.schema).parquet(literal_path(updates_folder))
         touched = updates.unionByName(rivals(table.read(), updates)) if rivals else updates
         partitions = table.partitions_of(touched)
-        table.rewrite(combine(table.read(partitions).unionByName(updates)), partitions, label)
+        merged = combine(table.read(partitions).unionByName(updates))
+        table.rewrite(merged, may_empty=partitions if rivals else (), label=label)
 
     return run.start(spark, stream.writeStream.outputMode("update").foreachBatch(merge))

@@ -1,7 +1,9 @@
 """Streams of cleaned rows that keep a stored summary current.
 
 Each summary can be folded together with the summary of further rows. A batch is therefore
-reduced first, and costs work in proportion to itself and to the months that it touches.
+reduced first, and costs work in proportion to itself and to the partitions that it touches.
+Each table is partitioned by a `period`: month, week or day. The larger the table, the shorter
+the period should be.
 """
 
 from __future__ import annotations
@@ -46,9 +48,11 @@ DAILY_TOP = struct_of(region=TEXT, trending_date=DATE, place=INT, video_id=TEXT,
 VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
 
 
-def facts_table(spark: SparkSession, name: str, location: str) -> StoredTable:
+def facts_table(
+    spark: SparkSession, name: str, location: str, period: str = "month"
+) -> StoredTable:
     """The table that `track_facts` keeps."""
-    return _monthly_table(spark, name, location, NAMED_FACTS, "publish_time")
+    return _dated_table(spark, name, location, NAMED_FACTS, "publish_time", period)
 
 
 def track_facts(cleaned: DataFrame, table: StoredTable, run: StreamRun) -> StreamingQuery:
@@ -60,9 +64,11 @@ def track_facts(cleaned: DataFrame, table: StoredTable, run: StreamRun) -> Strea
     return merge_batches(as_one_day_facts(cleaned), table, run, summarize=fold, combine=fold)
 
 
-def windows_table(spark: SparkSession, name: str, location: str) -> StoredTable:
+def windows_table(
+    spark: SparkSession, name: str, location: str, period: str = "month"
+) -> StoredTable:
     """The table that `track_category_windows` keeps."""
-    return _monthly_table(spark, name, location, WINDOWS, "window_start")
+    return _dated_table(spark, name, location, WINDOWS, "window_start", period)
 
 
 def track_category_windows(
@@ -94,9 +100,11 @@ def track_category_windows(
     return merge_batches(changed_windows, table, run, summarize=with_dates, combine=current)
 
 
-def sessions_table(spark: SparkSession, name: str, location: str) -> StoredTable:
+def sessions_table(
+    spark: SparkSession, name: str, location: str, period: str = "month"
+) -> StoredTable:
     """The table that `track_channel_sessions` keeps."""
-    return _monthly_table(spark, name, location, SESSIONS, "end_date")
+    return _dated_table(spark, name, location, SESSIONS, "end_date", period)
 
 
 def track_channel_sessions(
@@ -137,9 +145,11 @@ def track_channel_sessions(
     )
 
 
-def milestones_table(spark: SparkSession, name: str, location: str) -> StoredTable:
+def milestones_table(
+    spark: SparkSession, name: str, location: str, period: str = "month"
+) -> StoredTable:
     """The table that `track_view_milestones` keeps."""
-    return _monthly_table(spark, name, location, MILESTONES, "reached_on")
+    return _dated_table(spark, name, location, MILESTONES, "reached_on", period)
 
 
 def track_view_milestones(
@@ -177,9 +187,11 @@ def track_view_milestones(
     )
 
 
-def daily_top_table(spark: SparkSession, name: str, location: str) -> StoredTable:
+def daily_top_table(
+    spark: SparkSession, name: str, location: str, period: str = "month"
+) -> StoredTable:
     """The table that `track_daily_top_videos` keeps."""
-    return _monthly_table(spark, name, location, DAILY_TOP, "trending_date")
+    return _dated_table(spark, name, location, DAILY_TOP, "trending_date", period)
 
 
 def track_daily_top_videos(
@@ -199,8 +211,8 @@ def track_daily_top_videos(
     return merge_batches(cleaned, table, run, summarize=leaders, combine=leaders)
 
 
-def _monthly_table(
-    spark: SparkSession, name: str, location: str, schema: StructType, day: str
+def _dated_table(
+    spark: SparkSession, name: str, location: str, schema: StructType, day: str, period: str
 ) -> StoredTable:
-    derived = {"month": f"trunc({day}, 'month')"}
-    return StoredTable(spark, name, location, schema, tuple(derived), derived)
+    start = {"month": f"trunc({day}, 'month')", "week": f"trunc({day}, 'week')", "day": day}[period]
+    return StoredTable(spark, name, location, schema, (period,), {period: start})
