@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.builders import record, write_landing
+from tests.builders import day, record, write_landing
 from tests.compare import assert_rows
 from trendstar.cli import main
 from trendstar.schemas import CLEANED, REGION_DIM, VIDEO_FACT
@@ -53,10 +54,37 @@ def test_following_exporting_and_quarantining(spark, landing, table, tmp_path):
     )
 
 
-def test_a_query_is_run_by_name(spark, small_dataset, tmp_path):
-    output = str(tmp_path / "top")
-    assert main(["query", "top_videos", "--dataset", small_dataset, "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 30
+def test_a_summary_tracks_what_follow_appends(spark, landing, table, tmp_path):
+    sessions = str(tmp_path / "sessions")
+    summary = ["--summary", "sessions", "--folder", sessions]
+    for name, trending_date in (("b.csv", "24.06.01"), ("c.csv", "24.08.01")):
+        write_landing(tmp_path / "landing", [record(trending_date=trending_date)], name)
+        assert main(["follow", *landing, *table, "--checkpoint", str(tmp_path / "followed")]) == 0
+        assert main(["track", *table, *summary, "--checkpoint", str(tmp_path / "tracked")]) == 0
+    tracked = spark.read.parquet(sessions).select("region", "end_date", "row_count")
+    assert_rows(tracked, [("US", day(8), 3), ("GB", day(5), 1)])
+
+
+def test_the_jobs_keep_a_dataset_that_the_queries_can_read(spark, landing, tmp_path):
+    spark.sql("CREATE DATABASE lake")
+    data = ["--dataset", str(tmp_path / "data")]
+    table = ["--table", "lake.cleaned", "--location", f"{data[1]}/cleaned_videos.parquet"]
+
+    def query(name: str) -> DataFrame:
+        assert main(["query", name, *data, "--output", str(tmp_path / name)]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert main(["archive", *landing, *data]) == 0
+    for region, options in (("US", []), ("GB", ["--since", str(day(5)), "--is-deduped"])):
+        assert main(["clean", *landing, *table, "--region", region]) == 0
+        assert main(["merge-star", *table, *data, "--database", "lake", *options]) == 0
+
+    regions = spark.table("lake.dw_region_dim").select(*REGION_DIM.columns)
+    assert_rows(regions, [(1, "US"), (2, "GB")])
+    assert_rows(query("category_interest"), [("Music", 1, 100, 10, 1, 2)])
+    assert_rows(query("region_overlap"), [("GB", "US", 1, 1, 1, 1.0)])
+    assert_rows(query("clean_reconciliation").select("dropped_rows"), [(0,), (1,)])
+    assert query("warehouse_constraint_check").where("null_rows + duplicate_keys = 0").count() == 6
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

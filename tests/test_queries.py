@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from trendstar.jobs import queries as jobs
 from trendstar.jobs import sql as jobs_sql
 from trendstar.plans import queries as plans
@@ -99,12 +101,16 @@ STATEMENTS = {
     streaming.stream_daily_top_videos: streaming_sql.DAILY_TOP_VIDEOS,
 }
 
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
 @each_query
 def test_usual_rows(spark, small_dataset, query):
-    assert_matches_sql(query(spark, small_dataset), small_dataset, STATEMENTS[query])
+    result = query(spark, small_dataset)
+    assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
+    assert_matches_sql(result, small_dataset, STATEMENTS[query])
 
 
 @each_query

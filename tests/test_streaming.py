@@ -30,12 +30,12 @@ from trendstar.sources.landing import Landing
 from trendstar.streaming import ingest, sql, summaries
 from trendstar.streaming.runner import StreamRun
 
-SUMMARIES = {
-    summaries.track_facts: (summaries.facts_table, sql.FACTS_BY_NAME),
-    summaries.track_category_windows: (summaries.windows_table, sql.CATEGORY_WINDOWS),
-    summaries.track_channel_sessions: (summaries.sessions_table, sql.CHANNEL_SESSIONS),
-    summaries.track_view_milestones: (summaries.milestones_table, sql.VIEW_MILESTONES),
-    summaries.track_daily_top_videos: (summaries.daily_top_table, sql.DAILY_TOP_VIDEOS),
+STATEMENTS = {
+    "facts": sql.FACTS_BY_NAME,
+    "windows": sql.CATEGORY_WINDOWS,
+    "sessions": sql.CHANNEL_SESSIONS,
+    "milestones": sql.VIEW_MILESTONES,
+    "top": sql.DAILY_TOP_VIDEOS,
 }
 
 ON_TIME = [
@@ -76,11 +76,11 @@ def run(tmp_path) -> StreamRun:
     return StreamRun(str(tmp_path / "checkpoint"))
 
 
-@pytest.mark.parametrize("track", SUMMARIES, ids=lambda track: track.__name__)
+@pytest.mark.parametrize("summary", summaries.SUMMARIES)
 def test_a_late_batch_counts_once_however_often_it_is_replayed(
-    spark, new_table, tmp_path, run, track
+    spark, new_table, tmp_path, run, summary
 ):
-    kind, statement = SUMMARIES[track]
+    (track, kind), statement = summaries.SUMMARIES[summary], STATEMENTS[summary]
     table, inbox = new_table(kind), Inbox(spark, tmp_path / "inbox", CLEANED)
 
     def catch_up() -> None:

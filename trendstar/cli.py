@@ -3,40 +3,24 @@
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import logging
-from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
+from trendstar import commands
 from trendstar.errors import TrendstarError
-from trendstar.jobs import clean, merge, publish
-from trendstar.jobs.resumable import ResumableRun
-from trendstar.schemas import CLEANED_PARTITION
 from trendstar.session import start_session
-from trendstar.sinks.csv_files import write_csv
-from trendstar.sinks.tables import StoredTable, cleaned_table, read_catalog_table
-from trendstar.sinks.warehouse import Warehouse
-from trendstar.sources.landing import Landing
-from trendstar.streaming.ingest import append_cleaned
-from trendstar.streaming.runner import StreamRun
+from trendstar.streaming.summaries import PERIOD_STARTS, SUMMARIES
 
 log = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, Namespace], None]
-Query = Callable[[SparkSession, str], DataFrame]
-
-QUERY_PACKAGES = ("sources", "plans", "jobs", "quality", "reports", "tags", "streaming", "models")
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(arguments)
     if args.command == "queries":
-        for name, query in dataset_queries().items():
+        for name, query in commands.dataset_queries().items():
             print(f"{name}: {query.__doc__}")
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -48,94 +32,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def dataset_queries() -> dict[str, Query]:
-    """The public functions of each package's `queries` module, by name."""
-    modules = (importlib.import_module(f"trendstar.{name}.queries") for name in QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _clean(spark: SparkSession, args: Namespace) -> None:
-    """Clean delivered files into the cleaned table, replacing the partitions that get rows."""
-    clean.clean_deliveries(Landing(spark, args.landing), _table(spark, args), args.region)
-
-
-def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge delivered files into the cleaned table row by row, keeping the older days."""
-    landing = Landing(spark, args.landing)
-    records, categories = landing.records(args.region), landing.categories(args.region)
-    merge.merge_deliveries(records, categories, _table(spark, args), is_deduped=args.is_deduped)
-
-
-def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Append each newly delivered file to the cleaned table, exactly once."""
-    landing, run = Landing(spark, args.landing), StreamRun(args.checkpoint, args.every)
-    records, categories = landing.arriving_records(), landing.categories()
-    append_cleaned(records, categories, _table(spark, args), run).awaitTermination()
-
-
-def _quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Store the records that cleaning drops, each with its reason, as Parquet."""
-    landing = Landing(spark, args.landing)
-    clean.quarantine(landing.records(args.region), landing.categories(args.region), args.folder)
-
-
-def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the cleaned table as CSV folders by region, year and month."""
-    rows = read_catalog_table(spark, _table(spark, args).attach().name)
-    write_csv(rows, args.folder, CLEANED_PARTITION)
-
-
-def _publish_csv(spark: SparkSession, args: Namespace) -> None:
-    """Build the star from the cleaned table and publish it as six CSV folders."""
-    name = _table(spark, args).attach().name
-    publish.publish_csv(spark, name, args.star, by_title=args.by_title)
-
-
-def _publish_warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Build the star from the cleaned table and write it straight into the warehouse."""
-    name = _table(spark, args).attach().name
-    publish.publish_warehouse(name, _warehouse(spark, args), by_title=args.by_title)
-
-
-def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load a published star's CSV folders into the warehouse."""
-    publish.load_exports(args.star, _warehouse(spark, args), strict=not args.allow_faults)
-
-
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Run clean, publish-csv and load in turn."""
-    landing, warehouse = Landing(spark, args.landing), _warehouse(spark, args)
-    publish.refresh_warehouse(landing, _table(spark, args), args.star, warehouse)
-
-
-def _resume(spark: SparkSession, args: Namespace) -> None:
-    """Run clean and publish-csv, skipping what the journal records as finished."""
-    landing, table = Landing(spark, args.landing), _table(spark, args)
-    ResumableRun(landing, table, args.star, args.journal, args.regions_per_pass).run()
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, check or model over a dataset, or rehearse a job on it."""
-    result = dataset_queries()[args.name](spark, args.dataset)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
-
-
-def _table(spark: SparkSession, args: Namespace) -> StoredTable:
-    return cleaned_table(spark, args.table, args.location)
-
-
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.jdbc_url, args.jdbc_properties, args.connections)
-
-
 def _key_and_value(setting: str) -> tuple[str, str]:
     key, separator, value = setting.partition("=")
     if not separator:
@@ -172,10 +68,16 @@ OPTIONS = {
     "--region": {"action": "append", "help": "only this region; may be given several times"},
     "--table": {"default": "cleaned_videos", "help": "the cleaned table's name in the catalog"},
     "--location": _required("the cleaned table's folder"),
-    "--is-deduped": _switch("the table has one row per listing, so search only the new days"),
+    "--is-deduped": _switch("the target has no repeated rows, as after a merge; skip the search"),
     "--checkpoint": _required("the folder in which the stream keeps its progress"),
     "--every": {"help": "keep running, and look for files this often, such as '10 minutes'"},
     "--folder": _required("the folder whose content the result replaces"),
+    "--summary": {**_required("which summary to keep"), "choices": list(SUMMARIES)},
+    "--period": {
+        "choices": list(PERIOD_STARTS),
+        "default": "month",
+        "help": "what the summary is partitioned by, and so the least that a batch rewrites",
+    },
     "--star": _required("the folder that holds the star's six CSV folders"),
     "--by-title": _switch("each title of a renamed video keeps only its own days and peaks"),
     "--jdbc-url": _required("the warehouse's address"),
@@ -190,37 +92,48 @@ OPTIONS = {
     "--journal": _required("the folder that records this run's finished steps"),
     "--regions-per-pass": {"type": int, "help": "record progress after so many regions"},
     "--dataset": _required("the folder that holds each stage's rows as a Parquet table"),
+    "--database": {"default": "default", "help": "the catalog database of the star's tables"},
+    "--since": {"type": date.fromisoformat, "help": "the first trending date to merge"},
     "--output": {"help": "a new folder for the result as Parquet; else its first rows are shown"},
 }
 
 _TABLE = ("--table", "--location")
+_STREAM = ("--checkpoint", "--every")
 _WAREHOUSE = ("--jdbc-url", "--jdbc-properties", "--connections")
 
-COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "clean": (_clean, ("--landing", "--region", *_TABLE)),
-    "merge": (_merge, ("--landing", "--region", *_TABLE, "--is-deduped")),
-    "follow": (_follow, ("--landing", *_TABLE, "--checkpoint", "--every")),
-    "quarantine": (_quarantine, ("--landing", "--region", "--folder")),
-    "export": (_export, (*_TABLE, "--folder")),
-    "publish-csv": (_publish_csv, (*_TABLE, "--star", "--by-title")),
-    "publish-warehouse": (_publish_warehouse, (*_TABLE, *_WAREHOUSE, "--by-title")),
-    "load": (_load, ("--star", *_WAREHOUSE, "--allow-faults")),
-    "refresh": (_refresh, ("--landing", *_TABLE, "--star", *_WAREHOUSE)),
-    "resume": (_resume, ("--landing", *_TABLE, "--star", "--journal", "--regions-per-pass")),
-    "query": (_query, ("--dataset", "--output")),
+# Each command's function, followed by its options.
+COMMANDS = {
+    "clean": (commands.run_clean, "--landing", "--region", *_TABLE),
+    "merge": (commands.run_merge, "--landing", "--region", *_TABLE, "--is-deduped"),
+    "follow": (commands.run_follow, "--landing", *_TABLE, *_STREAM),
+    "track": (commands.run_track, *_TABLE, "--summary", "--folder", "--period", *_STREAM),
+    "quarantine": (commands.run_quarantine, "--landing", "--region", "--folder"),
+    "archive": (commands.run_archive, "--landing", "--dataset"),
+    "export": (commands.run_export, *_TABLE, "--folder"),
+    "publish-csv": (commands.run_publish_csv, *_TABLE, "--star", "--by-title"),
+    "publish-warehouse": (commands.run_publish_warehouse, *_TABLE, *_WAREHOUSE, "--by-title"),
+    "load": (commands.run_load, "--star", *_WAREHOUSE, "--allow-faults"),
+    "refresh": (commands.run_refresh, "--landing", *_TABLE, "--star", *_WAREHOUSE),
+    "resume": (
+        commands.run_resume, "--landing", *_TABLE, "--star", "--journal", "--regions-per-pass"
+    ),
+    "merge-star": (
+        commands.run_merge_star, *_TABLE, "--dataset", "--database", "--since", "--is-deduped"
+    ),
+    "query": (commands.run_query, "--dataset", "--output"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trendstar", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (run, options) in COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, *options) in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
         for option in (*options, "--conf"):
-            command.add_argument(option, **OPTIONS[option])
-    commands.choices["query"].add_argument(
-        "name", choices=sorted(dataset_queries()), metavar="NAME", help="see the queries command"
+            subparser.add_argument(option, **OPTIONS[option])
+    subparsers.choices["query"].add_argument(
+        "name", choices=sorted(commands.dataset_queries()), metavar="NAME", help="see queries"
     )
-    commands.add_parser("queries", help="List the queries, and what each one answers.")
+    subparsers.add_parser("queries", help="List the queries, and what each one answers.")
     return parser

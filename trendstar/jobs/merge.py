@@ -21,6 +21,8 @@ from trendstar.schemas import (
     CLEANED_PARTITION,
     DATE_DIM,
     DIMENSIONS,
+    KEY_BLOCK,
+    PUBLISH_MONTH,
     VIDEO_FACT,
     StarTable,
     struct_of,
@@ -44,9 +46,9 @@ def stored_star_table(
     if table == DATE_DIM:
         return StoredTable(spark, name, location, table.schema, ("year",))
     if table == VIDEO_FACT:
-        derived = {"publish_month": "left(publish_time_key, 6)"}
+        derived = {PUBLISH_MONTH: "left(publish_time_key, 6)"}
     else:
-        derived = {"key_block": f"{table.key} div {KEYS_PER_BLOCK}"}
+        derived = {KEY_BLOCK: f"{table.key} div {KEYS_PER_BLOCK}"}
     return StoredTable(spark, name, location, table.schema, tuple(derived), derived)
 
 
@@ -67,18 +69,16 @@ def merge_deliveries(
 
     A row whose publish month was corrected leaves its old partition. Repeats are looked for in
     the whole table, unless it `is_deduped` already, as it is after a merge; then only the
-    delivered regions and days are searched.
+    delivered regions and days are searched and shuffled.
     """
     table.create().finish_rewrite()
     delivered = materialize(clean(records, categories, keep=["delivered_at"]))
-    stored = table.read()
-    if is_deduped:
-        day = F.col("trending_date")
-        extent = delivered.agg(F.collect_set("region"), F.min(day), F.max(day))
-        regions, first, last = extent.first()
-        stored = stored.where(F.col("region").isin(regions) & day.between(first, last))
-    partitions = table.partitions_of(listings.contested_partitions(stored, delivered))
-    table.rewrite(listings.latest_listings(table.read(partitions), delivered), may_empty=partitions)
+    may_change = _within_extent(delivered) if is_deduped else F.lit(True)
+    contested = listings.contested_partitions(table.read().where(may_change), delivered)
+    partitions = table.partitions_of(contested)
+    stored = table.read(partitions)
+    merged = listings.latest_listings(stored.where(may_change), delivered)
+    table.rewrite(merged.union(stored.where(~may_change)), may_empty=partitions)
 
 
 def extend_dimension(
@@ -94,8 +94,9 @@ def merge_into_star(
 ) -> DataFrame:
     """Merge cleaned rows into a stored star, keeping its keys: first the dimensions, then the fact.
 
-    Returns all facts with their `outcome`. Repeated stored facts become one. The search for them
-    is spared if the fact `is_deduped` already, as it is after a merge.
+    A row counts under each title that its video has among these rows. Repeated stored facts become
+    one; the search for them is spared if the fact `is_deduped` already, as it is after a merge.
+    Returns all facts with their `outcome`.
     """
     return _merge_summary(materialize(summarize(cleaned)), tables, is_deduped)
 
@@ -114,6 +115,13 @@ def merge_stars(
     return _merge_summary(summary, tables, is_deduped)
 
 
+def _within_extent(rows: DataFrame) -> Column:
+    """Whether a row is in one of the regions of these rows, between their first and last day."""
+    day = F.col("trending_date")
+    regions, first, last = rows.agg(F.collect_set("region"), F.min(day), F.max(day)).first()
+    return F.col("region").isin(regions) & day.between(first, last)
+
+
 def _merge_summary(
     summary: DataFrame, tables: Mapping[StarTable, StoredTable], is_deduped: bool
 ) -> DataFrame:

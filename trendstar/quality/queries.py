@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendstar.plans.cleaning import clean
 from trendstar.quality import deliveries, partitions, warehouse
 from trendstar.sandbox import Sandbox
 from trendstar.schemas import STAR_TABLES
+from trendstar.session import side_by_side
 from trendstar.sinks.tables import read_catalog_table
 from trendstar.sources import dataset
 from trendstar.sources.dataset import categories, cleaned_videos, raw_records, warehouse_tables
@@ -52,8 +55,8 @@ def overwrite_loss_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse table's nulls, repeated keys, over-long text and over-large integers."""
-    as_found = {table: dataset.read(spark, data_dir, f"dw_{table.name}") for table in STAR_TABLES}
-    return warehouse.constraint_report(as_found)
+    as_found = partial(dataset.warehouse_table_as_found, spark, data_dir)
+    return warehouse.constraint_report(side_by_side(spark, as_found, STAR_TABLES))
 
 
 def warehouse_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,3 +139,6 @@ VIDEO_FACT = StarTable(
 NUMBERED_DIMENSIONS = (VIDEO_DIM, CHANNEL_DIM, CATEGORY_DIM, REGION_DIM)
 DIMENSIONS = (*NUMBERED_DIMENSIONS, DATE_DIM)
 STAR_TABLES = (*DIMENSIONS, VIDEO_FACT)
+
+# The columns that only name the partition folders of a star that is kept in the lake.
+PUBLISH_MONTH, KEY_BLOCK = "publish_month", "key_block"

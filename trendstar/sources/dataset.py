@@ -5,32 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trendstar.schemas import CLEANED, RAW_RECORDS, TEXT, StarTable, struct_of
+from trendstar.schemas import (
+    CLEANED,
+    KEY_BLOCK,
+    PUBLISH_MONTH,
+    RAW_RECORDS,
+    TEXT,
+    StarTable,
+    struct_of,
+)
 from trendstar.sources.categories import parse_category_documents
 from trendstar.storage import literal_path
 
+RAW_TABLE, CATEGORY_TABLE, CLEANED_TABLE = "raw_snapshots", "category_files", "cleaned_videos"
 
-def read(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
-) -> DataFrame:
-    """One table of the dataset, with a declared schema or else with that of its files."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def warehouse_name(table: StarTable) -> str:
+    """The name under which a dataset holds one of the star's tables."""
+    return f"dw_{table.name}"
+
+
+def read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The declared columns of one table, which may be a single file or a partitioned folder."""
+    rows = spark.read.schema(schema).parquet(literal_path(table_path(data_dir, name)))
+    return rows.select(*schema.fieldNames())
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records that await cleaning, as text cells."""
-    return read(spark, data_dir, "raw_snapshots", RAW_RECORDS)
+    return read(spark, data_dir, RAW_TABLE, RAW_RECORDS)
 
 
 def cleaned_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table as earlier runs left it."""
-    return read(spark, data_dir, "cleaned_videos", CLEANED)
+    return read(spark, data_dir, CLEANED_TABLE, CLEANED)
 
 
 def category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's category document as text."""
-    return read(spark, data_dir, "category_files", struct_of(region=TEXT, body=TEXT))
+    return read(spark, data_dir, CATEGORY_TABLE, struct_of(region=TEXT, body=TEXT))
 
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +62,10 @@ def archived_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def warehouse_tables(spark: SparkSession, data_dir: str, *tables: StarTable) -> list[DataFrame]:
     """Tables of the warehouse as it was last loaded."""
-    return [read(spark, data_dir, f"dw_{table.name}", table.schema) for table in tables]
+    return [read(spark, data_dir, warehouse_name(table), table.schema) for table in tables]
+
+
+def warehouse_table_as_found(spark: SparkSession, data_dir: str, table: StarTable) -> DataFrame:
+    """One such table with the columns and types that its files have, to check them."""
+    rows = spark.read.parquet(literal_path(table_path(data_dir, warehouse_name(table))))
+    return rows.drop(PUBLISH_MONTH, KEY_BLOCK)

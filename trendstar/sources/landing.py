@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from trendstar.errors import MissingInputError
@@ -18,12 +18,7 @@ from trendstar.storage import Location, literal_path
 
 SNAPSHOT_OPTIONS = {"ignoreLeadingWhiteSpace": "true"}
 CATEGORY_FILE_SUFFIX = "_category_id.json"
-CATEGORY_OPTIONS = {
-    **JSON_DIALECT,
-    "multiLine": "true",
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": f"*{CATEGORY_FILE_SUFFIX}",
-}
+CATEGORY_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CATEGORY_FILE_SUFFIX}"}
 PARTITION_PREFIX = "region="
 
 
@@ -59,10 +54,20 @@ class Landing:
 
     def categories(self, regions: Collection[str] | None = None) -> DataFrame:
         """The items of some or all regions' category documents."""
-        reader = self.spark.read.schema(CATEGORY_DOCUMENT).options(**CATEGORY_OPTIONS)
-        documents = reader.json(list(map(literal_path, self._folders(regions))))
-        located = documents.selectExpr("_metadata.file_path AS file", "items")
-        return category_items(self._with_origin(located))
+        reader = self.spark.read.format("json").schema(CATEGORY_DOCUMENT)
+        reader = reader.options(**JSON_DIALECT, multiLine=True)
+        return category_items(self._category_files(reader, regions))
+
+    def category_documents(self) -> DataFrame:
+        """Each region's category document as text: region, path and body."""
+        files = self._category_files(self.spark.read.format("text").option("wholetext", True))
+        return files.selectExpr("region", "source_file AS path", "value AS body")
+
+    def _category_files(
+        self, reader: DataFrameReader, regions: Collection[str] | None = None
+    ) -> DataFrame:
+        files = reader.load(list(map(literal_path, self._folders(regions))), **CATEGORY_FILES)
+        return self._with_origin(files.selectExpr("_metadata.file_path AS file", "*"))
 
     def _region_by_folder(self) -> dict[str, str]:
         root = Location(self.spark, self.root)

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from trendstar.sandbox import Sandbox, files_per_batch
-from trendstar.sinks.tables import StoredTable, TableKind
 from trendstar.sources.dataset import cleaned_videos, raw_records
 from trendstar.storage import literal_path
 from trendstar.streaming import ingest, summaries
@@ -36,43 +32,31 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the facts' peak counts and trending dates current as cleaned rows arrive."""
-    return _replay_cleaned(spark, data_dir, summaries.track_facts, summaries.facts_table)
+    return _replay_cleaned(spark, data_dir, "facts")
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a sliding seven-day count of each region's listings by category."""
-    return _replay_cleaned(
-        spark, data_dir, summaries.track_category_windows, summaries.windows_table
-    )
+    return _replay_cleaned(spark, data_dir, "windows")
 
 
 def stream_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each channel's days in a region into spells with gaps of at most three days."""
-    return _replay_cleaned(
-        spark, data_dir, summaries.track_channel_sessions, summaries.sessions_table
-    )
+    return _replay_cleaned(spark, data_dir, "sessions")
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when and where each video was first seen past each view milestone."""
-    return _replay_cleaned(
-        spark, data_dir, summaries.track_view_milestones, summaries.milestones_table
-    )
+    return _replay_cleaned(spark, data_dir, "milestones")
 
 
 def stream_daily_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each region's daily top ten current as new and corrected rows arrive."""
-    return _replay_cleaned(
-        spark, data_dir, summaries.track_daily_top_videos, summaries.daily_top_table
-    )
+    return _replay_cleaned(spark, data_dir, "top")
 
 
-def _replay_cleaned(
-    spark: SparkSession,
-    data_dir: str,
-    track: Callable[[DataFrame, StoredTable, StreamRun], StreamingQuery],
-    kind: TableKind,
-) -> DataFrame:
+def _replay_cleaned(spark: SparkSession, data_dir: str, summary: str) -> DataFrame:
+    track, kind = summaries.SUMMARIES[summary]
     sandbox = Sandbox(spark, data_dir)
     arriving = sandbox.replay(cleaned_videos(spark, data_dir))
     table = sandbox.table("summary", kind)

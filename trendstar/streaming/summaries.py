@@ -47,6 +47,9 @@ DAILY_TOP = struct_of(region=TEXT, trending_date=DATE, place=INT, video_id=TEXT,
 
 VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
 
+# The SQL for the first day of a date's period.
+PERIOD_STARTS = {"month": "trunc({}, 'month')", "week": "trunc({}, 'week')", "day": "{}"}
+
 
 def facts_table(
     spark: SparkSession, name: str, location: str, period: str = "month"
@@ -214,5 +217,15 @@ def track_daily_top_videos(
 def _dated_table(
     spark: SparkSession, name: str, location: str, schema: StructType, day: str, period: str
 ) -> StoredTable:
-    start = {"month": f"trunc({day}, 'month')", "week": f"trunc({day}, 'week')", "day": day}[period]
-    return StoredTable(spark, name, location, schema, (period,), {period: start})
+    derived = {period: PERIOD_STARTS[period].format(day)}
+    return StoredTable(spark, name, location, schema, tuple(derived), derived)
+
+
+# Each summary's stream, and the table that it keeps.
+SUMMARIES = {
+    "facts": (track_facts, facts_table),
+    "windows": (track_category_windows, windows_table),
+    "sessions": (track_channel_sessions, sessions_table),
+    "milestones": (track_view_milestones, milestones_table),
+    "top": (track_daily_top_videos, daily_top_table),
+}
