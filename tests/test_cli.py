@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import day, record, write_landing
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from trendstar.cli import main
+from trendstar.jobs.publish import read_published_star
 from trendstar.schemas import CLEANED, REGION_DIM, VIDEO_FACT
 from trendstar.sources.exports import read_own_export
 
@@ -43,6 +44,24 @@ def test_separately_started_stages_share_only_stored_data(
     assert_rows(warehouse.read(VIDEO_FACT).select("region_key", "views"), [(1, 7), (2, 100)])
 
 
+def test_refresh_and_resume_publish_the_same_star(spark, landing, table, warehouse, tmp_path):
+    refreshed, resumed, journal = (str(tmp_path / name) for name in ("one", "other", "journal"))
+    database = ["--jdbc-url", warehouse.url]
+    assert main(["refresh", *landing, *table, "--star", refreshed, *database]) == 0
+    assert main(["resume", *landing, *table, "--star", resumed, "--journal", journal]) == 0
+    facts = rows_of(warehouse.read(VIDEO_FACT))
+    assert len(facts) == 2
+    assert_rows(read_published_star(spark, resumed)[VIDEO_FACT], facts)
+
+
+def test_an_unreachable_warehouse_stops_a_refresh_before_any_work(landing, table, tmp_path, caplog):
+    # The address and the password are made up for the test.
+    database = ["--jdbc-url", "jdbc:nowhere:trends?password=made-up"]
+    assert main(["refresh", *landing, *table, "--star", str(tmp_path / "star"), *database]) == 1
+    assert "cannot connect" in caplog.text and "made-up" not in caplog.text
+    assert [entry.name for entry in tmp_path.iterdir()] == ["landing"]
+
+
 def test_following_exporting_and_quarantining(spark, landing, table, tmp_path):
     exported, rejected = str(tmp_path / "exported"), str(tmp_path / "rejected")
     assert main(["follow", *landing, *table, "--checkpoint", str(tmp_path / "progress")]) == 0

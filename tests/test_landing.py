@@ -140,6 +140,7 @@ def test_a_broken_document_or_item_spoils_no_other(spark, tmp_path):
         "ZA": '{"items": [{"id": "1", "snippet": {"title": "Whole"}}, {"id": "2", "snip',
     }
     files = {f"{region}/{region}_category_id.json": body for region, body in documents.items()}
+    files["US/old_US_category_id.json"] = files["NZ/notes.json"] = documents["US"]
     assert_rows(
         Landing(spark, write_files(tmp_path, files)).categories(),
         [
@@ -155,6 +156,10 @@ def test_a_broken_document_or_item_spoils_no_other(spark, tmp_path):
     )
 
 
+def test_a_region_without_a_document_has_no_categories(spark, tmp_path):
+    assert Landing(spark, write_files(tmp_path, {"NZ/a.csv": HEADER})).categories().isEmpty()
+
+
 def test_an_archived_path_cannot_lead_out_of_the_landing_zone(spark, tmp_path):
     dataset = write_dataset(tmp_path, snapshot_files=[("../US/a.csv", "US", HEADER)])
     with pytest.raises(Exception, match="leads out of the folder"):

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import day, frame, listing, record
+from tests.builders import day, frame, listing, record, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, duck, rows_of
+from trendstar.commands import dataset_queries
 from trendstar.models import content, forecast, next_regions, outlook, queries, segments, topics
 from trendstar.schemas import CLEANED, RAW_RECORDS
 from trendstar.sources.dataset import cleaned_videos, raw_records
@@ -185,6 +186,22 @@ class TestOddRows:
         )
 
 
+@pytest.mark.parametrize(
+    "query",
+    [query for query in dataset_queries().values() if query.__module__ == queries.__name__],
+)
+def test_no_rows_give_no_answers(spark, tmp_path, query):
+    assert query(spark, write_dataset(tmp_path)).isEmpty()
+
+
+def test_without_history_the_outlooks_are_neutral(spark):
+    cleaned, cutoff = frame(spark, [listing()], CLEANED), day(1)
+    assert_rows(outlook.long_run_odds(cleaned, cutoff), [("US", "v", day(5), False, 0.5)])
+    assert_rows(outlook.peak_views_outlook(cleaned, cutoff), [("v", day(5), 100, 100, 100.0)])
+    records = frame(spark, [record()], RAW_RECORDS)
+    assert_rows(content.suggest_categories(records, cutoff), [("v", 1, None)])
+
+
 def test_topics_follow_planted_themes_and_not_the_languages(spark):
     chance = random.Random(8)
     themes = [[f"{theme}{n}" for n in range(8)] for theme in ("cook", "race")]

@@ -141,4 +141,5 @@ def _table(spark: SparkSession, args: Namespace) -> StoredTable:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.jdbc_url, args.jdbc_properties, args.connections)
+    warehouse = Warehouse(spark, args.jdbc_url, args.jdbc_properties, args.connections)
+    return warehouse.require_connection()

@@ -42,9 +42,11 @@ def _neighbour_counts(edges: DataFrame, items: DataFrame) -> DataFrame:
 
     So an item with one basket costs nothing, and neither does one giant basket.
     """
-    away = lookup_join(edges, items.select("item", "home"), ["item"]).where("basket <> home")
+    homes = items.select("item", "home")
+    away = materialize(lookup_join(edges, homes, ["item"]).where("basket <> home"))
+    visited = lookup_join(edges, away.select("basket").distinct(), ["basket"], "left_semi")
     met_away = (
-        spread_join(away, edges.toDF("basket", "other"), ["basket"], spread_by="item")
+        spread_join(away, visited.toDF("basket", "other"), ["basket"], spread_by="item")
         .select("item", "home", "other")
         .distinct()
     )

@@ -40,6 +40,15 @@ class Warehouse:
     connections: int = 8
     batch_rows: int = 20_000
 
+    def require_connection(self) -> Warehouse:
+        """Stop at once if the database cannot be reached, rather than after hours of building."""
+        try:
+            self._connect().close()
+        except Py4JJavaError as error:
+            reason = error.java_exception.toString().replace(self.url, "its URL")
+            raise SettingError(f"cannot connect to the warehouse: {reason}") from None
+        return self
+
     def create_table(self, table: StarTable) -> None:
         """Create the table if it is absent: primary key, no nulls, 64-bit numbers, uncut text."""
         if self.has_table(table):

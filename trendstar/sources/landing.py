@@ -18,7 +18,6 @@ from trendstar.storage import Location, literal_path
 
 SNAPSHOT_OPTIONS = {"ignoreLeadingWhiteSpace": "true"}
 CATEGORY_FILE_SUFFIX = "_category_id.json"
-CATEGORY_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CATEGORY_FILE_SUFFIX}"}
 PARTITION_PREFIX = "region="
 
 
@@ -66,22 +65,28 @@ class Landing:
     def _category_files(
         self, reader: DataFrameReader, regions: Collection[str] | None = None
     ) -> DataFrame:
-        files = reader.load(list(map(literal_path, self._folders(regions))), **CATEGORY_FILES)
+        expected = (
+            f"{self.root}/{folder}/{region}{CATEGORY_FILE_SUFFIX}"
+            for folder, region in self._region_by_folder(regions).items()
+        )
+        present = [literal_path(path) for path in expected if Location(self.spark, path).exists()]
+        files = reader.load(present)
         return self._with_origin(files.selectExpr("_metadata.file_path AS file", "*"))
 
-    def _region_by_folder(self) -> dict[str, str]:
+    def _region_by_folder(self, regions: Collection[str] | None = None) -> dict[str, str]:
         root = Location(self.spark, self.root)
         if not root.exists():
             raise MissingInputError(f"the landing folder {self.root} does not exist")
-        return {name: _region_of_folder(name) for name in root.subfolders()}
-
-    def _folders(self, regions: Collection[str] | None) -> list[str]:
-        found = self._region_by_folder()
+        found = {folder: _region_of_folder(folder) for folder in root.subfolders()}
         if regions is None:
-            return [self.root]
+            return found
         if absent := sorted(set(regions) - set(found.values())):
             raise MissingInputError(f"{self.root} has no folder for {', '.join(absent)}")
-        return [f"{self.root}/{name}" for name, region in found.items() if region in regions]
+        return {folder: region for folder, region in found.items() if region in regions}
+
+    def _folders(self, regions: Collection[str] | None) -> list[str]:
+        chosen = [f"{self.root}/{folder}" for folder in self._region_by_folder(regions)]
+        return [self.root] if regions is None else chosen
 
     def _as_raw(self, records: DataFrame) -> DataFrame:
         timed = records.withColumn("delivered_at", utc_wall_clock(F.col("modified")))
