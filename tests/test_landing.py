@@ -9,7 +9,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import category_document, record, write_dataset, write_files, write_landing
+from tests.builders import (
+    category_document,
+    frame,
+    record,
+    write_dataset,
+    write_files,
+    write_landing,
+)
 from tests.compare import assert_matches_sql, assert_rows, duck
 from tests.plain_csv import snapshot_records
 from trendstar.errors import MissingInputError
@@ -18,6 +25,7 @@ from trendstar.plans.sql import CLEANED_RECORDS
 from trendstar.schemas import SNAPSHOT_COLUMNS
 from trendstar.session import session_settings
 from trendstar.settings import WHOLE_CSV_BYTES, WHOLE_CSV_SHARES
+from trendstar.sinks.files import unpack_files
 from trendstar.sources.landing import Landing
 from trendstar.sources.queries import read_snapshot_csv
 
@@ -78,7 +86,7 @@ def test_hostile_files_read_as_by_brute_force(spark, tmp_path, settings):
         "GB/empty.csv": "",
         "GB/cut.csv.tmp": f'{HEADER}\nv,"cut off',
     }
-    landing = Landing(spark, write_files(tmp_path / "landing {1}", files))
+    landing = Landing(spark, write_files(tmp_path / "landing {1} 5% é+", files))
     with session_settings(spark, settings):
         assert_rows(_records(landing), snapshot_records(files))
 
@@ -114,6 +122,19 @@ def test_a_record_was_delivered_when_its_file_was_written(spark, tmp_path):
     assert_rows(landing.records().select("delivered_at"), [(datetime(1970, 1, 2),)])
 
 
+@pytest.mark.parametrize("spelling", ["{}/", "file:{}", "file://{}", "{}/US/..//."])
+def test_the_root_may_be_spelled_in_any_way(spark, tmp_path, spelling):
+    landing = Landing(spark, spelling.format(write_landing(tmp_path, [record()])))
+    assert_rows(landing.records().select("region", "source_file"), [("US", "US/a.csv")])
+    assert_rows(landing.categories(), [("US", 1, "Music")])
+
+
+def test_files_are_unpacked_into_a_folder_of_any_name(spark, tmp_path):
+    folder = tmp_path / "a b+é 5%=#"
+    unpack_files(frame(spark, [("US/a.csv.gz", "é\r\n")], "path string, body string"), str(folder))
+    assert (folder / "US" / "a.csv.gz").read_bytes() == "é\r\n".encode()
+
+
 def test_regions_are_whichever_folders_are_there(spark, tmp_path):
     one_record = f"{HEADER}\nv"
     files = {"US/a.csv": one_record, "region=A%2FB/a.csv": one_record, "_logs/a.csv": one_record}

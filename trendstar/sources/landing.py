@@ -94,8 +94,10 @@ class Landing:
 
     def _with_origin(self, rows: DataFrame) -> DataFrame:
         """Add the `source_file` and `region` that a row's full `file` address spells."""
-        root_parts = len(Location(self.spark, self.root).path.rstrip("/").split("/"))
-        below_root = F.substr("file", F.length(F.substring_index("file", "/", root_parts)) + 2)
+        # This runs for every record: searching the address would cost more than parsing the CSV.
+        root = Location(self.spark, self.root).uri.rstrip("/") + "/"
+        below_root = F.when(F.col("file").startswith(root), F.replace("file", F.lit(root)))
+        below_root = below_root.otherwise(F.raise_error(f"a file is not below {root}"))
         folder = F.substring_index("source_file", "/", 1)
         partition_value = _unescaped(F.substring_index(folder, "=", -1))
         region = F.when(folder.startswith(PARTITION_PREFIX), partition_value).otherwise(folder)

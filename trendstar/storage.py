@@ -16,8 +16,8 @@ class Location:
     """A path, opened through the session's Hadoop settings: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        given = self._as_path(path)
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -28,7 +28,8 @@ class Location:
 
     @property
     def uri(self) -> str:
-        return self._path.toUri().toASCIIString()
+        """The absolute path with percent-escapes, as Spark gives it in `_metadata.file_path`."""
+        return self._as_path(self.path).toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -97,6 +98,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     path = f"{_scratch_root(spark).rstrip('/')}/trendstar-{label}-{uuid.uuid4().hex}"
     folder = Location(spark, path)
     folder.make_folder()
+    # Only this new folder is removed, never the one that the setting names.
     folder._fs.deleteOnExit(folder._path)
     return path
 
