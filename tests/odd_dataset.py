@@ -135,7 +135,7 @@ def _warehouse(chance: random.Random, cleaned: list[dict]) -> dict[str, list[tup
             chance.choice([key for key, *_ in videos[1:]] + [2**33]),
             chance.randint(1, 5),
             chance.choice((1, 1, 2, 3, 4, 2**32)),
-            chance.choice(("20231229", "20240101", "20240101", "20200101")),
+            chance.choice(("20231229", "20240101", "20240101", "20200101", "")),
             chance.randint(1, 4),
         )
         for _ in range(300)

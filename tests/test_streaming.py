@@ -83,8 +83,8 @@ def test_a_late_batch_counts_once_however_often_it_is_replayed(
     (track, kind), statement = summaries.SUMMARIES[summary], STATEMENTS[summary]
     table, inbox = new_table(kind), Inbox(spark, tmp_path / "inbox", CLEANED)
 
-    def catch_up() -> None:
-        track(inbox.stream(), table, run).awaitTermination()
+    def catch_up(checkpoint: str = run.checkpoint) -> None:
+        track(inbox.stream(), table, StreamRun(checkpoint)).awaitTermination()
 
     inbox.deliver(ON_TIME)
     catch_up()
@@ -93,7 +93,7 @@ def test_a_late_batch_counts_once_however_often_it_is_replayed(
     inbox.deliver(LATE)
     with crash_in(StoredTable, "_insert", after=True):
         catch_up()
-    catch_up()
+    catch_up(f"file:{run.checkpoint}/")
     everything = write_dataset(tmp_path, cleaned_videos=ON_TIME + LATE)
     assert_matches_sql(table.read(), everything, statement)
 

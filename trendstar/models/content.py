@@ -42,24 +42,22 @@ def suggest_categories(records: DataFrame, cutoff: date) -> DataFrame:
 
 def _labelled_terms(records: DataFrame) -> DataFrame:
     """Each video's first date, its category id then, and the hashed terms of all its texts."""
-    dated = records.withColumns(
-        {
-            "first_date": trending_day(F.col("trending_date")),
-            "category_id": int32(F.col("category_id")),
-        }
-    )
+    readable = {
+        "first_date": trending_day(F.col("trending_date")),
+        "category_id": int32(F.col("category_id")),
+    }
+    dated = records.withColumns(readable).where("video_id <> '' AND first_date IS NOT NULL")
     earliest = F.min(F.struct("first_date", F.isnull("category_id"), "category_id"))
+    labels = dated.groupBy("video_id").agg(*(earliest[name].alias(name) for name in readable))
+
     words = words_in(F.concat_ws(" ", "title", "description"))
-    terms = F.concat(words, tags_in(F.coalesce("tags", F.lit(""))))
-    return (
-        dated.where("video_id <> '' AND first_date IS NOT NULL")
-        .groupBy("video_id", "title", "tags", "description")
-        .agg(earliest.alias("earliest"))
-        .select("video_id", "earliest", F.explode_outer(terms).alias("term"))
+    tags = tags_in(F.coalesce("tags", F.lit("")))
+    terms = (
+        dated.select("video_id", "title", "tags", "description")
+        .distinct()
+        .select("video_id", F.explode_outer(F.concat(words, tags)).alias("term"))
+        .select("video_id", F.pmod(F.xxhash64("term"), TERM_FEATURES).alias("term"))
         .groupBy("video_id")
-        .agg(
-            F.min("earliest").alias("earliest"),
-            F.collect_set(F.pmod(F.xxhash64("term"), TERM_FEATURES)).alias("terms"),
-        )
-        .select("video_id", "earliest.first_date", "earliest.category_id", "terms")
+        .agg(F.collect_set("term").alias("terms"))
     )
+    return labels.join(terms, "video_id")

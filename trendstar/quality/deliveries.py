@@ -26,9 +26,24 @@ def rejected_records(records: DataFrame, categories: DataFrame) -> DataFrame:
     These describe the first faulty cell, which is missing, unreadable, or an id that is unknown
     in the region's category document.
     """
-    fault = F.coalesce(*(_fault(name) for name in CELL_READERS))
-    faults = F.inline(F.array_compact(F.array(fault)))
-    return _with_titled_items(records, categories).select(*records.columns, faults)
+    is_faulty = {name: cell_value(name).isNull() for name in CELL_READERS}
+    is_faulty["category_id"] = F.col("titled_items") == 0
+    bad_column = F.coalesce(*(F.when(is_faulty[name], name) for name in CELL_READERS))
+    bad_value = F.coalesce(
+        *(F.when(F.col("bad_column") == name, F.col(name)) for name in is_faulty)
+    )
+    problem = (
+        F.when(cells.text(F.col("bad_value")).isNull(), "missing")
+        .when(F.expr("bad_column = 'category_id' AND category_number IS NOT NULL"), "unknown")
+        .otherwise("unreadable")
+    )
+    return (
+        _with_titled_items(records, categories)
+        .withColumn("bad_column", bad_column)
+        .where("bad_column IS NOT NULL")
+        .withColumn("bad_value", bad_value)
+        .select(*records.columns, "bad_column", "bad_value", problem.alias("problem"))
+    )
 
 
 def reconciliation(records: DataFrame, categories: DataFrame) -> DataFrame:
@@ -152,37 +167,20 @@ def _with_titled_items(records: DataFrame, categories: DataFrame) -> DataFrame:
     return matched.fillna(0, ["titled_items"])
 
 
-def _fault(name: str) -> Column:
-    """What is wrong with one cell; null if nothing is."""
-    cell = F.col(name)
-
-    def report(problem: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("bad_column"),
-            cell.alias("bad_value"),
-            F.lit(problem).alias("problem"),
-        )
-
-    fault = F.when(cells.text(cell).isNull(), report("missing"))
-    fault = fault.when(cell_value(name).isNull(), report("unreadable"))
-    if name == "category_id":
-        fault = fault.when(F.col("titled_items") == 0, report("unknown"))
-    return fault
-
-
 def _fitting_types(cell: Column) -> Column:
     """The `TYPE_BITS` of all types that can hold a cell; null for a null cell."""
     as_double = TYPE_BITS["double"]
     as_bigint = TYPE_BITS["bigint"] | as_double
     as_int = TYPE_BITS["int"] | as_bigint
     is_timestamp = cells.has_form(cell, UTC_TIMESTAMP) & cell.try_cast("timestamp_ltz").isNotNull()
-    number_types = (
-        F.when(cells.int32(cell).isNotNull(), as_int)
-        .when(cells.int64(cell).isNotNull(), as_bigint)
+    whole_number_types = (
+        F.when(cell.try_cast("int").isNotNull(), as_int)
+        .when(cell.try_cast("bigint").isNotNull(), as_bigint)
         .otherwise(as_double)
     )
     return (
-        F.when(cells.has_form(cell, DECIMAL_NUMBER), number_types)
+        F.when(cells.has_form(cell, cells.WHOLE_NUMBER), whole_number_types)
+        .when(cells.has_form(cell, DECIMAL_NUMBER), as_double)
         .when(is_timestamp, TYPE_BITS["timestamp"])
         .when(cell.isNotNull(), 0)
     )

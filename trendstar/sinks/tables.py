@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from trendstar.errors import MissingInputError, SettingError
+from trendstar.functions.cells import text
 from trendstar.schemas import CLEANED, CLEANED_PARTITION, TEXT, require_schema
 from trendstar.storage import Location, literal_path
 
@@ -187,7 +188,8 @@ class StoredTable:
         return self.spark.table(self.name)
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
-        values = {name: F.expr(f"CAST({sql} AS string)") for name, sql in self.derived.items()}
+        # Spark stores an empty partition value as null.
+        values = {name: text(F.expr(sql).cast("string")) for name, sql in self.derived.items()}
         return rows.withColumns(values) if values else rows
 
     def _insert(self, rows: DataFrame, mode: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendstar.session import session_settings
 from trendstar.sinks.tables import StoredTable
-from trendstar.storage import literal_path
+from trendstar.storage import Location, literal_path
 
 # State never expires, so it is kept on disk rather than on the heap, and only its changes are
 # uploaded after each batch.
@@ -71,12 +71,13 @@ def merge_batches(
     that Spark replays after a failure is finished if need be but never merged twice.
     """
     spark = table.create().spark
-    updates_folder = f"{run.checkpoint}/updates"
+    checkpoint = Location(spark, run.checkpoint).path
+    updates_folder = f"{checkpoint}/updates"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Written even for a replayed batch: computing it is what commits a stream's state.
         summarize(batch).write.mode("overwrite").parquet(updates_folder)
-        label = f"batch {batch_id} of {run.checkpoint}"
+        label = f"batch {batch_id} of {checkpoint}"
         table.finish_rewrite()
         if table.last_label() == label:
             return

@@ -84,11 +84,11 @@ def track_category_windows(
     """
     chart = ["region", "category_title"]
     new_listings = first_occurrences(cleaned.select(*chart, "trending_date", "video_id"))
-    sliding = F.window(F.col("trending_date").cast("timestamp_ntz"), f"{days} days", "1 day")
     changed_windows = (
         cleaned.select(*chart, "trending_date", "views")
         .unionByName(new_listings, allowMissingColumns=True)
-        .groupBy(sliding, *chart)
+        .withColumn("midnight", F.col("trending_date").cast("timestamp_ntz"))
+        .groupBy(F.window("midnight", f"{days} days", "1 day"), *chart)
         .agg(F.count("video_id").alias("listings"), F.max("views").alias("max_views"))
     )
 
