@@ -142,6 +142,16 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert spark.read.parquet(folder).count() == 1
 
 
+def test_a_streams_own_settings_leave_the_session_as_it_was(spark, tmp_path):
+    inbox, before = Inbox(spark, tmp_path / "inbox", RAW_RECORDS), spark.conf.getAll
+    inbox.deliver([record()])
+    run = StreamRun(str(tmp_path / "checkpoint"), partitions=2)
+    stream = ingest.append_first_deliveries(inbox.stream(), str(tmp_path / "first"), run)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == before
+
+
 def test_a_redelivery_is_recognised_after_a_restart(spark, tmp_path, run):
     inbox, folder = Inbox(spark, tmp_path / "inbox", RAW_RECORDS), str(tmp_path / "first")
     first = [record(), record(), record(likes=None)]

@@ -24,6 +24,7 @@ from trendstar.sinks.warehouse import Warehouse, in_process_warehouse
 from trendstar.sources import dataset
 from trendstar.sources.landing import CATEGORY_FILE_SUFFIX, Landing
 from trendstar.storage import Location, literal_path, scratch_folder
+from trendstar.streaming.runner import StreamRun
 
 # Keeps the sandboxes' tables apart from real ones. It can be dropped whenever none is in use.
 SANDBOX_DATABASE = "trendstar_sandbox"
@@ -116,6 +117,11 @@ class Sandbox:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch(stored))
         return reader.load(format="parquet", schema=rows.schema, **options)
 
+    def stream_run(self) -> StreamRun:
+        """A first run with a state store per core; more would only add to every batch's cost."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return StreamRun(self.folder("checkpoint"), partitions=cores)
+
     def warehouse(self) -> AbstractContextManager[Warehouse]:
         """The scratch database that the session names, or else a new in-process one."""
         url = self.spark.conf.get(SANDBOX_JDBC_URL, None)

@@ -8,7 +8,6 @@ from trendstar.sandbox import Sandbox, files_per_batch
 from trendstar.sources.dataset import cleaned_videos, raw_records
 from trendstar.storage import literal_path
 from trendstar.streaming import ingest, summaries
-from trendstar.streaming.runner import StreamRun
 
 
 def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +15,7 @@ def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     landing, table = sandbox.landing_of_records(), sandbox.new_cleaned_table()
     arriving = landing.arriving_records(files_per_batch(landing.records()))
-    run = StreamRun(sandbox.folder("checkpoint"))
+    run = sandbox.stream_run()
     ingest.append_cleaned(arriving, landing.categories(), table, run).awaitTermination()
     return table.read()
 
@@ -25,7 +24,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each delivered record on once, however often and however late it is sent again."""
     sandbox = Sandbox(spark, data_dir)
     arriving = sandbox.replay(raw_records(spark, data_dir).select(*ingest.RECORD_IDENTITY))
-    folder, run = sandbox.folder("first_deliveries"), StreamRun(sandbox.folder("checkpoint"))
+    folder, run = sandbox.folder("first_deliveries"), sandbox.stream_run()
     ingest.append_first_deliveries(arriving, folder, run).awaitTermination()
     return spark.read.schema(arriving.schema).parquet(literal_path(folder))
 
@@ -60,5 +59,5 @@ def _replay_cleaned(spark: SparkSession, data_dir: str, summary: str) -> DataFra
     sandbox = Sandbox(spark, data_dir)
     arriving = sandbox.replay(cleaned_videos(spark, data_dir))
     table = sandbox.table("summary", kind)
-    track(arriving, table, StreamRun(sandbox.folder("checkpoint"))).awaitTermination()
+    track(arriving, table, sandbox.stream_run()).awaitTermination()
     return table.read()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendstar.session import session_settings
+from trendstar.settings import SHUFFLE_TASKS
 from trendstar.sinks.tables import StoredTable
 from trendstar.storage import Location, literal_path
 
@@ -28,14 +29,18 @@ class StreamRun:
     """Where a stream keeps its progress, and how often it looks for rows.
 
     Without an `interval`, such as "10 minutes", it works off what has arrived and then stops.
+    `partitions` replaces the session's number of shuffle partitions. Each one has a state store
+    of its own, and their number is fixed by the stream's first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, STATE_ON_DISK):
+        tasks = {SHUFFLE_TASKS.name: str(self.partitions)} if self.partitions else {}
+        with session_settings(spark, {**STATE_ON_DISK, **tasks}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
