@@ -6,6 +6,8 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from trendstar.operators.ranking import top_rows, with_position, with_running_to
 from trendstar.operators.similarity import similar_baskets
 from trendstar.session import session_settings
 from trendstar.settings import BROADCAST_BYTES, SHUFFLE_TASKS
-from trendstar.storage import materialize
+from trendstar.storage import discard, files_fit_in, materialize, scratch_folder
 
 
 def _members(spark, baskets: dict[str, set[str]]):
@@ -60,6 +62,30 @@ def test_only_a_table_of_measured_size_is_broadcast(spark, as_if_large):
         assert "Broadcast" not in plan_of(lookup_join(rows, spark.range(100), ["id"]))
 
 
+def test_a_hot_key_inside_one_input_partition_is_shared_too(spark, as_if_large):
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("if(id < 1500, -1, id) AS key", "id")
+    table = materialize(spark.range(-1, 3000).toDF("key"))
+    with session_settings(spark, {SHUFFLE_TASKS.name: "12"}):
+        assert _largest_task_share(lookup_join(rows, table, ["key"])) < 0.25
+
+
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
+    table = materialize(spark.range(0, 200, numPartitions=1).withColumn("text", F.lit("x" * 9000)))
+    with session_settings(spark, {BROADCAST_BYTES.name: "100000"}):
+        assert files_fit_in(table, 100_000)
+        assert "Broadcast" not in plan_of(lookup_join(spark.range(2_000_000), table, ["id"], "left"))
+
+
+def test_components_leave_only_their_result_in_scratch_space(spark):
+    root = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    before = set(root.iterdir())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        components = connected_components(spark.range(60).selectExpr("id AS a", "id + 1 AS b"))
+    assert components.count() == 61 and len(set(root.iterdir()) - before) == 1
+    discard(components, spark.range(1))
+    assert set(root.iterdir()) == before
+
+
 def test_the_matches_of_one_large_key_are_shared_between_tasks(spark, as_if_large):
     rows = spark.range(60).selectExpr("id < 57 AS key", "id")
     joined = spread_join(rows, rows.toDF("key", "other"), ["key"], spread_by="id", rows_per_key=5)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstar.operators.joins import lookup_join
-from trendstar.storage import materialize
+from trendstar.storage import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,13 +25,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         merge = materialize(_lowest_in_reach(links, seed=len(merges)))
         merges.append(merge)
-        links = _stored_without_loops(_follow(_follow(links, "a", merge, links), "b", merge, links))
+        merged = _follow(_follow(links, "a", merge, links), "b", merge, links)
+        links, spent = _stored_without_loops(merged), links
+        discard(spent)
     if not merges:
         return links.selectExpr("a AS node", "b AS component")
+    discard(links)
     components = merges.pop()
     for earlier in reversed(merges):
-        components = materialize(_follow(earlier, "component", components, earlier))
-    return components.select("node", "component")
+        followed = _follow(earlier, "component", components, earlier).select("node", "component")
+        components, spent = materialize(followed), components
+        discard(spent, earlier)
+    return components
 
 
 def _stored_without_loops(links: DataFrame) -> DataFrame:

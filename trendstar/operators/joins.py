@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstar.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_TASKS
-from trendstar.storage import files_fit_in
+from trendstar.storage import bytes_in_memory, files_fit_in
 
 # Only the largest keys are split; any other key then has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
@@ -28,12 +27,12 @@ def lookup_join(
     *,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a stored table: by broadcast if its files are small, else by salted shuffle.
+    """Join `rows` to a stored table: by broadcast if it is small, else by salted shuffle.
 
-    `table` must be no larger than the files it is read from, so `materialize` the result of a
-    join first. A table that has no files is never broadcast here. `how` is inner, left,
-    left_semi or left_anti. Hot keys are looked for in `keys_from`, if that is cheaper to read
-    than `rows` itself.
+    A table is small if its files are, and then also its decoded rows. Measuring these computes
+    them, so `materialize` the result of a join first. A table that has no files is never
+    broadcast here. `how` is inner, left, left_semi or left_anti. Hot keys are looked for in
+    `keys_from`, if that is cheaper to read than `rows` itself.
     """
     return lookup_joiner(rows, table, on, how, keys_from=keys_from)(table)
 
@@ -47,18 +46,31 @@ def lookup_joiner(
     keys_from: DataFrame | None = None,
 ) -> Joiner:
     """Choose once how `lookup_join` would join, for many tables no larger than `sized_like`."""
-    spark = rows.sparkSession
-    if files_fit_in(sized_like, BROADCAST_BYTES.of(spark)):
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
+    if not files_fit_in(sized_like, limit):
+        return _shuffling_joiner(rows, on, how, keys_from)
+    if bytes_in_memory(sized_like) <= limit:
         return lambda table: rows.join(F.broadcast(table), list(on), how)
+    # Spark goes by the size of the files, and would broadcast the table if left to itself.
+    join = _shuffling_joiner(rows, on, how, keys_from)
+    return lambda table: join(table.hint("merge"))
+
+
+def _shuffling_joiner(
+    rows: DataFrame, on: Sequence[str], how: str, keys_from: DataFrame | None
+) -> Joiner:
     if rows.isStreaming:
         return lambda table: rows.join(table, list(on), how)
+    spark = rows.sparkSession
     min_rows = HOT_KEY_ROWS.of(spark)
     all_rows, large_keys = _large_keys(rows if keys_from is None else keys_from, on, min_rows)
     # A key is cut into pieces of at most half a task's fair share.
     piece = max(min_rows, all_rows / SHUFFLE_TASKS.of(spark) / 2)
     salts = {key: math.ceil(size / piece) for key, size in large_keys.items() if size > piece}
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    return _salted_joiner(rows, on, how, salts, F.spark_partition_id())
+    # A row's values split a key within an input partition, and the partition separates even
+    # identical rows. Both are the same when a task is retried.
+    values = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    return _salted_joiner(rows, on, how, salts, F.xxhash64(F.spark_partition_id(), *values))
 
 
 def spread_join(
@@ -110,8 +122,8 @@ def _salted_joiner(
     """Give each row of a hot key one of its salts, and each partner of that key all of them."""
     if not salts_by_key:
         return lambda table: rows.join(table, list(on), how)
-    hot_keys = pa.table({"_key": list(salts_by_key), "_salts": list(salts_by_key.values())})
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    listed = ", ".join(f"({key}L, {salts})" for key, salts in salts_by_key.items())
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_key, _salts)"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:

@@ -18,8 +18,8 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# A table is broadcast only if its files are no larger than this.
-BROADCAST_BYTES = Setting("spark.trendstar.broadcastBytes", 10 * 2**20)
+# A table is broadcast only if its rows are measured to take no more memory than this.
+BROADCAST_BYTES = Setting("spark.trendstar.broadcastBytes", 32 * 2**20)
 # A join key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = Setting("spark.trendstar.hotKeyRows", 10_000)
 # Sharing a multi-line CSV file between tasks takes many times the work of reading it whole. So it

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame
 
 from trendstar.storage import Location
@@ -15,8 +13,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     Spark's writers choose their own file names, so the tasks write these through Arrow's file
     systems. A retried task writes the same files again.
     """
-    uri = Location(files.sparkSession, folder).uri
-    target = quote(uri, safe="/:%@").replace("s3a://", "s3://", 1)
+    target = Location(files.sparkSession, folder).arrow_uri
 
     def write(batches):
         from pyarrow.fs import FileSystem

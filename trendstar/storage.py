@@ -5,12 +5,24 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import reduce
+from operator import add
+from urllib.parse import quote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from trendstar.errors import SettingError
 from trendstar.session import is_single_process
 
+ROW_OVERHEAD_BYTES = 64
+VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
+# The folder that `materialize` made for each of its results.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class Location:
     """A path, opened through the session's Hadoop settings: local disk, HDFS or an object store."""
@@ -31,6 +43,11 @@ class Location:
         """The absolute path with percent-escapes, as Spark gives it in `_metadata.file_path`."""
         return self._as_path(self.path).toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The absolute path as Arrow's file systems take it, for tasks that open files."""
+        return quote(self.uri, safe="/:%@").replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -72,14 +89,24 @@ def files_fit_in(rows: DataFrame, max_bytes: int) -> bool:
     as_uri = getattr(context._jvm, "java.net.URI")
     as_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
     hadoop_settings = context._jsc.hadoopConfiguration()
-    files = rows.inputFiles()
+    # The list stays in the JVM, and only as many names are fetched as it takes to decide.
+    files = rows._jdf.inputFiles()
     total = 0
     for file in files:
         path = as_path(as_uri(file))
         total += path.getFileSystem(hadoop_settings).getFileStatus(path).getLen()
         if total > max_bytes:
             return False
-    return bool(files)
+    return len(files) > 0
+
+
+def bytes_in_memory(rows: DataFrame) -> int:
+    """What the rows take up in a hash table, measured by one task. For few rows only."""
+    widths = [F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")]
+    for index, field in enumerate(rows.schema):
+        if isinstance(field.dataType, VARIABLE_WIDTH):
+            widths.append(F.coalesce(F.octet_length(rows[index].cast("string")), F.lit(0)))
+    return rows.coalesce(1).agg(F.sum(reduce(add, widths))).first()[0] or 0
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -112,4 +139,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            folder = Location(table.sparkSession, path)
+            folder._fs.delete(folder._path, True)
+            folder._fs.cancelDeleteOnExit(folder._path)
