@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.builders import day, frame, listing, record, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, duck, rows_of
 from trendstar.commands import dataset_queries
+from trendstar.errors import SettingError
 from trendstar.models import content, forecast, next_regions, outlook, queries, segments, topics
 from trendstar.schemas import CLEANED, RAW_RECORDS
 from trendstar.sources.dataset import cleaned_videos, raw_records
@@ -202,15 +203,29 @@ def test_without_history_the_outlooks_are_neutral(spark):
     assert_rows(content.suggest_categories(records, cutoff), [("v", 1, None)])
 
 
-def test_topics_follow_planted_themes_and_not_the_languages(spark):
+def test_too_many_categories_are_an_error_and_never_a_narrower_model(spark):
+    records = frame(spark, [record(video_id=n, category_id=n) for n in "123"], RAW_RECORDS)
+    with pytest.raises(SettingError, match="3 categories"):
+        content.suggest_categories(records, day(9), max_categories=2)
+
+
+def test_no_word_is_too_rare_to_shape_a_videos_mix(spark):
+    own_words = [" ".join(f"w{video}x{n}" for n in range(3000)) for video in range(4)]
+    records = [record(video_id=f"v{n}", description=own_words[n % 4]) for n in range(8)]
+    mixes = topics.topic_mixes(frame(spark, records, RAW_RECORDS), topics=2)
+    assert mixes.where("share > 0.6").count() == len(records)
+
+
+@pytest.mark.parametrize("categories_per_theme", [2, 4])
+def test_topics_follow_planted_themes_and_not_the_languages(spark, categories_per_theme):
     chance = random.Random(8)
     themes = [[f"{theme}{n}" for n in range(8)] for theme in ("cook", "race")]
     fillers = [[f"{language}{n}" for n in range(20)] for language in ("der", "le")]
     records = [
         record(
             video_id=f"{n % 2} {n}",
-            # Each theme runs through two categories.
-            category_id=str(n % 4),
+            # Each theme runs through two categories of its own, or evenly through all four.
+            category_id=str(n % 4 if categories_per_theme == 2 else n // 2 % 4),
             views=str(10 + 990 * (n % 2)),
             description=" ".join(chance.choice(fillers) + chance.sample(themes[n % 2], 5)),
         )
@@ -225,4 +240,4 @@ def test_topics_follow_planted_themes_and_not_the_languages(spark):
     interest = _table(topics.topic_interest(mixes)).sort_values("views")
     assert list(interest.topic_words.str[:4]) == ["cook", "race"]
     assert interest.views.sum() == pytest.approx(100 * 10 + 100 * 1000)
-    assert interest.main_category_share.between(0.4, 0.55).all()
+    assert (interest.main_category_share * categories_per_theme).between(0.8, 1.1).all()

@@ -9,21 +9,25 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendstar.errors import SettingError
 from trendstar.functions.cells import int32, trending_day
 from trendstar.functions.text import tags_in, words_in
 from trendstar.storage import materialize
 
 # Terms are hashed into this many features, which bounds a video's row however much text it has.
 TERM_FEATURES = 2**17
-# The classifier has a weight per category and feature. With many categories it gets fewer features.
-MAX_WEIGHTS = 2**23
+# The classifier has a weight per category and feature, which is a megabyte for each category.
+MAX_CATEGORIES = 256
 
 
-def suggest_categories(records: DataFrame, cutoff: date) -> DataFrame:
+def suggest_categories(
+    records: DataFrame, cutoff: date, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """A `predicted_id` for each video that is new or has no readable `category_id`.
 
     A video's category is the smallest id on its first day. It is learned from the words and tags
     of the older videos by complement naive Bayes, which does not favour the large categories.
+    More than `max_categories` are an error, as the model might not fit in memory.
     """
     videos = materialize(_labelled_terms(records))
     is_example = (F.col("first_date") < cutoff) & F.col("category_id").isNotNull()
@@ -31,8 +35,13 @@ def suggest_categories(records: DataFrame, cutoff: date) -> DataFrame:
     if examples.isEmpty():
         return others.selectExpr("video_id", "category_id", "int(NULL) AS predicted_id")
     labels = StringIndexer(inputCol="category_id", outputCol="label").fit(examples)
-    width = min(TERM_FEATURES, MAX_WEIGHTS // len(labels.labels))
-    features = HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
+    if len(labels.labels) > max_categories:
+        raise SettingError(
+            f"{len(labels.labels)} categories make a model of as many megabytes; "
+            "raise max_categories if every executor has room for it"
+        )
+    features = HashingTF(numFeatures=TERM_FEATURES, binary=True)
+    features.setParams(inputCol="terms", outputCol="features")
     bayes = NaiveBayes(modelType="complement", smoothing=0.3)
     classifier = bayes.fit(features.transform(labels.transform(examples)))
     predicted = F.lit(list(labels.labels)).cast("array<int>")[F.col("prediction").cast("int")]

@@ -1,67 +1,54 @@
-"""Topics in titles and descriptions, by online latent Dirichlet allocation."""
+"""Topics in titles and descriptions, by non-negative matrix factorisation."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstar.functions.cells import int32, int64
 from trendstar.functions.measures import peaks, row_count, totals
 from trendstar.functions.text import words_in
+from trendstar.operators.factorization import fit_basis, shares_of
 from trendstar.operators.joins import lookup_join
 from trendstar.settings import SHUFFLE_TASKS
-from trendstar.storage import materialize
+from trendstar.storage import discard, materialize
 
-# The size of the model is that of the vocabulary times the number of topics.
-VOCABULARY_SIZE = 2**13
-MIN_WORD_VIDEOS = 5
+# Every word is hashed into one of this many features. The model has that many weights per topic.
+WORD_FEATURES = 2**16
 WORDS_PER_TOPIC = 8
 WHOLE_LINK = r"(?i)https?://\S*"
-# An update of the topics draws this many videos, or as many more as add up to all of them.
-VIDEOS_PER_UPDATE = 4000
 UPDATES = 12
+# No word counts for nothing, however common or rare it is.
+LEAST_WEIGHT = 0.01
+# A region's share of videos with a word is drawn towards the worldwide share by this many videos.
+PRIOR_VIDEOS = 20
 
 
 def topic_mixes(records: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
     """Each video's `share` of each topic, with the topic's leading words; its shares add up to 1.
 
-    The video's category id and peak views come along, to weigh the topics by. A video without a
-    word of the vocabulary has equal shares.
+    All words of all videos take part in every update, at any size. Categories play no part in the
+    fit; a video's category id and peak views only come along, to weigh the topics by. A video
+    without a word has equal shares.
     """
     texts = materialize(
         records.where("video_id <> ''")
-        .groupBy("video_id", F.concat_ws(" ", "title", "description").alias("text"))
+        .groupBy("video_id", "region", F.concat_ws(" ", "title", "description").alias("text"))
         .agg(
             F.min(int32(F.col("category_id"))).alias("category_id"),
             F.greatest(F.max(int64(F.col("views"))), F.lit(0)).alias("views"),
         )
     )
     word = F.explode(F.array_distinct(words_in(F.regexp_replace("text", WHOLE_LINK, " "))))
-    words = materialize(texts.select("video_id", "category_id", word.alias("word")).distinct())
-    vocabulary = _telling_words(words)
-    documents = _documents(texts, words, vocabulary)
-
-    even = F.array_repeat(F.lit(1 / topics), topics)
-    terms = sorted(row.word for row in vocabulary.collect())
-    if not terms:
-        return _by_topic(documents.withColumn("mix", even), [""] * topics)
-    counted = CountVectorizerModel.from_vocabulary(terms, "words", "features").transform(documents)
-    examples = counted.where("size(words) > 0")
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(VIDEOS_PER_UPDATE / examples.count(), 1 / UPDATES)),
-        learningOffset=0.1,
-        optimizeDocConcentration=False,
-    ).fit(examples)
-    leading = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    names = [" ".join(terms[index] for index in topic.termIndices) for topic in leading]
-    mix = F.when(F.size("words") > 0, vector_to_array("topicDistribution")).otherwise(even)
-    return _by_topic(model.transform(counted).withColumn("mix", mix), names)
+    uses = materialize(texts.select("video_id", "region", word.alias("word")).distinct())
+    vocabulary = _weighed_words(uses, texts)
+    documents = _documents(texts, uses, vocabulary)
+    discard(texts, uses)
+
+    basis = fit_basis(documents, WORD_FEATURES, topics, UPDATES, seed)
+    mixed = documents.withColumn("mix", shares_of(F.col("cells"), basis))
+    return _by_topic(mixed, _names(basis, vocabulary))
 
 
 def topic_interest(mixes: DataFrame) -> DataFrame:
@@ -78,43 +65,48 @@ def topic_interest(mixes: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(words: DataFrame) -> DataFrame:
-    """The commonest words that are not mere filler, which would make the languages the topics.
+def _weighed_words(uses: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `word` with its `feature`, its number of `videos`, and a `weight` that mutes filler.
 
-    In any language, filler is spread over the categories just as all words are. A word's `lean`
-    is the part of its uses that stray from that spread. It has to reach half of what it would be
-    if every word kept to one category.
+    Filler would make the languages the topics. It is what half the videos of some region say, so
+    a word weighs the log odds against it where it is commonest (Robertson and Sparck Jones, 1976).
+    A word that very few videos have links few, and weighs less too.
     """
-    # Videos without a category count as one more category.
-    category = F.concat_ws("", "category_id").alias("category")
-    uses = materialize(words.groupBy("word", category).agg(row_count("uses")))
-    in_all = uses.agg(*totals("uses")).scalar()
-    usual = uses.groupBy("category").agg((F.sum("uses") / in_all).alias("usual"))
-    full_lean = usual.agg(F.expr("1 - sum(usual * usual)")).scalar()
-    return materialize(
-        lookup_join(uses, usual, ["category"])
-        .withColumn("videos", F.sum("uses").over(Window.partitionBy("word")))
-        .where(F.col("videos") >= MIN_WORD_VIDEOS)
-        .groupBy("word", "videos")
-        .agg(F.expr("sum(greatest(uses / videos - usual, 0)) AS lean"))
-        .where(F.col("lean") >= full_lean / 2)
-        .orderBy(F.desc("videos"), "word")
-        .limit(VOCABULARY_SIZE)
-        .select("word")
+    listed = texts.select("video_id", "region").distinct()
+    regions = materialize(listed.groupBy("region").agg(row_count("region_videos")))
+    in_all = regions.agg(F.sum("region_videos")).first()[0]
+    counted = materialize(uses.groupBy("word", "region").agg(row_count("videos")))
+    worldwide = F.sum("videos").over(Window.partitionBy("word")) / in_all
+    share = (F.col("videos") + PRIOR_VIDEOS * worldwide) / (F.col("region_videos") + PRIOR_VIDEOS)
+    weight = F.expr(f"greatest(ln(1 / share - 1) * (1 - 1 / videos), {LEAST_WEIGHT})")
+    vocabulary = materialize(
+        lookup_join(counted, regions, ["region"])
+        .withColumn("share", share)
+        .groupBy("word")
+        .agg(*peaks("share", "videos"))
+        .withColumn("feature", F.pmod(F.xxhash64("word"), F.lit(WORD_FEATURES)))
+        .select("word", "videos", "feature", weight.alias("weight"))
     )
+    discard(regions, counted)
+    return vocabulary
 
 
-def _documents(texts: DataFrame, words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each video with its distinct `words` within the vocabulary."""
-    known = lookup_join(words, vocabulary, ["word"], "left_semi")
+def _documents(texts: DataFrame, uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each video with the `cells` (feature, weight) of its words, scaled to a length of 1."""
+    weights = lookup_join(uses, vocabulary, ["word"]).groupBy("video_id", "feature")
+    cell = F.when(F.isnotnull("feature"), F.struct("feature", "weight"))
     documents = (
-        texts.drop("text")
-        .unionByName(known, allowMissingColumns=True)
+        texts.select("video_id", "category_id", "views")
+        .unionByName(weights.agg(*peaks("weight")), allowMissingColumns=True)
         .groupBy("video_id")
         .agg(
             F.min("category_id").alias("category_id"),
             *peaks("views"),
-            F.sort_array(F.collect_set("word")).alias("words"),
+            F.sort_array(F.collect_list(cell)).alias("cells"),
+            F.expr("sqrt(sum(weight * weight)) AS length"),
+        )
+        .withColumn(
+            "cells", F.expr("transform(cells, c -> struct(c.feature, c.weight / length AS weight))")
         )
     )
     # Fitting is heavy for so few bytes, so the rows are spread over all cores, in a fixed order.
@@ -122,6 +114,15 @@ def _documents(texts: DataFrame, words: DataFrame, vocabulary: DataFrame) -> Dat
     return materialize(spread.sortWithinPartitions("video_id"))
 
 
+def _names(basis: np.ndarray, vocabulary: DataFrame) -> list[str]:
+    """Each topic's leading features, each spelled as the word that adds most to it."""
+    leading = np.argsort(-basis, axis=0)[:WORDS_PER_TOPIC].T.tolist()
+    main_word = F.max(F.struct(F.expr("videos * weight"), "word"))["word"]
+    wanted = vocabulary.where(F.col("feature").isin(*set().union(*leading)))
+    spelled = dict(wanted.groupBy("feature").agg(main_word).collect())
+    return [" ".join(spelled[each] for each in features if each in spelled) for features in leading]
+
+
 def _by_topic(mixed: DataFrame, names: list[str]) -> DataFrame:
     # Without `outer`, Spark would infer each mix a second time to see that it is not empty.
     by_topic = F.posexplode_outer("mix").alias("topic", "share")
