@@ -9,6 +9,7 @@ import pytest
 from tests.builders import frame, record
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from trendstar.schemas import RAW_RECORDS
+from trendstar.session import session_settings
 from trendstar.tags import network, queries, sql
 
 
@@ -40,3 +41,14 @@ def test_a_video_with_a_flood_of_tags_is_not_expanded_into_pairs(spark):
     central = rows_of(network.tag_centrality(records, iterations=2))
     assert Counter(neighbours for _, neighbours, _ in central) == {flood - 1: flood}
     assert sum(score for *_, score in central) == pytest.approx(1)
+
+
+def test_videos_that_share_a_flood_of_tags_are_not_expanded_into_pairs(spark):
+    flood = 100_000
+    shared = spark.range(3 * flood).selectExpr("string(id % 3) video_id", "string(id DIV 3) tags")
+    own = frame(spark, [("0", "x|y"), ("1", "x"), ("3", "y|z|7")], "video_id string, tags string")
+    records = frame(spark, [], RAW_RECORDS).unionByName(shared.union(own), allowMissingColumns=True)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = dict(rows_of(network.tag_centrality(records, iterations=1).drop("score")))
+    assert [found.pop(tag) for tag in "xyz7"] == [flood + 1, flood + 2, 2, flood + 2]
+    assert Counter(found.values()) == {flood + 1: flood - 1}

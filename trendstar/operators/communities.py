@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendstar.functions.measures import row_count, totals
 from trendstar.operators.bipartite import BipartiteGraph
 from trendstar.operators.joins import lookup_join, lookup_joiner
-from trendstar.storage import materialize
+from trendstar.storage import discard, materialize
 
 
 def item_communities(members: DataFrame, resolution: float, merges: int = 2) -> DataFrame:
@@ -29,9 +29,13 @@ def item_communities(members: DataFrame, resolution: float, merges: int = 2) ->
     search = _Search(graph, resolution)
     ties = search.ties("item", search.seeded_baskets())
     for _ in range(merges):
-        items = search.merged(materialize(search.best_labels(ties, "item")), ties)
-        baskets = search.best_labels(search.ties("basket", items), "basket")
-        ties = search.ties("item", baskets)
+        items = materialize(search.best_labels(ties, "item"))
+        between = search.edges_between(items, ties)
+        basket_ties = search.ties("basket", search.merged(items, between))
+        discard(ties, items, between)
+        ties = search.ties("item", search.best_labels(basket_ties, "basket"))
+        discard(basket_ties)
+    discard(graph.edges, graph.nodes["basket"])
     return graph.with_item_names(search.best_labels(ties, "item"))
 
 
@@ -70,14 +74,18 @@ class _Search:
         weighed = lookup_join(ties, masses, ["label"])
         return weighed.groupBy(side, "degree").agg(_best("label", gain))
 
-    def merged(self, items: DataFrame, ties: DataFrame) -> DataFrame:
-        """Each community joins the larger one with which it gains most, if it gains with any."""
+    def edges_between(self, items: DataFrame, ties: DataFrame) -> DataFrame:
+        """For communities `a` and `b`, the edges from a's items to b's baskets, and back."""
         homes = items.select("item", F.col("label").alias("home"))
         both_ways = F.expr(
             "stack(2, home, label, edges, 0L, label, home, 0L, edges) AS (a, b, outward, inward)"
         )
         between = lookup_join(ties, homes, ["item"]).select(both_ways)
-        between = stored = materialize(between.groupBy("a", "b").agg(*totals("outward", "inward")))
+        return materialize(between.groupBy("a", "b").agg(*totals("outward", "inward")))
+
+    def merged(self, items: DataFrame, between: DataFrame) -> DataFrame:
+        """Each community joins the larger one with which it gains most, if it gains with any."""
+        stored = between
         masses = stored.groupBy("a").agg(*totals("outward", "inward"))
         for end in "ab":
             own = masses.toDF(end, f"items_{end}", f"baskets_{end}")

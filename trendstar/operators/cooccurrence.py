@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendstar.functions.measures import row_count, totals
 from trendstar.operators.bipartite import BipartiteGraph
 from trendstar.operators.joins import lookup_join, lookup_joiner, spread_join
-from trendstar.storage import materialize
+from trendstar.storage import discard, materialize
 
 ITERATIONS_PER_CHECKPOINT = 3
 
@@ -24,39 +24,49 @@ def centrality(members: DataFrame, iterations: int, damping: float = 0.85) -> Da
     """
     graph = BipartiteGraph.of(members)
     linking = graph.edges.where("basket_degree > 1")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
     items = materialize(
         linking.groupBy("item").agg(
             row_count("baskets"),
             F.expr("sum(basket_degree - 1) AS strength"),
             F.max_by("basket", "basket_degree").alias("home"),
             F.max("basket_degree").alias("home_size"),
+            F.struct(*halves).alias("signature"),
         )
     )
     edges = linking.select("basket", "item")
     scores = _page_rank(edges, items, iterations, damping)
-    return graph.with_item_names(_neighbour_counts(edges, items).join(scores, "item"))
+    neighbours = _neighbour_counts(edges, items)
+    discard(graph.edges, graph.nodes["basket"])
+    return graph.with_item_names(neighbours.join(scores, "item"))
 
 
 def _neighbour_counts(edges: DataFrame, items: DataFrame) -> DataFrame:
-    """An item's neighbours at `home`, its largest basket, are counted without being listed.
+    """Items with the same baskets, and so the same `signature`, are counted as one weighted class.
 
-    So an item with one basket costs nothing, and neither does one giant basket.
+    Its neighbours at `home`, its largest basket, are counted without being listed. So neither one
+    giant basket nor many baskets with a giant common part cost more than their edges.
     """
-    homes = items.select("item", "home")
-    away = materialize(lookup_join(edges, homes, ["item"]).where("basket <> home"))
-    visited = lookup_join(edges, away.select("basket").distinct(), ["basket"], "left_semi")
-    met_away = (
-        spread_join(away, visited.toDF("basket", "other"), ["basket"], spread_by="item")
-        .select("item", "home", "other")
-        .distinct()
+    leaders = materialize(
+        items.groupBy("signature").agg(F.min("item").alias("item"), row_count("weight"))
     )
-    only_away = met_away.join(edges.toDF("home", "other"), ["home", "other"], "left_anti")
-    return (
-        items.selectExpr("item", "home_size - 1 AS neighbours")
-        .union(only_away.selectExpr("item", "1L AS neighbours"))
+    classes = materialize(leaders.join(items.select("item", "home", "home_size"), "item"))
+    class_edges = materialize(lookup_join(edges, classes.drop("signature"), ["item"]))
+    away = class_edges.where("basket <> home").select("basket", "item", "home")
+    met = class_edges.selectExpr("basket", "item AS other", "weight")
+    met_away = spread_join(away, met, ["basket"], spread_by="item").drop("basket").distinct()
+    at_home = met.selectExpr("basket AS home", "other")
+    only_away = met_away.join(at_home, ["home", "other"], "left_anti")
+    by_class = materialize(
+        classes.selectExpr("item", "home_size - 1 AS neighbours")
+        .union(only_away.select("item", "weight"))
         .groupBy("item")
         .agg(*totals("neighbours"))
+        .join(leaders, "item")
+        .select("signature", "neighbours")
     )
+    discard(leaders, classes, class_edges)
+    return lookup_join(items, by_class, ["signature"]).select("item", "neighbours")
 
 
 def _page_rank(edges: DataFrame, items: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -72,11 +82,14 @@ def _page_rank(edges: DataFrame, items: DataFrame, iterations: int, damping: flo
     with_scores = lookup_joiner(flows, items, ["item"])
     with_pots = lookup_joiner(flows, flows, ["basket"])
 
-    scores = items.select("item", F.lit(1 / nodes).alias("score"))
+    scores = stored = items.select("item", F.lit(1 / nodes).alias("score"))
     next_score = (1 - damping) / nodes + damping * F.expr("sum(pot * draws)")
     for iteration in range(1, iterations + 1):
         pots = with_scores(scores).groupBy("basket").agg(F.expr("sum(score / strength) AS pot"))
         scores = with_pots(pots).groupBy("item").agg(next_score.alias("score"))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             scores = materialize(scores)
+            discard(stored)
+            stored = scores
+    discard(flows)
     return scores
