@@ -51,6 +51,7 @@ CATEGORY_DOCUMENTS = {
     "GB": category_document(("1", "Film"), ("2", "News"), ("2", "News"), ("3", None)),
     "DE": category_document((" 1 ", "Music"), ("3", "")),
     "JP": category_document(("1", "Music")),
+    "": category_document(("1", "Music")),
     "AU": '{"items": null}',
     "BR": '{"items": []}',
     "ZA": '{"items": [{"id": "1", "snip',
@@ -62,10 +63,13 @@ def write_odd_dataset(folder: Path) -> str:
     cleaned = _with_repeats(chance, [_listing(chance) for _ in range(260)])
     # A region and a channel that share nothing with any other.
     cleaned.append(listing(video_id="alone", channel_title="Alone", region="NZ"))
+    # Regions that cannot be a partition folder's name as they are.
+    cleaned += [listing(region=region) for region in ("", "_", "__HIVE_DEFAULT_PARTITION__")]
     return write_dataset(
         folder,
         cleaned_videos=cleaned,
-        raw_snapshots=_with_repeats(chance, [_record(chance) for _ in range(260)]),
+        raw_snapshots=_with_repeats(chance, [_record(chance) for _ in range(260)])
+        + [record(region="", source_file="/a.csv", views="7")],
         category_files=[
             (region, f"{region}/{region}_category_id.json", body)
             for region, body in CATEGORY_DOCUMENTS.items()

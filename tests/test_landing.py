@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    as_tuples,
     category_document,
     frame,
+    listing,
     record,
     write_dataset,
     write_files,
@@ -20,9 +22,9 @@ from tests.builders import (
 from tests.compare import assert_matches_sql, assert_rows, duck
 from tests.plain_csv import snapshot_records
 from trendstar.errors import MissingInputError
-from trendstar.jobs.queries import clean_region
+from trendstar.jobs.queries import clean_files_by_header, clean_region
 from trendstar.plans.sql import CLEANED_RECORDS
-from trendstar.schemas import SNAPSHOT_COLUMNS
+from trendstar.schemas import NEEDED_COLUMNS, SNAPSHOT_COLUMNS
 from trendstar.session import session_settings
 from trendstar.settings import WHOLE_CSV_BYTES, WHOLE_CSV_SHARES
 from trendstar.sinks.files import unpack_files
@@ -53,6 +55,9 @@ FIELDS = (
     '"' + "a line without quotes\n" * 30 + '"',
 )
 
+# Fields that Spark's own reader cannot tell from one with the CR of a line end.
+FIELDS_WITH_CR = ('"line\r"', '"\r"', '"\r\r"', "bare\rinside")
+
 # Files count as large, and their blocks are shorter than some of their fields.
 IN_BLOCKS = {
     WHOLE_CSV_BYTES.name: "500",
@@ -61,11 +66,11 @@ IN_BLOCKS = {
 }
 
 
-def _hostile_file(chance: random.Random, records: int) -> str:
+def _hostile_file(chance: random.Random, records: int, fields: tuple[str, ...] = FIELDS) -> str:
     lines = [HEADER]
     for _ in range(records):
         width = chance.choice((0, 2, 7, 12, 12, 12, 14))
-        lines.append(",".join(chance.choices(FIELDS, [9] * (len(FIELDS) - 1) + [1], k=width)))
+        lines.append(",".join(chance.choices(fields, [9] * (len(fields) - 1) + [1], k=width)))
     text = "".join(line + chance.choice(("\n", "\r\n")) for line in lines)
     return chance.choice((text, text.rstrip("\r\n")))
 
@@ -82,6 +87,9 @@ def test_hostile_files_read_as_by_brute_force(spark, tmp_path, settings):
         "US/late/b+c 100%.csv": _hostile_file(chance, 40),
         "MIDDLE EAST/[1].csv": _hostile_file(chance, 40),
         "GB/short.csv": _hostile_file(chance, 2),
+        "GB/returns.csv": _hostile_file(chance, 60, FIELDS_WITH_CR * 3 + FIELDS),
+        "GB/last.csv": f'{HEADER}\na,"line\r"\r\nb,"\r",,\n"\r"',
+        "GB/blanks.csv": "\r\n" * 200 + f" \n{HEADER}\n \t\n\r\nv\n  \r\n ",
         "GB/header-only.csv": HEADER,
         "GB/empty.csv": "",
         "GB/cut.csv.tmp": f'{HEADER}\nv,"cut off',
@@ -135,6 +143,55 @@ def test_files_are_unpacked_into_a_folder_of_any_name(spark, tmp_path):
     assert (folder / "US" / "a.csv.gz").read_bytes() == "é\r\n".encode()
 
 
+def test_archived_files_of_any_name_are_read_under_that_name(spark, tmp_path):
+    names = (
+        "US/_late.csv",
+        "US/.b.csv",
+        "US/_retry/c%3A.csv",
+        "US/2024-06-15T10:00:00 100%3A.csv",
+        "US/escaped=%25.csv",
+        "_/a.csv",
+        "/a.csv",
+    )
+    files = dict.fromkeys(names, f"{HEADER}\nv")
+    archived = [(path, path.split("/")[0], body) for path, body in files.items()]
+    dataset = write_dataset(tmp_path, snapshot_files=archived)
+    assert_rows(read_snapshot_csv(spark, dataset), snapshot_records(files))
+
+
+def test_files_that_spark_would_hide_are_reported(spark, tmp_path, caplog):
+    hidden = ("US/_late.csv", "US/deep/.b.csv", "US/_retry/deep/c.csv")
+    others = ("US/a.csv", "US/_temporary/0/d.csv", "US/_SUCCESS")
+    root = write_files(tmp_path, dict.fromkeys(hidden + others, f"{HEADER}\nv"))
+    assert Landing(spark, root).records().count() == 1
+    reported = [entry.args[0] for entry in caplog.records if "is not read" in entry.msg]
+    assert sorted(reported) == sorted(f"file:{root}/{path}" for path in hidden)
+
+
+@pytest.mark.parametrize("settings", [{}, IN_BLOCKS], ids=["whole files", "in blocks"])
+def test_by_header_any_layout_cleans_to_the_same_rows(spark, tmp_path, caplog, settings):
+    def delivery(*names: str) -> str:
+        cells = ",".join(record().get(name.strip(' "').lower()) or "x" for name in names)
+        return ",".join(names) + f"\r\n{cells}" * 9
+
+    needed = sorted(NEEDED_COLUMNS)
+    usable = {
+        "US/usual.csv": delivery(*SNAPSHOT_COLUMNS),
+        "US/reordered.csv": delivery('"one, more"', *(f' "{name.upper()}"' for name in needed)),
+        "US/wrapped.csv": "\n" + delivery("tags", "tags", '"two\nlines"', *reversed(needed)),
+    }
+    refused = {"US/lacks.csv": delivery(*needed[1:]), "US/twice.csv": delivery("Likes", *needed)}
+    dataset = write_dataset(
+        tmp_path,
+        snapshot_files=[(path, "US", body) for path, body in (usable | refused).items()],
+        category_files=[("US", "US/US_category_id.json", category_document(("1", "Music")))],
+    )
+    with session_settings(spark, settings):
+        assert_rows(clean_files_by_header(spark, dataset), as_tuples([listing()] * 27))
+    assert "US/lacks.csv is refused: its header lacks ['category_id'] and repeats []" in caplog.text
+    assert "US/twice.csv is refused: its header lacks [] and repeats ['likes']" in caplog.text
+
+
 def test_regions_are_whichever_folders_are_there(spark, tmp_path):
     one_record = f"{HEADER}\nv"
     files = {"US/a.csv": one_record, "region=A%2FB/a.csv": one_record, "_logs/a.csv": one_record}

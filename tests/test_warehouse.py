@@ -8,11 +8,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import day, frame, record, write_landing
+from tests.builders import day, frame, record, write_files, write_landing
 from tests.compare import assert_rows
 from tests.faults import crash_in
 from tests.odd_dataset import ODD_TEXTS
-from trendstar.errors import ConstraintError, LoadError, MissingInputError, SchemaMismatchError
+from trendstar.errors import (
+    ConstraintError,
+    LoadError,
+    MissingInputError,
+    SchemaMismatchError,
+    SettingError,
+)
 from trendstar.jobs import publish
 from trendstar.schemas import (
     CATEGORY_DIM,
@@ -23,7 +29,7 @@ from trendstar.schemas import (
     VIDEO_DIM,
     VIDEO_FACT,
 )
-from trendstar.sinks.warehouse import Warehouse
+from trendstar.sinks.warehouse import Warehouse, stored_as
 from trendstar.sources.landing import Landing
 
 STAR = {
@@ -69,6 +75,41 @@ def test_faulty_rows_stop_a_load_unless_they_are_allowed(spark, warehouse, caplo
         assert_rows(warehouse.read(table), rows)
 
 
+def test_a_clean_load_restores_the_rules_that_a_faulty_one_lifted(spark, warehouse):
+    faulty = {REGION_DIM: [(1, None), (None, "US")], VIDEO_FACT: STAR[VIDEO_FACT] * 2}
+    publish.load_star(_star(spark, faulty), warehouse, strict=False)
+    publish.load_star(_star(spark), warehouse)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        warehouse.execute("INSERT INTO video_fact SELECT * FROM video_fact")
+    with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):
+        warehouse.execute("INSERT INTO region_dim VALUES (2, NULL)")
+
+
+def test_one_folder_replaces_a_named_table_and_no_other(spark, warehouse, tmp_path):
+    def load(**table_names: str) -> None:
+        publish.load_exports(str(tmp_path), warehouse, strict=False, table_names=table_names)
+
+    publish.load_star(_star(spark), warehouse)
+    for records in ("Old,9", 'A,1\nA,1\n"",x'):
+        write_files(tmp_path, {"region_dim/a.csv": f"region,region_key\n{records}"})
+        load(region_dim="backfill.Regions")
+    with pytest.raises(MissingInputError, match="no CSV file"):
+        load(channel_dim="backfill.Regions")
+    with pytest.raises(SettingError, match="not a plain table name"):
+        load(region_dim="a; b")
+
+    loaded = warehouse.read(stored_as(REGION_DIM, "backfill.regions"))
+    assert_rows(loaded, [(1, "A"), (1, "A"), (None, "")])
+    for table in (REGION_DIM, VIDEO_FACT):
+        assert_rows(warehouse.read(table), STAR[table])
+
+
+def test_only_a_missing_table_counts_as_absent(warehouse):
+    assert not warehouse.has_table(REGION_DIM)
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        warehouse.has_table(stored_as(REGION_DIM, "select"))
+
+
 def test_a_failed_load_leaves_no_old_facts_under_new_keys(spark, warehouse):
     publish.load_star(_star(spark), warehouse)
     with crash_in(Warehouse, "replace_rows", after=True):

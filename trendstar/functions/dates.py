@@ -12,6 +12,12 @@ def date_key(day: Column | str) -> Column:
     return F.lpad(digits.cast("string"), 8, "0")
 
 
+def date_of_key(key: Column) -> Column:
+    """The real date, from the year 1 on, that a text spells as yyyyMMdd; otherwise null."""
+    parts = (F.substring(key, start, size) for start, size in ((1, 4), (5, 2), (7, 2)))
+    return F.when(key.rlike(r"\A(?!0000)[0-9]{8}\z"), F.concat_ws("-", *parts).try_cast("date"))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.date_sub(day, F.weekday(day))

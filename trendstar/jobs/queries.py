@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstar.jobs import clean, merge, publish
+from trendstar.jobs import clean, compact, merge, publish, purge, repair
+from trendstar.jobs.releases import Releases
 from trendstar.jobs.resumable import CLEAN, FACT, ResumableRun
+from trendstar.operators.joins import lookup_join
 from trendstar.plans.star import facts_with_names
 from trendstar.sandbox import Sandbox
-from trendstar.schemas import CLEANED, CLEANED_PARTITION, STAR_TABLES, VIDEO_DIM, VIDEO_FACT
+from trendstar.schemas import (
+    CHANNEL_DIM,
+    CLEANED,
+    CLEANED_PARTITION,
+    STAR_TABLES,
+    VIDEO_DIM,
+    VIDEO_FACT,
+    StarTable,
+)
 from trendstar.session import side_by_side
 from trendstar.sinks.csv_files import write_csv
-from trendstar.sinks.warehouse import Warehouse
+from trendstar.sinks.warehouse import Warehouse, stored_as
 from trendstar.sources.dataset import categories, cleaned_videos, raw_records, warehouse_tables
 from trendstar.sources.exports import read_own_export
 from trendstar.storage import materialize
@@ -34,6 +46,14 @@ def clean_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def clean_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every region's files by the names in their headers, refusing those that lack one."""
+    sandbox = Sandbox(spark, data_dir)
+    table = sandbox.new_cleaned_table()
+    clean.clean_deliveries(replace(sandbox.landing_of_files(), by_header=True), table)
+    return table.read()
+
+
 def clean_rerun_overwrite(spark: SparkSession, data_dir: str, region: str = "US") -> DataFrame:
     """Rerun one region over the cleaned table, replacing only the partitions that get rows."""
     table = Sandbox(spark, data_dir).filled_cleaned_table()
@@ -80,6 +100,17 @@ def load_exports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return _loaded_facts_with_names(warehouse)
 
 
+def load_folder_to_table(
+    spark: SparkSession, data_dir: str, table: StarTable = VIDEO_DIM, name: str = "backfill_videos"
+) -> DataFrame:
+    """Load one exported folder into a warehouse table of the caller's choice, and read it back."""
+    sandbox = Sandbox(spark, data_dir)
+    with sandbox.warehouse() as warehouse:
+        folder = sandbox.exported_star(f"{table.folder}/")
+        publish.load_exports(folder, warehouse, strict=False, table_names={table.folder: name})
+        return materialize(warehouse.read(stored_as(table, name)))
+
+
 def raw_to_warehouse_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all regions, publish the star as CSV and load it; read back the warehouse's facts."""
     sandbox = Sandbox(spark, data_dir)
@@ -144,6 +175,42 @@ def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def compact_cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the cleaned table's weekly files; return its rows with their file counts."""
+    table = Sandbox(spark, data_dir).weekly_cleaned_table()
+    file_counts = compact.compact_table(spark, table.name)
+    return lookup_join(table.read(), file_counts, CLEANED_PARTITION).select(
+        *CLEANED.fieldNames(), "files_before", "files_after"
+    )
+
+
+def release_star_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the star before and after cleaning new deliveries; return the facts that changed."""
+    sandbox = Sandbox(spark, data_dir)
+    table, releases = sandbox.filled_cleaned_table(), Releases(spark, sandbox.folder("releases"))
+    releases.publish(table.name)
+    clean.store_cleaned(raw_records(spark, data_dir), categories(spark, data_dir), table)
+    return releases.changes(releases.publish(table.name))
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a stored copy of the warehouse's star, and read back its facts with their names."""
+    sandbox = Sandbox(spark, data_dir)
+    tables = sandbox.star_tables(*STAR_TABLES)
+    repair.repair_star(tables, sandbox.folder("repairs"))
+    return facts_with_names({table: stored.read() for table, stored in tables.items()})
+
+
+def purge_channel(
+    spark: SparkSession, data_dir: str, channel_title: str = "Quorvelle Daily"
+) -> DataFrame:
+    """Erase a channel and its videos from stored copies of five tables; count each video's rows."""
+    sandbox = Sandbox(spark, data_dir)
+    star = sandbox.star_tables(VIDEO_FACT, VIDEO_DIM, CHANNEL_DIM)
+    lake = purge.Lake(sandbox.filled_raw_table(), sandbox.filled_cleaned_table(), *star.values())
+    return purge.purge_channel(lake, channel_title, sandbox.folder("journal"))
+
+
 def _published_facts(spark: SparkSession, folder: str) -> DataFrame:
     return publish.read_star_folders(spark, folder, [VIDEO_FACT])[VIDEO_FACT]
 

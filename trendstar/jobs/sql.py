@@ -127,3 +127,90 @@ FROM cleaned_videos
 WINDOW listing AS (PARTITION BY region, video_id, trending_date)
 QUALIFY 1 = row_number() OVER (listing ORDER BY {_PREFERRED_FIRST})
 """
+
+_KEY_NAMES = "video_id, video_title, channel_title, category_title, region, publish_time"
+_MEASURES = "views, likes, dislikes, comment_count, start_trending_date, end_trending_date"
+
+
+def _named_facts(cleaned: str) -> str:
+    return f"SELECT {_KEY_NAMES}, {FACT_MEASURES} FROM ({keyed_rows(cleaned)}) GROUP BY ALL"
+
+
+CHANGES_BETWEEN_RELEASES = f"""
+WITH earlier AS ({_named_facts("FROM cleaned_videos")}),
+later AS ({_named_facts(_overwritten_by(CLEANED_RECORDS))})
+SELECT {_KEY_NAMES}, if(is_in_both, 'before', 'removed') AS change, {_MEASURES}
+FROM (FROM earlier EXCEPT FROM later)
+LEFT JOIN (SELECT {_KEY_NAMES}, true AS is_in_both FROM later) USING ({_KEY_NAMES})
+UNION ALL
+SELECT {_KEY_NAMES}, if(is_in_both, 'after', 'added'), {_MEASURES}
+FROM (FROM later EXCEPT FROM earlier)
+LEFT JOIN (SELECT {_KEY_NAMES}, true AS is_in_both FROM earlier) USING ({_KEY_NAMES})
+"""
+
+COMPACTED_ROWS = """
+SELECT *, count(DISTINCT date_trunc('week', trending_date)) OVER folder AS files_before,
+       ceil(count(*) OVER folder / 1000000)::bigint AS files_after
+FROM cleaned_videos WINDOW folder AS (PARTITION BY region, year, month)
+"""
+
+
+def _repaired(dimension: str, *names: str) -> str:
+    """Each key in use as `old_key`, with the key that it becomes and its names."""
+    key, listed = f"{dimension}_key", ", ".join(names)
+    filled = ", ".join(f"coalesce({name}, '(unknown)') AS {name}" for name in names)
+    return f"""
+    JOIN (
+        SELECT {key} AS old_key, {listed},
+               if('(unknown)' IN ({listed}), {key}, min({key}) OVER (PARTITION BY {listed})) AS key
+        FROM (
+            SELECT {key}, {filled}
+            FROM dw_{dimension}_dim
+            FULL JOIN (SELECT DISTINCT {key} FROM dw_video_fact) USING ({key})
+        )
+    ) AS {dimension}_row ON {dimension}_row.old_key = fact.{key}
+    """
+
+
+REPAIRED_FACTS = f"""
+SELECT video_row.key AS video_key, category_row.key AS category_key, channel_row.key AS channel_key,
+       publish_time_key, region_row.key AS region_key, {PEAK_COUNTS},
+       min(start_trending_date) AS start_trending_date, max(end_trending_date) AS end_trending_date,
+       {_KEY_NAMES}
+FROM (
+    SELECT dw_video_fact.*, coalesce(publish_time, if(
+        publish_time_key SIMILAR TO '[0-9]{{8}}',
+        try_strptime(publish_time_key, '%Y%m%d')::date, NULL
+    )) AS publish_time
+    FROM dw_video_fact LEFT JOIN dw_date_dim USING (publish_time_key)
+) AS fact
+{_repaired("video", "video_id", "video_title")}
+{_repaired("channel", "channel_title")}
+{_repaired("category", "category_title")}
+{_repaired("region", "region")}
+WHERE publish_time IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def purge_counts(channel_title: str) -> str:
+    """SQL for each table's rows per video before and after a channel is erased."""
+    is_own = f"channel_title = '{channel_title}'"
+    return f"""
+    WITH held AS (
+        SELECT 'raw_snapshots' AS table_name, video_id, {is_own} AS is_own FROM raw_snapshots
+        UNION ALL SELECT 'cleaned_videos', video_id, {is_own} FROM cleaned_videos
+        UNION ALL SELECT 'dw_video_dim', video_id, false FROM dw_video_dim
+        UNION ALL SELECT 'dw_channel_dim', NULL, {is_own} FROM dw_channel_dim
+        UNION ALL SELECT 'dw_video_fact', video_id, {is_own} FROM dw_video_fact
+        LEFT JOIN dw_video_dim USING (video_key) LEFT JOIN dw_channel_dim USING (channel_key)
+    )
+    SELECT table_name, video_id, count(*) AS rows_before, count(*) FILTER (
+        (is_own OR video_id IN (SELECT video_id FROM held WHERE is_own AND video_id <> ''))
+        IS NOT TRUE
+    ) AS rows_after
+    FROM held GROUP BY ALL
+    """
+
+
+PURGE_COUNTS = purge_counts("Quorvelle Daily")

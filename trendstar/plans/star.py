@@ -30,6 +30,8 @@ Star = Mapping[StarTable, DataFrame]
 
 # The names that make up a fact, apart from the video's title.
 FACT_NAMES = ("video_id", "category_title", "channel_title", "publish_time", "region")
+# The names behind a fact's five keys.
+KEY_NAMES = ("video_id", "video_title", "channel_title", "category_title", "region", "publish_time")
 
 
 def build_star(cleaned: DataFrame, *, by_title: bool = False) -> Star:
@@ -122,5 +124,4 @@ def facts_with_names(star: Star) -> DataFrame:
     named = fact = star[VIDEO_FACT]
     for table in DIMENSIONS:
         named = lookup_join(named, star[table], [table.key], "left", keys_from=fact)
-    names = ("video_id", "video_title", "channel_title", "category_title", "region", "publish_time")
-    return named.select(*VIDEO_FACT.columns, *names)
+    return named.select(*VIDEO_FACT.columns, *KEY_NAMES)

@@ -6,20 +6,24 @@ dataset's rows, all of them and unchanged, in whichever of these forms a job tak
 
 from __future__ import annotations
 
+import atexit
 import math
 import uuid
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstar.functions.dates import week_start
+from trendstar.functions.paths import listable_name, with_folder_values
 from trendstar.jobs.merge import stored_star_table
 from trendstar.schemas import SNAPSHOT_COLUMNS, StarTable
 from trendstar.session import side_by_side
 from trendstar.sinks.csv_files import RECORDS_PER_FILE, WRITE_DIALECT
 from trendstar.sinks.files import unpack_files
-from trendstar.sinks.tables import StoredTable, TableKind, cleaned_table
+from trendstar.sinks.tables import StoredTable, TableKind, cleaned_table, raw_table
 from trendstar.sinks.warehouse import Warehouse, in_process_warehouse
 from trendstar.sources import dataset
 from trendstar.sources.landing import CATEGORY_FILE_SUFFIX, Landing
@@ -46,12 +50,14 @@ class Sandbox:
         return f"{self.root}/{name}"
 
     def table(self, name: str, kind: TableKind) -> StoredTable:
-        """Where a table of the given kind goes. It is not created yet."""
+        """Where a table of the given kind goes. It is not created yet, and is dropped at exit."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {SANDBOX_DATABASE} LOCATION :location",
             args={"location": Location(self.spark, self.folder("database")).path},
         )
-        return kind(self.spark, f"{SANDBOX_DATABASE}.{name}_{self._suffix}", self.folder(name))
+        table = kind(self.spark, f"{SANDBOX_DATABASE}.{name}_{self._suffix}", self.folder(name))
+        atexit.register(_unregister, table)
+        return table
 
     def new_cleaned_table(self) -> StoredTable:
         return self.table("cleaned_videos", cleaned_table)
@@ -60,9 +66,22 @@ class Sandbox:
         """The dataset's cleaned rows as partition folders, registered as an external table."""
         table = self.new_cleaned_table()
         rows = dataset.cleaned_videos(self.spark, self.data_dir)
-        writer = rows.hint("rebalance", *table.partition_by).write
-        writer.partitionBy(*table.partition_by).parquet(table.location)
-        return table.create()
+        return _registered(table, rows.hint("rebalance", *table.partition_by))
+
+    def weekly_cleaned_table(self) -> StoredTable:
+        """As `filled_cleaned_table`, with a file for each trending week, as appends leave it."""
+        table = self.new_cleaned_table()
+        rows = dataset.cleaned_videos(self.spark, self.data_dir)
+        week = week_start("trending_date")
+        weeks = [row[0] for row in rows.select(week).distinct().collect()] or [None]
+        task = F.array_position(F.lit(weeks).cast("array<date>"), week).cast("int")
+        return _registered(table, rows.repartitionById(len(weeks), task))
+
+    def filled_raw_table(self) -> StoredTable:
+        """A stored copy of the dataset's raw records."""
+        table = self.table("raw_snapshots", raw_table)
+        rows = dataset.raw_records(self.spark, self.data_dir)
+        return _registered(table, rows.hint("rebalance", *table.partition_by))
 
     def star_tables(self, *tables: StarTable) -> dict[StarTable, StoredTable]:
         """Stored copies of the dataset's warehouse tables."""
@@ -77,7 +96,7 @@ class Sandbox:
     def landing_of_categories(self, *regions: str) -> Landing:
         """A landing zone with the category documents, and folders for at least these regions."""
         root = self.folder("landing")
-        for folder in (root, *(f"{root}/{region}" for region in regions)):
+        for folder in (root, *(f"{root}/{listable_name(region)}" for region in regions)):
             Location(self.spark, folder).make_folder()
         path = F.concat("region", F.lit("/"), "region", F.lit(CATEGORY_FILE_SUFFIX))
         documents = dataset.category_documents(self.spark, self.data_dir)
@@ -85,9 +104,11 @@ class Sandbox:
         return Landing(self.spark, root)
 
     def landing_of_files(self, *regions: str) -> Landing:
-        """`landing_of_categories` with the deliveries that the dataset holds as whole files."""
+        """`landing_of_categories` with the whole files of these regions, or else of all."""
         landing = self.landing_of_categories(*regions)
         files = dataset.archived_files(self.spark, self.data_dir, "snapshot_files")
+        if regions:
+            files = files.where(F.substring_index("path", "/", 1).isin(*regions))
         unpack_files(files, landing.root)
         return landing
 
@@ -96,15 +117,16 @@ class Sandbox:
         landing = self.landing_of_categories()
         records = dataset.raw_records(self.spark, self.data_dir).select(*SNAPSHOT_COLUMNS, "region")
         # Readers of deliveries skip blanks before a field, so only quotes preserve them.
-        writer = records.write.options(**WRITE_DIALECT, quoteAll=True)
-        writer = writer.option("maxRecordsPerFile", RECORDS_PER_FILE)
+        writer = with_folder_values(records, ["region"]).write.options(**WRITE_DIALECT)
+        writer = writer.options(quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE)
         writer.mode("append").partitionBy("region").csv(landing.root)
         return landing
 
-    def exported_star(self) -> str:
-        """The folder of the star export that the dataset holds as whole files."""
+    def exported_star(self, prefix: str = "") -> str:
+        """The folder of the dataset's export files, or of those whose path has this prefix."""
         folder = self.folder("exports")
-        unpack_files(dataset.archived_files(self.spark, self.data_dir, "export_files"), folder)
+        files = dataset.archived_files(self.spark, self.data_dir, "export_files")
+        unpack_files(files.where(F.col("path").startswith(prefix)), folder)
         return folder
 
     def replay(self, rows: DataFrame) -> DataFrame:
@@ -128,6 +150,18 @@ class Sandbox:
         return nullcontext(Warehouse(self.spark, url)) if url else in_process_warehouse(self.spark)
 
 
+def _registered(table: StoredTable, rows: DataFrame) -> StoredTable:
+    writer = with_folder_values(rows, table.partition_by).write
+    writer.partitionBy(*table.partition_by).parquet(table.location)
+    return table.create()
+
+
+def _unregister(table: StoredTable) -> None:
+    """A lasting metastore would otherwise keep an entry whose scratch folder is gone."""
+    if SparkContext._active_spark_context is table.spark.sparkContext:
+        table.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+
+
 def files_per_batch(stored: DataFrame) -> int:
     """How many of its files a batch takes for a replay to have `REPLAY_BATCHES` batches."""
     return max(1, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))

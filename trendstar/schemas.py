@@ -52,6 +52,8 @@ SNAPSHOT_COLUMNS = (
     *COUNTS,
     "description",
 )
+# Those that cleaning cannot do without.
+NEEDED_COLUMNS = tuple(name for name in SNAPSHOT_COLUMNS if name not in ("tags", "description"))
 
 RAW_RECORDS = struct_of(
     **dict.fromkeys(SNAPSHOT_COLUMNS, TEXT),

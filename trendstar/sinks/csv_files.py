@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from trendstar.functions.paths import with_folder_values
+
 # Null is an empty field and empty text is "". Outer blanks are kept.
 WRITE_DIALECT = {
     "header": "true",
@@ -24,6 +26,6 @@ RECORDS_PER_FILE = 1_000_000
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a folder's content by the rows as CSV, in one subfolder per partition if asked."""
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = with_folder_values(rows, partition_by).hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").partitionBy(*partition_by).options(**WRITE_DIALECT)
     writer.options(maxRecordsPerFile=RECORDS_PER_FILE, partitionOverwriteMode="static").csv(folder)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trendstar.functions.paths import listable_path
 from trendstar.storage import Location
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write each row (path, body) as the UTF-8 file `<folder>/<path>`.
+    """Write each row (path, body) as the UTF-8 file `<folder>/<path>`, by its `listable_path`.
 
     Spark's writers choose their own file names, so the tasks write these through Arrow's file
     systems. A retried task writes the same files again.
@@ -21,13 +23,14 @@ def unpack_files(files: DataFrame, folder: str) -> None:
         file_system, root = FileSystem.from_uri(target)
         for batch in batches:
             for path, body in zip(batch["path"].to_pylist(), batch["body"]):
-                if ".." in path.split("/"):
-                    raise ValueError(f"{path} leads out of the folder it is unpacked into")
                 file = f"{root}/{path}"
                 file_system.create_dir(file.rpartition("/")[0])
                 with file_system.open_output_stream(file, compression=None) as stream:
                     stream.write(body.as_py().encode())
         yield from ()
 
-    writing = files.select("path", "body").mapInArrow(write, "path string")
+    refusal = F.raise_error(F.concat("path", F.lit(" leads out of the folder it is unpacked into")))
+    leads_out = F.array_contains(F.split("path", "/"), "..")
+    path = F.when(leads_out, refusal).otherwise(listable_path(F.col("path")))
+    writing = files.select(path.alias("path"), "body").mapInArrow(write, "path string")
     writing.write.format("noop").mode("append").save()

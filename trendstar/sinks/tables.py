@@ -1,14 +1,15 @@
 """Partitioned external Parquet tables in the catalog, and the ways in which jobs change them.
 
 `overwrite` replaces all rows and `overwrite_partitions` the partitions that get rows. `rewrite`
-replaces partitions by rows that were computed from them, which is what a merge needs.
-A table takes one writer at a time.
+replaces partitions by rows that were computed from them, which is what a merge needs, and
+`exchange` works out which partitions those are. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from trendstar.errors import MissingInputError, SettingError
-from trendstar.functions.cells import text
-from trendstar.schemas import CLEANED, CLEANED_PARTITION, TEXT, require_schema
-from trendstar.storage import Location, literal_path
+from trendstar.functions.paths import folder_value, with_true_values
+from trendstar.schemas import BIGINT, CLEANED, CLEANED_PARTITION, RAW_RECORDS, TEXT, require_schema
+from trendstar.storage import Location, discard, literal_path, materialize
+
+# In rows that are rewritten with a limit per file, the column that says which share a file.
+FILE_NUMBER = "file_number"
 
 # A partition is named by its column values as a JSON object.
 Partition = str
@@ -27,16 +31,22 @@ Partition = str
 TableKind = Callable[[SparkSession, str, str], "StoredTable"]
 
 
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table by name, or stop with the list of the tables that its database does have."""
+def catalog_table(spark: SparkSession, name: str) -> StoredTable:
+    """A table by its name alone. If it is absent, stop with the names that its database has."""
     database, _, table = name.rpartition(".")
     listing = f"SHOW TABLES IN {database}" if database else "SHOW TABLES"
     present = sorted(row.tableName for row in spark.sql(listing).collect())
     if table.lower() not in map(str.lower, present):
         others = ", ".join(present) or "none"
         raise MissingInputError(f"the catalog has no table {name}; its tables are: {others}")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    definition = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    partition_by = tuple(definition.get("partition_columns", ()))
+    location = definition.get("location", "")
+    return StoredTable(spark, name, location, spark.table(name).schema, partition_by)
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    return catalog_table(spark, name).read()
 
 
 def cleaned_table(spark: SparkSession, name: str, location: str) -> StoredTable:
@@ -44,6 +54,11 @@ def cleaned_table(spark: SparkSession, name: str, location: str) -> StoredTable:
     return StoredTable(spark, name, location, CLEANED, CLEANED_PARTITION)
 
 
+def raw_table(spark: SparkSession, name: str, location: str) -> StoredTable:
+    """The archive of delivered records, partitioned by region."""
+    return StoredTable(spark, name, location, RAW_RECORDS, ("region",))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A partitioned Parquet folder under a catalog name.
@@ -65,6 +80,8 @@ class StoredTable:
             self._require_same_definition()
             return self
         folder = Location(self.spark, self.location)
+        if folder.exists() and folder.has_own_files():
+            raise SettingError(f"{self.location} has files outside the partitions of {self.name}")
         folder.make_folder()
         self.spark.sql(
             f"CREATE EXTERNAL TABLE IF NOT EXISTS {self.name} ({self._stored_schema.toDDL()}) "
@@ -85,20 +102,43 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of some or all partitions. The files of the others are not opened."""
-        rows = self._current_rows()
-        if partitions is not None:
-            rows = rows.where(self._partition.isin(*partitions))
-        return rows.select(*self.schema.fieldNames())
+        is_wanted = F.lit(True) if partitions is None else self._partition.isin(*partitions)
+        return self.read_where(is_wanted)
 
     def read_except(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of all other partitions."""
-        rows = self._current_rows().where(~self._partition.isin(*partitions))
-        return rows.select(*self.schema.fieldNames())
+        return self.read_where(~self._partition.isin(*partitions))
+
+    def read_where(self, is_wanted: Column) -> DataFrame:
+        """The rows of the partitions whose columns, as stored, meet a condition."""
+        self.spark.catalog.refreshTable(self.name)
+        return self._as_given(self.spark.table(self.name).where(is_wanted))
+
+    def read_stream(self) -> DataFrame:
+        """The rows that are there now, and those that are appended later."""
+        return self._as_given(self.spark.readStream.table(self.name))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which these rows belong. This collects one row per partition."""
-        distinct = self._with_derived(rows).select(*self.partition_by).distinct()
-        return {row[0] for row in distinct.select(self._partition).collect()}
+        return set(self.rows_by_partition(rows))
+
+    def belongs_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row that is yet to be written goes into one of the partitions."""
+        values = (self._stored_value(name).alias(name) for name in self.partition_by)
+        return _partition_name(*values).isin(*partitions)
+
+    def rows_by_partition(self, rows: DataFrame) -> Counter[Partition]:
+        """How many of these rows belong in each partition."""
+        counted = self._as_stored(rows).groupBy(*self.partition_by).count()
+        return Counter(dict(counted.select(self._partition, "count").collect()))
+
+    def data_files(self) -> DataFrame:
+        """The `path` and partition columns of each data file that the table's folder holds."""
+        partitioning = [self._stored_schema[name] for name in self.partition_by]
+        reader = self.spark.read.format("binaryFile")
+        reader = reader.schema(StructType([*reader.load([]).schema, *partitioning]))
+        files = reader.load(literal_path(self.location)).select("path", *self.partition_by)
+        return with_true_values(files, self.partition_by)
 
     def is_fed_by_stream(self) -> bool:
         """Whether Spark's file sink keeps a log here. Readers then see only the logged files."""
@@ -114,12 +154,22 @@ class StoredTable:
         self.finish_rewrite()
         self._insert(rows, "dynamic")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files."""
+        self.finish_rewrite()
+        self.spark.sql(f"INSERT INTO {self.name} TABLE {{rows}}", rows=self._for_writing(rows))
+
     def rewrite(
-        self, rows: DataFrame, may_empty: Collection[Partition] = (), label: str | None = None
+        self,
+        rows: DataFrame,
+        may_empty: Collection[Partition] = (),
+        label: str | None = None,
+        rows_per_file: int = 0,
     ) -> DataFrame:
         """As `overwrite_partitions`, for rows that are computed from the table itself.
 
-        Of the partitions in `may_empty`, those that get no row are emptied.
+        Of the partitions in `may_empty`, those that get no row are emptied. With `rows_per_file`,
+        the rows have a `FILE_NUMBER` that at most so many of one partition share.
 
         The rows are first staged in a hidden folder of the table. If the job then stops while it
         replaces the partitions, `finish_rewrite` completes it from there; a merge must call that
@@ -128,22 +178,50 @@ class StoredTable:
         """
         self._marker("staged").write_text("")
         rows.write.mode("overwrite").parquet(self._staging)
-        note = {"id": uuid.uuid4().hex, "label": label, "may_empty": sorted(may_empty)}
+        note = {
+            "id": uuid.uuid4().hex,
+            "label": label,
+            "may_empty": sorted(may_empty),
+            "rows_per_file": rows_per_file,
+        }
         self._marker("staged").write_text(json.dumps(note))
         self.finish_rewrite()
         return self._staged_rows(rows.schema)
 
+    def exchange(self, old: DataFrame, new: DataFrame, label: str | None = None) -> None:
+        """`rewrite` the table with `new` rows in place of the stored rows `old`.
+
+        Rows that are in both cancel out, so only the partitions that really change are written.
+        """
+        columns = self.schema.fieldNames()
+        signed = old.select(*columns, F.lit(-1).alias("gain")).union(new.select(*columns, F.lit(1)))
+        gains = signed.groupBy(*columns).agg(F.sum("gain").alias("gain"))
+        changes = materialize(gains.where("gain <> 0"))
+        partitions = self.partitions_of(changes)
+        each_copy = changes.withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("gain"))))
+        lost, won = (each_copy.where(test).select(*columns) for test in ("gain < 0", "gain > 0"))
+        self.rewrite(self.read(partitions).exceptAll(lost).union(won), partitions, label)
+        discard(changes)
+
     def finish_rewrite(self) -> None:
         """Complete the last rewrite if it was cut short."""
         if not self._is_half_rewritten():
             return
-        note, rows = self._last_rewrite(), self._staged_rows(self.schema)
-        self._insert(rows, "dynamic")
+        note = self._last_rewrite()
+        rows = self._staged_rows(StructType([*self.schema, StructField(FILE_NUMBER, BIGINT)]))
+        self._insert(rows, "dynamic", note.get("rows_per_file", 0))
         if may_empty := set(note["may_empty"]):
             for emptied in may_empty - self.partitions_of(rows):
                 self._empty(emptied)
         self._marker("finished").write_text(note["id"])
 
+    def forget_staged_rows(self) -> None:
+        """Give up the copy of its rows that the last rewrite staged."""
+        self.finish_rewrite()
+        if self._marker("rows").exists() and not self._marker("rows/_EMPTY").exists():
+            self.read(()).write.mode("overwrite").parquet(self._staging)
+            self._marker("rows/_EMPTY").write_text("")
+
     def last_label(self) -> str | None:
         """The label of the last rewrite that got as far as staging its rows."""
         return self._last_rewrite().get("label")
@@ -171,7 +249,7 @@ class StoredTable:
 
     @property
     def _partition(self) -> Column:
-        return F.to_json(F.struct(*self.partition_by), {"ignoreNullFields": "false"})
+        return _partition_name(*self.partition_by)
 
     @property
     def _staging(self) -> str:
@@ -183,24 +261,34 @@ class StoredTable:
     def _staged_rows(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(self._staging))
 
-    def _current_rows(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+    def _as_given(self, stored: DataFrame) -> DataFrame:
+        return with_true_values(stored.select(*self.schema.fieldNames()), self.partition_by)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: self._stored_value(name) for name in self.partition_by})
 
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        # Spark stores an empty partition value as null.
-        values = {name: text(F.expr(sql).cast("string")) for name, sql in self.derived.items()}
-        return rows.withColumns(values) if values else rows
+    def _stored_value(self, name: str) -> Column:
+        value = F.expr(self.derived[name]).cast("string") if name in self.derived else F.col(name)
+        return folder_value(value) if self._stored_schema[name].dataType == TEXT else value
 
-    def _insert(self, rows: DataFrame, mode: str) -> None:
+    def _for_writing(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         if self.is_fed_by_stream():
             raise SettingError(f"a stream appends to {self.name}; batch writes would go unseen")
-        in_order = self._with_derived(rows).select(*self._stored_schema.fieldNames())
-        # Rebalancing gives a small partition one file and shares a large one between tasks.
-        # The mode is set for this statement alone, as other threads may be using the session.
+        stored = self._as_stored(rows)
+        if rows_per_file:
+            arranged = stored.repartition(*self.partition_by, FILE_NUMBER)
+        else:
+            # Rebalancing gives a small partition one file and shares a large one between tasks.
+            arranged = stored.hint("rebalance", *self.partition_by)
+        return arranged.select(*self._stored_schema.fieldNames())
+
+    def _insert(self, rows: DataFrame, mode: str, rows_per_file: int = 0) -> None:
+        # The options are set for this statement alone, as other threads may be using the session.
+        limit = f", maxRecordsPerFile = {rows_per_file}" if rows_per_file else ""
+        options = f"partitionOverwriteMode = '{mode}'{limit}"
         self.spark.sql(
-            f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = '{mode}') TABLE {{rows}}",
-            rows=in_order.hint("rebalance", *self.partition_by),
+            f"INSERT OVERWRITE {self.name} WITH ({options}) TABLE {{rows}}",
+            rows=self._for_writing(rows, rows_per_file),
         )
 
     def _empty(self, partition: Partition) -> None:
@@ -213,14 +301,12 @@ class StoredTable:
             self.spark.sql(statement, args=json.loads(partition))
 
     def _require_same_definition(self) -> None:
-        found = self.spark.table(self.name).schema
-        require_schema(self.name, found, self._stored_schema)
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-        definition = json.loads(described)
+        found = catalog_table(self.spark, self.name)
+        require_schema(self.name, found.schema, self._stored_schema)
         is_same = (
-            found.fieldNames() == self._stored_schema.fieldNames()
-            and tuple(definition.get("partition_columns", ())) == self.partition_by
-            and Location(self.spark, definition["location"]).path
+            found.schema.fieldNames() == self._stored_schema.fieldNames()
+            and found.partition_by == self.partition_by
+            and Location(self.spark, found.location).path
             == Location(self.spark, self.location).path
         )
         if not is_same:
@@ -228,3 +314,7 @@ class StoredTable:
                 f"the catalog already has a table {self.name} whose location, partitioning or "
                 f"column order is not that of {self.location}"
             )
+
+
+def _partition_name(*values: Column | str) -> Column:
+    return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})

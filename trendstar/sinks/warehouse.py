@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -24,6 +25,17 @@ LONG_TEXT_TYPES = {"jdbc:derby:": "CLOB", "jdbc:h2:": "CLOB"}
 # Not every database can index text of any length. The only text key is a date written yyyyMMdd.
 TEXT_KEY_TYPE = "VARCHAR(255)"
 LOAD_ATTEMPTS = 3
+# The SQL states by which Derby, PostgreSQL, MySQL and H2 say that a table or its schema is absent.
+NO_SUCH_TABLE = ("42X05", "42Y07", "42P01", "3F000", "42S02", "42S03", "42S04")
+# A table's name is put into statements as it is, so it must be a plain one, with or without schema.
+TABLE_NAME = r"(?:[A-Za-z][A-Za-z0-9_]*\.)?[A-Za-z][A-Za-z0-9_]*"
+
+
+def stored_as(table: StarTable, name: str) -> StarTable:
+    """One of the star's tables under another name in the warehouse."""
+    if not re.fullmatch(TABLE_NAME, name):
+        raise SettingError(f"{name!r} is not a plain table name")
+    return replace(table, name=name)
 
 
 @dataclass(frozen=True)
@@ -54,15 +66,16 @@ class Warehouse:
         if self.has_table(table):
             return
         columns = [f'"{name}" {self._column_type(table, name)} NOT NULL' for name in table.columns]
-        key = ", ".join(f'"{name}"' for name in table.primary_key)
-        self.execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
+        self.execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, {_primary_key(table)})")
 
     def has_table(self, table: StarTable) -> bool:
         with closing(self._connect()) as connection:
             try:
                 connection.createStatement().execute(f"SELECT 1 FROM {table.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in NO_SUCH_TABLE:
+                    return False
+                raise
         return True
 
     def empty(self, table: StarTable) -> None:
@@ -73,15 +86,18 @@ class Warehouse:
     ) -> None:
         """Make the table hold exactly `rows`, of which there are `row_count`.
 
-        The table is emptied and so keeps its keys, rules and grants; without `keep_rules` it is
-        created anew with none. A task that is lost just after its commit is run again by Spark,
-        which breaks the key or doubles rows. Either is noticed here, and the load starts over.
+        The table is created if absent, or else emptied, so that it keeps its grants. Without
+        `keep_rules` its primary key and not-null rules are lifted, until the next load with them.
+        A task that is lost just after its commit is run again by Spark, which breaks the key or
+        doubles rows. Either is noticed here, and the load starts over.
         """
+        self.create_table(table)
+        self._set_rules(table, keep_rules)
         writer = (
             rows.select(*table.columns)
             .repartition(self._tasks_for(row_count))
             .sortWithinPartitions(*table.primary_key)
-            .write.options(truncate=keep_rules, batchsize=self.batch_rows)
+            .write.options(truncate=True, batchsize=self.batch_rows)
         )
         failure = None
         for attempt in range(1, LOAD_ATTEMPTS + 1):
@@ -118,6 +134,28 @@ class Warehouse:
         with closing(self._connect()) as connection:
             connection.createStatement().execute(statement)
 
+    def _set_rules(self, table: StarTable, are_wanted: bool) -> None:
+        """The primary key goes first and returns last, so it tells whether all rules hold."""
+        key_name, alter = self._primary_key_name(table), f"ALTER TABLE {table.name}"
+        if not are_wanted:
+            if key_name:
+                self.execute(f'{alter} DROP CONSTRAINT "{key_name}"')
+            for name in table.columns:
+                self.execute(f'{alter} ALTER COLUMN "{name}" DROP NOT NULL')
+        elif not key_name:
+            self.empty(table)
+            for name in table.columns:
+                self.execute(f'{alter} ALTER COLUMN "{name}" SET NOT NULL')
+            self.execute(f"{alter} ADD {_primary_key(table)}")
+
+    def _primary_key_name(self, table: StarTable) -> str | None:
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            as_stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            schema, _, name = as_stored(table.name).rpartition(".")
+            keys = catalog.getPrimaryKeys(None, schema or connection.getSchema(), name)
+            return keys.getString("PK_NAME") if keys.next() else None
+
     def _numbers(self, query: str) -> list[int]:
         """The one row of a query for whole numbers, with 0 for null."""
         with closing(self._connect()) as connection:
@@ -151,6 +189,11 @@ class Warehouse:
         return next(special, "TEXT")
 
 
+def _primary_key(table: StarTable) -> str:
+    columns = ", ".join(f'"{name}"' for name in table.primary_key)
+    return f"PRIMARY KEY ({columns})"
+
+
 @contextmanager
 def in_process_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     """An empty in-memory Derby database for the length of a block. It needs no server or port."""

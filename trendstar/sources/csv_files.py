@@ -1,18 +1,27 @@
-"""Reading CSV whose quoted fields hold commas, doubled quotes and line breaks, as text cells."""
+"""Reading CSV whose quoted fields hold commas, doubled quotes and line breaks, as text cells.
+
+Records end with LF, CRLF or the file, and lines of only blanks between them are skipped. A file is
+normally read whole by Spark's own reader. One that is very large, or in which that reader would
+lose a carriage return or keep a blank line, is cut into records first. The rows are the same.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendstar.functions.cells import text
+from trendstar.functions.cells import has_form, text
+from trendstar.operators.joins import lookup_join
 from trendstar.schemas import TEXT, struct_of
 from trendstar.settings import SHUFFLE_TASKS, WHOLE_CSV_BYTES, WHOLE_CSV_SHARES
-from trendstar.sources.large_csv import record_texts
-from trendstar.storage import literal_path
+from trendstar.sources.large_csv import BLANKS, record_texts
+from trendstar.storage import Location, literal_path, materialize
+
+log = logging.getLogger(__name__)
 
 # Every file ending .csv, at any depth.
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -21,8 +30,14 @@ CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 # together in a file that mixes LF and CRLF. So records end at LF, and a CR is taken off after.
 QUOTING = {"quote": '"', "escape": '"'}
 CSV_DIALECT = {**QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n"}
+# Spark reads a quoted empty field as null unless null has another spelling. Giving it one that
+# no text holds (Unicode noncharacters) leaves only unquoted empty fields null.
+KEEP_EMPTY_TEXT = {"nullValue": "\uffff\ufffe\uffff"}
+SKIP_LEADING_BLANKS = {"ignoreLeadingWhiteSpace": "true"}
 
 ORIGIN = ("_metadata.file_path AS file", "_metadata.file_modification_time AS modified")
+# The files to cut are picked out by name. If they are more than this, all files are cut.
+MAX_NAMED_FILES = 10_000
 
 
 def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -30,36 +45,103 @@ def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return spark.read.options(**CSV_FILES).text(list(map(literal_path, folders)), lineSep="\n")
 
 
-def read_records(
-    spark: SparkSession, folders: Sequence[str], names: Sequence[str], options: Mapping[str, str]
-) -> DataFrame:
-    """The records of the CSV files under the folders, with their `file` and its `modified` time.
-
-    Fields are named by position. A file is read by one task, unless that would hold up the rest.
-    """
-    paths = list(map(literal_path, folders))
-    reader = spark.read.schema(_as_text(names)).options(**CSV_FILES, **CSV_DIALECT, **options)
-    limit = _whole_file_limit(spark, paths)
-    if limit is None:
-        return _without_line_ends(reader.csv(paths).selectExpr(*ORIGIN, "*"), names)
-
-    is_large = F.col("_metadata.file_size") > limit
-    whole = reader.csv(paths).where(~is_large).selectExpr(*ORIGIN, "*")
-    texts = record_texts(
-        read_lines(spark, folders).where(is_large),
-        blanks_before_quotes=options.get("ignoreLeadingWhiteSpace") == "true",
-    )
-    cells = F.from_csv("record", _as_text(names).toDDL(), {**QUOTING, **options})
-    shared = texts.select("file", "modified", F.inline(F.array(cells)))
-    return _without_line_ends(whole.unionByName(shared), names)
+class CsvFiles:
+    """The CSV files under some folders. Those that Spark's listing hides are reported."""
+
+    def __init__(self, spark: SparkSession, folders: Sequence[str], options: Mapping[str, str]):
+        self._spark, self._folders, self._options = spark, folders, options
+        self._skips_blanks = SKIP_LEADING_BLANKS.items() <= options.items()
+        for folder in folders:
+            for path in Location(spark, folder).hidden_files(".csv"):
+                log.warning("%s is not read: rename the part that starts with _ or .", path)
+        lines = read_lines(spark, folders)
+        self._files = materialize(self._inspected(lines))
+        self._cut_files = self._files_to_cut()
+        self._texts = None
+        if self._cut_files:
+            to_cut = lines.where(self._is_cut(F.col("_metadata.file_path")))
+            self._texts = record_texts(to_cut, blanks_before_quotes=self._skips_blanks)
+
+    def records(self, names: Sequence[str]) -> DataFrame:
+        """Each record's `file`, that one's `modified` time, and its fields, named by position."""
+        reader = self._spark.read.schema(_as_text(names)).options(**CSV_FILES, **CSV_DIALECT)
+        whole = reader.options(**self._options).csv(list(map(literal_path, self._folders)))
+        whole = whole.where(~self._is_cut(F.col("_metadata.file_path")))
+        records = _without_line_ends(whole.selectExpr(*ORIGIN, "*"), names)
+        if self._texts is None:
+            return records
+        cells = F.from_csv("record", _as_text(names).toDDL(), {**QUOTING, **self._options})
+        cut = self._texts.where("NOT is_header")
+        return records.unionByName(cut.select("file", "modified", F.inline(F.array(cells))))
+
+    def headers(self) -> DataFrame:
+        """Each `file` that has a record, with the `names` in its first one."""
+        headers = self._files.where(~self._is_cut(F.col("file"))).select("file", "record")
+        if self._texts is not None:
+            headers = headers.union(self._texts.where("is_header").select("file", "record"))
+        padding = BLANKS if self._skips_blanks else ""
+        field = F.lit(rf'\G{padding}((?:"(?:[^"]++|"")*+")?[^,]*+),')
+        fields = F.regexp_extract_all(F.concat("record", F.lit(",")), field, 1)
+        return headers.select("file", F.transform(fields, _unquoted).alias("names"))
+
+    def records_at(self, layouts: DataFrame, names: Sequence[str]) -> DataFrame:
+        """As `records`, for the files in the stored `layouts`, with their fields in any order.
+
+        `layouts` has each `file` with the `positions` of the names, from 1, or 0 for none.
+        """
+        width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
+        cells = [f"cell_{position}" for position in range(1, width + 1)]
+        records = self.records(cells).select("file", "modified", F.array(*cells).alias("cells"))
+        fields = (f"get(cells, positions[{index}] - 1) {name}" for index, name in enumerate(names))
+        return lookup_join(records, layouts, ["file"]).selectExpr("file", "modified", *fields)
+
+    def _inspected(self, lines: DataFrame) -> DataFrame:
+        """Each `file` with its `size`, its first line as `record`, and whether it `is_tricky`."""
+        line, first = F.col("value"), F.col("first")
+        is_blank = has_form(line, BLANKS)
+        is_skipped = is_blank if self._skips_blanks else line == ""
+        has_inner_cr = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+        is_kept_blank = is_blank & ~is_skipped & (line != "\r")
+        files = (
+            lines.selectExpr(ORIGIN[0], "_metadata.file_size AS size", "value")
+            .withColumn("number", F.monotonically_increasing_id())
+            .groupBy("file", "size")
+            .agg(
+                F.min_by(line, F.when(~is_skipped, F.col("number"))).alias("first"),
+                F.max_by(is_blank, "number").alias("ends_blank"),
+                (F.sum(F.octet_length(line) + 1) - F.col("size")).alias("extra_bytes"),
+                # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+                F.collect_set(has_inner_cr | is_kept_blank).alias("odd"),
+            )
+        )
+        # The lines lack a byte order mark's three bytes, and the last may have had no line end.
+        has_blank_tail = F.col("ends_blank") & F.col("extra_bytes").isin(1, -2)
+        has_odd_header = has_form(first, BLANKS) | (F.regexp_count(first, F.lit('"')) % 2 == 1)
+        is_tricky = F.array_max("odd") | has_blank_tail | has_odd_header
+        record = F.regexp_replace(first, r"\r\z", "")
+        return files.select("file", "size", record.alias("record"), is_tricky.alias("is_tricky"))
+
+    def _files_to_cut(self) -> list[str]:
+        """The tricky files, and those that would hold up the rest if one task read them whole."""
+        spark, is_large = self._spark, F.col("size") > WHOLE_CSV_BYTES.of(self._spark)
+        if self._files.where(F.col("is_tricky") | is_large).isEmpty():
+            return []
+        fair_share = self._files.agg(F.sum("size")).first()[0] // SHUFFLE_TASKS.of(spark)
+        is_large &= F.col("size") > WHOLE_CSV_SHARES.of(spark) * fair_share
+        to_cut = self._files.where(F.col("is_tricky") | is_large).select("file")
+        return [row.file for row in to_cut.take(MAX_NAMED_FILES + 1)]
+
+    def _is_cut(self, file: Column) -> Column:
+        return F.lit(True) if len(self._cut_files) > MAX_NAMED_FILES else file.isin(self._cut_files)
 
 
 def stream_records(
     spark: SparkSession, folder: str, names: Sequence[str], options: Mapping[str, str]
 ) -> DataFrame:
-    """`read_records` as a stream of the files that are there now, and those that arrive later.
+    """`CsvFiles.records` as a stream of the files that are there now, and those that arrive later.
 
-    Here every file is read by one task.
+    Here every file is read whole, so a record's last non-null field loses a final CR even if
+    that is inside quotes.
     """
     reader = spark.readStream.schema(_as_text(names)).options(**CSV_FILES, **CSV_DIALECT, **options)
     # By default Spark skips a file that was written a week before the newest one it has seen.
@@ -67,22 +149,15 @@ def stream_records(
     return _without_line_ends(records.selectExpr(*ORIGIN, "*"), names)
 
 
-def _whole_file_limit(spark: SparkSession, paths: list[str]) -> int | None:
-    """The size beyond which files are shared between tasks; None if no file is that large."""
-    files = spark.read.format("binaryFile").options(**CSV_FILES).load(paths)
-    size = F.col("_metadata.file_size")
-    if files.where(size > WHOLE_CSV_BYTES.of(spark)).isEmpty():
-        return None
-    total, largest = files.select(size).agg(F.sum("file_size"), F.max("file_size")).first()
-    fair_share = total // SHUFFLE_TASKS.of(spark)
-    limit = max(WHOLE_CSV_BYTES.of(spark), WHOLE_CSV_SHARES.of(spark) * fair_share)
-    return limit if largest > limit else None
-
-
 def _as_text(names: Sequence[str]) -> StructType:
     return struct_of(**dict.fromkeys(names, TEXT))
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(has_form(field, '(?s)".*"'), inner).otherwise(field)
+
+
 def _without_line_ends(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Take off the CR that a CRLF leaves on a record's last field, or in place of a blank line."""
     filled = (F.when(F.isnotnull(name), name) for name in reversed(names))
@@ -90,7 +165,7 @@ def _without_line_ends(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
     def without_cr(name: str) -> Column:
         has_cr = (F.col("last_field") == name) & F.col(name).endswith("\r")
-        return F.when(has_cr, text(F.rtrim(name, F.lit("\r")))).otherwise(F.col(name))
+        return F.when(has_cr, text(F.left(name, F.length(name) - 1))).otherwise(F.col(name))
 
     is_blank_line = F.col(names[0]).eqNullSafe("\r") & (F.col("last_field") == names[0])
     cells = {name: without_cr(name) for name in names}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trendstar.functions.paths import with_true_values
 from trendstar.schemas import (
     CLEANED,
     KEY_BLOCK,
@@ -15,7 +16,7 @@ from trendstar.schemas import (
     struct_of,
 )
 from trendstar.sources.categories import parse_category_documents
-from trendstar.storage import literal_path
+from trendstar.storage import Location, literal_path
 
 RAW_TABLE, CATEGORY_TABLE, CLEANED_TABLE = "raw_snapshots", "category_files", "cleaned_videos"
 
@@ -31,8 +32,9 @@ def warehouse_name(table: StarTable) -> str:
 
 def read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """The declared columns of one table, which may be a single file or a partitioned folder."""
-    rows = spark.read.schema(schema).parquet(literal_path(table_path(data_dir, name)))
-    return rows.select(*schema.fieldNames())
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(schema).parquet(literal_path(path)).select(*schema.fieldNames())
+    return with_true_values(rows, Location(spark, path).partition_columns())
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:

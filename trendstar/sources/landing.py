@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from trendstar.errors import MissingInputError
-from trendstar.functions.cells import utc_wall_clock
-from trendstar.schemas import CATEGORY_DOCUMENT, RAW_RECORDS, SNAPSHOT_COLUMNS
+from trendstar.errors import MissingInputError, SettingError
+from trendstar.functions import paths
+from trendstar.functions.cells import text, utc_wall_clock
+from trendstar.schemas import CATEGORY_DOCUMENT, NEEDED_COLUMNS, RAW_RECORDS, SNAPSHOT_COLUMNS
 from trendstar.sources.categories import JSON_DIALECT, category_items
-from trendstar.sources.csv_files import read_records, stream_records
-from trendstar.storage import Location, literal_path
+from trendstar.sources.csv_files import (
+    KEEP_EMPTY_TEXT,
+    SKIP_LEADING_BLANKS,
+    CsvFiles,
+    stream_records,
+)
+from trendstar.storage import Location, literal_path, materialize
+
+log = logging.getLogger(__name__)
 
-SNAPSHOT_OPTIONS = {"ignoreLeadingWhiteSpace": "true"}
 CATEGORY_FILE_SUFFIX = "_category_id.json"
 PARTITION_PREFIX = "region="
 
@@ -27,10 +37,14 @@ class Landing:
 
     The regions are whichever folders are there. A folder may also be named `region=<REGION>`,
     as Spark and Hive name the folders that they write.
+
+    Fields go by position, unless they go `by_header`: by the names in each file's first record,
+    in any ASCII case. A file that lacks or repeats a needed name is then reported and left out.
     """
 
     spark: SparkSession
     root: str
+    by_header: bool = False
 
     def regions(self) -> list[str]:
         return sorted(set(self._region_by_folder().values()))
@@ -41,15 +55,31 @@ class Landing:
         Each has its `region`, its `source_file` below the root, and as `delivered_at` the time
         at which that file was last written.
         """
-        folders = self._folders(regions)
-        return self._as_raw(read_records(self.spark, folders, SNAPSHOT_COLUMNS, SNAPSHOT_OPTIONS))
+        files = CsvFiles(self.spark, self._folders(regions), SKIP_LEADING_BLANKS)
+        if not self.by_header:
+            return self._as_raw(files.records(SNAPSHOT_COLUMNS))
+        layouts = materialize(_layouts(files.headers()))
+        refused = self._with_origin(layouts.where("NOT is_usable"))
+        for file in refused.coalesce(1).toLocalIterator():
+            log.warning(
+                "%s is refused: its header lacks %s and repeats %s",
+                file.source_file,
+                file.lacking,
+                file.repeated,
+            )
+        usable = layouts.where("is_usable").select("file", "positions")
+        return self._as_raw(files.records_at(usable, SNAPSHOT_COLUMNS))
 
     def arriving_records(self, files_per_batch: int | None = None) -> DataFrame:
         """`records` as a stream: the files that are there now, and those that arrive later."""
+        if self.by_header:
+            raise SettingError("a stream reads the delivered files by position only")
         pace = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
         (root,) = self._folders(None)
-        options = {**SNAPSHOT_OPTIONS, **pace}
-        return self._as_raw(stream_records(self.spark, root, SNAPSHOT_COLUMNS, options))
+        options = {**SKIP_LEADING_BLANKS, **KEEP_EMPTY_TEXT, **pace}
+        records = stream_records(self.spark, root, SNAPSHOT_COLUMNS, options)
+        cells = {name: text(F.col(name)) for name in SNAPSHOT_COLUMNS}
+        return self._as_raw(records.withColumns(cells))
 
     def categories(self, regions: Collection[str] | None = None) -> DataFrame:
         """The items of some or all regions' category documents."""
@@ -66,7 +96,7 @@ class Landing:
         self, reader: DataFrameReader, regions: Collection[str] | None = None
     ) -> DataFrame:
         expected = (
-            f"{self.root}/{folder}/{region}{CATEGORY_FILE_SUFFIX}"
+            f"{self.root}/{folder}/{paths.listable_name(region + CATEGORY_FILE_SUFFIX)}"
             for folder, region in self._region_by_folder(regions).items()
         )
         present = [literal_path(path) for path in expected if Location(self.spark, path).exists()]
@@ -99,14 +129,41 @@ class Landing:
         below_root = F.when(F.col("file").startswith(root), F.replace("file", F.lit(root)))
         below_root = below_root.otherwise(F.raise_error(f"a file is not below {root}"))
         folder = F.substring_index("source_file", "/", 1)
-        partition_value = _unescaped(F.substring_index(folder, "=", -1))
+        partition_value = paths.true_value(_unescaped(F.substring_index(folder, "=", -1)))
         region = F.when(folder.startswith(PARTITION_PREFIX), partition_value).otherwise(folder)
-        return rows.withColumn("source_file", _unescaped(below_root)).withColumn("region", region)
+        return (
+            rows.withColumn("source_file", _unescaped(below_root))
+            .withColumn("source_file", paths.true_path(F.col("source_file")))
+            .withColumn("region", region)
+        )
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Each `file`'s `positions` of the columns, and the needed ones `lacking` and `repeated`."""
+
+    def times(needed: Column) -> Column:
+        return F.size(F.filter("names", lambda name: name == needed))
+
+    lowered = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+    positions = F.array(*(F.array_position("names", column) for column in SNAPSHOT_COLUMNS))
+    needed = F.lit(list(NEEDED_COLUMNS))
+    return (
+        headers.withColumn("names", lowered)
+        .select(
+            "file",
+            positions.cast("array<int>").alias("positions"),
+            F.filter(needed, lambda name: times(name) == 0).alias("lacking"),
+            F.filter(needed, lambda name: times(name) > 1).alias("repeated"),
+        )
+        .withColumn("is_usable", F.size("lacking") + F.size("repeated") == 0)
+    )
 
 
 def _region_of_folder(name: str) -> str:
-    is_partition = name.startswith(PARTITION_PREFIX)
-    return unquote(name.removeprefix(PARTITION_PREFIX)) if is_partition else name
+    if not name.startswith(PARTITION_PREFIX):
+        return paths.true_name(name)
+    value = unquote(name.removeprefix(PARTITION_PREFIX))
+    return value[1:] if re.fullmatch(f"_{paths.NULL_LIKE_VALUE}", value) else value
 
 
 def _unescaped(path: Column) -> Column:

@@ -19,7 +19,7 @@ BLANKS = r"[\x00-\x20]*+"
 
 
 def record_texts(text_lines: DataFrame, *, blanks_before_quotes: bool) -> DataFrame:
-    """The `record` texts after each file's header, with their `file` and its `modified` time.
+    """Each `record` without its line end, its `file`, that one's `modified` time, and `is_header`.
 
     `text_lines` comes straight from Spark's text reader.
     """
@@ -36,9 +36,11 @@ def record_texts(text_lines: DataFrame, *, blanks_before_quotes: bool) -> DataFr
         _chained(chunked, in_chunk)
         .where(F.col("opens") | ~has_form(F.col("value"), BLANKS))
         .withColumn("number", ended_before)
-        .where("chunk > 1 OR number > 0")
         .groupBy("file", "modified", "chunk", "number")
-        .agg(F.array_join(in_order, "\n").alias("record"))
+        .agg(
+            F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"),
+            F.expr("bool_or(line = header_line) AS is_header"),
+        )
         .drop("chunk", "number")
     )
 
@@ -64,6 +66,7 @@ def _block_cuts(lines: DataFrame) -> DataFrame:
     """Number the `chunk` of whole records that starts in each block, after its line `cut_after`.
 
     A block that lies wholly inside one quoted field starts none, and continues the one before.
+    `header_line` is the file's first line that is not blank.
     """
     in_block = Window.partitionBy("file", "block").orderBy("line")
     in_file = Window.partitionBy("file").orderBy("block")
@@ -74,13 +77,16 @@ def _block_cuts(lines: DataFrame) -> DataFrame:
             F.max_by("opens", "line").alias("opens"),
             F.max_by("stays_open", "line").alias("stays_open"),
             F.min(F.when(~F.col("stays_open"), F.col("line"))).alias("first_closing"),
+            F.min(F.when(~has_form(F.col("value"), BLANKS), F.col("line"))).alias("first_filled"),
         )
     )
     starts_inside = F.lag("opens", default=False).over(in_file)
     return (
         _chained(blocks, in_file)
         .withColumn("cut_after", F.when(starts_inside, F.col("first_closing")).otherwise(-1))
-        .select("file", "block", "cut_after", F.count("cut_after").over(in_file).alias("chunk"))
+        .withColumn("chunk", F.count("cut_after").over(in_file))
+        .withColumn("header_line", F.first("first_filled", ignorenulls=True).over(in_file))
+        .select("file", "block", "cut_after", "chunk", "header_line")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
 from urllib.parse import quote
@@ -17,6 +18,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from trendstar.errors import SettingError
 from trendstar.session import is_single_process
 
+# Where Spark's writers keep the files that they have not committed.
+WRITERS_FOLDERS = ("_temporary", ".spark-staging")
 ROW_OVERHEAD_BYTES = 64
 VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -60,6 +63,42 @@ class Location:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_own_files(self) -> bool:
+        """Whether this is a file, or a folder with a file directly inside that is not hidden."""
+        entries = self._fs.listStatus(self._path)
+        names = (entry.getPath().getName() for entry in entries if entry.isFile())
+        return any(not name.startswith(("_", ".")) for name in names)
+
+    def partition_columns(self) -> list[str]:
+        """The columns that the names of the nested folders spell, as in `region=US/year=2024`."""
+        columns, level = [], self._path
+        while entries := self._glob(f"{literal_path(level.toString())}/*=*"):
+            if not entries[0].isDirectory():
+                break
+            level = entries[0].getPath()
+            columns.append(level.getName().partition("=")[0])
+        return columns
+
+    def hidden_files(self, suffix: str) -> Iterator[str]:
+        """The files with this suffix, at any depth, that Spark's readers take for hidden.
+
+        The JVM does the searching, level by level, and hands over only the hidden names.
+        """
+        level = literal_path(self.path)
+        while self._glob(f"{level}/*"):
+            for entry in self._glob(f"{level}/[_.]*"):
+                name = entry.getPath().getName()
+                if name.startswith(WRITERS_FOLDERS) or (name.startswith("_") and "=" in name):
+                    continue
+                files = self._fs.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    if (path := files.next().getPath().toString()).endswith(suffix):
+                        yield path
+            level += "/[!_.]*"
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._as_path(pattern)) or ()
+
     def read_text(self) -> str:
         """The content of a small file; empty if the file is absent."""
         if not self.exists():
@@ -130,13 +169,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in shared scratch space, and read that instead.
 
     This cuts the lineage in a way that outlives lost executors. Unlike with a checkpoint, later
     steps read only the columns they need, and the size of the result can be measured.
+    A stream's batch has a session of its own, and `read_in` brings its rows to another.
     """
-    spark = rows.sparkSession
+    spark = read_in or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
