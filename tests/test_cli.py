@@ -39,7 +39,8 @@ def test_separately_started_stages_share_only_stored_data(
     assert_rows(warehouse.read(REGION_DIM), [(1, "US")])
 
     assert main(["merge", *landing, *table, "--region", "GB"]) == 0
-    assert main(["publish-csv", *table, *star]) == 0
+    assert main(["compact", *table[:2]]) == 0
+    assert main(["publish-csv", *table[:2], *star]) == 0
     assert main(["load", *star, *database]) == 0
     assert_rows(warehouse.read(VIDEO_FACT).select("region_key", "views"), [(1, 7), (2, 100)])
 
@@ -105,6 +106,11 @@ def test_the_jobs_keep_a_dataset_that_the_queries_can_read(spark, landing, tmp_p
     assert_rows(query("clean_reconciliation").select("dropped_rows"), [(0,), (1,)])
     assert query("warehouse_constraint_check").where("null_rows + duplicate_keys = 0").count() == 6
 
+    lake = [*data, "--database", "lake", "--journal", str(tmp_path / "journal")]
+    assert main(["purge", "--channel", "Channel", *table[:2], *lake]) == 0
+    for name in ("raw_snapshots", "cleaned", "dw_video_fact", "dw_video_dim", "dw_channel_dim"):
+        assert spark.table(f"lake.{name}").isEmpty()
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0

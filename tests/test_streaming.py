@@ -109,6 +109,62 @@ def test_a_batch_rewrites_only_the_periods_that_it_touches(spark, new_table, tmp
     assert_rows(table.read().select("publish_time", "views"), [(day(1), 500), (day(2), 100)])
 
 
+@pytest.mark.parametrize("summary", ["facts", "sessions", "milestones"])
+def test_one_late_row_leaves_unrelated_partitions_unread_and_unwritten(
+    spark, new_table, tmp_path, run, summary
+):
+    def row(number: int, trending: int, **values: object) -> dict:
+        names = {"video_id": f"v{number}", "channel_title": f"c{number}"}
+        dates = {"publish_time": day(trending - 5), "trending_date": day(trending)}
+        return listing(**names | dates | {"views": 200_000} | values)
+
+    on_time = [row(number, 15 + number % 3 * 30) for number in range(90)]
+    late = [row(1, 45, trending_date=day(43), views=300_000)]
+    track, kind = summaries.SUMMARIES[summary]
+    table, inbox = new_table(kind, buckets=4), Inbox(spark, tmp_path / "inbox", CLEANED)
+    inbox.deliver(on_time)
+    track(inbox.stream(), table, run).awaitTermination()
+
+    files = data_files(table.location)
+    column, value = ("channel_title", "c1") if summary == "sessions" else ("video_id", "v1")
+    (own,) = (f for f in files if value in pq.ParquetFile(f).read()[column].to_pylist())
+    unrelated = {file: file.read_bytes() for file in files - {own}}
+    for file, content in unrelated.items():
+        # Corrupted on purpose for the test: a batch that opened this file would fail.
+        file.write_bytes(bytes(len(content)))
+    inbox.deliver(late)
+    track(inbox.stream(), table, run).awaitTermination()
+
+    assert len(unrelated) == 11 and unrelated.keys() < data_files(table.location)
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    everything = write_dataset(tmp_path, cleaned_videos=on_time + late)
+    assert_matches_sql(table.read(), everything, STATEMENTS[summary])
+
+
+def test_a_few_updates_to_the_facts_are_appended_until_they_are_settled(
+    spark, new_table, tmp_path, run
+):
+    table, inbox = new_table(summaries.facts_table), Inbox(spark, tmp_path / "inbox", CLEANED)
+
+    def catch_up() -> None:
+        summaries.track_facts(inbox.stream(), table, run).awaitTermination()
+
+    inbox.deliver([listing(video_id=f"v{number}") for number in range(10)])
+    catch_up()
+    settled = data_files(table.location)
+    inbox.deliver([listing(video_id="v0", views=500)])
+    with crash_in(StoredTable, "append", after=True):
+        catch_up()
+    catch_up()
+
+    expected = [(500,)] + [(100,)] * 9
+    assert settled < data_files(table.location)
+    assert_rows(table.read().select("views"), expected)
+    table.settle()
+    assert_rows(spark.read.parquet(table.location).select("views"), expected)
+
+
 def test_a_restarted_cleaning_stream_takes_only_the_new_files(spark, new_table, tmp_path, run):
     table = new_table()
     deliveries = {

@@ -10,8 +10,9 @@ from pathlib import Path
 
 from trendstar import commands
 from trendstar.errors import TrendstarError
+from trendstar.jobs.compact import ROWS_PER_FILE
 from trendstar.session import start_session
-from trendstar.streaming.summaries import PERIOD_STARTS, SUMMARIES
+from trendstar.streaming.summaries import BUCKETS, PERIOD_STARTS, SUMMARIES
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,9 @@ OPTIONS = {
     "--landing": _required("the folder that has a folder of deliveries for each region"),
     "--region": {"action": "append", "help": "only this region; may be given several times"},
     "--table": {"default": "cleaned_videos", "help": "the cleaned table's name in the catalog"},
-    "--location": _required("the cleaned table's folder"),
+    "--location": {"help": "the cleaned table's folder, unless the catalog knows it already"},
+    "--by-header": _switch("take fields by each file's header, and refuse files that lack one"),
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the most rows in a file"},
     "--is-deduped": _switch("the target has no repeated rows, as after a merge; skip the search"),
     "--checkpoint": _required("the folder in which the stream keeps its progress"),
     "--every": {"help": "keep running, and look for files this often, such as '10 minutes'"},
@@ -78,6 +81,17 @@ OPTIONS = {
         "default": "month",
         "help": "what the summary is partitioned by, and so the least that a batch rewrites",
     },
+    "--buckets": {"type": int, "default": BUCKETS, "help": "hash partitions within each period"},
+    "--releases": _required("the folder that holds the star's releases"),
+    "--number": {**_required("the release's number"), "type": int},
+    "--channel": _required("the channel's exact title"),
+    "--into": {
+        "action": "append",
+        "type": _key_and_value,
+        "default": [],
+        "metavar": "FOLDER=TABLE",
+        "help": "load only this folder, into this table; may be given several times",
+    },
     "--star": _required("the folder that holds the star's six CSV folders"),
     "--by-title": _switch("each title of a renamed video keeps only its own days and peaks"),
     "--jdbc-url": _required("the warehouse's address"),
@@ -89,7 +103,7 @@ OPTIONS = {
     },
     "--connections": {"type": int, "default": 8, "help": "the most writers to one table"},
     "--allow-faults": _switch("load tables with nulls or repeated keys, without constraints"),
-    "--journal": _required("the folder that records this run's finished steps"),
+    "--journal": _required("the folder that records what this run has done"),
     "--regions-per-pass": {"type": int, "help": "record progress after so many regions"},
     "--dataset": _required("the folder that holds each stage's rows as a Parquet table"),
     "--database": {"default": "default", "help": "the catalog database of the star's tables"},
@@ -98,28 +112,35 @@ OPTIONS = {
 }
 
 _TABLE = ("--table", "--location")
+_DELIVERIES = ("--landing", "--region", "--by-header")
+_LAKE = ("--dataset", "--database")
 _STREAM = ("--checkpoint", "--every")
 _WAREHOUSE = ("--jdbc-url", "--jdbc-properties", "--connections")
 
 # Each command's function, followed by its options.
 COMMANDS = {
-    "clean": (commands.run_clean, "--landing", "--region", *_TABLE),
-    "merge": (commands.run_merge, "--landing", "--region", *_TABLE, "--is-deduped"),
+    "clean": (commands.run_clean, *_DELIVERIES, *_TABLE),
+    "merge": (commands.run_merge, *_DELIVERIES, *_TABLE, "--is-deduped"),
+    "compact": (commands.run_compact, *_TABLE, "--rows-per-file"),
     "follow": (commands.run_follow, "--landing", *_TABLE, *_STREAM),
-    "track": (commands.run_track, *_TABLE, "--summary", "--folder", "--period", *_STREAM),
-    "quarantine": (commands.run_quarantine, "--landing", "--region", "--folder"),
-    "archive": (commands.run_archive, "--landing", "--dataset"),
+    "track": (
+        commands.run_track, *_TABLE, "--summary", "--folder", "--period", "--buckets", *_STREAM
+    ),
+    "quarantine": (commands.run_quarantine, *_DELIVERIES, "--folder"),
+    "archive": (commands.run_archive, "--landing", "--by-header", "--dataset"),
     "export": (commands.run_export, *_TABLE, "--folder"),
     "publish-csv": (commands.run_publish_csv, *_TABLE, "--star", "--by-title"),
     "publish-warehouse": (commands.run_publish_warehouse, *_TABLE, *_WAREHOUSE, "--by-title"),
-    "load": (commands.run_load, "--star", *_WAREHOUSE, "--allow-faults"),
-    "refresh": (commands.run_refresh, "--landing", *_TABLE, "--star", *_WAREHOUSE),
+    "load": (commands.run_load, "--star", *_WAREHOUSE, "--allow-faults", "--into"),
+    "release": (commands.run_release, *_TABLE, "--releases", "--by-title"),
+    "roll-back": (commands.run_roll_back, "--releases", "--number"),
+    "refresh": (commands.run_refresh, "--landing", "--by-header", *_TABLE, "--star", *_WAREHOUSE),
     "resume": (
         commands.run_resume, "--landing", *_TABLE, "--star", "--journal", "--regions-per-pass"
     ),
-    "merge-star": (
-        commands.run_merge_star, *_TABLE, "--dataset", "--database", "--since", "--is-deduped"
-    ),
+    "merge-star": (commands.run_merge_star, *_TABLE, *_LAKE, "--since", "--is-deduped"),
+    "repair-star": (commands.run_repair_star, *_LAKE, "--journal"),
+    "purge": (commands.run_purge, "--channel", *_TABLE, *_LAKE, "--journal"),
     "query": (commands.run_query, "--dataset", "--output"),
 }
 

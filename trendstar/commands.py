@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstar.errors import SettingError
-from trendstar.jobs import clean, merge, publish
+from trendstar.jobs import clean, compact, merge, publish, purge, repair
+from trendstar.jobs.releases import Releases
 from trendstar.jobs.resumable import ResumableRun
-from trendstar.schemas import CLEANED_PARTITION, STAR_TABLES
+from trendstar.schemas import (
+    CHANNEL_DIM,
+    CLEANED_PARTITION,
+    STAR_TABLES,
+    VIDEO_DIM,
+    VIDEO_FACT,
+    StarTable,
+)
 from trendstar.sinks.csv_files import write_csv
-from trendstar.sinks.tables import StoredTable, cleaned_table
+from trendstar.sinks.tables import StoredTable, catalog_table, cleaned_table, raw_table
 from trendstar.sinks.warehouse import Warehouse
 from trendstar.sources import dataset
 from trendstar.sources.landing import Landing
@@ -30,19 +38,24 @@ QUERY_PACKAGES = ("sources", "plans", "jobs", "quality", "reports", "tags", "str
 
 def run_clean(spark: SparkSession, args: Namespace) -> None:
     """Clean delivered files into the cleaned table, replacing the partitions that get rows."""
-    clean.clean_deliveries(Landing(spark, args.landing), _table(spark, args), args.region)
+    clean.clean_deliveries(_landing(spark, args), _table(spark, args), args.region)
 
 
 def run_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered files into the cleaned table row by row, keeping the older days."""
-    landing = Landing(spark, args.landing)
+    landing = _landing(spark, args)
     records, categories = landing.records(args.region), landing.categories(args.region)
     merge.merge_deliveries(records, categories, _table(spark, args), is_deduped=args.is_deduped)
 
 
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the cleaned table's small files into few large ones, without changing a row."""
+    compact.compact_table(spark, _table(spark, args).create().name, args.rows_per_file)
+
+
 def run_follow(spark: SparkSession, args: Namespace) -> None:
     """Append each newly delivered file to the cleaned table, exactly once."""
-    landing, run = Landing(spark, args.landing), StreamRun(args.checkpoint, args.every)
+    landing, run = _landing(spark, args), StreamRun(args.checkpoint, args.every)
     records, categories = landing.arriving_records(), landing.categories()
     append_cleaned(records, categories, _table(spark, args), run).awaitTermination()
 
@@ -53,20 +66,20 @@ def run_track(spark: SparkSession, args: Namespace) -> None:
     if not source.is_fed_by_stream():
         raise SettingError(f"batch jobs rewrite {source.name}, so its rows would count twice")
     track, kind = SUMMARIES[args.summary]
-    summary = kind(spark, f"{source.name}_{args.summary}", args.folder, args.period)
+    summary = kind(spark, f"{source.name}_{args.summary}", args.folder, args.period, args.buckets)
     run = StreamRun(args.checkpoint, args.every)
-    track(spark.readStream.table(source.name), summary, run).awaitTermination()
+    track(source.read_stream(), summary, run).awaitTermination()
 
 
 def run_quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the records that cleaning drops, each with its reason, as Parquet."""
-    landing = Landing(spark, args.landing)
+    landing = _landing(spark, args)
     clean.quarantine(landing.records(args.region), landing.categories(args.region), args.folder)
 
 
 def run_archive(spark: SparkSession, args: Namespace) -> None:
     """Copy the delivered records and category documents into a dataset, for the queries."""
-    clean.archive_deliveries(Landing(spark, args.landing), args.dataset)
+    clean.archive_deliveries(_landing(spark, args), args.dataset)
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -88,18 +101,30 @@ def run_publish_warehouse(spark: SparkSession, args: Namespace) -> None:
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load a published star's CSV folders into the warehouse."""
-    publish.load_exports(args.star, _warehouse(spark, args), strict=not args.allow_faults)
+    warehouse, strict = _warehouse(spark, args), not args.allow_faults
+    publish.load_exports(args.star, warehouse, strict=strict, table_names=dict(args.into))
+
+
+def run_release(spark: SparkSession, args: Namespace) -> None:
+    """Publish the cleaned table's star as the next release, and print its number."""
+    name = _table(spark, args).attach().name
+    print(Releases(spark, args.releases).publish(name, by_title=args.by_title))
+
+
+def run_roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Make an earlier release the current one again."""
+    Releases(spark, args.releases).make_current(args.number)
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Run clean, publish-csv and load in turn."""
-    landing, warehouse = Landing(spark, args.landing), _warehouse(spark, args)
+    landing, warehouse = _landing(spark, args), _warehouse(spark, args)
     publish.refresh_warehouse(landing, _table(spark, args), args.star, warehouse)
 
 
 def run_resume(spark: SparkSession, args: Namespace) -> None:
     """Run clean and publish-csv, skipping what the journal records as finished."""
-    landing, table = Landing(spark, args.landing), _table(spark, args)
+    landing, table = _landing(spark, args), _table(spark, args)
     ResumableRun(landing, table, args.star, args.journal, args.regions_per_pass).run()
 
 
@@ -108,12 +133,24 @@ def run_merge_star(spark: SparkSession, args: Namespace) -> None:
     cleaned = _table(spark, args).attach().read()
     if args.since:
         cleaned = cleaned.where(F.col("trending_date") >= args.since)
-    tables = {}
-    for table in STAR_TABLES:
-        name = dataset.warehouse_name(table)
-        location = dataset.table_path(args.dataset, name)
-        tables[table] = merge.stored_star_table(spark, f"{args.database}.{name}", location, table)
-    merge.merge_into_star(cleaned, tables, is_deduped=args.is_deduped)
+    merge.merge_into_star(cleaned, _star_tables(spark, args), is_deduped=args.is_deduped)
+
+
+def run_repair_star(spark: SparkSession, args: Namespace) -> None:
+    """Mend a dataset's star: fill missing names and rows, merge equal names, fold repeats."""
+    repair.repair_star(_star_tables(spark, args), args.journal)
+
+
+def run_purge(spark: SparkSession, args: Namespace) -> None:
+    """Erase a channel and its videos from the cleaned table and a dataset's archive and star."""
+    location = dataset.table_path(args.dataset, dataset.RAW_TABLE)
+    raw = raw_table(spark, f"{args.database}.{dataset.RAW_TABLE}", location)
+    star = _star_tables(spark, args)
+    lake = purge.Lake(
+        raw, _table(spark, args), star[VIDEO_FACT], star[VIDEO_DIM], star[CHANNEL_DIM]
+    )
+    counts = purge.purge_channel(lake, args.channel, args.journal)
+    counts.groupBy("table_name").agg(F.expr("sum(rows_before - rows_after) AS removed")).show()
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -136,8 +173,22 @@ def dataset_queries() -> dict[str, Query]:
     }
 
 
+def _landing(spark: SparkSession, args: Namespace) -> Landing:
+    return Landing(spark, args.landing, getattr(args, "by_header", False))
+
+
 def _table(spark: SparkSession, args: Namespace) -> StoredTable:
-    return cleaned_table(spark, args.table, args.location)
+    location = args.location or catalog_table(spark, args.table).location
+    return cleaned_table(spark, args.table, location)
+
+
+def _star_tables(spark: SparkSession, args: Namespace) -> dict[StarTable, StoredTable]:
+    def stored(table: StarTable) -> StoredTable:
+        name = dataset.warehouse_name(table)
+        location = dataset.table_path(args.dataset, name)
+        return merge.stored_star_table(spark, f"{args.database}.{name}", location, table)
+
+    return {table: stored(table) for table in STAR_TABLES}
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

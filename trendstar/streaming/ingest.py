@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trendstar.errors import SettingError
+from trendstar.functions.paths import with_folder_values
 from trendstar.plans.cleaning import clean
 from trendstar.schemas import COUNTS
 from trendstar.sinks.tables import StoredTable
@@ -35,7 +36,8 @@ def append_cleaned(
     table.create()
     if Location(table.spark, table.location).subfolders() and not table.is_fed_by_stream():
         raise SettingError(f"{table.name} holds rows from batch jobs, which a stream would hide")
-    cleaned = clean(records, categories).hint("rebalance", *table.partition_by)
+    cleaned = with_folder_values(clean(records, categories), table.partition_by)
+    cleaned = cleaned.hint("rebalance", *table.partition_by)
     writer = cleaned.writeStream.format("parquet").partitionBy(*table.partition_by)
     return run.start(table.spark, writer.option("path", table.location))
 

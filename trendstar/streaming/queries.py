@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendstar.sandbox import Sandbox, files_per_batch
+from trendstar.sinks.tables import StoredTable
 from trendstar.sources.dataset import cleaned_videos, raw_records
 from trendstar.storage import literal_path
 from trendstar.streaming import ingest, summaries
@@ -31,33 +32,35 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the facts' peak counts and trending dates current as cleaned rows arrive."""
-    return _replay_cleaned(spark, data_dir, "facts")
+    facts = _replay_cleaned(spark, data_dir, "facts")
+    facts.settle()
+    return facts.read()
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a sliding seven-day count of each region's listings by category."""
-    return _replay_cleaned(spark, data_dir, "windows")
+    return _replay_cleaned(spark, data_dir, "windows").read()
 
 
 def stream_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each channel's days in a region into spells with gaps of at most three days."""
-    return _replay_cleaned(spark, data_dir, "sessions")
+    return _replay_cleaned(spark, data_dir, "sessions").read()
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when and where each video was first seen past each view milestone."""
-    return _replay_cleaned(spark, data_dir, "milestones")
+    return _replay_cleaned(spark, data_dir, "milestones").read()
 
 
 def stream_daily_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each region's daily top ten current as new and corrected rows arrive."""
-    return _replay_cleaned(spark, data_dir, "top")
+    return _replay_cleaned(spark, data_dir, "top").read()
 
 
-def _replay_cleaned(spark: SparkSession, data_dir: str, summary: str) -> DataFrame:
+def _replay_cleaned(spark: SparkSession, data_dir: str, summary: str) -> StoredTable:
     track, kind = summaries.SUMMARIES[summary]
     sandbox = Sandbox(spark, data_dir)
     arriving = sandbox.replay(cleaned_videos(spark, data_dir))
     table = sandbox.table("summary", kind)
     track(arriving, table, sandbox.stream_run()).awaitTermination()
-    return table.read()
+    return table

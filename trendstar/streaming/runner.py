@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trendstar.operators.joins import lookup_join
 from trendstar.session import session_settings
 from trendstar.settings import SHUFFLE_TASKS
 from trendstar.sinks.tables import StoredTable
-from trendstar.storage import Location, literal_path
+from trendstar.storage import Location, discard, materialize
 
 # State never expires, so it is kept on disk rather than on the heap, and only its changes are
 # uploaded after each batch.
@@ -48,7 +50,8 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first comes.
 
     Spark's streaming deduplication shuffles every copy of a row to one task. So the copies within
-    each Arrow batch are dropped beforehand, which thins out even a flood of one row.
+    each Arrow batch are dropped beforehand, which thins out even a flood of one row. The state
+    holds only each row's SHA-224, which tells null from empty text.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +59,9 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
             alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from alike.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*stream.columns)), 224))
+    marked = stream.mapInArrow(thinned, stream.schema).withColumn("row_digest", digest)
+    return marked.dropDuplicates(["row_digest"]).drop("row_digest")
 
 
 def merge_batches(
@@ -64,32 +69,51 @@ def merge_batches(
     table: StoredTable,
     run: StreamRun,
     *,
+    key: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    rivals: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    reach: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start merging a stream into a table, rewriting only the partitions that a batch touches.
+    """Start merging a stream into a table, rewriting only the partitions that a batch changes.
 
-    `summarize` reduces a batch to updates, which have the table's columns. `combine` folds
-    stored rows and updates together. Where an update can replace a row in another partition,
-    `rivals(stored, updates)` gives such rows. The table remembers its last batch, so a batch
-    that Spark replays after a failure is finished if need be but never merged twice.
+    `summarize` reduces a batch to updates, which have the table's columns. `combine` folds them
+    together with the stored rows of the same `key`. Those are looked for in the updates' own
+    partitions, or else in the stored rows that `reach(updates)` reads.
+    """
+
+    def merge(updates: DataFrame, label: str) -> None:
+        stored = reach(updates) if reach else table.read(table.partitions_of(updates))
+        # As a struct, a key equals itself even where a part of it is null.
+        whole_key = F.struct(*key).alias("key")
+        keyed = stored.select("*", whole_key)
+        rivals = lookup_join(keyed, updates.select(whole_key), ["key"], "left_semi").drop("key")
+        table.exchange(rivals, combine(rivals.union(updates.select(*rivals.columns))), label)
+
+    return each_batch_once(stream, table, run, summarize, merge)
+
+
+def each_batch_once(
+    stream: DataFrame,
+    table: StoredTable,
+    run: StreamRun,
+    summarize: Callable[[DataFrame], DataFrame],
+    store: Callable[[DataFrame, str], None],
+) -> StreamingQuery:
+    """Start giving each batch's summary to `store`, which ends with a rewrite under the label.
+
+    The table thus remembers its last batch, so a batch that Spark replays after a failure is
+    finished if need be but never merged twice.
     """
     spark = table.create().spark
     checkpoint = Location(spark, run.checkpoint).path
-    updates_folder = f"{checkpoint}/updates"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Written even for a replayed batch: computing it is what commits a stream's state.
-        summarize(batch).write.mode("overwrite").parquet(updates_folder)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Stored even for a replayed batch: computing it is what commits a stream's state.
+        updates = materialize(summarize(batch), read_in=spark)
         label = f"batch {batch_id} of {checkpoint}"
         table.finish_rewrite()
-        if table.last_label() == label:
-            return
-        updates = spark.read.schema(table.schema).parquet(literal_path(updates_folder))
-        touched = updates.unionByName(rivals(table.read(), updates)) if rivals else updates
-        partitions = table.partitions_of(touched)
-        merged = combine(table.read(partitions).unionByName(updates))
-        table.rewrite(merged, may_empty=partitions if rivals else (), label=label)
-
-    return run.start(spark, stream.writeStream.outputMode("update").foreachBatch(merge))
+        if table.last_label() != label:
+            store(updates, label)
+        discard(updates)
+
+    return run.start(spark, stream.writeStream.outputMode("update").foreachBatch(process))

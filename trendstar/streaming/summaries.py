@@ -1,30 +1,31 @@
 """Streams of cleaned rows that keep a stored summary current.
 
 Each summary can be folded together with the summary of further rows. A batch is therefore
-reduced first, and costs work in proportion to itself and to the partitions that it touches.
-Each table is partitioned by a `period`: month, week or day. The larger the table, the shorter
-the period should be.
+reduced first, and costs work in proportion to itself and to the partitions that it changes.
+Each table is partitioned by a `period`: month, week or day. Those that grow with the videos or
+channels are also cut into `buckets` by a hash. Together these should make a partition a few files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from trendstar.functions.measures import peaks, row_count, totals
 from trendstar.operators.ranking import top_rows
 from trendstar.plans.star import FACT_NAMES, as_one_day_facts, fact_measures
 from trendstar.schemas import BIGINT, CLEANED, DATE, INT, TEXT, VIDEO_FACT, struct_of
-from trendstar.sinks.tables import StoredTable
-from trendstar.streaming.runner import StreamRun, first_occurrences, merge_batches
+from trendstar.sinks.tables import Partition, StoredTable
+from trendstar.streaming.runner import StreamRun, each_batch_once, first_occurrences, merge_batches
 
 NAMED_FACTS = StructType(
     [CLEANED[name] for name in FACT_NAMES]
     + [VIDEO_FACT.schema[name] for name in VIDEO_FACT.attributes]
+    + [StructField("is_pending", BooleanType())]
 )
 WINDOWS = struct_of(
     window_start=DATE,
@@ -49,29 +50,76 @@ VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
 
 # The SQL for the first day of a date's period.
 PERIOD_STARTS = {"month": "trunc({}, 'month')", "week": "trunc({}, 'week')", "day": "{}"}
+BUCKETS = 8
+
+
+class FactsTable(StoredTable):
+    """Facts under their names, and the updates to them that are still pending.
+
+    `read` folds those in. A reader of the folder does the same by taking each fact's maxima.
+    """
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        return _folded(super().read(partitions))
+
+    def absorb(self, updates: DataFrame, label: str | None, pending_share: float) -> None:
+        """Append the updates, but fold each partition in which too many would then be pending."""
+        pending = self.rows_by_partition(updates)
+        stored = super().read(pending)
+        settled = self.rows_by_partition(stored.where("NOT is_pending"))
+        pending += self.rows_by_partition(stored.where("is_pending"))
+        due = {name for name, rows in pending.items() if rows > pending_share * settled[name]}
+        if pending.keys() - due:
+            waiting = updates.where(~self.belongs_in(due))
+            self.append(waiting.withColumn("is_pending", F.lit(True)))
+        self._fold(due, updates.where(self.belongs_in(due)), label)
+
+    def settle(self) -> None:
+        """Fold in all pending updates, which leaves one stored row per fact."""
+        self.finish_rewrite()
+        if due := self.partitions_of(super().read().where("is_pending")):
+            self._fold(due, self.read(()), self.last_label())
+
+    def _fold(self, partitions: set[Partition], updates: DataFrame, label: str | None) -> None:
+        rows = super().read(partitions).drop("is_pending").unionByName(updates)
+        self.rewrite(_folded(rows).withColumn("is_pending", F.lit(False)), label=label)
 
 
 def facts_table(
-    spark: SparkSession, name: str, location: str, period: str = "month"
-) -> StoredTable:
+    spark: SparkSession, name: str, location: str, period: str = "month", buckets: int = 1
+) -> FactsTable:
     """The table that `track_facts` keeps."""
-    return _dated_table(spark, name, location, NAMED_FACTS, "publish_time", period)
+    derived = _layout({period: "publish_time"}, period, "video_id", buckets)
+    return FactsTable(spark, name, location, NAMED_FACTS, tuple(derived), derived)
+
 
+def track_facts(
+    cleaned: DataFrame, table: FactsTable, run: StreamRun, pending_share: float = 0.5
+) -> StreamingQuery:
+    """Keep each fact's peak counts and first and last trending date, under its names.
+
+    One day's list has videos from all publish periods, so merging each batch in place would
+    rewrite most of the table. A partition is rewritten only once its appended updates pass
+    `pending_share` of its facts, which keeps the writes in proportion to the updates. An update
+    that a replay appends again changes no maximum.
+    """
 
-def track_facts(cleaned: DataFrame, table: StoredTable, run: StreamRun) -> StreamingQuery:
-    """Keep each fact's peak counts and first and last trending date, under its names."""
+    def store(updates: DataFrame, label: str) -> None:
+        table.absorb(updates, label, pending_share)
 
-    def fold(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*FACT_NAMES).agg(*fact_measures())
+    return each_batch_once(as_one_day_facts(cleaned), table, run, _folded, store)
 
-    return merge_batches(as_one_day_facts(cleaned), table, run, summarize=fold, combine=fold)
+
+def _folded(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*FACT_NAMES).agg(*fact_measures())
 
 
 def windows_table(
-    spark: SparkSession, name: str, location: str, period: str = "month"
+    spark: SparkSession, name: str, location: str, period: str = "month", buckets: int = 1
 ) -> StoredTable:
     """The table that `track_category_windows` keeps."""
-    return _dated_table(spark, name, location, WINDOWS, "window_start", period)
+    derived = _layout({period: "window_start"}, period, "region", buckets)
+    return StoredTable(spark, name, location, WINDOWS, tuple(derived), derived)
 
 
 def track_category_windows(
@@ -100,14 +148,19 @@ def track_category_windows(
         same_window = windows.groupBy("window_start", "window_end", *chart)
         return same_window.agg(*peaks("listings", "max_views"))
 
-    return merge_batches(changed_windows, table, run, summarize=with_dates, combine=current)
+    key = ["window_start", *chart]
+    return merge_batches(
+        changed_windows, table, run, key=key, summarize=with_dates, combine=current
+    )
 
 
 def sessions_table(
-    spark: SparkSession, name: str, location: str, period: str = "month"
+    spark: SparkSession, name: str, location: str, period: str = "month", buckets: int = BUCKETS
 ) -> StoredTable:
     """The table that `track_channel_sessions` keeps."""
-    return _dated_table(spark, name, location, SESSIONS, "end_date", period)
+    days = {"last_period": "end_date", "first_period": "start_date"}
+    derived = _layout(days, period, "channel_title", buckets)
+    return StoredTable(spark, name, location, SESSIONS, tuple(derived), derived)
 
 
 def track_channel_sessions(
@@ -116,7 +169,8 @@ def track_channel_sessions(
     """Keep each channel's spells of activity in a region, the open ones too.
 
     A day is a session of its own until it is joined to those within `max_gap_days` of it, so a
-    late day can also join two stored sessions.
+    late day can also join two stored sessions. The table is partitioned by both ends of a session,
+    so only the partitions that overlap a batch's days are read.
     """
     channel = ["region", "channel_title"]
 
@@ -125,9 +179,14 @@ def track_channel_sessions(
         counted = days.agg(row_count("row_count"), F.max("views").alias("max_views"))
         return counted.withColumn("end_date", F.col("start_date"))
 
-    def within_reach(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        earliest = updates.agg(F.date_sub(F.min("start_date"), max_gap_days)).scalar()
-        return stored.where(F.col("end_date") >= earliest)
+    def within_reach(updates: DataFrame) -> DataFrame:
+        widened = updates.withColumns(
+            {
+                "start_date": F.date_sub("start_date", max_gap_days),
+                "end_date": F.date_add("end_date", max_gap_days),
+            }
+        )
+        return table.read_where(_overlaps_any(table.partitions_of(widened), table.partition_by))
 
     def join_sessions(sessions: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*channel).orderBy("start_date", "end_date")
@@ -144,15 +203,35 @@ def track_channel_sessions(
         )
 
     return merge_batches(
-        cleaned, table, run, summarize=one_day_sessions, combine=join_sessions, rivals=within_reach
+        cleaned,
+        table,
+        run,
+        key=channel,
+        summarize=one_day_sessions,
+        combine=join_sessions,
+        reach=within_reach,
     )
 
 
+def _overlaps_any(spans: Collection[Partition], partition_by: Sequence[str]) -> Column:
+    """Whether a partition of sessions shares its bucket and a period with one of the spans."""
+
+    def overlaps(span: Column) -> Column:
+        in_time = (span.first_period <= F.col("last_period")) & (
+            span.last_period >= F.col("first_period")
+        )
+        return in_time & (span.bucket == F.col("bucket")) if "bucket" in partition_by else in_time
+
+    kind = "array<struct<first_period: string, last_period: string, bucket: string>>"
+    return F.exists(F.from_json(F.lit(f"[{','.join(spans)}]"), kind), overlaps)
+
+
 def milestones_table(
-    spark: SparkSession, name: str, location: str, period: str = "month"
+    spark: SparkSession, name: str, location: str, period: str = "month", buckets: int = BUCKETS
 ) -> StoredTable:
     """The table that `track_view_milestones` keeps."""
-    return _dated_table(spark, name, location, MILESTONES, "reached_on", period)
+    derived = _layout({period: "reached_on"}, period, "video_id", buckets)
+    return StoredTable(spark, name, location, MILESTONES, tuple(derived), derived)
 
 
 def track_view_milestones(
@@ -163,7 +242,8 @@ def track_view_milestones(
 ) -> StreamingQuery:
     """Keep the first sighting of each video past each milestone; an earlier row corrects it.
 
-    The first is that of the earliest day, then the smallest region, then the most views.
+    The first is that of the earliest day, then the smallest region, then the most views. The
+    stream's state has the days of all sightings, so it knows in which partitions to look.
     """
     key = ["video_id", "milestone"]
     sightings = (
@@ -172,29 +252,31 @@ def track_view_milestones(
         .where("views >= milestone")
     )
 
-    def first_sightings(rows: DataFrame) -> DataFrame:
-        first = F.min(F.struct("reached_on", "region", F.bitwise_not("views"), "views"))
-        chosen = rows.groupBy(*key).agg(first.alias("first"))
-        return chosen.select(*key, "first.reached_on", "first.region", "first.views")
+    first = F.min(F.struct("reached_on", "region", F.bitwise_not("views"), "views")).alias("first")
+    columns = [*key, "first.reached_on", "first.region", "first.views"]
+    so_far = sightings.groupBy(*key).agg(first, F.collect_set("reached_on").alias("seen_on"))
 
-    def already_stored(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return stored.join(updates, key, "left_semi")
+    def where_seen(updates: DataFrame) -> DataFrame:
+        on_each_day = updates.withColumn("reached_on", F.explode("seen_on"))
+        return table.read(table.partitions_of(on_each_day))
 
     return merge_batches(
-        sightings,
+        so_far,
         table,
         run,
-        summarize=first_sightings,
-        combine=first_sightings,
-        rivals=already_stored,
+        key=key,
+        summarize=lambda batch: batch.select(*columns, "seen_on"),
+        combine=lambda rows: rows.groupBy(*key).agg(first).select(*columns),
+        reach=where_seen,
     )
 
 
 def daily_top_table(
-    spark: SparkSession, name: str, location: str, period: str = "month"
+    spark: SparkSession, name: str, location: str, period: str = "month", buckets: int = 1
 ) -> StoredTable:
     """The table that `track_daily_top_videos` keeps."""
-    return _dated_table(spark, name, location, DAILY_TOP, "trending_date", period)
+    derived = _layout({period: "trending_date"}, period, "region", buckets)
+    return StoredTable(spark, name, location, DAILY_TOP, tuple(derived), derived)
 
 
 def track_daily_top_videos(
@@ -211,14 +293,13 @@ def track_daily_top_videos(
         videos = rows.groupBy(*chart, "video_id").agg(*peaks("views"))
         return top_rows(videos, chart, [F.desc("views"), "video_id"], places)
 
-    return merge_batches(cleaned, table, run, summarize=leaders, combine=leaders)
+    return merge_batches(cleaned, table, run, key=chart, summarize=leaders, combine=leaders)
 
 
-def _dated_table(
-    spark: SparkSession, name: str, location: str, schema: StructType, day: str, period: str
-) -> StoredTable:
-    derived = {period: PERIOD_STARTS[period].format(day)}
-    return StoredTable(spark, name, location, schema, tuple(derived), derived)
+def _layout(days: dict[str, str], period: str, hashed: str, buckets: int) -> dict[str, str]:
+    """The SQL of the partition columns: the period of each of the `days`, and the bucket."""
+    periods = {name: PERIOD_STARTS[period].format(day) for name, day in days.items()}
+    return periods | ({"bucket": f"pmod(xxhash64({hashed}), {buckets})"} if buckets > 1 else {})
 
 
 # Each summary's stream, and the table that it keeps.
