@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -36,6 +37,28 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all rows that a block writes, inserts or fetches."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def run(*args, **kwargs):
+            for rows in (args[0], *kwargs.values()):
+                if isinstance(rows, frame):
+                    plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(*args, **kwargs)
+
+        return run
+
+    actions = {name: recording(getattr(frame, name)) for name in ("collect", "toArrow")}
+    with (
+        patch.multiple(frame, write=property(recording(frame.write.fget)), **actions),
+        patch.object(SparkSession, "sql", recording(SparkSession.sql)),
+    ):
+        yield plans
+
+
 def assert_rows(
     found: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
 ) -> None:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, recorded_plans, rows_of
 from trendstar.jobs import queries as jobs
 from trendstar.jobs import sql as jobs_sql
 from trendstar.plans import queries as plans
@@ -17,6 +17,7 @@ from trendstar.reports import queries as reports
 from trendstar.reports import sql as reports_sql
 from trendstar.sources import queries as sources
 from trendstar.sources import sql as sources_sql
+from trendstar.storage import materialize
 from trendstar.streaming import queries as streaming
 from trendstar.streaming import sql as streaming_sql
 from trendstar.tags import queries as tags
@@ -48,6 +49,10 @@ STATEMENTS = {
     jobs.upsert_fact: jobs_sql.MERGED_FACTS,
     jobs.upsert_snapshots: jobs_sql.MERGED_LISTINGS,
     jobs.dedupe_listings: jobs_sql.DEDUPED_LISTINGS,
+    jobs.compact_cleaned_table: jobs_sql.COMPACTED_ROWS,
+    jobs.release_star_with_changes: jobs_sql.CHANGES_BETWEEN_RELEASES,
+    jobs.repair_warehouse: jobs_sql.REPAIRED_FACTS,
+    jobs.purge_channel: jobs_sql.PURGE_COUNTS,
     quality.infer_column_types: quality_sql.INFERRED_TYPES,
     quality.raw_column_profile: quality_sql.COLUMN_PROFILE,
     quality.delivery_calendar: quality_sql.DELIVERY_CALENDAR,
@@ -108,9 +113,15 @@ each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: quer
 
 @each_query
 def test_usual_rows(spark, small_dataset, query):
-    result = query(spark, small_dataset)
-    assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
-    assert_matches_sql(result, small_dataset, STATEMENTS[query])
+    with recorded_plans(spark) as plans:
+        assert_matches_sql(query(spark, small_dataset), small_dataset, STATEMENTS[query])
+    assert not re.findall(UNSCALABLE_STEPS, "".join(plans))
+
+
+def test_the_plans_of_stored_steps_are_seen_too(spark):
+    with recorded_plans(spark) as plans:
+        rows_of(materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))))
+    assert re.findall(UNSCALABLE_STEPS, "".join(plans))
 
 
 @each_query
