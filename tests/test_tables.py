@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
@@ -35,6 +36,7 @@ from trendstar.schemas import (
     VIDEO_DIM,
     VIDEO_FACT,
 )
+from trendstar.session import side_by_side
 from trendstar.sinks.tables import StoredTable, cleaned_table
 
 
@@ -73,6 +75,20 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
         assert Path(storage.scratch_folder(spark, "rows")).parent == tmp_path
 
 
+def test_a_call_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    root = Path(urlparse(storage.scratch_folder(spark, "probe")).path).parent
+    given = storage.materialize(spark.range(3))
+    before = set(root.iterdir())
+
+    @storage.frees_scratch
+    def copies(rows):
+        made = side_by_side(spark, lambda _: storage.materialize(rows), range(3))
+        return storage.materialize(made[0]).union(made[1])
+
+    result = copies(given)
+    assert len(set(root.iterdir()) ^ before) == 2 and result.count() == 6
+
+
 def test_a_cluster_never_gets_machine_local_scratch_space(spark):
     with (
         patch.object(type(spark.conf), "get", return_value=None),

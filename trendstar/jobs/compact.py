@@ -9,11 +9,12 @@ from trendstar.errors import SettingError
 from trendstar.functions.measures import row_count
 from trendstar.operators.joins import lookup_join
 from trendstar.sinks.tables import FILE_NUMBER, Partition, StoredTable, catalog_table
-from trendstar.storage import discard, materialize
+from trendstar.storage import frees_scratch, materialize
 
 ROWS_PER_FILE = 1_000_000
 
 
+@frees_scratch
 def compact_table(spark: SparkSession, name: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Give each partition of a catalog table the fewest files of at most `rows_per_file` rows.
 
@@ -35,9 +36,7 @@ def compact_table(spark: SparkSession, name: str, rows_per_file: int = ROWS_PER_
         rows = _with_file_numbers(table, partitions, files, rows_per_file)
         table.rewrite(rows, may_empty=partitions, rows_per_file=rows_per_file)
     table.forget_staged_rows()
-    counts = materialize(before.join(_file_counts(table, "files_after"), list(table.partition_by)))
-    discard(before, files)
-    return counts
+    return materialize(before.join(_file_counts(table, "files_after"), list(table.partition_by)))
 
 
 def _file_counts(table: StoredTable, name: str) -> DataFrame:

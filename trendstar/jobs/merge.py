@@ -29,7 +29,7 @@ from trendstar.schemas import (
 )
 from trendstar.session import side_by_side
 from trendstar.sinks.tables import StoredTable
-from trendstar.storage import materialize
+from trendstar.storage import frees_scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +62,7 @@ def store_deduped(cleaned: DataFrame, table: StoredTable) -> None:
     table.create().overwrite(listings.dedupe(cleaned))
 
 
+@frees_scratch
 def merge_deliveries(
     records: DataFrame, categories: DataFrame, table: StoredTable, *, is_deduped: bool = False
 ) -> None:
@@ -81,6 +82,7 @@ def merge_deliveries(
     table.rewrite(merged.union(stored.where(~may_change)), may_empty=partitions)
 
 
+@frees_scratch
 def extend_dimension(
     rows: DataFrame, dimension: StarTable, table: StoredTable, fact: DataFrame
 ) -> DataFrame:
@@ -89,6 +91,7 @@ def extend_dimension(
     return _add_new_rows(increments.keyed_names(rows, dimension, table.read(), fact), table)
 
 
+@frees_scratch
 def merge_into_star(
     cleaned: DataFrame, tables: Mapping[StarTable, StoredTable], *, is_deduped: bool = False
 ) -> DataFrame:
@@ -101,6 +104,7 @@ def merge_into_star(
     return _merge_summary(materialize(summarize(cleaned)), tables, is_deduped)
 
 
+@frees_scratch
 def merge_stars(
     other: Star, tables: Mapping[StarTable, StoredTable], *, is_deduped: bool = False
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from trendstar.operators.joins import lookup_join
 from trendstar.schemas import CHANNEL_DIM, VIDEO_DIM, VIDEO_FACT
 from trendstar.sinks.tables import StoredTable
 from trendstar.sources.dataset import CLEANED_TABLE, RAW_TABLE, warehouse_name
-from trendstar.storage import discard, literal_path, materialize
+from trendstar.storage import frees_scratch, literal_path, materialize
 
 
 class Lake(NamedTuple):
@@ -28,6 +28,7 @@ class Lake(NamedTuple):
     channel_dim: StoredTable
 
 
+@frees_scratch
 def purge_channel(lake: Lake, channel_title: str, journal_folder: str) -> DataFrame:
     """Remove every row of the channel, and of its videos even where they are under another one.
 
@@ -59,13 +60,11 @@ def purge_channel(lake: Lake, channel_title: str, journal_folder: str) -> DataFr
         _remove(table, banned)
 
     after = _rows_by_video(lake, video_keys, "rows_after")
-    counts = materialize(
+    return materialize(
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("table_name", "video_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")))
     )
-    discard(video_keys, before, *banned.values())
-    return counts
 
 
 def _videos_of(

@@ -27,7 +27,7 @@ from trendstar.sinks.csv_files import write_csv
 from trendstar.sinks.warehouse import Warehouse, stored_as
 from trendstar.sources.dataset import categories, cleaned_videos, raw_records, warehouse_tables
 from trendstar.sources.exports import read_own_export
-from trendstar.storage import materialize
+from trendstar.storage import frees_scratch, materialize
 
 
 def clean_region(spark: SparkSession, data_dir: str, region: str = "US") -> DataFrame:
@@ -154,6 +154,7 @@ def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_into_star(cleaned_videos(spark, data_dir), tables)
 
 
+@frees_scratch
 def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an exported star, whose keys are its own, into the warehouse's star by name."""
     sandbox = Sandbox(spark, data_dir)

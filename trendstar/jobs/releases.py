@@ -15,7 +15,7 @@ from trendstar.quality.warehouse import require_rules
 from trendstar.schemas import STAR_TABLES, VIDEO_FACT
 from trendstar.session import side_by_side
 from trendstar.sinks.tables import read_catalog_table
-from trendstar.storage import Location, literal_path
+from trendstar.storage import Location, frees_scratch, literal_path
 
 
 class _Entry(NamedTuple):
@@ -38,6 +38,7 @@ class Releases:
     spark: SparkSession
     folder: str
 
+    @frees_scratch
     def publish(self, table_name: str, *, by_title: bool = False) -> int:
         """Make the star of a cleaned catalog table the next release, and return its number."""
         history, build = self._history(), uuid.uuid4().hex

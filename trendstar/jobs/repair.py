@@ -25,12 +25,13 @@ from trendstar.schemas import (
 )
 from trendstar.session import side_by_side
 from trendstar.sinks.tables import StoredTable
-from trendstar.storage import Location, discard, literal_path, materialize
+from trendstar.storage import Location, frees_scratch, literal_path, materialize
 
 UNKNOWN = "(unknown)"
 MERGED_KEYS = struct_of(dimension=TEXT, old_key=BIGINT, new_key=BIGINT)
 
 
+@frees_scratch
 def repair_star(tables: Mapping[StarTable, StoredTable], folder: str) -> None:
     """Repair the six tables in place, rewriting only the partitions that change.
 
@@ -64,7 +65,6 @@ def repair_star(tables: Mapping[StarTable, StoredTable], folder: str) -> None:
 
     kept = {DATE_DIM: dates} | {t: rows.where(f"{t.key} = new_key") for t, rows in numbered.items()}
     side_by_side(spark, lambda t: tables[t].exchange(tables[t].read(), kept[t]), kept)
-    discard(dates, moved, *numbered.values())
     _require_whole({table: stored.read() for table, stored in tables.items()})
 
 

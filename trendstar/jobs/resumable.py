@@ -19,7 +19,7 @@ from trendstar.plans.star import Star, build_dimensions, build_fact, summarize
 from trendstar.schemas import NUMBERED_DIMENSIONS, VIDEO_FACT
 from trendstar.sinks.tables import StoredTable
 from trendstar.sources.landing import Landing
-from trendstar.storage import Location, materialize
+from trendstar.storage import Location, frees_scratch, materialize
 
 CLEAN, DIMENSIONS, FACT = "clean", "dimensions", "fact"
 
@@ -47,6 +47,7 @@ class ResumableRun:
     journal_folder: str
     regions_per_pass: int | None = None
 
+    @frees_scratch
     def run(self, stop_before: Callable[[Step], bool] = lambda step: False) -> bool:
         """Do the remaining steps, until `stop_before` one; tell whether the star is complete."""
         self.table.create()

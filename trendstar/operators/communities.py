@@ -35,7 +35,6 @@ def item_communities(members: DataFrame, resolution: float, merges: int = 2) ->
         discard(ties, items, between)
         ties = search.ties("item", search.best_labels(basket_ties, "basket"))
         discard(basket_ties)
-    discard(graph.edges, graph.nodes["basket"])
     return graph.with_item_names(search.best_labels(ties, "item"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -60,6 +61,7 @@ def side_by_side(
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
+from functools import reduce, wraps
 from operator import add
+from typing import TypeVar
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -25,6 +28,10 @@ VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 # The folder that `materialize` made for each of its results.
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Those that the innermost call of a function that `frees_scratch` has made so far.
+_made_in_call: ContextVar[list[DataFrame]] = ContextVar("made_in_call")
+
+Function = TypeVar("Function", bound=Callable)
 
 
 class Location:
@@ -181,6 +188,7 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     rows.write.mode("append").parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
     _scratch_tables[stored] = folder
+    _made_in_call.get([]).append(stored)
     return stored
 
 
@@ -191,3 +199,36 @@ def discard(*tables: DataFrame) -> None:
             folder = Location(table.sparkSession, path)
             folder._fs.delete(folder._path, True)
             folder._fs.cancelDeleteOnExit(folder._path)
+
+
+def frees_scratch(function: Function) -> Function:
+    """Once the function returns, `discard` the tables that it made and its result does not read.
+
+    The result must be one DataFrame without subqueries, or hold none at all.
+    """
+
+    @wraps(function)
+    def tidy(*args, **kwargs):
+        outer, made = _made_in_call.get([]), []
+        token = _made_in_call.set(made)
+        try:
+            result = function(*args, **kwargs)
+        finally:
+            _made_in_call.reset(token)
+        needed = _read_by(result, made) if isinstance(result, DataFrame) else []
+        outer.extend(needed)
+        discard(*set(made).difference(needed))
+        return result
+
+    return tidy
+
+
+def _read_by(rows: DataFrame, tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Those of the tables whose files `rows` reads. The lists of files stay in the JVM."""
+    arrays = getattr(rows.sparkSession.sparkContext._jvm, "scala.collection.immutable.ArraySeq")
+
+    def files(of: DataFrame) -> JavaObject:
+        return arrays.unsafeWrapArray(of._jdf.inputFiles()).toSet()
+
+    read = files(rows)
+    return [table for table in tables if files(table).intersect(read).nonEmpty()]

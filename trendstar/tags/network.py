@@ -15,10 +15,11 @@ from trendstar.operators.cooccurrence import centrality
 from trendstar.operators.itemsets import frequent_sets
 from trendstar.operators.joins import lookup_join
 from trendstar.operators.similarity import similar_baskets
-from trendstar.storage import materialize
+from trendstar.storage import frees_scratch, materialize
 from trendstar.tags.usage import video_tags
 
 
+@frees_scratch
 def tag_pairs(records: DataFrame, min_videos: int = 3) -> DataFrame:
     """The tags that `min_videos` have together, and their lift: how much more often than chance."""
     members = tag_baskets(records)
@@ -33,6 +34,7 @@ def tag_pairs(records: DataFrame, min_videos: int = 3) -> DataFrame:
     return pairs.selectExpr("tag_a", "tag_b", "videos", "videos_a", "videos_b", lift)
 
 
+@frees_scratch
 def frequent_tag_sets(
     records: DataFrame,
     max_size: int = 4,
@@ -47,6 +49,7 @@ def frequent_tag_sets(
     )
 
 
+@frees_scratch
 def related_videos(
     records: DataFrame, threshold: Fraction = Fraction(7, 10), min_tags: int = 5
 ) -> DataFrame:
@@ -55,11 +58,13 @@ def related_videos(
     return similar.toDF("video_a", "video_b", "shared_tags", "similarity")
 
 
+@frees_scratch
 def tag_centrality(records: DataFrame, iterations: int = 15) -> DataFrame:
     """Each linked tag's number of neighbours, and its PageRank with links weighted by videos."""
     return centrality(tag_baskets(records), iterations).withColumnRenamed("item", "tag")
 
 
+@frees_scratch
 def tag_communities(records: DataFrame, resolution: float = 3.0) -> DataFrame:
     """Each tag with its number of videos, its community, and that community's number of tags.
 
