@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstar.errors import SettingError
 from trendstar.llm.blocks import BLOCK_BYTES, Blocks
 from trendstar.llm.corpus import documents_among, store
-from trendstar.llm.shingles import ordered_sets
+from trendstar.llm.shingles import SKETCH_WORDS, ordered_sets
 from trendstar.operators.components import connected_components
 from trendstar.operators.joins import lookup_join, spread_join
-from trendstar.storage import discard
+from trendstar.storage import frees_scratch
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(4, 5)
@@ -61,14 +61,16 @@ class JaccardJoin:
             "doc_id", "size AS n_shingles", "coalesce(set_id, doc_id) AS set_id"
         )
 
+    @frees_scratch
     def links(self) -> DataFrame:
         """Every link between different sets: their ids `a` < `b`, and their `similarity`.
 
         Near copies of one text have quadratically many links; `components` does not list them.
         """
-        members = self._sets.select("set_id", _part(F.lit(None).cast("long")))
+        members = _as_members(self._sets, F.lit(None).cast("long"))
         return self._verified(self._candidates(members))
 
+    @frees_scratch
     def components(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and `component_id`, the smallest id it reaches.
 
@@ -78,16 +80,14 @@ class JaccardJoin:
         first_links = self._verified(self._likely_pairs())
         reached = connected_components(first_links)
         members = self._sets.join(reached, F.col("set_id") == F.col("node"), "left")
-        members = store(members.select("set_id", _part(F.col("component"))))
+        members = store(_as_members(members, F.col("component")))
         more_links = self._verified(self._candidates(members))
         if not more_links.isEmpty():
             known = reached.selectExpr("node AS a", "component AS b")
-            reached, spent = connected_components(more_links.select("a", "b").union(known)), reached
-            discard(spent)
+            reached = connected_components(more_links.select("a", "b").union(known))
         smallest = reached.groupBy("component").agg(F.min("node").alias("component_id"))
         named = lookup_join(reached, smallest, ["component"])
         named = store(named.selectExpr("node AS set_id", "component_id"))
-        discard(first_links, more_links, members, reached)
         return lookup_join(self.membership(), named, ["set_id"], "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component_id, set_id) AS component_id"
         )
@@ -100,16 +100,18 @@ class JaccardJoin:
         grouped = lookup_join(self._classes, groups, ["group_key"])
         shingles = self._documents.where("size(shared) > 0")
         return store(
-            shingles.selectExpr("doc_id AS set_id", "size", "shared").join(
+            shingles.selectExpr("doc_id AS set_id", "size", "shared", "sketch").join(
                 grouped.select("set_id", "group_id", "members"), "set_id"
             )
         )
 
+    @frees_scratch
     def _prefix_postings(self) -> DataFrame:
         """A row for each shingle in a group's prefix that may be its first match with another.
 
-        `rest` counts the group's shingles from that one on, and so bounds the overlap. A
-        shingle's `pivot` is the group in which it comes earliest.
+        `rest` counts the group's shingles from that one on, and so bounds the overlap. Sizes are
+        put in classes so wide that links join only equal or neighbouring ones. For each of those,
+        `pivots` has the group in which the shingle comes earliest.
         """
         above, below = self._threshold.as_integer_ratio()
         prefix_size = f"size(shared) - (size * {above} + {below - 1}) DIV {below} + 1"
@@ -123,35 +125,44 @@ class JaccardJoin:
                 f"posexplode(slice(shared, 1, {prefix_size})) AS (place, shingle)",
             )
             .selectExpr("shingle", "group_id", "members", "size", "n_shared - place AS rest")
+            .withColumn("size_class", F.floor(F.log(1.01 * below / above, "size")))
         )
-        lists = postings.groupBy("shingle").agg(
-            F.expr("sum(members) AS holders"),
-            F.expr("min(size) AS smallest"),
-            F.expr("max(struct(rest / size AS share, group_id, size, rest)) AS pivot"),
+        nearby = Window.partitionBy("shingle").orderBy("size_class").rangeBetween(-1, 1)
+        pivot = F.expr("struct(rest / size AS share, group_id, size, rest)")
+        lists = postings.groupBy("shingle", "size_class").agg(
+            F.sum(F.sum("members")).over(nearby).alias("holders"),
+            F.min(F.min("size")).over(nearby).alias("smallest"),
+            F.collect_list(F.max(pivot)).over(nearby).alias("pivots"),
         )
         lists = store(lists.where("holders > 1").drop("holders"))
-        useful = store(
-            lookup_join(postings, lists, ["shingle"])
+        return store(
+            lookup_join(postings, lists, ["shingle", "size_class"])
             .where(self._suffices(F.col("rest"), F.col("size"), F.col("smallest")))
-            .select("shingle", "group_id", "size", "rest", "pivot")
+            .select("shingle", "group_id", "size", "rest", "pivots")
         )
-        discard(lists)
-        return useful
 
     def _likely_pairs(self) -> DataFrame:
-        """Each group's first member with its other members, and with its shingles' pivots."""
-        bound = F.least("rest", "pivot.rest")
-        with_pivots = self._postings.where(
-            self._suffices(bound, F.col("size"), F.col("pivot.size"))
-        ).select("pivot.group_id", "group_id")
-        return self._sets.select("group_id", "set_id").union(with_pivots).toDF("a", "b")
+        """Each group's members with the first member of each of its shingles' pivots."""
+        passes = self._suffices(F.least("rest", "pivot.rest"), F.col("size"), F.col("pivot.size"))
+        pivots = self._postings.withColumn("pivot", F.explode("pivots")).where(passes)
+        pivots = pivots.selectExpr("group_id", "pivot.group_id AS b")
+        members = self._sets.selectExpr("set_id AS a", "group_id")
+        return lookup_join(members, store(pivots.distinct()), ["group_id"]).select("a", "b")
 
     def _candidates(self, members: DataFrame) -> DataFrame:
         """The pairs of sets that pass the filters and are not known to be connected."""
         pairs = self._part_pairs(members.select("part").distinct())
-        half = spread_join(members.toDF("a", "part_a"), pairs, ["part_a"], spread_by="a")
-        both = spread_join(half, members.toDF("b", "part_b"), ["part_b"], spread_by="a")
-        return both.where("part_a <> part_b OR a < b").select("a", "b")
+        a, b = (members.toDF(side, *_suffixed(members.columns[1:], side)) for side in "ab")
+        half = spread_join(a, pairs, ["part_a"], spread_by="a")
+        # Sets differ in at least as many shared shingles as their sketches do in bits.
+        flips = "+".join(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])" for n in range(SKETCH_WORDS))
+        most_overlap = F.expr(f"(n_shared_a + n_shared_b - ({flips})) DIV 2")
+        return (
+            spread_join(half, b, ["part_b"], spread_by="a")
+            .where("part_a <> part_b OR a < b")
+            .where(self._suffices(most_overlap, F.col("size_a"), F.col("size_b")))
+            .select("a", "b")
+        )
 
     def _part_pairs(self, parts: DataFrame) -> DataFrame:
         """The pairs of parts with a common prefix shingle that comes early enough in both.
@@ -160,7 +171,7 @@ class JaccardJoin:
         so the pairs inside of it are never even enumerated.
         """
         parts = store(parts.select("part", "part.*"))
-        postings = lookup_join(self._postings.drop("pivot"), parts, ["group_id"])
+        postings = lookup_join(self._postings.drop("pivots"), parts, ["group_id"])
         lists = postings.groupBy("shingle").agg(
             F.expr("max_by(component, if(component IS NULL, NULL, rest / size)) AS main"),
             F.expr("bool_or(component IS NULL) OR min(component) < max(component) AS is_mixed"),
@@ -169,11 +180,8 @@ class JaccardJoin:
         inside = F.expr("coalesce(component = main, false)").alias("inside")
         mixed = lookup_join(postings, lists, ["shingle"], keys_from=self._postings)
         mixed = store(mixed.select("shingle", "part", "size", "rest", inside))
-        a, b = (
-            mixed.toDF("shingle", *(f"{name}_{side}" for name in mixed.columns[1:]))
-            for side in "ab"
-        )
-        pairs = store(
+        a, b = (mixed.toDF("shingle", *_suffixed(mixed.columns[1:], side)) for side in "ab")
+        return store(
             spread_join(a.where("NOT inside_a"), b, ["shingle"], spread_by="part_a")
             .where("inside_b OR part_a <= part_b")
             .where("coalesce(part_a.component <> part_b.component, true)")
@@ -181,8 +189,6 @@ class JaccardJoin:
             .select("part_a", "part_b")
             .distinct()
         )
-        discard(parts, lists, mixed)
-        return pairs
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates (`a`, `b`) that are links, stored."""
@@ -193,13 +199,11 @@ class JaccardJoin:
             sets = sets.toDF(side, f"size_{side}", f"shared_{side}")
             both = lookup_join(both, sets, [side], keys_from=pairs)
         overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
-        links = store(
+        return store(
             both.withColumn("overlap", overlap)
             .where(self._suffices(F.col("overlap"), F.col("size_a"), F.col("size_b")))
             .selectExpr("a", "b", "overlap / (size_a + size_b - overlap) AS similarity")
         )
-        discard(pairs)
-        return links
 
     def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes reach the threshold with this overlap, in whole numbers."""
@@ -207,14 +211,21 @@ class JaccardJoin:
         return overlap * (above + below) >= (size + other_size) * above
 
 
-def _part(component: Column) -> Column:
-    """The members of a group that are in one known component, or in none so far."""
-    return F.struct("group_id", component.alias("component")).alias("part")
+def _as_members(sets: DataFrame, component: Column) -> DataFrame:
+    """A `part` is the members of a group that are in one known component, or in none so far."""
+    part = F.struct("group_id", component.alias("component")).alias("part")
+    return sets.select("set_id", part, "size", F.size("shared").alias("n_shared"), "sketch")
+
+
+def _suffixed(names: list[str], side: str) -> list[str]:
+    return [f"{name}_{side}" for name in names]
 
 
+@frees_scratch
 def drop_near_copies(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
 ) -> DataFrame:
     """The document with the smallest id of each `JaccardJoin` component, with all its columns."""
     components = JaccardJoin(docs, width, threshold).components()
-    return documents_among(docs, components.where("doc_id = component_id").select("component_id"))
+    keepers = components.where("doc_id = component_id").select("component_id")
+    return documents_among(docs, store(keepers))

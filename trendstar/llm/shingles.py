@@ -15,7 +15,11 @@ from trendstar.llm.arrays import offsets_of, ranges
 from trendstar.llm.blocks import Blocks
 from trendstar.llm.words import Words, sequence_hashes
 
-ORDERED_SETS = "doc_id long, size long, set_key binary, group_key binary, shared array<long>"
+ORDERED_SETS = (
+    "doc_id long, size long, set_key binary, group_key binary, shared array<long>,"
+    " sketch array<long>"
+)
+SKETCH_WORDS = 16
 
 
 def ordered_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
@@ -25,6 +29,7 @@ def ordered_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     the `shared` ones are listed. If they are too few for the `threshold`, the keys are null and
     the list is empty. Otherwise `set_key` stands for the whole set and `group_key` for its size
     and prefix. Of equal sets in a block, only that with the smallest id lists its shingles.
+    Each listed shingle flips one bit of the `sketch`.
     """
     return blocks.with_frequencies(
         lambda block: _Sets(block, width),
@@ -63,18 +68,29 @@ class _Sets:
             if set_keys[row] not in seen:
                 seen.add(set_keys[row])
                 listed[row] = shared
-        offsets = offsets_of([len(shared) for shared in listed])
         return pa.table(
             {
                 "doc_id": self._ids,
                 "size": sizes,
                 "set_key": pa.array(set_keys, pa.binary()),
                 "group_key": pa.array(group_keys, pa.binary()),
-                "shared": pa.ListArray.from_arrays(offsets, np.concatenate(listed).view(np.int64)),
+                "shared": _as_lists(listed),
+                "sketch": _as_lists([_sketch(own) if len(own) else own for own in listed]),
             }
         )
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    bits = 64 * SKETCH_WORDS
+    flips = np.bincount(hashes.view(np.int64) % bits, minlength=bits)
+    return np.packbits(flips & 1).view(np.uint64)
+
+
+def _as_lists(rows: list[np.ndarray]) -> pa.Array:
+    offsets = offsets_of([len(row) for row in rows])
+    return pa.ListArray.from_arrays(offsets, np.concatenate(rows).view(np.int64))
+
+
 def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """All shingles, and each text's offset. A text of under `width` words is one shingle."""
     widths = np.minimum(words.sizes, width)
