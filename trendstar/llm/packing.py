@@ -8,6 +8,7 @@ by their rank among the pieces of their length.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from trendstar.operators.ranking import with_position
 
 SEQUENCE_TOKENS = 4096
 MAX_SEQUENCE_TOKENS = 2**17
+MAX_PADDING = 0.02
 # The table of slots is broadcast. Sequences of up to 8,192 tokens can never have this many.
 MAX_SLOTS = 2**21
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -46,11 +48,16 @@ class Pattern(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, encoder: DocumentEncoder, max_length: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    encoder: DocumentEncoder,
+    max_length: int = SEQUENCE_TOKENS,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """The documents' `PIECES`, each with its `sequence_id` and its `offset` in that sequence.
 
-    A document is cut only after every `max_length` ids, and `start` counts its ids before a piece.
+    A document is cut after every `max_length` ids, and `start` counts its ids before a piece. If
+    these pieces need more than `max_padding` per token, each document's last one is cut once more.
+
     A null or empty text is its end id alone. Every row is packed, also one with a null or
     repeated id, so a corpus may repeat documents on purpose. Pieces of equal length take their
     places in order of id. Other columns are not read, and an empty corpus gives no rows.
@@ -66,19 +73,22 @@ def pack_documents(
     pieces = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, PIECES)
     pieces = store(pieces.withColumn("piece", F.monotonically_increasing_id()))
     histogram = dict(pieces.groupBy("length").count().collect())
-    slots = docs.sparkSession.createDataFrame(_slots(shortest_pack_first(histogram, max_length)))
-    order = ["doc_id", "start", "piece"]
+    grain, patterns = _plan(histogram, max_length, max_padding)
+    slots = docs.sparkSession.createDataFrame(_slots(patterns))
+    pieces, order = _cut_again(pieces, grain, max_length), ["doc_id", "start", "piece"]
     places = (
         with_position(pieces.select("length", *order), ["length"], order)
         .join(F.broadcast(slots), "length")
         .where("position > first_rank AND position <= end_rank")
         .selectExpr(
             "piece",
+            "start",
             "first_sequence + (position - 1 - first_rank) DIV repeats AS sequence_id",
             "first_offset + (position - 1 - first_rank) % repeats * length AS offset",
         )
     )
-    return pieces.join(places, "piece").drop("piece")
+    placed = pieces.join(places, ["piece", "start"])
+    return placed.select(*pieces.drop("piece").columns, "sequence_id", "offset")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -136,6 +146,44 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
+def _plan(
+    histogram: Mapping[int, int], max_length: int, max_padding: float
+) -> tuple[int, list[Pattern]]:
+    """The coarsest grain for `_cut_again` that is tight enough, or else the best, and its plan."""
+    tokens = sum(length * pieces for length, pieces in histogram.items())
+    tried, grain = [], max_length
+    while grain:
+        recut = Counter()
+        for length, pieces in histogram.items():
+            tail = length % max_length % grain
+            for part in filter(None, (length - tail, tail)):
+                recut[part] += pieces
+        patterns = shortest_pack_first(recut, max_length)
+        tried.append((sum(pattern.packs for pattern in patterns), grain, patterns))
+        if tried[-1][0] <= math.ceil(tokens * (1 + max_padding) / max_length):
+            break
+        grain //= 2
+    return min(tried, key=lambda plan: plan[0])[1:]
+
+
+def _cut_again(pieces: DataFrame, grain: int, max_length: int) -> DataFrame:
+    """Cut off what a piece that is not full has beyond a multiple of the grain."""
+    tail = f"length % {max_length} % {grain}"
+    parts = f"stack(2, 0L, length - {tail}, length - {tail}, {tail}) AS (skipped, size)"
+    return (
+        pieces.selectExpr("*", parts)
+        .where("size > 0")
+        .selectExpr(
+            "piece",
+            "doc_id",
+            "start + skipped AS start",
+            "size AS length",
+            "doc_tokens",
+            "substring(ids, 4 * skipped + 1, 4 * size) AS ids",
+        )
+    )
+
+
 def _pieces(batch: pa.RecordBatch, encoder: DocumentEncoder, max_length: int) -> pa.RecordBatch:
     ids, offsets = encoder.encode(batch["text"])
     sizes = np.diff(offsets)
