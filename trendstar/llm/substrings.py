@@ -68,6 +68,8 @@ class _Passages:
     """The passages of a block of documents, and the `hashes` of their anchors."""
 
     def __init__(self, block: pa.Table, window: int):
+        # A task that is run again must pick the same one of several equal passages.
+        block = block.sort_by("doc_id")
         self._ids, self._window = block["doc_id"].to_numpy(), window
         self._words = words = Words(block["text"])
         self._word_hashes = words.hashes()
@@ -110,7 +112,7 @@ class _Passages:
         starts = np.concatenate([self._starts[is_usual], singles])
         n_windows = np.concatenate([self._n_windows[is_usual], np.ones_like(singles)])
         routes = np.concatenate([self.hashes[is_usual], own_hashes]).view(np.int64)
-        order = np.argsort(routes)
+        order = np.argsort(routes, kind="stable")
         return starts[order], n_windows[order] + self._window - 1, routes[order]
 
     def _located(self, starts: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
