@@ -23,6 +23,8 @@ from trendstar.operators.joins import lookup_join
 from trendstar.settings import SHUFFLE_TASKS
 
 TRIE_BYTES = 128 * 2**20
+# Partitions are planned to fill this share of a trie.
+PLANNED_FILL = 0.5
 ENTRIES = "text binary, keep_id long, group_size long, is_partial boolean"
 # The runs of white space that are not a single space already.
 UNEVEN_SPACE = rf"{SPACE}{{2,}}|[\x09-\x0D]"
@@ -62,7 +64,8 @@ def _owners(texts: DataFrame, trie_bytes: int) -> DataFrame:
     pending = texts.selectExpr("text", "doc_id", "1L AS copies").mapInArrow(fold, ENTRIES)
     passes = []
     while weight or not passes:
-        tasks = max(SHUFFLE_TASKS.of(texts.sparkSession), math.ceil(2 * weight / trie_bytes))
+        needed = math.ceil(weight / (PLANNED_FILL * trie_bytes))
+        tasks = max(SHUFFLE_TASKS.of(texts.sparkSession), needed)
         content_hash = F.xxhash64(F.lit(len(passes)), "text")
         folded = store(
             pending.repartition(tasks, F.length("text"), content_hash)

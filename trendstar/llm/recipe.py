@@ -11,7 +11,7 @@ from trendstar.llm.corpus import store
 from trendstar.llm.domains import DomainClassifier, fit_domains
 from trendstar.llm.tokenizer import DocumentEncoder, load_encoder
 from trendstar.operators.joins import lookup_join
-from trendstar.storage import discard
+from trendstar.storage import frees_scratch
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -27,11 +27,9 @@ def document_encoder(spark: SparkSession, folder: str | None = None) -> Document
     return load_encoder(spark, os.path.join(folder, TOKENIZER_FILE), END_ID)
 
 
+@frees_scratch
 def domain_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     """Languages as domains, learned from the documents that `labels` marks as of good quality."""
     good = labels.where("quality = 1").select("doc_id")
     texts = docs.select("doc_id", "lang", "text")
-    labelled = store(lookup_join(texts, good, ["doc_id"], "left_semi"))
-    classifier = fit_domains(labelled, "lang")
-    discard(labelled)
-    return classifier
+    return fit_domains(store(lookup_join(texts, good, ["doc_id"], "left_semi")), "lang")

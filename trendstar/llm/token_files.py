@@ -23,13 +23,14 @@ from trendstar.llm.bit_packing import TokenReader, TokenWriter, width_for
 from trendstar.llm.corpus import identified_texts, store
 from trendstar.llm.tokenizer import DocumentEncoder
 from trendstar.operators.ranking import with_running_totals
-from trendstar.storage import Location, discard, literal_path
+from trendstar.storage import Location, frees_scratch, literal_path
 
 FILE_IDS = 2**27
 FILES = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 ALL_IDS = (-(2**63), 2**63 - 1)
 
 
+@frees_scratch
 def write_token_files(
     docs: DataFrame, encoder: DocumentEncoder, folder: str, file_ids: int = FILE_IDS
 ) -> None:
@@ -50,7 +51,6 @@ def write_token_files(
     start = F.expr("bigint(running_n_tokens - n_tokens) AS start")
     manifest = with_running_totals(files, ["first_doc_id"], ["n_tokens"])
     manifest.select(*files.columns, start).write.parquet(f"{folder}/manifest")
-    discard(files)
 
 
 def read_token_files(
