@@ -7,6 +7,9 @@ empty input gives an empty output.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendstar.llm import recipe
@@ -16,7 +19,8 @@ from trendstar.llm.jaccard import drop_near_copies
 from trendstar.llm.mixing import Mixture, mix_documents
 from trendstar.llm.packing import pack_documents, with_checksums
 from trendstar.llm.quality import drop_poor_documents
-from trendstar.storage import discard
+from trendstar.session import start_session
+from trendstar.storage import discard, frees_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +65,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a dataset's `documents`, storing each one's result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, spent = store(stage(spark, docs, sf_dir)), docs
-        discard(spent)
+        docs = _stored_result(stage, docs, sf_dir)
     return docs
+
+
+@frees_scratch
+def _stored_result(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str) -> DataFrame:
+    result = store(stage(docs.sparkSession, docs, sf_dir))
+    discard(docs)
+    return result
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="the folder that holds the documents and their labels")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.dataset).write.parquet(args.output)
