@@ -69,7 +69,8 @@ def _shuffling_joiner(
     salts = {key: math.ceil(size / piece) for key, size in large_keys.items() if size > piece}
     # A row's values split a key within an input partition, and the partition separates even
     # identical rows. Both are the same when a task is retried.
-    values = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    names = rows.columns
+    values = [name for name, kind in rows.dtypes if names.count(name) == 1 and "map<" not in kind]
     return _salted_joiner(rows, on, how, salts, F.xxhash64(F.spark_partition_id(), *values))
 
 
