@@ -73,7 +73,7 @@ def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
     table = materialize(spark.range(0, 200, numPartitions=1).withColumn("text", F.lit("x" * 9000)))
     with session_settings(spark, {BROADCAST_BYTES.name: "100000"}):
         assert files_fit_in(table, 100_000)
-        assert "Broadcast" not in plan_of(lookup_join(spark.range(2_000_000), table, ["id"], "left"))
+        assert "Broadcast" not in plan_of(lookup_join(spark.range(10**6), table, ["id"], "left"))
 
 
 def test_components_leave_only_their_result_in_scratch_space(spark):

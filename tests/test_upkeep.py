@@ -7,10 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import as_tuples, data_files, day, frame, listing, record
-from tests.compare import assert_rows
+from tests.builders import as_tuples, data_files, day, frame, listing, record, write_dataset
+from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import crash_in
 from trendstar.errors import ConstraintError, MissingInputError
+from trendstar.jobs import queries, sql
 from trendstar.jobs.compact import compact_table
 from trendstar.jobs.merge import stored_star_table
 from trendstar.jobs.purge import Lake, purge_channel
@@ -37,6 +38,25 @@ def _fact(video: int, channel: int, date_key: str = "20240101", views: int = 1,
     return (video, 1, channel, date_key, 1, views, 0, 0, 0, day(2), day(end))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.clean_files_by_header,
+        queries.compact_cleaned_table,
+        queries.release_star_with_changes,
+        queries.repair_warehouse,
+        queries.purge_channel,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, query):
+    assert query(spark, write_dataset(tmp_path)).isEmpty()
+
+
+def test_a_purge_of_the_hot_channel_counts_as_in_sql(spark, odd_dataset, as_if_large):
+    counts = queries.purge_channel(spark, odd_dataset, "Hot")
+    assert_matches_sql(counts, odd_dataset, sql.purge_counts("Hot"))
+
+
 def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, new_table):
     table = new_table().create()
     first = [listing(region="007"), *(listing(region="GB", views=n) for n in range(5))]

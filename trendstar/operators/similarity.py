@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trendstar.functions.measures import row_count
 from trendstar.operators.joins import lookup_join, spread_join
+from trendstar.operators.ranking import with_position
 from trendstar.storage import materialize
 
 
@@ -65,13 +66,30 @@ def _match_lists(members: DataFrame, threshold: Fraction, min_size: int) -> Data
 
 
 def _match_items(sized: DataFrame, threshold: Fraction, max_listed: int) -> DataFrame:
-    """Count the items that each basket too large to list shares with those of nearly its size."""
-    larger = _renamed(sized.where(F.col("size") > max_listed), "a", but="item")
-    return (
-        spread_join(larger, _renamed(sized, "b", but="item"), ["item"], spread_by="basket_a")
+    """Count the items that each basket too large to list shares with those of nearly its size.
+
+    Two baskets are counted only if they share one of the rarest few items of each.
+    """
+    frequency = sized.groupBy("item").agg(row_count("frequency"))
+    weighed = lookup_join(sized, frequency, ["item"])
+    ranked = with_position(weighed, ["basket"], ["frequency", "item"])
+    with_rest = ranked.selectExpr("basket", "item", "size", "size - position + 1 AS rest")
+    in_prefix = f"rest * {threshold.denominator} >= size * {threshold.numerator}"
+    prefixes = materialize(with_rest.where(in_prefix))
+    larger = _renamed(prefixes.where(F.col("size") > max_listed), "a", but="item")
+    pair = ["basket_a", "basket_b", "size_a", "size_b"]
+    candidates = materialize(
+        spread_join(larger, _renamed(prefixes, "b", but="item"), ["item"], spread_by="basket_a")
         .where("size_a > size_b OR (size_a = size_b AND basket_a < basket_b)")
-        .where(_is_enough("size_b", threshold))
-        .groupBy("basket_a", "basket_b", "size_a", "size_b")
+        .where(_is_enough("least(rest_a, rest_b)", threshold))
+        .select(*pair)
+        .distinct()
+    )
+    items_a, items_b = (sized.selectExpr(f"basket AS basket_{side}", "item") for side in "ab")
+    return (
+        spread_join(items_a, candidates, ["basket_a"], spread_by="item")
+        .join(items_b, ["basket_b", "item"])
+        .groupBy(*pair)
         .agg(row_count("shared"))
         .where(_is_enough("shared", threshold))
     )

@@ -27,7 +27,7 @@ from trendstar.sinks.tables import StoredTable, TableKind, cleaned_table, raw_ta
 from trendstar.sinks.warehouse import Warehouse, in_process_warehouse
 from trendstar.sources import dataset
 from trendstar.sources.landing import CATEGORY_FILE_SUFFIX, Landing
-from trendstar.storage import Location, literal_path, scratch_folder
+from trendstar.storage import Location, file_count, literal_path, scratch_folder
 from trendstar.streaming.runner import StreamRun
 
 # Keeps the sandboxes' tables apart from real ones. It can be dropped whenever none is in use.
@@ -164,4 +164,4 @@ def _unregister(table: StoredTable) -> None:
 
 def files_per_batch(stored: DataFrame) -> int:
     """How many of its files a batch takes for a replay to have `REPLAY_BATCHES` batches."""
-    return max(1, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
+    return max(1, math.ceil(file_count(stored) / REPLAY_BATCHES))

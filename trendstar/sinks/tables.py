@@ -134,6 +134,8 @@ class StoredTable:
 
     def data_files(self) -> DataFrame:
         """The `path` and partition columns of each data file that the table's folder holds."""
+        if not Location(self.spark, self.location).partition_columns():
+            return self.read(()).select(F.lit("").alias("path"), *self.partition_by)
         partitioning = [self._stored_schema[name] for name in self.partition_by]
         reader = self.spark.read.format("binaryFile")
         reader = reader.schema(StructType([*reader.load([]).schema, *partitioning]))

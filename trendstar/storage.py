@@ -146,6 +146,11 @@ def files_fit_in(rows: DataFrame, max_bytes: int) -> bool:
     return len(files) > 0
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files `rows` is read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def bytes_in_memory(rows: DataFrame) -> int:
     """What the rows take up in a hash table, measured by one task. For few rows only."""
     widths = [F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")]

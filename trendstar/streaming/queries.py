@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendstar.sandbox import Sandbox, files_per_batch
 from trendstar.sinks.tables import StoredTable
+from trendstar.sources.csv_files import read_lines
 from trendstar.sources.dataset import cleaned_videos, raw_records
 from trendstar.storage import literal_path
 from trendstar.streaming import ingest, summaries
@@ -15,7 +16,7 @@ def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean delivered files as they arrive, appending each row once to a new cleaned table."""
     sandbox = Sandbox(spark, data_dir)
     landing, table = sandbox.landing_of_records(), sandbox.new_cleaned_table()
-    arriving = landing.arriving_records(files_per_batch(landing.records()))
+    arriving = landing.arriving_records(files_per_batch(read_lines(spark, [landing.root])))
     run = sandbox.stream_run()
     ingest.append_cleaned(arriving, landing.categories(), table, run).awaitTermination()
     return table.read()
