@@ -24,7 +24,7 @@ ODD_TEXTS = {
     -5: "one",
     -4: "ONE ",
     -3: "12 345 !?",
-    -2: "no break spaces\x1c\x85\0 É é İ K é \U0001f600 <|endoftext|> ~ a~",
+    -2: "no\u00a0break\u2003spaces\x1c\x85\0 É é İ \u212a e\u0301 \U0001f600 <|endoftext|> ~ a~",
     2**63 - 1: "x" * 5000,
 }
 # Names that the operators use for their own columns, and one that needs quoting.

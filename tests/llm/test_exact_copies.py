@@ -42,7 +42,8 @@ def test_a_shared_prefix_is_held_once():
 
 
 def test_only_runs_of_ascii_white_space_are_evened_out(spark):
-    texts = {5: "a b", 3: "a \t\r\n b", 4: "a\x0bb", 1: " a b", 2: "a b", 6: "A b", 7: None, 8: ""}
+    texts = {5: "a b", 3: "a \t\r\n b", 4: "a\x0bb", 1: " a b", 2: "a\u00a0b", 6: "A b"}
+    texts |= {7: None, 8: ""}
     found = find_copies(corpus(spark, texts)).select("doc_id", "keep_id", "group_size")
     groups = [(5, 3, 3), (3, 3, 3), (4, 3, 3), (7, 7, 2), (8, 7, 2)]
     assert_rows(found, [*groups, (1, 1, 1), (2, 2, 1), (6, 6, 1)])

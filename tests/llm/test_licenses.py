@@ -26,7 +26,7 @@ def test_base_phrases_among_their_own_words_equal_brute_force(spark, tmp_path, d
     chance = random.Random(1)
     pieces = ("under the", "MIT license", "Apache License,", "Version 2", "CC-BY", "nc", "cc", "2é")
     texts = {-n: " ".join(chance.choices(pieces, k=n % 40)) for n in range(1, 400)} | dataset_texts
-    texts |= {-400: "under the MİT license", -401: "cc by nc", -402: "CC_BY\x7fNC"}
+    texts |= {-400: "under the MİT license", -401: "cc\u00a0by nc", -402: "CC_BY\x7fNC"}
     corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     with recorded_plans(spark) as plans:
         found = rows_of(queries.license_findings(spark, str(tmp_path)))

@@ -23,7 +23,8 @@ from trendstar.llm.token_files import read_token_files, write_token_files
 from trendstar.session import session_settings
 from trendstar.settings import SHUFFLE_TASKS
 
-PIECES = st.sampled_from([*" \n\x0b\x1c\x85 ́'sΣ~7.", "<|endoftext|>"]) | st.text(max_size=3)
+TRICKY = [*" \n\x0b\x1c\x85\u00a0\u0301\u030c'sSJÉİΣ~7.>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = st.sampled_from(TRICKY) | st.text(max_size=3)
 
 
 def _rows(texts: dict, ids_of) -> list[tuple]:

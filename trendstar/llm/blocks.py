@@ -1,8 +1,10 @@
 """A corpus in blocks of bounded size, and corpus-wide counts of hashes without a row for each.
 
 A block sends each counting bucket one parcel with its distinct hashes of that bucket, four bytes
-apiece, and gets one byte back for each. A hash that is in a third of all documents is thus sent
-once per block. The texts themselves are shuffled only once, however often a plan reads them.
+apiece, and gets one byte back for each. With very many blocks such parcels would be nearly empty,
+so they then go through relays, which merge those of many blocks. Either way no task meets more
+than `MAX_FAN_OUT` parcels at once, even for a hash that is in a third of all documents. The texts
+themselves are shuffled only once, however often a plan reads them.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from trendstar.llm.corpus import identified_texts
 
 BLOCK_BYTES = 4 * 2**20
 ROW_BYTES = 64
+MAX_FAN_OUT = 2**14
+
+PARCELS = "sender long, receiver long, slots binary, counts binary"
+ANSWERS = "sender long, receiver long, levels binary"
 
 
 class Hashed(Protocol):
@@ -47,7 +53,8 @@ class Blocks:
         self, rows: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply `work` to each block and to those `rows` whose `doc_id` is in that block."""
-        return self._beside(rows.withColumn("block", self._block), work, schema)
+        by_block = rows.withColumn("block", self._block).groupBy("block")
+        return self._texts.groupBy("block").cogroup(by_block).applyInArrow(work, schema)
 
     def with_frequencies(
         self,
@@ -61,30 +68,57 @@ class Blocks:
         hashes get the same level everywhere. About one level in ten thousand is too high, because
         hashes are shortened for counting, but none is too low: level 0 proves a hash unique.
         """
-        buckets = self._count
+        hops = math.ceil(math.log(self._count, MAX_FAN_OUT))
+        fan_out = math.ceil(self._count ** (1 / hops))
+        buckets, reach = fan_out**hops, fan_out ** (hops - 1)
 
         def ask(block: pa.Table) -> pa.Table:
-            return _parcels(block["block"][0].as_py(), _slots(prepare(block).hashes, buckets))
+            slots, counts = np.unique(_slots(prepare(block).hashes, buckets), return_counts=True)
+            return _parcels(block["block"][0].as_py(), slots, counts, reach)
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
             prepared = prepare(block)
-            _, asked_as = np.unique(_slots(prepared.hashes, buckets), return_inverse=True)
-            levels, _ = from_binary(answers.sort_by("bucket")["levels"], "u1")
-            return work(prepared, levels[asked_as])
-
-        parcels = self._texts.groupBy("block").applyInArrow(
-            ask, "block long, bucket long, hashes binary, counts binary"
-        )
-        answers = parcels.groupBy("bucket").applyInArrow(
-            _answers, "block long, bucket long, levels binary"
-        )
-        return self._beside(answers, conclude, schema)
-
-    def _beside(
-        self, rows: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        both = self._texts.groupBy("block").cogroup(rows.groupBy("block"))
-        return both.applyInArrow(work, schema)
+            _, places = np.unique(_slots(prepared.hashes, buckets), return_inverse=True)
+            return work(prepared, _levels_in(answers)[places])
+
+        parcels = self._texts.groupBy("block").applyInArrow(ask, PARCELS)
+        answers = _answered(parcels, reach, fan_out).groupBy("sender")
+        return self._texts.groupBy("block").cogroup(answers).applyInArrow(conclude, schema)
+
+
+def _answered(parcels: DataFrame, reach: int, fan_out: int) -> DataFrame:
+    """The answers to parcels whose receivers each serve `reach` buckets: one, unless they relay."""
+
+    def count(received: pa.Table) -> pa.Table:
+        merged = _Merged(received, reach)
+        return merged.answers(np.ceil(np.log2(merged.counts)).astype(np.uint8))
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        merged, relay = _Merged(received, reach), received["receiver"][0].as_py()
+        return _parcels(relay, merged.slots, merged.counts, reach // fan_out)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Merged(received, reach).answers(_levels_in(answers))
+
+    delivered = parcels.repartition("receiver").groupBy("receiver")
+    if reach == 1:
+        return delivered.applyInArrow(count, ANSWERS)
+    further = _answered(delivered.applyInArrow(pass_on, PARCELS), reach // fan_out, fan_out)
+    return delivered.cogroup(further.groupBy("sender")).applyInArrow(pass_back, ANSWERS)
+
+
+class _Merged:
+    """The distinct `slots` of the parcels that one receiver got, in order, and their `counts`."""
+
+    def __init__(self, parcels: pa.Table, reach: int):
+        slots, self._offsets = from_binary(parcels["slots"], _slot_type(reach))
+        self.slots, self._places = np.unique(slots, return_inverse=True)
+        self.counts = np.bincount(self._places, from_binary(parcels["counts"], "<u4")[0])
+        self._addresses = parcels.select(["sender", "receiver"])
+
+    def answers(self, levels: np.ndarray) -> pa.Table:
+        by_parcel = to_binary(levels[self._places], self._offsets)
+        return self._addresses.append_column("levels", by_parcel)
 
 
 def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -93,25 +127,26 @@ def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((signed >> 32) % buckets) << 32 | signed & 0xFFFFFFFF
 
 
-def _parcels(block: int, slots: np.ndarray) -> pa.Table:
-    slots, counts = np.unique(slots, return_counts=True)
-    firsts = np.flatnonzero(np.diff(slots >> 32, prepend=-1))
+def _slot_type(reach: int) -> str:
+    """A receiver with a single bucket needs only the lower halves."""
+    return "<u4" if reach == 1 else "<i8"
+
+
+def _parcels(sender: int, slots: np.ndarray, counts: np.ndarray, reach: int) -> pa.Table:
+    """Cut sorted slots into parcels. Each run of `reach` buckets has as many receivers."""
+    receivers = (slots >> 32) // reach * reach + sender % reach
+    firsts = np.flatnonzero(np.diff(receivers, prepend=-1))
     offsets = np.append(firsts, len(slots))
     return pa.table(
         {
-            "block": np.full(len(firsts), block, np.int64),
-            "bucket": slots[firsts] >> 32,
-            "hashes": to_binary(slots.astype("<u4"), offsets),
-            "counts": to_binary(counts.astype("<u4"), offsets),
+            "sender": np.full(len(firsts), sender, np.int64),
+            "receiver": receivers[firsts],
+            "slots": to_binary(slots.astype(_slot_type(reach)), offsets),
+            "counts": to_binary(np.minimum(counts, 2**32 - 1).astype("<u4"), offsets),
         }
     )
 
 
-def _answers(parcels: pa.Table) -> pa.Table:
-    hashes, offsets = from_binary(parcels["hashes"], "<u4")
-    counts, _ = from_binary(parcels["counts"], "<u4")
-    _, places = np.unique(hashes, return_inverse=True)
-    levels = np.ceil(np.log2(np.bincount(places, counts))).astype(np.uint8)
-    return parcels.select(["block", "bucket"]).append_column(
-        "levels", to_binary(levels[places], offsets)
-    )
+def _levels_in(answers: pa.Table) -> np.ndarray:
+    """The levels of the slots that one sender asked for, in the order of the slots."""
+    return from_binary(answers.sort_by("receiver")["levels"], "u1")[0]
