@@ -59,7 +59,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The `distinct_documents` whose id is in the one column of `ids`, with all their columns."""
     docs = distinct_documents(docs)
-    return docs.join(ids, docs["doc_id"] == ids[0], "left_semi")
+    # The ids grow with the corpus, so Spark is not left to broadcast them on an estimate.
+    return docs.join(ids.hint("merge"), docs["doc_id"] == ids[0], "left_semi")
 
 
 def carried_row(docs: DataFrame, carry: Sequence[str] | None, results: Sequence[str]) -> Column:
