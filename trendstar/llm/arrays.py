@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in slices of about this size, which bounds a task's memory.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 8 * 2**20
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from trendstar.errors import SettingError
-from trendstar.llm.arrays import offsets_of, ranges
+from trendstar.llm.arrays import offsets_of, ranges, to_binary
 from trendstar.llm.words import Words
 
 # Columns of ids are byte strings of little-endian unsigned 32-bit integers.
@@ -21,7 +23,9 @@ ID_TYPE = "<u4"
 CACHE_BYTES = 64 * 2**20
 WORDS_PER_CALL = 128
 WORD_SEPARATOR = "~"
-PROBE = " It's one  of the 12\tsigns,\n\nÉtat ! \r\n"
+# The letters of Latin-1, which no normalisation turns into anything but letters.
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+PROBE = " It's ONE  of 12\tsigns,\n\nÉtat !\r\n" + " ".join(f"Café{c} x{c}." for c in punctuation)
 
 # The ids of many texts or words, and each one's offset in them.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -53,28 +57,40 @@ class DocumentEncoder:
 
 
 class _CachingEncoder:
-    """Encodes each distinct word only once, if the tokenizer splits at white space and drops it."""
+    """Encodes each distinct word only once, whatever its case and closing punctuation.
+
+    That takes a tokenizer which drops white space, lower-cases, and splits letters from
+    punctuation. Any other gets the whole texts.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = PROBE + " ".join(token.content for token in added)
-        self._splits_words = np.array_equal(self._each([probe])[0], self._each(probe.split())[0])
+        self._goes_by_words = self._ignores_what_the_cache_does()
         self._separator, _ = self._each([WORD_SEPARATOR])
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = self._each([])
 
     def encode(self, texts: pa.Array) -> Encoded:
-        if not self._splits_words:
+        if not self._goes_by_words:
             return self._each(texts.to_pylist())
         words = Words(texts)
-        places = self._learn(words.vocabulary.cast(pa.string()))
-        starts = self._offsets[places]
-        sizes = (self._offsets[places + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], sizes)], offsets_of(sizes)[words.offsets]
+        halves = _halves(words.vocabulary.cast(pa.string())).dictionary_encode()
+        places = self._learn(halves.dictionary)[halves.indices.to_numpy()]
+        ids, offsets = _gathered(self._ids, self._offsets, places)
+        ids, offsets = _gathered(ids, offsets[::2], words.codes)
+        return ids, offsets[words.offsets]
+
+    def _ignores_what_the_cache_does(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        plain_word = f"{PLAIN_LETTER}*[{re.escape(punctuation)}]*"
+        if any(re.fullmatch(plain_word, token) for token in added):
+            return False
+        probe = " ".join([PROBE, *added])
+        in_halves = _halves(pa.array(probe.split())).to_pylist()
+        return np.array_equal(self._each([probe])[0], self._each(in_halves)[0])
 
     def _learn(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in the cache, to which the new ones are added."""
@@ -113,3 +129,22 @@ class _CachingEncoder:
         encode = self._tokenizer.encode_batch_fast
         ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+
+
+def _halves(words: pa.Array) -> pa.Array:
+    """Two texts for each word: its plain letters with A-Z in lower case, and its punctuation.
+
+    A word of any other form is followed by an empty text.
+    """
+    stems = pc.ascii_rtrim(words, punctuation)
+    is_plain = pc.match_substring_regex(stems, f"^{PLAIN_LETTER}+$")
+    stem_sizes = pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+    sizes = np.column_stack([stem_sizes, pc.binary_length(words).to_numpy() - stem_sizes])
+    spelled = pc.if_else(is_plain, pc.ascii_lower(words), words).buffers()[2] or b""
+    return to_binary(np.frombuffer(spelled, np.uint8), offsets_of(sizes.ravel())).view(pa.string())
+
+
+def _gathered(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> Encoded:
+    starts = offsets[rows]
+    sizes = offsets[1:][rows] - starts
+    return ids[ranges(starts, sizes)], offsets_of(sizes)
