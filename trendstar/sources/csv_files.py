@@ -46,16 +46,28 @@ def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 
 class CsvFiles:
-    """The CSV files under some folders. Those that Spark's listing hides are reported."""
+    """The CSV files under some folders. Those that Spark's listing hides are reported.
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str], options: Mapping[str, str]):
+    One pass over their lines finds the files to cut. With `keep_headers`, what it saw is stored,
+    so that `headers` takes no second one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folders: Sequence[str],
+        options: Mapping[str, str],
+        *,
+        keep_headers: bool = False,
+    ):
         self._spark, self._folders, self._options = spark, folders, options
         self._skips_blanks = SKIP_LEADING_BLANKS.items() <= options.items()
         for folder in folders:
             for path in Location(spark, folder).hidden_files(".csv"):
                 log.warning("%s is not read: rename the part that starts with _ or .", path)
         lines = read_lines(spark, folders)
-        self._files = materialize(self._inspected(lines))
+        inspected = self._inspected(lines)
+        self._files = materialize(inspected) if keep_headers else inspected
         self._cut_files = self._files_to_cut()
         self._texts = None
         if self._cut_files:

@@ -55,7 +55,8 @@ class Landing:
         Each has its `region`, its `source_file` below the root, and as `delivered_at` the time
         at which that file was last written.
         """
-        files = CsvFiles(self.spark, self._folders(regions), SKIP_LEADING_BLANKS)
+        folders = self._folders(regions)
+        files = CsvFiles(self.spark, folders, SKIP_LEADING_BLANKS, keep_headers=self.by_header)
         if not self.by_header:
             return self._as_raw(files.records(SNAPSHOT_COLUMNS))
         layouts = materialize(_layouts(files.headers()))
@@ -131,10 +132,12 @@ class Landing:
         folder = F.substring_index("source_file", "/", 1)
         partition_value = paths.true_value(_unescaped(F.substring_index(folder, "=", -1)))
         region = F.when(folder.startswith(PARTITION_PREFIX), partition_value).otherwise(folder)
+        origin = F.struct("source_file", region.alias("region"))
         return (
             rows.withColumn("source_file", _unescaped(below_root))
             .withColumn("source_file", paths.true_path(F.col("source_file")))
-            .withColumn("region", region)
+            # Made by a generator, or Spark would repeat all of this in each filter on the region.
+            .select(*rows.columns, F.inline_outer(F.array(origin)))
         )
 
 

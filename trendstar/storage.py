@@ -7,15 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextvars import ContextVar
-from functools import reduce, wraps
-from operator import add
+from functools import wraps
 from typing import TypeVar
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from trendstar.errors import SettingError
@@ -23,6 +21,7 @@ from trendstar.session import is_single_process
 
 # Where Spark's writers keep the files that they have not committed.
 WRITERS_FOLDERS = ("_temporary", ".spark-staging")
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 ROW_OVERHEAD_BYTES = 64
 VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -153,11 +152,12 @@ def file_count(rows: DataFrame) -> int:
 
 def bytes_in_memory(rows: DataFrame) -> int:
     """What the rows take up in a hash table, measured by one task. For few rows only."""
-    widths = [F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")]
-    for index, field in enumerate(rows.schema):
-        if isinstance(field.dataType, VARIABLE_WIDTH):
-            widths.append(F.coalesce(F.octet_length(rows[index].cast("string")), F.lit(0)))
-    return rows.coalesce(1).agg(F.sum(reduce(add, widths))).first()[0] or 0
+    widths = [f"{ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L"] + [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, VARIABLE_WIDTH)
+    ]
+    return rows.coalesce(1).selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -190,7 +190,7 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     """
     spark = read_in or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
     _scratch_tables[stored] = folder
     _made_in_call.get([]).append(stored)
