@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return rows of their input with
-every column unchanged. A null text counts as empty, a text of any length is used whole, and an
-empty input gives an empty output.
+every column unchanged, whatever its name. A null text counts as empty, a text of any length is used
+whole, and an empty input gives an empty output.
 """
 
 from __future__ import annotations
@@ -24,7 +24,11 @@ from trendstar.storage import discard, frees_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that fail a rule or come from a blocked host. Ids are not looked at."""
+    """Drop the rows that fail a rule or come from a blocked host.
+
+    An empty text is too short, and a row without a source is judged on its text alone. Ids are
+    not looked at, so repeated rows stay or go together.
+    """
     return drop_poor_documents(docs)
 
 
@@ -41,14 +45,18 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that are above their target weight, drawing each row on its own.
 
-    No document is repeated, since that would undo the two stages before.
+    No document is repeated, since that would undo the two stages before. A row without a
+    language or a label teaches the classifier nothing, and if no row does, all stay.
     """
     classifier = recipe.domain_classifier(docs, read_table(spark, sf_dir, "labels"))
     return mix_documents(docs, classifier, Mixture(recipe.DOMAIN_WEIGHTS, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces that each have their place in a sequence."""
+    """The token ids of every row, in pieces that each have their place in a sequence.
+
+    A row with a null or repeated id is packed like any other, and an empty text is its end id.
+    """
     return with_checksums(pack_documents(docs, recipe.document_encoder(spark)))
 
 
