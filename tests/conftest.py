@@ -6,11 +6,13 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_dataset import write_odd_dataset
+from trendstar import storage
 from trendstar.session import session_settings, start_session
 from trendstar.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from trendstar.sinks.tables import StoredTable, cleaned_table
@@ -64,6 +66,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def scratch_root(tmp_path: Path) -> Iterator[Path]:
+    """An empty folder that takes all scratch space for the length of a test."""
+    with patch.object(storage, "_scratch_root", return_value=str(tmp_path)):
+        yield tmp_path
+
+
 @pytest.fixture
 def new_table(spark: SparkSession, tmp_path: Path) -> Callable[..., StoredTable]:
     """Places a table of the given kind, by default a cleaned one, under a name of its own."""

@@ -6,8 +6,6 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from trendstar.operators.ranking import top_rows, with_position, with_running_to
 from trendstar.operators.similarity import similar_baskets
 from trendstar.session import session_settings
 from trendstar.settings import BROADCAST_BYTES, SHUFFLE_TASKS
-from trendstar.storage import discard, files_fit_in, materialize, scratch_folder
+from trendstar.storage import discard, files_fit_in, materialize
 
 
 def _members(spark, baskets: dict[str, set[str]]):
@@ -76,14 +74,12 @@ def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
         assert "Broadcast" not in plan_of(lookup_join(spark.range(10**6), table, ["id"], "left"))
 
 
-def test_components_leave_only_their_result_in_scratch_space(spark):
-    root = Path(urlparse(scratch_folder(spark, "probe")).path).parent
-    before = set(root.iterdir())
+def test_components_leave_only_their_result_in_scratch_space(spark, scratch_root):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         components = connected_components(spark.range(60).selectExpr("id AS a", "id + 1 AS b"))
-    assert components.count() == 61 and len(set(root.iterdir()) - before) == 1
+    assert components.count() == 61 and len(list(scratch_root.iterdir())) == 1
     discard(components, spark.range(1))
-    assert set(root.iterdir()) == before
+    assert not any(scratch_root.iterdir())
 
 
 def test_the_matches_of_one_large_key_are_shared_between_tasks(spark, as_if_large):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
-from urllib.parse import urlparse
 
 import pytest
 
@@ -75,10 +74,9 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
         assert Path(storage.scratch_folder(spark, "rows")).parent == tmp_path
 
 
-def test_a_call_keeps_only_the_scratch_tables_that_its_result_reads(spark):
-    root = Path(urlparse(storage.scratch_folder(spark, "probe")).path).parent
+def test_a_call_keeps_only_the_scratch_tables_that_its_result_reads(spark, scratch_root):
     given = storage.materialize(spark.range(3))
-    before = set(root.iterdir())
+    before = set(scratch_root.iterdir())
 
     @storage.frees_scratch
     def copies(rows):
@@ -86,7 +84,7 @@ def test_a_call_keeps_only_the_scratch_tables_that_its_result_reads(spark):
         return storage.materialize(made[0]).union(made[1])
 
     result = copies(given)
-    assert len(set(root.iterdir()) ^ before) == 2 and result.count() == 6
+    assert len(set(scratch_root.iterdir()) ^ before) == 2 and result.count() == 6
 
 
 def test_a_cluster_never_gets_machine_local_scratch_space(spark):

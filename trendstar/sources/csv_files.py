@@ -63,7 +63,7 @@ class CsvFiles:
         self._spark, self._folders, self._options = spark, folders, options
         self._skips_blanks = SKIP_LEADING_BLANKS.items() <= options.items()
         for folder in folders:
-            for path in Location(spark, folder).hidden_files(".csv"):
+            for path in Location(spark, folder).hidden_csv_files():
                 log.warning("%s is not read: rename the part that starts with _ or .", path)
         lines = read_lines(spark, folders)
         inspected = self._inspected(lines)

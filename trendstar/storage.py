@@ -19,6 +19,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from trendstar.errors import SettingError
 from trendstar.session import is_single_process
 
+# The names that Spark's listing leaves out, and a glob for them and all that do not end in .csv.
+HIDDEN_NAME = r"\.|_[^=]*\Z"
+HIDDEN_OR_NOT_CSV = "{[_.]*,*[!v],*[!s]v,*[!c]sv,*[!.]csv,v,sv,csv}"
 # Where Spark's writers keep the files that they have not committed.
 WRITERS_FOLDERS = ("_temporary", ".spark-staging")
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -38,6 +41,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._as_filter = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")
         given = self._as_path(path)
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -78,32 +82,30 @@ class Location:
     def partition_columns(self) -> list[str]:
         """The columns that the names of the nested folders spell, as in `region=US/year=2024`."""
         columns, level = [], self._path
-        while entries := self._glob(f"{literal_path(level.toString())}/*=*"):
-            if not entries[0].isDirectory():
-                break
+        while (entries := self._matching(level, "*=*")) and entries[0].isDirectory():
             level = entries[0].getPath()
             columns.append(level.getName().partition("=")[0])
         return columns
 
-    def hidden_files(self, suffix: str) -> Iterator[str]:
-        """The files with this suffix, at any depth, that Spark's readers take for hidden.
+    def hidden_csv_files(self) -> Iterator[str]:
+        """The CSV files, at any depth, that Spark's readers take for hidden.
 
-        The JVM does the searching, level by level, and hands over only the hidden names.
+        The JVM hands over the hidden names and the possible folders, but not the usual files.
         """
-        level = literal_path(self.path)
-        while self._glob(f"{level}/*"):
-            for entry in self._glob(f"{level}/[_.]*"):
-                name = entry.getPath().getName()
-                if name.startswith(WRITERS_FOLDERS) or (name.startswith("_") and "=" in name):
-                    continue
-                files = self._fs.listFiles(entry.getPath(), True)
-                while files.hasNext():
-                    if (path := files.next().getPath().toString()).endswith(suffix):
-                        yield path
-            level += "/[!_.]*"
-
-    def _glob(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._as_path(pattern)) or ()
+        pending = [(self._path, False)]
+        while pending:
+            folder, is_inside_hidden = pending.pop()
+            for entry in self._matching(folder, "*" if is_inside_hidden else HIDDEN_OR_NOT_CSV):
+                path = entry.getPath()
+                name = path.getName()
+                is_hidden = is_inside_hidden or bool(re.match(HIDDEN_NAME, name))
+                if entry.isDirectory() and not name.startswith(WRITERS_FOLDERS):
+                    pending.append((path, is_hidden))
+                elif is_hidden and name.endswith(".csv"):
+                    yield path.toString()
+
+    def _matching(self, folder: JavaObject, glob: str) -> Sequence[JavaObject]:
+        return self._fs.listStatus(folder, self._as_filter(glob))
 
     def read_text(self) -> str:
         """The content of a small file; empty if the file is absent."""
