@@ -70,7 +70,8 @@ def _weighed_words(uses: DataFrame, texts: DataFrame) -> DataFrame:
 
     Filler would make the languages the topics. It is what half the videos of some region say, so
     a word weighs the log odds against it where it is commonest (Robertson and Sparck Jones, 1976).
-    A word that very few videos have links few, and weighs less too.
+    A word that very few videos have links few, and weighs less too. The weight is cubed, because
+    a text has many more filler words than telling ones.
     """
     listed = texts.select("video_id", "region").distinct()
     regions = materialize(listed.groupBy("region").agg(row_count("region_videos")))
@@ -78,7 +79,7 @@ def _weighed_words(uses: DataFrame, texts: DataFrame) -> DataFrame:
     counted = materialize(uses.groupBy("word", "region").agg(row_count("videos")))
     worldwide = F.sum("videos").over(Window.partitionBy("word")) / in_all
     share = (F.col("videos") + PRIOR_VIDEOS * worldwide) / (F.col("region_videos") + PRIOR_VIDEOS)
-    weight = F.expr(f"greatest(ln(1 / share - 1) * (1 - 1 / videos), {LEAST_WEIGHT})")
+    weight = F.expr(f"greatest(pow(ln(1 / share - 1) * (1 - 1 / videos), 3), {LEAST_WEIGHT})")
     vocabulary = materialize(
         lookup_join(counted, regions, ["region"])
         .withColumn("share", share)
