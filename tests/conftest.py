@@ -33,7 +33,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "trendstar tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
+            # Spark would describe and remember each of the suite's many thousand plans in full.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on the zone.

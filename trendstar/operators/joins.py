@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,8 +70,8 @@ def _shuffling_joiner(
     salts = {key: math.ceil(size / piece) for key, size in large_keys.items() if size > piece}
     # A row's values split a key within an input partition, and the partition separates even
     # identical rows. Both are the same when a task is retried.
-    names = rows.columns
-    values = [name for name, kind in rows.dtypes if names.count(name) == 1 and "map<" not in kind]
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    values = [f"`{name}`" for name in hashable if rows.columns.count(name) == 1]
     return _salted_joiner(rows, on, how, salts, F.xxhash64(F.spark_partition_id(), *values))
 
 
