@@ -6,11 +6,12 @@ from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import day, frame, record, write_files, write_landing
 from tests.compare import assert_rows
-from tests.faults import crash_in
+from tests.faults import CRASH, crash_in
 from tests.odd_dataset import ODD_TEXTS
 from trendstar.errors import (
     ConstraintError,
@@ -29,7 +30,8 @@ from trendstar.schemas import (
     VIDEO_DIM,
     VIDEO_FACT,
 )
-from trendstar.sinks.warehouse import Warehouse, stored_as
+from trendstar.sinks import warehouse as sink
+from trendstar.sinks.warehouse import Load, Warehouse, stored_as
 from trendstar.sources.landing import Landing
 
 STAR = {
@@ -47,15 +49,18 @@ def _star(spark, changes=None):
     return {table: frame(spark, rows, table.schema) for table, rows in tables.items()}
 
 
+def _staging_tables(warehouse: Warehouse) -> int:
+    query = "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'STAGED%') AS staged"
+    return warehouse.spark.read.jdbc(warehouse.url, query).count()
+
+
 def test_a_load_replaces_the_rows_keeps_the_rules_and_ends_with_the_fact(spark, warehouse):
     publish.load_star(_star(spark, {REGION_DIM: [(7, "GB")]}), warehouse)
-    watch = patch.object(
-        Warehouse, "replace_rows", autospec=True, side_effect=Warehouse.replace_rows
-    )
-    with watch as replace_rows:
-        publish.load_star(_star(spark), warehouse)
+    with patch.object(sink, "_move_over", wraps=sink._move_over) as move_over:
+        publish.load_star(dict(reversed(_star(spark).items())), warehouse)
 
-    assert replace_rows.call_args_list[-1].args[1] == VIDEO_FACT
+    assert move_over.call_args_list[-1].args[1].table == VIDEO_FACT
+    assert _staging_tables(warehouse) == 0
     for table in STAR_TABLES:
         assert_rows(warehouse.read(table), STAR[table])
     for values, rule in (("1, 'again'", "duplicate key"), ("2, NULL", "cannot accept a NULL")):
@@ -64,7 +69,7 @@ def test_a_load_replaces_the_rows_keeps_the_rules_and_ends_with_the_fact(spark,
 
 
 def test_faulty_rows_stop_a_load_unless_they_are_allowed(spark, warehouse, caplog):
-    faulty = {REGION_DIM: [(1, None)], VIDEO_FACT: STAR[VIDEO_FACT] * 2}
+    faulty = {DATE_DIM: [(None,) * 5], REGION_DIM: [(1, None)], VIDEO_FACT: STAR[VIDEO_FACT] * 2}
     with pytest.raises(ConstraintError, match="region_dim has 1 rows with nulls.*1 repeated keys"):
         publish.load_star(_star(spark, faulty), warehouse)
     assert not any(map(warehouse.has_table, STAR_TABLES))
@@ -110,11 +115,17 @@ def test_only_a_missing_table_counts_as_absent(warehouse):
         warehouse.has_table(stored_as(REGION_DIM, "select"))
 
 
-def test_a_failed_load_leaves_no_old_facts_under_new_keys(spark, warehouse):
+@pytest.mark.parametrize(("owner", "step"), [(Warehouse, "_stage"), (sink, "_move_over")])
+def test_a_failed_load_leaves_the_old_star_and_its_rules(spark, warehouse, owner, step):
     publish.load_star(_star(spark), warehouse)
-    with crash_in(Warehouse, "replace_rows", after=True):
-        publish.load_star(_star(spark, {REGION_DIM: [(1, "GB"), (2, "US")]}), warehouse)
-    assert warehouse.read(VIDEO_FACT).isEmpty()
+    renumbered = {REGION_DIM: [(1, "GB"), (2, "US"), (2, "US")], VIDEO_FACT: []}
+    with crash_in(owner, step, call=len(STAR), after=True):
+        publish.load_star(_star(spark, renumbered), warehouse, strict=False)
+    for table in STAR_TABLES:
+        assert_rows(warehouse.read(table), STAR[table])
+    assert _staging_tables(warehouse) == 0
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        warehouse.execute("INSERT INTO region_dim VALUES (1, 'again')")
 
 
 def test_a_table_of_another_shape_stops_the_load(spark, warehouse):
@@ -123,33 +134,55 @@ def test_a_table_of_another_shape_stops_the_load(spark, warehouse):
         publish.load_star(star, warehouse)
 
 
-def test_rows_that_a_retried_task_wrote_twice_are_noticed(spark, warehouse):
-    rows = frame(spark, STAR[CHANNEL_DIM], CHANNEL_DIM.schema)
-    write, loads = DataFrameWriter.jdbc, []
+@pytest.mark.parametrize(
+    ("fault", "expected"),
+    [("doubled", [{0, 1}, {2, 3}, {4}, {3}]), ("lost", [{0, 1}, {2, 3}, {2, 4}])],
+)
+def test_only_doubled_or_lost_chunks_are_written_again(spark, warehouse, fault, expected):
+    chunked = Warehouse(spark, warehouse.url, connections=2, chunk_rows=20)
+    rows = [(key, f"channel {key}") for key in range(100)]
+    write, waves = DataFrameWriter.jdbc, []
+
+    def faulty_second_wave(writer, *target):
+        waves.append({row.chunk for row in writer._df.collect()})
+        if len(waves) == 2:
+            write(writer._df.where("chunk = 3").write, *target)
+            if fault == "lost":
+                raise PySparkException(CRASH)
+        write(writer, *target)
+
+    with patch.object(DataFrameWriter, "jdbc", faulty_second_wave):
+        chunked.replace_rows(Load(CHANNEL_DIM, frame(spark, rows, CHANNEL_DIM.schema), len(rows)))
+    assert waves == expected
+    assert_rows(warehouse.read(CHANNEL_DIM), rows)
+
+
+def test_rows_that_a_task_commits_after_the_count_are_noticed(spark, warehouse):
+    load = Load(REGION_DIM, frame(spark, [(1, "US")], REGION_DIM.schema), 1, keeps_rules=False)
+    stage = Warehouse._stage
 
-    def twice_at_first(writer, url, table, mode, properties):
-        write(writer, url, table, mode, properties)
-        loads.append(table)
-        if len(loads) == 1:
-            write(rows.write, url, table, "append", properties)
+    def with_a_late_commit(self, load, staging):
+        stage(self, load, staging)
+        self.execute(f"INSERT INTO {staging} SELECT * FROM {staging}")
 
-    with patch.object(DataFrameWriter, "jdbc", twice_at_first):
-        warehouse.replace_rows(CHANNEL_DIM, rows, 2, keep_rules=False)
-    assert len(loads) == 2
-    assert_rows(warehouse.read(CHANNEL_DIM), STAR[CHANNEL_DIM])
+    with patch.object(Warehouse, "_stage", with_a_late_commit), pytest.raises(LoadError):
+        warehouse.replace_rows(load)
+    assert warehouse.read(REGION_DIM).isEmpty()
 
 
 def test_a_load_that_keeps_failing_is_an_error(spark, warehouse):
-    warehouse.create_table(REGION_DIM)
+    rows = frame(spark, [(1, "US")] * 2, REGION_DIM.schema)
     with pytest.raises(LoadError, match="region_dim"):
-        warehouse.replace_rows(REGION_DIM, frame(spark, [(1, "US")] * 2, REGION_DIM.schema), 2)
+        warehouse.replace_rows(Load(REGION_DIM, rows, 2))
+    with patch.object(DataFrameWriter, "jdbc", side_effect=PySparkException(CRASH)):
+        with pytest.raises(LoadError, match="region_dim"):
+            warehouse.replace_rows(Load(REGION_DIM, rows.distinct(), 1))
 
 
 def test_many_rows_go_in_and_out_over_several_connections(spark, warehouse):
     parallel = Warehouse(spark, warehouse.url, connections=3, batch_rows=10)
     rows = [(key, f"channel {key}") for key in (*range(100), 2**50)]
-    parallel.create_table(CHANNEL_DIM)
-    parallel.replace_rows(CHANNEL_DIM, frame(spark, rows, CHANNEL_DIM.schema), len(rows))
+    parallel.replace_rows(Load(CHANNEL_DIM, frame(spark, rows, CHANNEL_DIM.schema), len(rows)))
     assert parallel.read(CHANNEL_DIM).rdd.getNumPartitions() == 3
     assert_rows(parallel.read(CHANNEL_DIM), rows)
 

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendstar.errors import LoadError, SettingError
 from trendstar.schemas import TEXT, StarTable
-from trendstar.session import is_single_process
+from trendstar.session import is_single_process, side_by_side
+from trendstar.storage import frees_scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +41,26 @@ def stored_as(table: StarTable, name: str) -> StarTable:
     return replace(table, name=name)
 
 
+@dataclass(frozen=True, eq=False)
+class Load:
+    """The `row_count` new `rows` of a table.
+
+    Unless it `keeps_rules`, the table's primary key and not-null rules are lifted until the next
+    load that does.
+    """
+
+    table: StarTable
+    rows: DataFrame
+    row_count: int
+    keeps_rules: bool = True
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database that takes standard SQL, such as PostgreSQL.
 
     `properties` are Spark's JDBC options, credentials among them. `connections` is the most
-    tasks that write to or read from one table at a time.
+    tasks that write to or read from one table at a time. A task writes up to about `chunk_rows`.
     """
 
     spark: SparkSession
@@ -51,6 +68,7 @@ class Warehouse:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 20_000
+    chunk_rows: int = 2_000_000
 
     def require_connection(self) -> Warehouse:
         """Stop at once if the database cannot be reached, rather than after hours of building."""
@@ -78,45 +96,27 @@ class Warehouse:
                 raise
         return True
 
-    def empty(self, table: StarTable) -> None:
-        self.execute(f"TRUNCATE TABLE {table.name}")
+    def replace_rows(self, *loads: Load) -> None:
+        """Make each table hold exactly its new rows. If anything fails, all keep their old ones.
 
-    def replace_rows(
-        self, table: StarTable, rows: DataFrame, row_count: int, *, keep_rules: bool = True
-    ) -> None:
-        """Make the table hold exactly `rows`, of which there are `row_count`.
-
-        The table is created if absent, or else emptied, so that it keeps its grants. Without
-        `keep_rules` its primary key and not-null rules are lifted, until the next load with them.
-        A task that is lost just after its commit is run again by Spark, which breaks the key or
-        doubles rows. Either is noticed here, and the load starts over.
+        The tasks write to staging tables, and one transaction then moves the rows over in the given
+        order. A table is created if absent, or else emptied, so that it keeps its grants and views.
         """
-        self.create_table(table)
-        self._set_rules(table, keep_rules)
-        writer = (
-            rows.select(*table.columns)
-            .repartition(self._tasks_for(row_count))
-            .sortWithinPartitions(*table.primary_key)
-            .write.options(truncate=True, batchsize=self.batch_rows)
-        )
-        failure = None
-        for attempt in range(1, LOAD_ATTEMPTS + 1):
-            try:
-                writer.jdbc(self.url, table.name, "overwrite", dict(self.properties))
-            except (Py4JJavaError, PySparkException) as error:
-                failure = error
-            else:
-                if self._numbers(f"SELECT COUNT(*) FROM {table.name}") == [row_count]:
-                    return
-            log.warning("attempt %d to load %s failed", attempt, table.name)
-        raise LoadError(f"{table.name} does not hold its {row_count} rows") from failure
+        for load in loads:
+            self.create_table(load.table)
+        with ExitStack() as stack:
+            staged = {load: stack.enter_context(self._staging_table(load.table)) for load in loads}
+            side_by_side(self.spark, lambda load: self._stage(load, staged[load]), loads)
+            with self._transaction() as connection:
+                for load in loads:
+                    _move_over(connection, load, staged[load])
 
     def read(self, table: StarTable) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of a numeric key."""
         reader = self.spark.read.options(fetchsize=self.batch_rows)
         if table.schema[table.key].dataType != TEXT:
             key = f'"{table.key}"'
-            count, low, high = self._numbers(
+            ((count, low, high),) = self._numbers(
                 f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table.name}"
             )
             # Keys are nearly dense. A few far larger ones go to the last range, which is open.
@@ -134,35 +134,81 @@ class Warehouse:
         with closing(self._connect()) as connection:
             connection.createStatement().execute(statement)
 
-    def _set_rules(self, table: StarTable, are_wanted: bool) -> None:
-        """The primary key goes first and returns last, so it tells whether all rules hold."""
-        key_name, alter = self._primary_key_name(table), f"ALTER TABLE {table.name}"
-        if not are_wanted:
-            if key_name:
-                self.execute(f'{alter} DROP CONSTRAINT "{key_name}"')
-            for name in table.columns:
-                self.execute(f'{alter} ALTER COLUMN "{name}" DROP NOT NULL')
-        elif not key_name:
-            self.empty(table)
-            for name in table.columns:
-                self.execute(f'{alter} ALTER COLUMN "{name}" SET NOT NULL')
-            self.execute(f"{alter} ADD {_primary_key(table)}")
-
-    def _primary_key_name(self, table: StarTable) -> str | None:
+    @contextmanager
+    def _staging_table(self, table: StarTable) -> Iterator[str]:
+        """The name of a new table in the same schema, without rules and with a `chunk` column."""
+        name = re.sub(r"[^.]+\Z", f"staged_{uuid.uuid4().hex}", table.name)
+        # Spark sends null text with the type of long text, which Derby refuses for a key's type.
+        keyless = replace(table, primary_key=())
+        columns = [f'"{column}" {self._column_type(keyless, column)}' for column in table.columns]
+        self.execute(f"""CREATE TABLE {name} ({", ".join(columns)}, "chunk" INT)""")
+        try:
+            yield name
+        finally:
+            self.execute(f"DROP TABLE {name}")
+
+    @frees_scratch
+    def _stage(self, load: Load, staging: str) -> None:
+        """Write the rows in chunks, and after a failure only those that are missing or doubled.
+
+        Spark doubles a chunk if it loses the task just after its commit, and runs it again.
+        """
+        chunks = max(self._tasks_for(load.row_count), math.ceil(load.row_count / self.chunk_rows))
+        chunk = F.pmod(F.hash(*load.table.columns), F.lit(chunks)).alias("chunk")
+        rows = load.rows.select(*load.table.columns, chunk)
+        if chunks > self.connections:
+            # In this order, each wave of tasks reads only its own part of the files.
+            rows = materialize(rows.orderBy("chunk"))
+        pending, failure = list(range(chunks)), None
+        for attempt in range(1, LOAD_ATTEMPTS + 1):
+            try:
+                self._write_chunks(rows, pending, staging, load.table.primary_key)
+            except (Py4JJavaError, PySparkException) as error:
+                failure = error
+            else:
+                if self._numbers(f"SELECT COUNT(*) FROM {staging}") == [(load.row_count,)]:
+                    return
+            log.warning("attempt %d to load %s failed", attempt, load.table.name)
+            pending = self._clear_wrong_chunks(rows, staging)
+        raise LoadError(f"{load.table.name} did not get its {load.row_count} rows") from failure
+
+    def _write_chunks(
+        self, rows: DataFrame, chunks: list[int], staging: str, order: Sequence[str]
+    ) -> None:
+        """Give each chunk a task, and so a transaction, in waves of `connections` tasks."""
+        for first in range(0, len(chunks), self.connections):
+            wave = chunks[first : first + self.connections]
+            task = F.array_position(F.lit(wave), F.col("chunk")).cast("int")
+            dealt = rows.where(F.col("chunk").isin(wave)).repartitionById(len(wave), task)
+            writer = dealt.sortWithinPartitions(*order).write.options(batchsize=self.batch_rows)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+
+    def _clear_wrong_chunks(self, rows: DataFrame, staging: str) -> list[int]:
+        """The chunks that are not staged exactly once. None of their rows are left."""
+        found = dict(self._numbers(f'SELECT "chunk", COUNT(*) FROM {staging} GROUP BY "chunk"'))
+        wanted = dict(rows.groupBy("chunk").count().collect())
+        wrong = sorted(chunk for chunk, count in wanted.items() if found.get(chunk) != count)
+        if present := ", ".join(str(chunk) for chunk in wrong if chunk in found):
+            self.execute(f'DELETE FROM {staging} WHERE "chunk" IN ({present})')
+        return wrong
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
         with closing(self._connect()) as connection:
-            catalog = connection.getMetaData()
-            as_stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            schema, _, name = as_stored(table.name).rpartition(".")
-            keys = catalog.getPrimaryKeys(None, schema or connection.getSchema(), name)
-            return keys.getString("PK_NAME") if keys.next() else None
-
-    def _numbers(self, query: str) -> list[int]:
-        """The one row of a query for whole numbers, with 0 for null."""
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def _numbers(self, query: str) -> list[tuple[int, ...]]:
+        """The few rows of a query for whole numbers, with 0 for null."""
         with closing(self._connect()) as connection:
             result = connection.createStatement().executeQuery(query)
-            result.next()
-            width = result.getMetaData().getColumnCount()
-            return [result.getLong(position) for position in range(1, width + 1)]
+            positions = range(1, result.getMetaData().getColumnCount() + 1)
+            return [tuple(map(result.getLong, positions)) for _ in iter(result.next, False)]
 
     def _connect(self) -> JavaObject:
         java = self.spark.sparkContext._jvm.java
@@ -189,9 +235,47 @@ class Warehouse:
         return next(special, "TEXT")
 
 
+def _move_over(connection: JavaObject, load: Load, staging: str) -> None:
+    table, statement = load.table, connection.createStatement()
+    statement.execute(f"TRUNCATE TABLE {table.name}")
+    for change in _rule_changes(load, _primary_key_name(connection, table)):
+        statement.execute(f"ALTER TABLE {table.name} {change}")
+    columns = _quoted(table.columns)
+    insert = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}"
+    try:
+        moved = statement.executeLargeUpdate(insert)
+    except Py4JJavaError as error:
+        raise LoadError(f"{table.name} refused its rows: {error.java_exception}") from error
+    # A task of a failed attempt may have committed its chunk after the last count.
+    if moved != load.row_count:
+        raise LoadError(f"{table.name} would get {moved} rows instead of {load.row_count}")
+
+
+def _rule_changes(load: Load, key_name: str | None) -> list[str]:
+    """The primary key goes first and returns last, so it tells whether all rules hold."""
+    columns = [f'ALTER COLUMN "{name}"' for name in load.table.columns]
+    if not load.keeps_rules:
+        lift_key = [f'DROP CONSTRAINT "{key_name}"'] if key_name else []
+        return lift_key + [f"{column} DROP NOT NULL" for column in columns]
+    if key_name:
+        return []
+    return [f"{column} SET NOT NULL" for column in columns] + [f"ADD {_primary_key(load.table)}"]
+
+
+def _primary_key_name(connection: JavaObject, table: StarTable) -> str | None:
+    catalog = connection.getMetaData()
+    as_stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+    schema, _, name = as_stored(table.name).rpartition(".")
+    with closing(catalog.getPrimaryKeys(None, schema or connection.getSchema(), name)) as keys:
+        return keys.getString("PK_NAME") if keys.next() else None
+
+
 def _primary_key(table: StarTable) -> str:
-    columns = ", ".join(f'"{name}"' for name in table.primary_key)
-    return f"PRIMARY KEY ({columns})"
+    return f"PRIMARY KEY ({_quoted(table.primary_key)})"
+
+
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
 
 
 @contextmanager
