@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterator
 from fractions import Fraction
 from unittest.mock import patch
@@ -49,6 +50,15 @@ def test_links_and_components_of_crowded_sets(spark, as_if_large, width, thresho
     assert_rows(join.links(), brute_force.links(distinct, width, threshold))
 
 
+def test_links_are_counted_between_documents_and_not_between_sets(spark):
+    chain = {step: _numbered(10 * step, 100 + 10 * step) for step in range(1, 5)}
+    texts = chain | dict.fromkeys(range(10, 50), chain[2].upper()) | {50: prose(50)} | ODD_TEXTS
+    ends = Counter(doc_id for a, b, _ in brute_force.links(texts) for doc_id in (a, b))
+    counts = JaccardJoin(with_odd_ids(corpus(spark, texts), 3)).link_counts()
+    assert [ends[doc_id] for doc_id in chain] == [41, 42, 42, 1]
+    assert_rows(counts, [(doc_id, ends[doc_id]) for doc_id in texts])
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     texts = {
         # Eight shingles of ten, and seven of nine.

@@ -70,6 +70,20 @@ class JaccardJoin:
         members = _as_members(self._sets, F.lit(None).cast("long"))
         return self._verified(self._candidates(members))
 
+    @frees_scratch
+    def link_counts(self) -> DataFrame:
+        """Each `doc_id` with its `n_links`: how many other documents are similar enough to it.
+
+        This takes the work of `links`. Equal sets are counted by their number, not in pairs.
+        """
+        members = store(self.membership().select("doc_id", "set_id"))
+        copies = store(members.groupBy("set_id").agg(F.count("*").alias("copies")))
+        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (set_id, partner)")
+        partners = lookup_join(ends, copies.withColumnRenamed("set_id", "partner"), ["partner"])
+        counts = copies.union(partners.select("set_id", "copies")).groupBy("set_id")
+        counts = store(counts.agg(F.expr("sum(copies) - 1 AS n_links")))
+        return lookup_join(members, counts, ["set_id"]).select("doc_id", "n_links")
+
     @frees_scratch
     def components(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and `component_id`, the smallest id it reaches.
