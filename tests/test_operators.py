@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of, rows_of
+from trendstar.operators import itemsets
 from trendstar.operators.communities import item_communities
 from trendstar.operators.components import connected_components
 from trendstar.operators.itemsets import frequent_sets
@@ -161,6 +162,14 @@ def test_frequent_sets_equal_brute_force(spark, min_support):
     assert_rows(found, [entry for entry in counted.items() if entry[1] >= min_support])
 
 
+def test_a_basket_of_many_runs_proposes_each_set_once(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "RUN_SETS", 2)
+    items = "abcdefghijklm"
+    *_, triples = frequent_sets(_members(spark, dict.fromkeys("xyz", set(items))), 2, max_size=3)
+    found = [(tuple(triple), support) for triple, support in rows_of(triples)]
+    assert_rows(found, [(triple, 3) for triple in combinations(items, 3)])
+
+
 @pytest.mark.parametrize(
     ("threshold", "min_size", "max_listed"),
     [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstar.functions.measures import row_count
@@ -11,6 +11,8 @@ from trendstar.storage import materialize
 
 # Baskets that are set aside are told apart by the bits of one 64-bit number.
 MAX_SET_ASIDE = 63
+# The sets of a basket that have the same stem are held in sorted runs of at most this many.
+RUN_SETS = 128
 
 
 def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> list[DataFrame]:
@@ -31,7 +33,7 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> list[D
     candidates = lookup_join(members, singles.select("item"), ["item"], "left_semi")
     found = _set_largest_aside(candidates, min(min_support - 1, MAX_SET_ASIDE))
     for size in range(2, max_size + 1):
-        tried = _extended(materialize(found))
+        tried = _extended(found)
         frequent = (
             tried.groupBy("stem", "item", "aside")
             .agg(F.expr("count(1) + bit_count(aside) AS support"))
@@ -65,15 +67,25 @@ def _set_largest_aside(members: DataFrame, count: int) -> DataFrame:
 
 
 def _extended(found: DataFrame) -> DataFrame:
-    """Join the sets of a basket that differ only in their last item into sets one item longer."""
-    siblings = found.withColumnsRenamed({"item": "next_item", "aside": "next_aside"})
+    """Join the sets of a basket that differ only in their last item into sets one item longer.
+
+    A set meets only those after it in its own run and those of later runs, so each pair is made
+    once, in order.
+    """
+    rank = F.row_number().over(Window.partitionBy("basket", "stem").orderBy("item"))
+    runs = materialize(
+        found.withColumn("run", F.ceil(rank / RUN_SETS))
+        .groupBy("basket", "stem", "run")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "aside"))).alias("ends"))
+    )
+    others = runs.withColumnsRenamed({"run": "next_run", "ends": "next_ends"})
+    later = f"slice(next_ends, if(run = next_run, place + 2, 1), {RUN_SETS})"
     return (
-        spread_join(found, siblings, ["basket", "stem"], spread_by="item")
-        .where("item < next_item")
+        spread_join(runs, others, ["basket", "stem"], spread_by="run", rows_per_key=4)
+        .where("run <= next_run")
+        .selectExpr("*", "posexplode(ends) AS (place, own)")
+        .selectExpr("basket", "stem", "own", f"inline({later})")
         .selectExpr(
-            "basket",
-            "array_append(stem, item) AS stem",
-            "next_item AS item",
-            "aside & next_aside AS aside",
+            "basket", "array_append(stem, own.item) AS stem", "item", "own.aside & aside AS aside"
         )
     )
