@@ -177,13 +177,24 @@ def _sample(rows: DataFrame, distinct_texts: dict[str, int], size: int) -> DataF
 def _centroids(
     sample: DataFrame, vectoriser: Vectoriser, clusters: int
 ) -> tuple[tuple[str, ...], np.ndarray]:
-    def cluster(texts: pa.Table) -> pa.Table:
-        vectors = [vectoriser.vector(text.as_py()) for text in texts["text"]]
-        in_order = [vectors[row] for row in np.argsort(texts["place"].to_numpy())]
+    """A language is clustered as vectors, whose size is bounded however long its texts are."""
+
+    @F.arrow_udf("features array<int>, weights array<float>")
+    def tf_idf(texts: pa.Array) -> pa.Array:
+        features, weights = zip(*(vectoriser.vector(text.as_py()) for text in texts))
+        columns = [pa.array([own.astype(np.int32) for own in features]), pa.array(weights)]
+        return pa.StructArray.from_arrays(columns, ["features", "weights"])
+
+    def cluster(rows: pa.Table) -> pa.Table:
+        in_order = [
+            (rows["features"][row].values.to_numpy(), rows["weights"][row].values.to_numpy())
+            for row in np.argsort(rows["place"].to_numpy())
+        ]
         centroids = [centroid.tobytes() for centroid in _spherical_k_means(in_order, clusters)]
-        return pa.table({"label": texts["label"][: len(centroids)], "centroid": centroids})
+        return pa.table({"label": rows["label"][: len(centroids)], "centroid": centroids})
 
-    found = sample.groupBy("label").applyInArrow(cluster, "label string, centroid binary")
+    vectors = sample.withColumn("vector", tf_idf("text")).select("label", "place", "vector.*")
+    found = vectors.groupBy("label").applyInArrow(cluster, "label string, centroid binary")
     languages, centroids = zip(*sorted(found.collect()))
     return languages, np.column_stack([np.frombuffer(each, np.float32) for each in centroids])
 
