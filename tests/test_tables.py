@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import (
@@ -35,7 +36,8 @@ from trendstar.schemas import (
     VIDEO_DIM,
     VIDEO_FACT,
 )
-from trendstar.session import side_by_side
+from trendstar.session import session_settings, side_by_side
+from trendstar.settings import ROWS_PER_EXTRA_FILE
 from trendstar.sinks.tables import StoredTable, cleaned_table
 
 
@@ -69,6 +71,17 @@ def test_reading_some_partitions_does_not_open_the_others(spark, new_table):
     assert_rows(table.read(wanted), as_tuples([listing()]))
 
 
+@pytest.mark.parametrize(("rows_per_extra_file", "files"), [(4, 4), (5, 1)])
+def test_a_rewrite_shuffles_only_to_avoid_small_files(spark, new_table, rows_per_extra_file, files):
+    table, rows = new_table().create(), [listing(views=n) for n in range(12)]
+    dealt = frame(spark, rows, CLEANED).repartitionByRange(4, "views")
+    with session_settings(spark, {ROWS_PER_EXTRA_FILE.name: str(rows_per_extra_file)}):
+        table.rewrite(dealt)
+    assert_rows(table.read(), as_tuples(rows))
+    groups = [pq.read_metadata(file).row_group(0) for file in data_files(table.location)]
+    assert [group.column(0).compression for group in groups] == ["ZSTD"] * files
+
+
 def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
     with patch.object(type(spark.conf), "get", return_value=str(tmp_path)):
         assert Path(storage.scratch_folder(spark, "rows")).parent == tmp_path

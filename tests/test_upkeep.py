@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import as_tuples, data_files, day, frame, listing, record, write_dataset
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, recorded_plans
 from tests.faults import crash_in
 from trendstar.errors import ConstraintError, MissingInputError
 from trendstar.jobs import queries, sql
@@ -26,6 +27,8 @@ from trendstar.schemas import (
     VIDEO_DIM,
     VIDEO_FACT,
 )
+from trendstar.session import session_settings
+from trendstar.settings import BROADCAST_BYTES
 from trendstar.sinks.tables import StoredTable, raw_table
 
 
@@ -57,6 +60,16 @@ def test_a_purge_of_the_hot_channel_counts_as_in_sql(spark, odd_dataset, as_if_l
     assert_matches_sql(counts, odd_dataset, sql.purge_counts("Hot"))
 
 
+def test_a_purge_of_more_videos_than_a_broadcast_holds_shuffles_no_record(spark, tmp_path):
+    own = [record(video_id=f"own {n}", channel_title="Banned") for n in range(200)]
+    dataset = write_dataset(tmp_path, raw_snapshots=[*own, record(video_id="own 0"), record()])
+    with session_settings(spark, {BROADCAST_BYTES.name: "8000"}), recorded_plans(spark) as plans:
+        counts = queries.purge_channel(spark, dataset, "Banned")
+    assert_matches_sql(counts, dataset, sql.purge_counts("Banned"))
+    of_whole_records = "".join(plan for plan in plans if "tags#" in plan)
+    assert of_whole_records and not re.findall("Exchange|SortMergeJoin", of_whole_records)
+
+
 def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, new_table):
     table = new_table().create()
     first = [listing(region="007"), *(listing(region="GB", views=n) for n in range(5))]

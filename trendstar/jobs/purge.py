@@ -57,7 +57,7 @@ def purge_channel(lake: Lake, channel_title: str, journal_folder: str) -> DataFr
     }
     # The dimensions come last, as the keys of the facts to remove are looked up in them.
     for table in lake:
-        _remove(table, banned)
+        _remove(table, _bans_for(table.read(), banned))
 
     after = _rows_by_video(lake, video_keys, "rows_after")
     return materialize(
@@ -84,6 +84,21 @@ def _with_journalled(videos: DataFrame, folder: str) -> DataFrame:
     return materialize(journalled.distinct())
 
 
+def _bans_for(rows: DataFrame, banned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """As few of the banned values as remove the same rows, so that they can mostly be broadcast.
+
+    A channel may have millions of videos, but only those that are also listed under another one
+    have to be looked up by id. Finding them shuffles the ids at most, never whole rows.
+    """
+    first, *others = (name for name in banned if name in rows.columns)
+    needed = {first: banned[first]}
+    for name in others:
+        left = lookup_join(rows.select(first, name), banned[first], [first], "left_anti")
+        strays = lookup_join(left.select(name), banned[name], [name], "left_semi")
+        needed[name] = materialize(strays.distinct())
+    return needed
+
+
 def _remove(table: StoredTable, banned: Mapping[str, DataFrame]) -> None:
     """Remove the rows that have a banned value in any of their columns."""
 

@@ -27,7 +27,7 @@ from trendstar.sinks.tables import StoredTable, TableKind, cleaned_table, raw_ta
 from trendstar.sinks.warehouse import Warehouse, in_process_warehouse
 from trendstar.sources import dataset
 from trendstar.sources.landing import CATEGORY_FILE_SUFFIX, Landing
-from trendstar.storage import Location, file_count, literal_path, scratch_folder
+from trendstar.storage import PARQUET_CODEC, Location, file_count, literal_path, scratch_folder
 from trendstar.streaming.runner import StreamRun
 
 # Keeps the sandboxes' tables apart from real ones. It can be dropped whenever none is in use.
@@ -66,7 +66,7 @@ class Sandbox:
         """The dataset's cleaned rows as partition folders, registered as an external table."""
         table = self.new_cleaned_table()
         rows = dataset.cleaned_videos(self.spark, self.data_dir)
-        return _registered(table, rows.hint("rebalance", *table.partition_by))
+        return _registered(table, table.clustered(rows))
 
     def weekly_cleaned_table(self) -> StoredTable:
         """As `filled_cleaned_table`, with a file for each trending week, as appends leave it."""
@@ -81,7 +81,7 @@ class Sandbox:
         """A stored copy of the dataset's raw records."""
         table = self.table("raw_snapshots", raw_table)
         rows = dataset.raw_records(self.spark, self.data_dir)
-        return _registered(table, rows.hint("rebalance", *table.partition_by))
+        return _registered(table, table.clustered(rows))
 
     def star_tables(self, *tables: StarTable) -> dict[StarTable, StoredTable]:
         """Stored copies of the dataset's warehouse tables."""
@@ -152,7 +152,7 @@ class Sandbox:
 
 def _registered(table: StoredTable, rows: DataFrame) -> StoredTable:
     writer = with_folder_values(rows, table.partition_by).write
-    writer.partitionBy(*table.partition_by).parquet(table.location)
+    writer.partitionBy(*table.partition_by).parquet(table.location, compression=PARQUET_CODEC)
     return table.create()
 
 

@@ -26,4 +26,6 @@ HOT_KEY_ROWS = Setting("spark.trendstar.hotKeyRows", 10_000)
 # is done only beyond this size, and beyond this many tasks' fair shares of all the files.
 WHOLE_CSV_BYTES = Setting("spark.trendstar.wholeCsvBytes", 2**30)
 WHOLE_CSV_SHARES = Setting("spark.trendstar.wholeCsvShares", 16)
+# Stored rows go into a partition unshuffled if that adds at most one file for so many of them.
+ROWS_PER_EXTRA_FILE = Setting("spark.trendstar.rowsPerExtraFile", 2_500)
 SHUFFLE_TASKS = Setting("spark.sql.shuffle.partitions", 200)

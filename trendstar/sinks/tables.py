@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from trendstar.errors import MissingInputError, SettingError
+from trendstar.functions.measures import row_count
 from trendstar.functions.paths import folder_value, with_true_values
 from trendstar.schemas import BIGINT, CLEANED, CLEANED_PARTITION, RAW_RECORDS, TEXT, require_schema
-from trendstar.storage import Location, discard, literal_path, materialize
+from trendstar.settings import ROWS_PER_EXTRA_FILE
+from trendstar.storage import PARQUET_CODEC, Location, discard, literal_path, materialize
 
 # In rows that are rewritten with a limit per file, the column that says which share a file.
 FILE_NUMBER = "file_number"
@@ -132,6 +134,28 @@ class StoredTable:
         counted = self._as_stored(rows).groupBy(*self.partition_by).count()
         return Counter(dict(counted.select(self._partition, "count").collect()))
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled only for the partitions that would otherwise get many small files.
+
+        The rows are read more than once, so they should be stored ones. This collects at most one
+        number per partition.
+        """
+        placed = rows.withColumn("_place", F.xxhash64(*map(self._stored_value, self.partition_by)))
+        scattered = (
+            placed.groupBy(F.spark_partition_id(), "_place")
+            .count()
+            .groupBy("_place")
+            .agg(row_count("files"), F.sum("count").alias("size"))
+            .where(f"(files - 1) * {ROWS_PER_EXTRA_FILE.of(self.spark)} > size")
+            .select("_place")
+        )
+        listed = ", ".join(f"{place}L" for (place,) in scattered.collect())
+        if not listed:
+            return rows
+        moves = F.expr(f"_place IN ({listed})")
+        moved = placed.where(moves).hint("rebalance", "_place")
+        return placed.where(~moves).union(moved).drop("_place")
+
     def data_files(self) -> DataFrame:
         """The `path` and partition columns of each data file that the table's folder holds."""
         if not Location(self.spark, self.location).partition_columns():
@@ -179,7 +203,7 @@ class StoredTable:
         they stay readable until the next rewrite.
         """
         self._marker("staged").write_text("")
-        rows.write.mode("overwrite").parquet(self._staging)
+        rows.write.mode("overwrite").parquet(self._staging, compression=PARQUET_CODEC)
         note = {
             "id": uuid.uuid4().hex,
             "label": label,
@@ -211,7 +235,7 @@ class StoredTable:
             return
         note = self._last_rewrite()
         rows = self._staged_rows(StructType([*self.schema, StructField(FILE_NUMBER, BIGINT)]))
-        self._insert(rows, "dynamic", note.get("rows_per_file", 0))
+        self._insert(rows, "dynamic", note.get("rows_per_file", 0), is_stored=True)
         if may_empty := set(note["may_empty"]):
             for emptied in may_empty - self.partitions_of(rows):
                 self._empty(emptied)
@@ -273,24 +297,30 @@ class StoredTable:
         value = F.expr(self.derived[name]).cast("string") if name in self.derived else F.col(name)
         return folder_value(value) if self._stored_schema[name].dataType == TEXT else value
 
-    def _for_writing(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    def _for_writing(
+        self, rows: DataFrame, rows_per_file: int = 0, is_stored: bool = False
+    ) -> DataFrame:
         if self.is_fed_by_stream():
             raise SettingError(f"a stream appends to {self.name}; batch writes would go unseen")
         stored = self._as_stored(rows)
         if rows_per_file:
             arranged = stored.repartition(*self.partition_by, FILE_NUMBER)
+        elif is_stored:
+            arranged = self._as_stored(self.clustered(rows))
         else:
             # Rebalancing gives a small partition one file and shares a large one between tasks.
             arranged = stored.hint("rebalance", *self.partition_by)
         return arranged.select(*self._stored_schema.fieldNames())
 
-    def _insert(self, rows: DataFrame, mode: str, rows_per_file: int = 0) -> None:
+    def _insert(
+        self, rows: DataFrame, mode: str, rows_per_file: int = 0, is_stored: bool = False
+    ) -> None:
         # The options are set for this statement alone, as other threads may be using the session.
         limit = f", maxRecordsPerFile = {rows_per_file}" if rows_per_file else ""
-        options = f"partitionOverwriteMode = '{mode}'{limit}"
+        options = f"partitionOverwriteMode = '{mode}', compression = '{PARQUET_CODEC}'{limit}"
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} WITH ({options}) TABLE {{rows}}",
-            rows=self._for_writing(rows, rows_per_file),
+            rows=self._for_writing(rows, rows_per_file, is_stored),
         )
 
     def _empty(self, partition: Partition) -> None:

@@ -25,6 +25,7 @@ HIDDEN_OR_NOT_CSV = "{[_.]*,*[!v],*[!s]v,*[!c]sv,*[!.]csv,v,sv,csv}"
 # Where Spark's writers keep the files that they have not committed.
 WRITERS_FOLDERS = ("_temporary", ".spark-staging")
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+PARQUET_CODEC = "zstd"
 ROW_OVERHEAD_BYTES = 64
 VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -192,7 +193,7 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     """
     spark = read_in or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(folder)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder, "append", compression=PARQUET_CODEC)
     stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
     _scratch_tables[stored] = folder
     _made_in_call.get([]).append(stored)
