@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import re
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import as_tuples, data_files, day, frame, listing, record, write_dataset
-from tests.compare import assert_matches_sql, assert_rows, recorded_plans
+from tests.compare import assert_matches_sql, assert_rows, plan_of, recorded_plans, rows_of
 from tests.faults import crash_in
 from trendstar.errors import ConstraintError, MissingInputError
 from trendstar.jobs import queries, sql
 from trendstar.jobs.compact import compact_table
 from trendstar.jobs.merge import stored_star_table
 from trendstar.jobs.purge import Lake, purge_channel
-from trendstar.jobs.releases import Releases
+from trendstar.jobs.releases import NAMED_FACTS, Releases, fact_changes
 from trendstar.jobs.repair import UNKNOWN, repair_star
+from trendstar.plans.star import build_star, facts_with_names
 from trendstar.schemas import (
     CATEGORY_DIM,
     CHANNEL_DIM,
@@ -30,6 +32,7 @@ from trendstar.schemas import (
 from trendstar.session import session_settings
 from trendstar.settings import BROADCAST_BYTES
 from trendstar.sinks.tables import StoredTable, raw_table
+from trendstar.storage import materialize
 
 
 def _filled(table: StoredTable, rows: list) -> StoredTable:
@@ -116,6 +119,38 @@ def test_readers_see_only_whole_releases_and_can_go_back(spark, new_table, tmp_p
         releases.make_current(3)
 
 
+def test_large_releases_shuffle_facts_with_their_titles_only_once(spark, as_if_large):
+    def shuffles_of(rows, *columns):
+        carried = re.findall(r"\) Exchange\nInput .*", plan_of(rows))
+        return sum(all(f"{name}#" in shuffle for name in columns) for shuffle in carried)
+
+    star = build_star(frame(spark, [listing(), listing(title="Renamed")], CLEANED))
+    # One each for category, region and channel, and one for both the fold and the video.
+    assert shuffles_of(star[VIDEO_FACT], "video_id", "views") == 4
+    stored = {table: materialize(rows) for table, rows in star.items()}
+    # These three stay small however many videos there are.
+    small = {t: stored[t].hint("broadcast") for t in (CATEGORY_DIM, REGION_DIM, DATE_DIM)}
+    facts = facts_with_names(stored | small)
+    assert shuffles_of(facts, "views", "video_title") == 0
+    changes = fact_changes(facts, facts.where("video_title = 'Renamed'"))
+    assert shuffles_of(changes, "views", "video_title") == 1
+    assert_rows(changes.select("video_title", "change"), [("Title", "removed")])
+    assert_rows(fact_changes(None, facts).select("change", "views"), [("added", 100)] * 2)
+
+
+@pytest.mark.parametrize("by_title", [False, True])
+def test_releases_compare_alike_without_their_named_facts(spark, new_table, tmp_path, by_title):
+    rows = [listing(), listing(title="Renamed", views=7), listing(video_id="w", region="GB")]
+    table, whole = _filled(new_table(), rows), Releases(spark, str(tmp_path / "whole"))
+    whole.publish(table.name, by_title=by_title)
+    added = whole.changes().drop("change")
+    assert_rows(added, rows_of(facts_with_names(whole.read()).select(*added.columns)))
+
+    shutil.copytree(whole.folder, tmp_path / "bare", ignore=shutil.ignore_patterns(NAMED_FACTS))
+    bare = Releases(spark, str(tmp_path / "bare"))
+    assert bare.changes(bare.publish(table.name, by_title=by_title)).isEmpty()
+
+
 def test_a_stopped_repair_ends_like_an_unbroken_one(spark, new_table, tmp_path):
     dates = [("20240101", day(1), 2024, 1, 1), ("20240102", day(2), 2024, 1, 2)]
     stored = {

@@ -6,16 +6,20 @@ import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstar.errors import MissingInputError
 from trendstar.plans.star import KEY_NAMES, Star, build_star, facts_with_names
 from trendstar.quality.warehouse import require_rules
-from trendstar.schemas import STAR_TABLES, VIDEO_FACT
+from trendstar.schemas import STAR_TABLES, VIDEO_DIM, VIDEO_FACT
 from trendstar.session import side_by_side
 from trendstar.sinks.tables import read_catalog_table
-from trendstar.storage import Location, frees_scratch, literal_path
+from trendstar.storage import PARQUET_CODEC, Location, frees_scratch, literal_path
+
+# Beside its six tables a release keeps its facts with their names, which spares comparisons the
+# joins. Where that folder is absent, the names are joined on.
+NAMED_FACTS = "named_facts"
 
 
 class _Entry(NamedTuple):
@@ -42,13 +46,15 @@ class Releases:
     def publish(self, table_name: str, *, by_title: bool = False) -> int:
         """Make the star of a cleaned catalog table the next release, and return its number."""
         history, build = self._history(), uuid.uuid4().hex
-        star = build_star(read_catalog_table(self.spark, table_name), by_title=by_title)
-        side_by_side(self.spark, lambda t: star[t].write.parquet(self._path(build, t.name)), star)
-        stored = self._star(build)
-        require_rules(stored)
-        facts = facts_with_names(stored)
-        earlier = facts_with_names(self.read()) if history else facts.limit(0)
-        fact_changes(earlier, facts).write.parquet(self._path(build, "changes"))
+        cleaned = read_catalog_table(self.spark, table_name)
+        star = build_star(cleaned, by_title=by_title, with_names=True)
+        self._store(star[VIDEO_FACT], build, NAMED_FACTS)
+        facts = self._named_facts(build)
+        star = {**star, VIDEO_FACT: facts.select(*VIDEO_FACT.columns)}
+        side_by_side(self.spark, lambda table: self._store(star[table], build, table.name), star)
+        require_rules(self._star(build))
+        earlier = self._named_facts(history[-1].build) if history else None
+        self._store(fact_changes(earlier, facts), build, "changes")
         number = max((entry.number for entry in history), default=0) + 1
         self._record(number, build)
         return number
@@ -72,6 +78,15 @@ class Releases:
     def _path(self, build: str, name: str) -> str:
         return f"{self.folder}/builds/{build}/{name}"
 
+    def _store(self, rows: DataFrame, build: str, name: str) -> None:
+        rows.write.parquet(self._path(build, name), compression=PARQUET_CODEC)
+
+    def _named_facts(self, build: str) -> DataFrame:
+        path = self._path(build, NAMED_FACTS)
+        if not Location(self.spark, path).exists():
+            return facts_with_names(self._star(build))
+        return self.spark.read.parquet(literal_path(path))
+
     def _star(self, build: str) -> Star:
         paths = {table: literal_path(self._path(build, table.name)) for table in STAR_TABLES}
         return {t: self.spark.read.schema(t.schema).parquet(path) for t, path in paths.items()}
@@ -92,22 +107,25 @@ class Releases:
         Location(self.spark, f"{self.folder}/history/{turn:06}-{number}-{build}").make_folder()
 
 
-def fact_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def fact_changes(earlier: DataFrame | None, later: DataFrame) -> DataFrame:
     """The facts that differ between two stars, matched by name because the keys are renumbered.
 
-    A fact's `change` is added or removed, or it comes twice, as it was before and is after.
+    A fact's `change` is added or removed, or it comes twice, as it was before and is after. Without
+    an `earlier` star, all facts are added.
     """
+    if earlier is None:
+        return later.select(*KEY_NAMES, F.lit("added").alias("change"), *VIDEO_FACT.attributes)
     values = F.struct(*VIDEO_FACT.attributes)
-    old = earlier.select(*KEY_NAMES, values.alias("old"))
-    new = later.select(*KEY_NAMES, values.alias("new"))
-    sides = F.expr(
-        "stack(2, if(new IS NULL, 'removed', 'before'), old,"
-        " if(old IS NULL, 'added', 'after'), new) AS (change, side)"
-    )
+    old = earlier.select(*KEY_NAMES, *VIDEO_FACT.attributes, F.lit(False).alias("is_new"))
+    new = later.select(*KEY_NAMES, *VIDEO_FACT.attributes, F.lit(True).alias("is_new"))
+    fact = Window.partitionBy(*KEY_NAMES).orderBy("is_new")
+    other = F.coalesce(F.lag(values).over(fact), F.lead(values).over(fact))
+    change = "if(other IS NULL, if(is_new, 'added', 'removed'), if(is_new, 'after', 'before'))"
     return (
-        old.join(new, list(KEY_NAMES), "full")
-        .where("NOT old <=> new")
-        .select(*KEY_NAMES, sides)
-        .where("side IS NOT NULL")
-        .select(*KEY_NAMES, "change", "side.*")
+        old.union(new)
+        # A title's facts travel side by side, so their repeated names are compressed away.
+        .repartition(*VIDEO_DIM.attributes)
+        .withColumn("other", other)
+        .where(~values.eqNullSafe(F.col("other")))
+        .select(*KEY_NAMES, F.expr(change).alias("change"), *VIDEO_FACT.attributes)
     )
