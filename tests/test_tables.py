@@ -19,7 +19,7 @@ from tests.builders import (
     record,
     write_dataset,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, recorded_plans
 from tests.faults import crash_in
 from trendstar import storage
 from trendstar.errors import MissingInputError, SchemaMismatchError, SettingError
@@ -140,6 +140,18 @@ class TestMergingDeliveries:
         assert len(before & data_files(table.location)) == 1
         assert table.spark.read.parquet(table.location).count() == len(self.MERGED)
 
+    def test_merged_rows_are_stored_without_a_second_shuffle(self, spark, new_table, as_if_large):
+        regions = ("CA", "DE", "FR", "GB", "IN", "US")
+        rows = [listing(region=region, video_id=str(n)) for region in regions for n in range(20)]
+        table = _filled(new_table(), rows * 2)
+        with (
+            session_settings(spark, {ROWS_PER_EXTRA_FILE.name: "15"}),
+            recorded_plans(spark) as plans,
+        ):
+            self._merge(table)
+        assert_rows(table.read(), as_tuples([*rows, listing(views=400)]))
+        assert "REBALANCE" not in "".join(plans)
+
     @pytest.mark.parametrize("step", ["rewrite", "_insert", "_empty"])
     def test_a_stopped_merge_can_be_rerun(self, table, step):
         with crash_in(StoredTable, step):

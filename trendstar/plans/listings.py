@@ -30,9 +30,14 @@ def dedupe(cleaned: DataFrame) -> DataFrame:
 
 
 def latest_listings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per listing: the one with the latest `delivered_at`. Stored rows count as oldest."""
+    """One row per listing: the one with the latest `delivered_at`. Stored rows count as oldest.
+
+    The rows are dealt out by ranges, which gives a task few regions and keeps a video's days
+    together. So they compress well, and can be stored without another shuffle.
+    """
     return (
         stored.unionByName(delivered, allowMissingColumns=True)
+        .repartitionByRange(*LISTING_KEY)
         .groupBy(*LISTING_KEY)
         .agg(_winner("delivered_at"))
         .select(*LISTING_KEY, "winner.*")
